@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdock.cluster import pin_and_measure
-from tripdock.errors import LOADED
+from tripdock.errors import LOADED, NOT_FOUND
 from tripdock.functions.names import DAILY_TRIPS, DailyNaming, base_name
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.plans.files import FILE_LOG, load_files
@@ -90,7 +90,7 @@ def daily_load_summary(
     files = (
         FILE_LOG.read(spark, target)
         .withColumn("run_date", naming.date_of("uri"))
-        .where(F.col("run_date").between(first, last))
+        .where(F.col("run_date").between(first, last) & (F.col("status") != NOT_FOUND))
         .groupBy("run_date", "uri")
         .agg(
             F.bool_or(F.col("status") == LOADED).alias("loaded"),

@@ -70,7 +70,10 @@ def file_log_entries(checked: CheckedFiles) -> DataFrame:
 
 def _append(checked: CheckedFiles, target: Target, load_id: str | None) -> LoadReport:
     outcomes = file_log_entries(checked)
-    rows = append_table(checked.read(), target, load_id=load_id, logs={FILE_LOG: outcomes})
+    logs = {FILE_LOG: outcomes}
+    rows = append_table(
+        checked.read(), target, load_id=load_id, logs=logs, expected_rows=checked.rows
+    )
     report = LoadReport(rows, checked.loadable_runs, checked.refused_runs, outcomes)
     report.warn_of_failures(target.name, FILE_LOG.name)
     return report

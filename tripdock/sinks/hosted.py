@@ -42,7 +42,7 @@ class HostedTable:
         return f"{self.project}.{self.dataset}.{self.table}"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format(self.connector).options(**self.options, table=self.name).load()
+        return spark.read.load(format=self.connector, table=self.name, **self.options)
 
     def refresh(self, spark: SparkSession) -> None:
         """Every read asks the warehouse anew, so there is nothing to do."""

@@ -76,11 +76,10 @@ class Table:
         entry = self._look_up(spark) or self._register(spark, schema)
 
         def write(rows: DataFrame, folder: str) -> None:
-            writer = rows.write.options(**self.options)
             if self.staged and entry.is_flat_parquet:
-                writer.parquet(folder)
+                rows.write.options(**self.options).parquet(folder)
             else:
-                writer.insertInto(self._identifier)
+                self._insert(rows)
 
         return OpenTable(entry.schema, self._ledger(spark, entry), write)
 
@@ -93,6 +92,13 @@ class Table:
     def _identifier(self) -> str:
         return ".".join(map(quoted, self._parts))
 
+    def _insert(self, rows: DataFrame) -> None:
+        # In SQL, because DataFrameWriter.insertInto drops the options for file-based tables.
+        pairs = ", ".join(f"{_literal(k)} = {_literal(str(v))}" for k, v in self.options.items())
+        table = f"{self._identifier} WITH ({pairs})" if pairs else self._identifier
+        table = table.replace("{", "{{").replace("}", "}}")
+        rows.sparkSession.sql(f"INSERT INTO {table} SELECT * FROM {{rows}}", rows=rows)
+
     def _database(self, spark: SparkSession) -> str:
         return ".".join(map(quoted, self._parts[:-1] or [spark.catalog.currentDatabase()]))
 

@@ -81,13 +81,15 @@ def append_table(
     *,
     load_id: str | None = None,
     logs: Mapping[Log, DataFrame] | None = None,
+    expected_rows: int | None = None,
     source: str = "the input",
 ) -> int:
     """Append every row of ``df`` to ``target``, creating it if needed; return the rows written.
 
     Columns are matched by exact name and may be widened, never narrowed. Appending the same
     rows again stores them again, unless both calls give the same ``load_id``: then the second
-    writes nothing, which makes a load safe to retry.
+    writes nothing, which makes a load safe to retry. Staged rows are not published if their
+    number differs from ``expected_rows``.
     """
     table = target.open(df.sparkSession, df.schema)
     rows = align(df, table.schema, source=source)
@@ -99,7 +101,10 @@ def append_table(
             entries.withColumns(stamp).write.parquet(f"{attempt.logs}/{log.name}")
         written = Observation()
         table.write(rows.observe(written, F.count("*").alias("rows")), attempt.rows)
-        return written.get["rows"]
+        count = written.get["rows"]
+        if expected_rows not in (None, count):
+            raise RuntimeError(f"{source} gave {count} rows instead of {expected_rows}")
+        return count
 
     table.ledger.finish_interrupted_loads()
     count = 0 if table.ledger.has_load(load_id) else table.ledger.run_load(load_id, write)

@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from tripdock.cluster import pin_and_measure, task_count
 from tripdock.errors import FITS, REFUSALS, UNREADABLE, LoadRefused, TypeMismatch
-from tripdock.functions.status import is_loadable
+from tripdock.functions.names import base_name
+from tripdock.functions.status import appended_rows, is_loadable
 from tripdock.functions.values import total
 from tripdock.sources.footers import DAMAGE, FINDINGS, inspect_files
 from tripdock.sources.objects import ObjectStores
@@ -52,9 +53,11 @@ class CheckedFiles:
     schema: StructType
     loadable_runs: int
     refused_runs: int
-    work: int
+    loadable_files: int
+    rows: int
     first_refused: Row | None
     first_inexact: Row | None
+    names_with_colons: int
 
     @classmethod
     def check(cls, files: DataFrame, schema: StructType) -> CheckedFiles:
@@ -70,12 +73,19 @@ class CheckedFiles:
             findings,
             loadable_runs=total(F.when(is_loadable(), F.col("runs"))),
             refused_runs=total(F.when(~is_loadable(), F.col("runs"))),
-            work=total(F.when(is_loadable(), F.col("file_rows") * F.col("runs") + _OPENING_WORK)),
+            loadable_files=F.count_if(is_loadable()),
+            rows=total(appended_rows()),
             first_refused=F.min(F.when(~is_loadable(), finding)),
             first_inexact=F.min(F.when(F.col("status") != FITS, finding)),
+            names_with_colons=F.count_if(base_name("uri").contains(":")),
         )
         return cls(files, schema, **totals)
 
+    @property
+    def suit_one_scan(self) -> bool:
+        """Whether Spark's own reader, given ``schema``, would read all the files rightly."""
+        return self.first_inexact is None and not self.names_with_colons
+
     def require_all(self, *, exact: bool = False) -> None:
         """Raise unless every file can be loaded; with ``exact``, without any widening."""
         if finding := self.first_refused or (exact and self.first_inexact):
@@ -111,7 +121,8 @@ class CheckedFiles:
         group_rows = F.col("file_rows") / F.col("row_groups")
         groups = F.least("row_groups", F.ceil(rows_per_piece / group_rows))
         copies = F.ceil(rows_per_piece / (groups * group_rows))
-        tasks = task_count(self.files.sparkSession, self.work, least=100_000, most=20_000_000)
+        work = self.rows + self.loadable_files * _OPENING_WORK
+        tasks = task_count(self.files.sparkSession, work, least=100_000, most=20_000_000)
         return (
             self.files.where(is_loadable() & (F.col("file_rows") > 0) & (F.col("runs") > 0))
             .withColumn("first_group", _starts("row_groups", groups))

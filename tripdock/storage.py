@@ -37,8 +37,8 @@ class Storage:
         """The names in ``folder``, markers aside; none if the folder is absent."""
         try:
             entries = self._fs.listStatus(self._path(folder))
-        except Py4JJavaError:
-            if self.exists(folder):
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
                 raise
             return []
         names = (entry.getPath().getName() for entry in entries)

@@ -46,12 +46,12 @@ def ingest_arrivals(
     def load(batch: Batch) -> None:
         files = _files_of(batch, checkpoint)
         checked, rows = CheckedFiles.check(files, expected), batch.rows
-        if checked.first_inexact:
+        if not checked.suit_one_scan:
             checked = CheckedFiles.check(files, stored)
             checked.require_all()
             rows = checked.read()
         logs = {FILE_LOG: file_log_entries(checked)}
-        append_table(rows, target, load_id=batch.load_id, logs=logs)
+        append_table(rows, target, load_id=batch.load_id, logs=logs, expected_rows=checked.rows)
 
     return start_loads(stream, load, target, checkpoint, watch_every=watch_every)
 
