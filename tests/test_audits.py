@@ -107,7 +107,7 @@ def test_repeats_and_estimates_agree_on_which_rows_are_equal(spark):
 
 
 def test_the_estimate_stays_close_for_many_trips(spark):
-    stored = spark.range(2_000_000).selectExpr(
+    stored = spark.range(2_000_000, numPartitions=600).selectExpr(
         "id div 2 AS trip", "timestamp_ntz'2024-01-15 12:00:00' AS tpep_pickup_datetime"
     )
     [(_, rows, estimate)] = tuples(distinct_trips_per_date(stored))
@@ -145,7 +145,7 @@ def test_the_profile_sets_unusable_values_aside(spark):
 
 def test_quantiles_stay_close_over_many_partitions(spark):
     count = 1_000_003
-    shuffled = spark.range(count, numPartitions=64).select((F.col("id") * 7919 % count).alias("v"))
+    shuffled = spark.range(count, numPartitions=600).select((F.col("id") * 7919 % count).alias("v"))
     [(p50, p99)] = tuples(value_profile({"t": shuffled}, ["v"]), "p50", "p99")
     assert (p50, p99) == pytest.approx((0.5 * count, 0.99 * count), abs=0.0005 * count)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.helpers import NAN, START, frame, minute, put, table_of, tuples
+from tests.helpers import NAN, START, events_of, frame, minute, put, table_of, tuples
 from tripdock import Table, watch_events, watch_folder
 from tripdock.sources.streams import EVENT_SCHEMA
 from tripdock.streaming import monitors
@@ -69,3 +69,11 @@ def test_arrival_counts_match_a_recount_after_every_stop_and_crash(
             (*hour, len(rows), len({i for i, _ in rows}), max(delay for _, delay in rows))
             for hour, rows in sorted(seen.items())
         ]
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, landing, target, checkpoint):
+    put(landing / "events", events_of([(1, "b", "x", 0)]))
+    query = monitors.monitor_arrivals(watch_events(spark, str(landing)), target, checkpoint)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

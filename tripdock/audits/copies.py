@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.schema import quoted
 from tripdock.functions.status import is_loadable
-from tripdock.functions.values import pickup_date, row_hash
+from tripdock.functions.values import pickup_date, row_hash, task_group
 from tripdock.operators.projection import align
 from tripdock.sources.archive import UploadArchive
 
@@ -44,9 +44,13 @@ def distinct_trips_per_date(table: DataFrame) -> DataFrame:
     A date with twice as many rows as trips was loaded twice. Only one sketch per date and task
     is shuffled, where an exact count would shuffle the whole table.
     """
-    rows = F.count("*")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(row_hash(table.columns), _SKETCH_BITS))
-    return table.groupBy(pickup_date()).agg(
+    sketches = (
+        table.select(pickup_date(), task_group(), row_hash(table.columns).alias("trip"))
+        .groupBy("pickup_date", "task_group")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("trip", _SKETCH_BITS).alias("trips"))
+    )
+    rows, estimate = F.sum("rows"), F.hll_sketch_estimate(F.hll_union_agg("trips"))
+    return sketches.groupBy("pickup_date").agg(
         rows.alias("stored_rows"), F.least(estimate, rows).alias("distinct_trips")
     )
 
@@ -57,9 +61,12 @@ def find_loaded_uploads(archive: UploadArchive, table: DataFrame) -> DataFrame:
     ``matched_rows`` of its ``file_rows`` can each be paired with a stored row of their own, and
     the table holds the whole upload ``whole_copies`` times; that is null for an empty upload.
     """
-    in_file = _counted(archive.rows(table.schema), "in_file").alias("f")
-    in_table = _counted(table, "in_table").alias("t")
-    same_trip = [F.col(f"f.{c}").eqNullSafe(F.col(f"t.{c}")) for c in map(quoted, table.columns)]
+    # With a hash as the first key, the join's sorts seldom need to compare the values themselves.
+    hashed = {"row_hash": row_hash(table.columns)}
+    in_file = _counted(archive.rows(table.schema), "in_file").withColumns(hashed).alias("f")
+    in_table = _counted(table, "in_table").withColumns(hashed).alias("t")
+    keys = map(quoted, [*hashed, *table.columns])
+    same_trip = [F.col(f"f.{key}").eqNullSafe(F.col(f"t.{key}")) for key in keys]
     stored = F.coalesce("in_table", F.lit(0))
     matches = (
         in_file.join(in_table, same_trip, "left")

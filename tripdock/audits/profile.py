@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdock.functions.schema import quoted
-from tripdock.functions.values import finite
+from tripdock.functions.values import finite, task_group
 
 MEASURES = ("passenger_count", "trip_distance", "tip_amount")
 
-# A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 5_000
+# With sketches of this size, a quantile's rank is off by about 0.01% of the number of values.
+_SKETCH_SIZE = 8192
 
 
 def value_profile(tables: Mapping[str, DataFrame], columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -23,25 +23,44 @@ def value_profile(tables: Mapping[str, DataFrame], columns: Sequence[str] = MEAS
     Null, NaN and infinite values count as ``unusable_rows`` and are left out of the rest. The
     quantiles ``p50`` and ``p99`` are approximate, but always values that occur.
     """
-    profiles = (
-        table.agg(F.array(*map(_profile, columns)).alias("columns")).select(
-            F.lit(name).alias("source_table"), F.inline("columns")
+    values = [task_group(), *(finite(F.col(quoted(name))).alias(name) for name in columns)]
+    figures = F.array(*map(_figures, columns)).alias("figures")
+
+    def per_task_group(name: str, table: DataFrame) -> DataFrame:
+        # One row that counts nowhere makes sure that an empty table is reported too.
+        blank = table.sparkSession.range(1, numPartitions=1).select()
+        rows = table.select(values).unionByName(blank, allowMissingColumns=True)
+        grouped = rows.groupBy("task_group").agg(figures)
+        return grouped.select(F.lit(name).alias("source_table"), F.inline("figures"))
+
+    counts = ("usable_rows", "unusable_rows", "negative_rows")
+    return (
+        reduce(DataFrame.union, map(per_task_group, tables, tables.values()))
+        .groupBy("source_table", "column_name")
+        .agg(
+            *(F.sum(count).alias(count) for count in counts),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
         )
-        for name, table in tables.items()
+        .withColumns({"p50": _quantile(0.5), "p99": _quantile(0.99)})
+        .drop("sketch")
     )
-    return reduce(DataFrame.union, profiles)
 
 
-def _profile(column: str) -> Column:
-    value = finite(F.col(quoted(column)))
-    quantiles = F.percentile_approx(value, [0.5, 0.99], _QUANTILE_ACCURACY)
+def _figures(column: str) -> Column:
+    value = F.col(quoted(column))
     return F.struct(
         F.lit(column).alias("column_name"),
         F.count(value).alias("usable_rows"),
-        (F.count("*") - F.count(value)).alias("unusable_rows"),
+        (F.count("task_group") - F.count(value)).alias("unusable_rows"),
         F.count_if(value < 0).alias("negative_rows"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        quantiles[0].alias("p50"),
-        quantiles[1].alias("p99"),
+        F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"),
     )
+
+
+def _quantile(share: float) -> Column:
+    quantile = F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+    return F.when(F.col("usable_rows") > 0, quantile)

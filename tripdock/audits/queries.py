@@ -13,7 +13,7 @@ from tripdock.audits.profile import value_profile
 from tripdock.audits.runs import reconcile_uploads, run_outcomes
 from tripdock.functions.schema import TRIP_COLUMNS
 from tripdock.functions.sql import TRIP_LIST, WITH_ARCHIVE
-from tripdock.sources.archive import LISTING_TABLE, UploadArchive, read_table
+from tripdock.sources.archive import LISTING_TABLE, UploadArchive, read_table, read_tables
 
 RUN_OUTCOMES_SQL = f"""{WITH_ARCHIVE}
 SELECT event_id, delivered_at, 'gs://' || runs.bucket || '/' || runs.name AS uri,
@@ -123,5 +123,4 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of the stored trips beside those of the two loadable layouts."""
-    names = ("warehouse_trips", "trips_v1", "trips_v2")
-    return value_profile({name: read_table(spark, data_dir, name) for name in names})
+    return value_profile(read_tables(spark, data_dir, ["warehouse_trips", "trips_v1", "trips_v2"]))

@@ -5,12 +5,18 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which must outlive any one executor.
@@ -49,3 +55,13 @@ def task_count(spark: SparkSession, work: int, *, least: int, most: int) -> int:
     """The number of tasks that fills the cluster while each gets ``least`` to ``most`` work."""
     to_fill_cluster = min(spark.sparkContext.defaultParallelism, work // least)
     return max(1, to_fill_cluster, math.ceil(work / most))
+
+
+def side_by_side(
+    spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """``run`` on each item, in threads, so that the Spark jobs which it starts overlap."""
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each call needs its own copy of the caller's job group and other local properties.
+        calls = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+    return [call.result() for call in calls]

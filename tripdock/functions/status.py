@@ -9,7 +9,7 @@ from tripdock.errors import LOADABLE, LOADED
 
 
 def is_loadable() -> Column:
-    return F.col("status").isin(*LOADABLE)
+    return F.expr(f"status IN {LOADABLE}")
 
 
 def run_status() -> Column:

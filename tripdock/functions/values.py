@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.schema import quoted
 
+_TASKS_PER_GROUP = 500
+
 
 def finite(value: Column) -> Column:
     """``value`` as a double, or null where it is NaN or infinite."""
@@ -45,3 +47,8 @@ def row_hash(columns: Sequence[str]) -> Column:
 def total(value: Column | str) -> Column:
     """The sum of ``value``, which is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def task_group() -> Column:
+    """A salt for merging sketches in two steps, so that no task gets one from every other task."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_GROUP).alias("task_group")

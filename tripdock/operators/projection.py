@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,9 +37,20 @@ def row_counts(source: DataFrame, projected: DataFrame) -> DataFrame:
     )
 
 
-def widened_columns(schema: StructType) -> list[Column]:
-    """The columns of ``schema``, each cast to its type, for an input that is known to fit."""
-    return [F.col(quoted(f.name)).cast(f.dataType).alias(f.name) for f in schema]
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that, unlike one made from a list, the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
+def widened_columns(found: StructType, wanted: StructType) -> list[Column | str]:
+    """What to select from an input that is known to fit, to turn ``found`` into ``wanted``."""
+    return [
+        quoted(field.name)
+        if found[field.name].dataType == field.dataType
+        else F.col(quoted(field.name)).cast(field.dataType).alias(field.name)
+        for field in wanted
+    ]
 
 
 def align(df: DataFrame, schema: StructType, *, source: str = "the input") -> DataFrame:
@@ -49,4 +60,4 @@ def align(df: DataFrame, schema: StructType, *, source: str = "the input") -> Da
         raise REFUSALS[fit.status](source, fit.columns)
     if surplus := [name for name in df.columns if name not in schema.names]:
         raise UnexpectedColumns(source, surplus)
-    return df.select(widened_columns(schema))
+    return df.select(widened_columns(df.schema, schema))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tripdock.cluster import side_by_side
 from tripdock.errors import FAILED, LOADED, LoadRefused
 from tripdock.functions.schema import TRIP_COLUMNS
 from tripdock.operators.projection import PREVIEW_ROWS
@@ -76,7 +75,4 @@ def load_concurrently(
     def run(uri: str) -> RunOutcome:
         return try_load(spark, uri, target, **{"preview": 0, **options})
 
-    with ThreadPoolExecutor(at_once) as pool:
-        # Each run needs its own copy of the caller's job group and other local properties.
-        runs = [pool.submit(inheritable_thread_target(spark)(run), uri) for uri in uris]
-    return [finished.result() for finished in runs]
+    return side_by_side(spark, run, uris, at_once)

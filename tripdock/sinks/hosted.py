@@ -11,9 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripdock.operators.projection import no_rows
 from tripdock.sinks.ledger import Ledger
 from tripdock.sinks.target import OpenTable
 
+_CONNECTOR = "bigquery"
 _TABLE_NOT_FOUND = re.compile(r"Table \S+ not found|Not found: Table")
 
 
@@ -35,14 +37,23 @@ class HostedTable:
     staging_bucket: str
     options: Mapping[str, str] = field(default_factory=dict)
     ledger_folder: str | None = None
-    connector: str = "bigquery"
 
     @property
     def name(self) -> str:
         return f"{self.project}.{self.dataset}.{self.table}"
 
+    @property
+    def writer_options(self) -> dict[str, str]:
+        """What the connector is told, under its own option names."""
+        return {
+            "table": self.name,
+            "temporaryGcsBucket": self.staging_bucket,
+            "createDisposition": "CREATE_IF_NEEDED",
+            **self.options,
+        }
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(format=self.connector, table=self.name, **self.options)
+        return spark.read.load(format=_CONNECTOR, table=self.name, **self.options)
 
     def refresh(self, spark: SparkSession) -> None:
         """Every read asks the warehouse anew, so there is nothing to do."""
@@ -62,14 +73,8 @@ class HostedTable:
         stored = self.stored_schema(spark)
         if stored is None:
             stored = schema.toNullable()
-            self._append(spark.createDataFrame([], stored).coalesce(1))
+            self._append(no_rows(spark, stored))
         return OpenTable(stored, self.ledger(spark), lambda rows, _: self._append(rows))
 
     def _append(self, rows: DataFrame) -> None:
-        # The connector's own option names.
-        options = {
-            "table": self.name,
-            "temporaryGcsBucket": self.staging_bucket,
-            "createDisposition": "CREATE_IF_NEEDED",
-        }
-        rows.write.save(format=self.connector, mode="append", **{**options, **self.options})
+        rows.write.save(format=_CONNECTOR, mode="append", **self.writer_options)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.operators.projection import align
+from tripdock.operators.projection import align, no_rows
 from tripdock.sinks.ledger import Attempt, Ledger
 from tripdock.sources.patterns import escape_wildcards
 
@@ -65,9 +65,10 @@ class Log:
         """The entries of all loads into ``target``, each with ``load_id`` and ``logged_at``."""
         ledger = target.ledger(spark)
         ledger.finish_interrupted_loads()
-        reader = spark.read.schema(f"{self.columns}, load_id string, logged_at timestamp")
-        folder = ledger.log_folder(self.name)
-        return reader.parquet(escape_wildcards(folder)) if folder else reader.parquet()
+        schema = StructType.fromDDL(f"{self.columns}, load_id string, logged_at timestamp_ltz")
+        if folder := ledger.log_folder(self.name):
+            return spark.read.schema(schema).parquet(escape_wildcards(folder))
+        return no_rows(spark, schema)
 
 
 def create_table_if_needed(spark: SparkSession, target: Target, schema: StructType) -> StructType:

@@ -10,15 +10,16 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripdock.cluster import side_by_side
 from tripdock.errors import LOADABLE, NOT_FOUND, UNREADABLE
 from tripdock.functions.schema import compare_schemas
-from tripdock.operators.projection import widened_columns
+from tripdock.operators.projection import no_rows, widened_columns
 from tripdock.operators.versions import FILE_KEY, with_upload_in_place
 from tripdock.sources.parquet import scan_parquet
 
@@ -35,6 +36,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_uri(data_dir, name), literal=True)
 
 
+def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    return dict(zip(names, side_by_side(spark, partial(read_table, spark, data_dir), names)))
+
+
 @dataclass(frozen=True)
 class UploadArchive:
     """``listing`` has one row per upload: ``file_id``, ``bucket``, ``name``, ``created_at`` and
@@ -48,8 +53,8 @@ class UploadArchive:
     def open(
         cls, spark: SparkSession, data_dir: str, row_tables: Sequence[str] = ROW_TABLES
     ) -> UploadArchive:
-        tables = {name: read_table(spark, data_dir, name) for name in row_tables}
-        return cls(read_table(spark, data_dir, LISTING_TABLE), tables)
+        tables = read_tables(spark, data_dir, [LISTING_TABLE, *row_tables])
+        return cls(tables.pop(LISTING_TABLE), tables)
 
     def uploads(self, wanted: StructType) -> DataFrame:
         """The listing, with each upload's fit to ``wanted`` in ``status`` and ``detail``."""
@@ -63,10 +68,7 @@ class UploadArchive:
 
     def counted_uploads(self, wanted: StructType) -> DataFrame:
         """Like :meth:`uploads`, with each upload's number of rows in ``file_rows``."""
-        tagged = (
-            table.select(F.lit(name).alias("row_table"), "file_id")
-            for name, table in self.row_tables.items()
-        )
+        tagged = (table.select(_tags(name)) for name, table in self.row_tables.items())
         counts = reduce(DataFrame.union, tagged).groupBy("file_id", "row_table").count()
         counted = self.uploads(wanted).join(counts, ["file_id", "row_table"], "left")
         return counted.withColumn("file_rows", F.coalesce("count", F.lit(0))).drop("count")
@@ -74,14 +76,19 @@ class UploadArchive:
     def rows(self, wanted: StructType) -> DataFrame:
         """``row_table``, ``file_id`` and the ``wanted`` columns of every layout that fits them."""
         loadable = [
-            table.select(F.lit(name).alias("row_table"), "file_id", *widened_columns(wanted))
+            table.select(*_tags(name), *widened_columns(table.schema, wanted))
             for name, table in self.row_tables.items()
             if compare_schemas(table.schema, wanted).status in LOADABLE
         ]
         if loadable:
             return reduce(DataFrame.union, loadable)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in wanted)
-        return self.listing.select("row_table", "file_id", *nulls).where(F.lit(False))
+        tags = self.listing.select("row_table", "file_id")
+        return no_rows(tags.sparkSession, StructType([*tags.schema, *wanted]))
+
+
+def _tags(row_table: str) -> list[Column | str]:
+    """What ties a row to its upload. The same id in another row table is not the upload's."""
+    return [F.lit(row_table).alias("row_table"), "file_id"]
 
 
 def resolve_deliveries(events: DataFrame, uploads: DataFrame, *keep: str) -> DataFrame:
