@@ -79,3 +79,11 @@ def test_a_failing_store_is_not_blamed_on_the_file(landing, monkeypatch):
     monkeypatch.setattr(objects.ObjectStores, "locate", lambda self, uri: (Store(), uri))
     with pytest.raises(objects.StoreUnavailable):
         footers.read_schema(put(landing / "x", trips(1)), ["VendorID"])
+
+
+def test_reading_ahead_keeps_the_order_and_stays_only_a_little_ahead():
+    taken = []
+    results = objects.read_ahead(str, (taken.append(n) or n for n in range(100)))
+    assert next(results) == "0"
+    assert len(taken) == objects.REQUESTS_AT_ONCE
+    assert list(results) == [str(n) for n in range(1, 100)]

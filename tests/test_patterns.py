@@ -12,6 +12,7 @@ NAMES = st.text("ab*?[]{},\\^!-é \n", min_size=1, max_size=8)
     [
         ("*.parquet", ["a.parquet", ".parquet", "_[x]\n.parquet"], ["a.PARQUET", "d/a.parquet"]),
         ("*/fleet_*/*", ["b/fleet_/x", "b/fleet_1/y"], ["b/fleet_1", "b/fleet_1/late/y"]),
+        ("d*/", ["d1/x", "d2/late/x"], ["d3", "e/x", "d1/_SUCCESS", "d1/_temporary/x"]),
         ("day-?", ["day-1", "day-é"], ["day-", "day-10"]),
         ("[a-c][^x][!y]", ["bzz"], ["dzz", "bxz", "bzy"]),
         ("{a,b/c,d{1,2},}x", ["ax", "b/cx", "d2x", "x"], ["bx", "dx"]),

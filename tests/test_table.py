@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import ODD_TRIPS, bag, frame, put, trips, tuples, vendors
@@ -112,6 +113,36 @@ def test_a_load_that_fails_while_writing_leaves_nothing(spark, tmp_path, name):
     assert append_table(spark.range(3), table, load_id="x") == 3
 
 
+def test_tasks_that_die_half_way_and_are_retried_count_once(spark, target):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    rows = spark.range(100_000, numPartitions=2)
+    assert append_table(rows.mapInArrow(die_at_first, rows.schema), target) == 100_000
+    assert bag(target.read(spark)) == bag(rows)
+
+
+def test_appending_does_not_list_the_files_that_the_table_already_has(spark, target):
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    append_table(spark.range(3), target)
+    assert spark.table(target.name).count() == 3
+    listed = metrics.METRIC_FILES_DISCOVERED().getCount()
+    append_table(spark.range(3), target)
+    assert metrics.METRIC_FILES_DISCOVERED().getCount() == listed
+    assert spark.table(target.name).count() == 6
+
+
+def test_a_cached_table_shows_appended_rows(spark, target):
+    append_table(spark.range(3), target)
+    cached = spark.table(target.name).cache()
+    assert cached.count() == 3
+    append_table(spark.range(3), target)
+    assert spark.table(target.name).count() == 6
+    cached.unpersist()
+
+
 def test_a_load_of_an_unexpected_size_is_not_published(spark, target):
     with pytest.raises(RuntimeError, match="3 rows instead of 4"):
         append_table(spark.range(3), target, expected_rows=4)
@@ -147,7 +178,7 @@ def test_of_two_simultaneous_attempts_at_a_load_only_one_is_stored(spark, target
     table = target.open(spark, spark.range(0).schema)
 
     def overtaken(attempt):
-        table.write(spark.range(5), attempt.rows)
+        spark.range(5).write.parquet(attempt.rows)
         append_table(spark.range(5), target, load_id="x")
         return 5
 

@@ -217,7 +217,7 @@ def _parser() -> ArgumentParser:
 
     columns = shared()
     columns.add_argument(
-        "--columns", nargs="+", default=tripdock.TRIP_COLUMNS, help="instead of the six trip columns"
+        "--columns", nargs="+", default=tripdock.TRIP_COLUMNS, help="default: the six trip columns"
     )
 
     one_input = shared(parents=[columns])

@@ -14,6 +14,7 @@ from tripdock.functions.schema import TRIP_COLUMNS
 from tripdock.operators.projection import PREVIEW_ROWS
 from tripdock.sinks.target import Target, append_table
 from tripdock.sources.parquet import naming_input_errors, read_input
+from tripdock.sources.patterns import has_wildcards
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +46,8 @@ def batch_load(
     printed first. An absent target is created with the input's types. The load is all or
     nothing: a bad input raises a :class:`~tripdock.errors.LoadRefused` that names the cause.
     """
-    rows = read_input(spark, uri, columns, literal=literal, types=target.stored_schema(spark))
+    types = target.stored_schema(spark) if has_wildcards(uri) else None
+    rows = read_input(spark, uri, columns, literal=literal, types=types)
     with naming_input_errors(uri):
         if preview:
             rows.show(preview, truncate=False)

@@ -74,7 +74,7 @@ class HostedTable:
         if stored is None:
             stored = schema.toNullable()
             self._append(no_rows(spark, stored))
-        return OpenTable(stored, self.ledger(spark), lambda rows, _: self._append(rows))
+        return OpenTable(stored, self.ledger(spark), self._append)
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.save(format=_CONNECTOR, mode="append", **self.writer_options)

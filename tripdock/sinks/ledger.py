@@ -45,7 +45,10 @@ class Attempt:
 
 
 class Ledger:
+    """The record of the loads into the table that lies in ``table_folder``."""
+
     def __init__(self, spark: SparkSession, table_folder: str):
+        self._spark = spark
         self._storage = Storage(spark, table_folder)
         self._table_folder = table_folder
         self._schema = f"{table_folder}/_loads/schema"
@@ -85,6 +88,7 @@ class Ledger:
         return rows if is_first else 0
 
     def finish_interrupted_loads(self) -> None:
+        """Publish what loads with a receipt have left. Harmless if their runs are still at it."""
         for name in self._storage.names(self._staged):
             receipt = self._read_note(f"{self._receipts}/{name.partition('.')[0]}")
             if receipt and receipt["attempt"] == name:
@@ -94,6 +98,8 @@ class Ledger:
         self._move_files(attempt.rows, self._table_folder)
         for log in self._storage.names(attempt.logs):
             self._move_files(f"{attempt.logs}/{log}", f"{self._logs}/{log}")
+        # As after Spark's own appends, a copy that someone cached must show the new rows.
+        self._spark.catalog.refreshByPath(self._table_folder)
 
     def _move_files(self, source: str, destination: str) -> None:
         # Spark puts a random job id into every file name, so names of different loads differ.

@@ -62,7 +62,11 @@ class Table:
         return spark.table(self._identifier)
 
     def refresh(self, spark: SparkSession) -> None:
-        spark.catalog.refreshTable(self._identifier)
+        # REFRESH TABLE would list all of the table's files, twice, after every load. Dropping
+        # the session's cached listing leaves that to the next reader, if there is one.
+        session = spark._jsparkSession.sessionState()
+        name = session.sqlParser().parseTableIdentifier(".".join(map(quoted, self._parts[-2:])))
+        session.catalog().invalidateCachedTable(name)
 
     def stored_schema(self, spark: SparkSession) -> StructType | None:
         if entry := self._look_up(spark):
@@ -74,14 +78,8 @@ class Table:
 
     def open(self, spark: SparkSession, schema: StructType) -> OpenTable:
         entry = self._look_up(spark) or self._register(spark, schema)
-
-        def write(rows: DataFrame, folder: str) -> None:
-            if self.staged and entry.is_flat_parquet:
-                rows.write.options(**self.options).parquet(folder)
-            else:
-                self._insert(rows)
-
-        return OpenTable(entry.schema, self._ledger(spark, entry), write)
+        insert = None if self.staged and entry.is_flat_parquet else self._insert
+        return OpenTable(entry.schema, self._ledger(spark, entry), insert)
 
     @property
     def _parts(self) -> list[str]:

@@ -23,20 +23,20 @@ logger = logging.getLogger(__name__)
 class OpenTable:
     """An existing table, ready to be appended to.
 
-    ``write(rows, folder)`` either leaves Parquet files in ``folder`` for the ledger to publish,
-    or hands the rows to the table's own writer.
+    Rows go to ``insert`` if the table has a writer of its own. Otherwise they are staged as
+    Parquet files, which the ledger publishes.
     """
 
     schema: StructType
     ledger: Ledger
-    write: Callable[[DataFrame, str], None]
+    insert: Callable[[DataFrame], None] | None
 
 
 class Target(Protocol):
     """The address of a table that may not exist yet."""
 
-    @property
-    def name(self) -> str: ...
+    name: str
+    options: Mapping[str, str]
 
     def stored_schema(self, spark: SparkSession) -> StructType | None:
         """The table's schema, or None if it does not exist. Changes nothing."""
@@ -101,11 +101,15 @@ def append_table(
         for log, entries in (logs or {}).items():
             entries.withColumns(stamp).write.parquet(f"{attempt.logs}/{log.name}")
         written = Observation()
-        table.write(rows.observe(written, F.count("*").alias("rows")), attempt.rows)
-        count = written.get["rows"]
-        if expected_rows not in (None, count):
-            raise RuntimeError(f"{source} gave {count} rows instead of {expected_rows}")
-        return count
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        if table.insert:
+            table.insert(counted)
+            return written.get["rows"]
+        counted.write.options(**target.options).parquet(attempt.rows)
+        staged = written.get["rows"]
+        if expected_rows not in (None, staged):
+            raise RuntimeError(f"{source} gave {staged} rows instead of {expected_rows}")
+        return staged
 
     table.ledger.finish_interrupted_loads()
     count = 0 if table.ledger.has_load(load_id) else table.ledger.run_load(load_id, write)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice, repeat
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,11 +25,11 @@ from tripdock.functions.names import base_name
 from tripdock.functions.status import appended_rows, is_loadable
 from tripdock.functions.values import total
 from tripdock.sources.footers import DAMAGE, FINDINGS, inspect_files
-from tripdock.sources.objects import ObjectStores
+from tripdock.sources.objects import ObjectStores, read_ahead
 
 ROWS_PER_PIECE = 1_000_000
 _ROWS_PER_BATCH = 32_768
-_READ_BUFFER_BYTES = 4 << 20
+_READ_BUFFER_BYTES = 2 << 20
 # Work is counted in rows; opening a file takes about as long as loading this many.
 _OPENING_WORK = 5_000
 
@@ -161,26 +162,41 @@ def _decode(stores: ObjectStores, piece: dict, schema: pa.Schema) -> Iterator[pa
                 source, buffer_size=_READ_BUFFER_BYTES, coerce_int96_timestamp_unit="us"
             )
             groups = range(piece["first_group"], piece["end_group"])
-            for batch in parquet.iter_batches(_ROWS_PER_BATCH, groups, schema.names, False):
+            batches = parquet.iter_batches(_ROWS_PER_BATCH, groups, schema.names, use_threads=False)
+            for batch in batches:
                 columns = [batch[n].cast(options=cast) for n, cast in zip(schema.names, casts)]
                 yield pa.record_batch(columns, schema=schema)
     except DAMAGE as error:
         raise FileNotAsChecked(f"{uri} is damaged: {error}") from error
 
 
+def _pieces_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (piece for batch in batches for piece in batch.to_pylist())
+
+
 def _read_pieces(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stores = ObjectStores()
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        for rows in _decode(stores, piece, schema):
-            for _ in range(piece["copies"]):
-                yield rows
+
+    def begin(piece: dict) -> tuple[Iterator[pa.RecordBatch], int]:
+        # Only the first batch is read ahead: all of a small file, and little of a large one.
+        decoded = _decode(stores, piece, schema)
+        return chain(list(islice(decoded, 1)), decoded), piece["copies"]
+
+    for decoded, copies in read_ahead(begin, _pieces_in(batches)):
+        for rows in decoded:
+            yield from repeat(rows, copies)
 
 
 def _probe_pieces(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stores = ObjectStores()
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+
+    def find_damage(piece: dict) -> dict | None:
         try:
             for _ in _decode(stores, piece, schema):
                 pass
         except FileNotAsChecked as error:
-            yield pa.RecordBatch.from_pylist([{"uri": piece["uri"], "damage": str(error)}])
+            return {"uri": piece["uri"], "damage": str(error)}
+        return None
+
+    for damage in filter(None, read_ahead(find_damage, _pieces_in(batches))):
+        yield pa.RecordBatch.from_pylist([damage])

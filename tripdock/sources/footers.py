@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from tripdock.cluster import task_count
 from tripdock.errors import NOT_FOUND, UNREADABLE, UnreadableInput
 from tripdock.functions.schema import compare_schemas
-from tripdock.sources.objects import ObjectStores
+from tripdock.sources.objects import ObjectStores, read_ahead
 
 FINDINGS = T.StructType(
     [
@@ -57,14 +57,14 @@ def read_schema(uri: str, columns: Sequence[str]) -> T.StructType:
 def _inspect_batches(
     wanted: T.StructType, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    stores = ObjectStores()
+    inspect = partial(_inspect, ObjectStores(), wanted)
     for batch in batches:
-        rows = [_inspect(stores, uri, wanted) for uri in batch["uri"].to_pylist()]
+        rows = list(read_ahead(inspect, batch["uri"].to_pylist()))
         findings = pa.RecordBatch.from_pylist(rows, to_arrow_schema(FINDINGS))
         yield pa.record_batch(batch.columns + findings.columns, batch.schema.names + FINDINGS.names)
 
 
-def _inspect(stores: ObjectStores, uri: str | None, wanted: T.StructType) -> dict:
+def _inspect(stores: ObjectStores, wanted: T.StructType, uri: str | None) -> dict:
     version = uri and stores.version(uri)
     if not version:
         return {"status": NOT_FOUND}

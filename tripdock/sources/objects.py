@@ -11,12 +11,32 @@ import errno
 import io
 import posixpath
 import re
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 
 _URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+REQUESTS_AT_ONCE = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def read_ahead(fetch: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+    """Like ``map``, a few items ahead: for small objects, a task mostly waits for the store."""
+    with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+        under_way = deque()
+        for item in items:
+            under_way.append(pool.submit(fetch, item))
+            if len(under_way) == REQUESTS_AT_ONCE:
+                yield under_way.popleft().result()
+        while under_way:
+            yield under_way.popleft().result()
 
 
 class StoreUnavailable(Exception):

@@ -1,6 +1,7 @@
 """Wildcards in input URIs, spelled as in Spark: ``*``, ``?``, ``[a-c]``, ``[^a]`` and ``{a,b}``.
 
-No wildcard matches a slash, and a backslash makes the next character literal.
+No wildcard matches a slash, and a backslash makes the next character literal. A pattern
+selects files; one that ends in a slash selects folders, with all files in them except markers.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ import re
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
+from tripdock.storage import is_hidden
+
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _ESCAPED_OR_BRACES = re.compile(r"\\.|\{((?:\\.|[^{}\\])*)\}", re.DOTALL)
 _CHOICE = re.compile(r"((?:\\.|[^,\\])*),", re.DOTALL)
@@ -62,8 +65,16 @@ class PathPattern:
     def admits(self, path: str, is_folder: bool) -> bool:
         """Whether the file at ``path`` under the root matches, or the folder may hold a match."""
         names = path.split("/")
-        return any(
-            (len(names) < len(steps) if is_folder else len(names) == len(steps))
-            and all(map(fnmatchcase, names, steps))
-            for steps in self.alternatives
-        )
+        return any(_admits(steps, names, is_folder) for steps in self.alternatives)
+
+
+def _admits(steps: tuple[str, ...], names: list[str], is_folder: bool) -> bool:
+    *folder_steps, file_step = steps
+    if not all(map(fnmatchcase, names, folder_steps)):
+        return False
+    below = names[len(folder_steps) :]
+    if not below:
+        return is_folder
+    if not file_step:
+        return not any(map(is_hidden, below))
+    return not is_folder and len(below) == 1 and fnmatchcase(below[0], file_step)
