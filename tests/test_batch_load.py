@@ -14,6 +14,7 @@ from tests.helpers import (
     retyped,
     settings,
     trips,
+    tuples,
     vendors,
     wide,
     without_tips,
@@ -28,6 +29,7 @@ from tripdock import (
     batch_load,
     create_table_if_needed,
     load_concurrently,
+    load_in_turn,
     scan_daily_file,
     scan_parquet,
 )
@@ -138,6 +140,16 @@ def test_a_pattern_loads_each_matching_file_once(spark, landing, target):
     assert vendors(spark, target) == [*matching, 50]
 
 
+def test_loads_in_turn_show_that_only_accepted_inputs_change_the_table(spark, landing, target):
+    good, bad = put(landing / "good", trips(1, 2)), put(landing / "bad", lower_cased(trips(3)))
+    assert tuples(load_in_turn(spark, [bad, good, bad, good], target)) == [
+        (1, bad, "missing_columns", "VendorID", 0),
+        (2, good, "loaded", None, 2),
+        (3, bad, "missing_columns", "VendorID", 2),
+        (4, good, "loaded", None, 4),
+    ]
+
+
 def test_overlapping_runs_neither_lose_nor_mix_up_rows(spark, landing, target):
     create_table_if_needed(spark, target, TRIP_SCHEMA)
     good = [put(landing / f"{n}", (drifted if n % 2 else wide)(trips(n, n))) for n in range(8)]

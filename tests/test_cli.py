@@ -66,3 +66,36 @@ def test_replay_then_catch_up_from_an_archive(spark, target, run, tmp_path, data
     stored = target.read(spark).count()
     run("catch-up", events, "--archive", archive)
     assert target.read(spark).count() == stored > 0
+
+
+def test_the_event_monitor_shows_its_counts(landing, run, checkpoint, capsys):
+    put(landing / "e", events_of([(1, "busy", "x", 0), (1, "busy", "x", 1)]))
+    assert run("monitor-events", landing, "--checkpoint", checkpoint) == 0
+    assert "|busy|2024-01-1500:00:00|2|1|60000000|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_file_monitor_shows_its_counts(landing, run, checkpoint, capsys):
+    put(landing / "t", trips(1, 2).append_column("file_id", [[77, 77]]))
+    assert run("monitor-files", landing, "--checkpoint", checkpoint) == 0
+    assert "|77|2|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_describe_and_log_need_an_existing_table(landing, run, capsys):
+    for command in ("describe", "log"):
+        with pytest.raises(SystemExit, match="there is no table"):
+            run(command)
+    run("load", put(landing / "x", trips(1, 2)))
+    assert run("describe") == 0
+    assert "|1|VendorID|bigint|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize("table", [["a.b.c.d"], ["dataset.table", "--staging-bucket", "b"]])
+def test_a_malformed_table_name_is_a_usage_error(table):
+    with pytest.raises(SystemExit, match="2"):
+        main(["load", "x.parquet", "--table", *table])
+
+
+def test_an_audit_can_be_written_out_whole(spark, data_root, tmp_path):
+    output = str(tmp_path / "profile")
+    assert main(["audit", "profile", str(data_root / "sf0.001"), "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 9

@@ -25,7 +25,7 @@ def test_pieces_cover_every_row_group_and_every_run(spark, landing, rows_per_pie
 @pytest.mark.parametrize(("file_rows", "runs"), [(1_000_000, 1), (1_000, 1_000)])
 def test_a_large_or_often_announced_file_is_shared_among_tasks(spark, landing, file_rows, runs):
     uri = put(landing / "x", pa.table({"id": range(file_rows)}), row_group_size=10_000)
-    rows = check(spark, uri, runs, spark.range(0).schema).read(rows_per_piece=10_000)
+    rows = check(spark, uri, runs, spark.range(0).schema).read()
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_000_000
     assert max(sizes) <= 1_200_000 / min(spark.sparkContext.defaultParallelism, 10)
@@ -87,3 +87,17 @@ def test_reading_ahead_keeps_the_order_and_stays_only_a_little_ahead():
     assert next(results) == "0"
     assert len(taken) == objects.REQUESTS_AT_ONCE
     assert list(results) == [str(n) for n in range(1, 100)]
+
+
+@pytest.mark.parametrize(
+    ("uri", "kind", "path"),
+    [
+        ("gs://bucket/a b/100%25 #1?.parquet", "gcs", "bucket/a b/100%25 #1?.parquet"),
+        ("file:///landing/a:b", "local", "/landing/a:b"),
+        ("file:/landing/a", "local", "/landing/a"),
+        ("/landing/a:b", "local", "/landing/a:b"),
+    ],
+)
+def test_a_uri_is_split_without_being_decoded(uri, kind, path):
+    store, found = objects.ObjectStores().locate(uri)
+    assert (store.type_name, found) == (kind, path)

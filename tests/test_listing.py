@@ -1,6 +1,7 @@
 import pytest
 
 from tests.helpers import AWKWARD_NAMES, put, tuples
+from tripdock import InputNotFound
 from tripdock.sources.listing import EFFORT_PER_TASK, list_files
 
 
@@ -22,5 +23,7 @@ def test_a_folder_that_is_ruled_out_is_not_entered(spark, landing):
     assert tuples(listed, "path") == [("keep/x",)]
 
 
-def test_an_absent_root_has_no_files(spark, landing):
-    assert list_files(spark, str(landing / "absent")).isEmpty()
+def test_a_mistyped_root_is_not_taken_for_an_empty_one(spark, landing):
+    assert list_files(spark, str(landing)).isEmpty()
+    with pytest.raises(InputNotFound):
+        list_files(spark, str(landing / "absent"))

@@ -16,7 +16,7 @@ from tripdock.functions.names import DAILY_TRIPS, DailyNaming
 from tripdock.functions.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripdock.operators.projection import preview_rows, project_columns, row_counts
 from tripdock.plans.batch import RunOutcome, batch_load, load_concurrently, try_load
-from tripdock.plans.control import load_with_control_totals
+from tripdock.plans.control import load_in_turn, load_with_control_totals
 from tripdock.plans.daily import backfill_daily_files, daily_load
 from tripdock.plans.files import (
     FILE_LOG,
@@ -65,6 +65,7 @@ __all__ = [
     "ingest_arrivals",
     "load_concurrently",
     "load_files",
+    "load_in_turn",
     "load_landing_area",
     "load_notified_files",
     "load_with_control_totals",

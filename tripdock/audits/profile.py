@@ -1,4 +1,4 @@
-"""The spread of the measures, since a load lets nulls and absurd values through unseen."""
+"""What tables hold: their columns, and the spread of the values that loads let through unseen."""
 
 from __future__ import annotations
 
@@ -17,6 +17,20 @@ MEASURES = ("passenger_count", "trip_distance", "tip_amount")
 _SKETCH_SIZE = 8192
 
 
+def describe_table(table: DataFrame) -> DataFrame:
+    """One row per column: its number from 1, its name and type, and the table's row count."""
+    columns = [
+        F.struct(
+            F.lit(number).alias("column_number"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("column_type"),
+        )
+        for number, (name, kind) in enumerate(table.dtypes, start=1)
+    ]
+    size = table.agg(F.count("*").alias("stored_rows"))
+    return size.select(F.inline(F.array(columns)), "stored_rows")
+
+
 def value_profile(tables: Mapping[str, DataFrame], columns: Sequence[str] = MEASURES) -> DataFrame:
     """One row per ``source_table`` and ``column_name``, from a single pass over each table.
 

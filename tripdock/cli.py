@@ -10,13 +10,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 import tripdock
 from tripdock.audits import queries as audits
+from tripdock.audits.profile import describe_table
 from tripdock.errors import LOADED
 from tripdock.operators.projection import PREVIEW_ROWS
 from tripdock.sources.parquet import read_input
+from tripdock.streaming import monitors
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +36,12 @@ _AUDITS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        args.target = _target(args) if "table" in args else None
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripdock").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or _new_session(f"tripdock {args.command}")
@@ -60,7 +67,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     rows = tripdock.batch_load(
         spark,
         args.uri,
-        _target(args),
+        args.target,
         columns=args.columns,
         preview=args.preview,
         literal=args.literal,
@@ -80,7 +87,7 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Load every fleet's file of one day."""
     naming = tripdock.DailyNaming(args.prefix, args.suffix)
-    return _tell(tripdock.daily_load(spark, args.root, _target(args), args.date, naming=naming))
+    return _tell(tripdock.daily_load(spark, args.root, args.target, args.date, naming=naming))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> int:
@@ -88,7 +95,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> int:
     summary = tripdock.backfill_daily_files(
         spark,
         args.root,
-        _target(args),
+        args.target,
         args.first,
         args.last,
         naming=tripdock.DailyNaming(args.prefix, args.suffix),
@@ -99,20 +106,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> int:
 
 def _load_area(spark: SparkSession, args: Namespace) -> int:
     """Load every file in a landing area, whatever its name and layout."""
-    return _tell(tripdock.load_landing_area(spark, args.root, _target(args)))
+    return _tell(tripdock.load_landing_area(spark, args.root, args.target))
 
 
 def _load_events(spark: SparkSession, args: Namespace) -> int:
     """Work off a backlog of storage events: load the named object once per event."""
     events = tripdock.scan_parquet(spark, args.events)
-    return _tell(tripdock.load_notified_files(events, _target(args), scheme=args.scheme))
+    return _tell(tripdock.load_notified_files(events, args.target, scheme=args.scheme))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> int:
     """Load from the upload archive the files whose event was lost."""
     events = tripdock.scan_parquet(spark, args.events)
     archive = tripdock.UploadArchive.open(spark, args.archive)
-    return _tell(tripdock.catch_up_missed_files(events, archive, _target(args), scheme=args.scheme))
+    return _tell(tripdock.catch_up_missed_files(events, archive, args.target, scheme=args.scheme))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +127,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     tripdock.ingest_arrivals(
         spark,
         args.root,
-        _target(args),
+        args.target,
         args.checkpoint,
         StructType.fromDDL(args.schema) if args.schema else tripdock.TRIP_SCHEMA,
         columns=args.columns,
@@ -133,7 +140,7 @@ def _watch_events(spark: SparkSession, args: Namespace) -> None:
     """Load objects from their buckets as their storage events arrive."""
     events = tripdock.watch_events(spark, args.events, max_files=args.max_files)
     tripdock.stream_notified_objects(
-        events, _target(args), args.checkpoint, scheme=args.scheme, watch_every=args.every
+        events, args.target, args.checkpoint, scheme=args.scheme, watch_every=args.every
     ).awaitTermination()
 
 
@@ -142,7 +149,7 @@ def _replay_events(spark: SparkSession, args: Namespace) -> None:
     tripdock.stream_notified_uploads(
         tripdock.watch_events(spark, args.events, max_files=args.max_files),
         partial(tripdock.UploadArchive.open, data_dir=args.archive),
-        _target(args),
+        args.target,
         args.checkpoint,
         each_upload_once=args.each_upload_once,
         scheme=args.scheme,
@@ -150,16 +157,38 @@ def _replay_events(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _monitor_files(spark: SparkSession, args: Namespace) -> None:
+    """Keep running row counts per file_id over the trips that stream into a folder."""
+    schema = StructType([StructField("file_id", LongType()), *tripdock.TRIP_SCHEMA])
+    trips = tripdock.watch_folder(spark, args.root, schema, max_files=args.max_files)
+    query = monitors.monitor_file_rows(trips, args.target, args.checkpoint, watch_every=args.every)
+    query.awaitTermination()
+    _deliver(monitors.file_row_counts(args.target.read(spark)), args.output)
+
+
+def _monitor_events(spark: SparkSession, args: Namespace) -> None:
+    """Keep running counts of deliveries, different events and delays per bucket and hour."""
+    events = tripdock.watch_events(spark, args.events, max_files=args.max_files)
+    query = monitors.monitor_arrivals(events, args.target, args.checkpoint, watch_every=args.every)
+    query.awaitTermination()
+    _deliver(monitors.arrival_counts(args.target.read(spark)), args.output)
+
+
+def _describe(spark: SparkSession, args: Namespace) -> None:
+    """Show the table's columns and its number of rows."""
+    _deliver(describe_table(_existing(spark, args.target).read(spark)), args.output)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Say for each file in a landing area whether it fits the table, and load nothing."""
-    schema = _target(args).stored_schema(spark) or tripdock.TRIP_SCHEMA
+    schema = args.target.stored_schema(spark) or tripdock.TRIP_SCHEMA
     _deliver(tripdock.check_file_schemas(spark, args.root, schema), args.output)
 
 
 def _log(spark: SparkSession, args: Namespace) -> None:
     """List the files or uploads that loads into the table have read."""
     log = tripdock.UPLOAD_LOG if args.uploads else tripdock.FILE_LOG
-    entries = log.read(spark, _target(args))
+    entries = log.read(spark, _existing(spark, args.target))
     _deliver(entries.where(F.col("status") != LOADED) if args.failed else entries, args.output)
 
 
@@ -173,13 +202,19 @@ def _target(args: Namespace) -> tripdock.Target:
     if not args.staging_bucket:
         return tripdock.Table(args.table, args.location, options)
     if args.table.count(".") < 2:
-        raise SystemExit("with --staging-bucket, --table must be project.dataset.table")
+        raise ValueError("with --staging-bucket, --table must be project.dataset.table")
     project, dataset, table = args.table.rsplit(".", 2)
     return tripdock.HostedTable(
         project, dataset, table, args.staging_bucket, options, ledger_folder=args.location
     )
 
 
+def _existing(spark: SparkSession, target: tripdock.Target) -> tripdock.Target:
+    if target.stored_schema(spark) is None:
+        raise SystemExit(f"there is no table {target.name}; is its --location missing?")
+    return target
+
+
 def _tell(report: tripdock.LoadReport) -> int:
     print(
         f"{report.rows_written} rows written;"
@@ -234,9 +269,11 @@ def _parser() -> ArgumentParser:
 
     events = shared()
     events.add_argument("events", help="Parquet files of storage events")
-    events.add_argument("--scheme", default="gs", help="the buckets' URI scheme (default: gs)")
 
-    archive = shared(parents=[events])
+    objects = shared(parents=[events])
+    objects.add_argument("--scheme", default="gs", help="the buckets' URI scheme (default: gs)")
+
+    archive = shared(parents=[objects])
     archive.add_argument("--archive", required=True, help="the upload archive's folder")
 
     stream = shared()
@@ -264,13 +301,16 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("first", type=date.fromisoformat, help="YYYY-MM-DD")
     backfill.add_argument("last", type=date.fromisoformat, help="YYYY-MM-DD, inclusive")
     command("load-area", _load_area, area, target)
-    command("load-events", _load_events, events, target)
+    command("load-events", _load_events, objects, target)
     command("catch-up", _catch_up, archive, target)
     watch = command("watch", _watch, area, columns, target, stream)
     watch.add_argument("--schema", help="the files' schema as DDL (default: the trip columns)")
-    command("watch-events", _watch_events, events, target, stream)
+    command("watch-events", _watch_events, objects, target, stream)
     replay = command("replay-events", _replay_events, archive, target, stream)
     replay.add_argument("--each-upload-once", action="store_true", help="ignore redeliveries")
+    command("monitor-files", _monitor_files, area, target, stream, report)
+    command("monitor-events", _monitor_events, events, target, stream, report)
+    command("describe", _describe, target, report)
     command("check", _check, area, target, report)
     log = command("log", _log, target, report)
     log.add_argument("--uploads", action="store_true", help="the loads from the upload archive")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -55,9 +56,9 @@ def batch_load(
 
 
 def try_load(spark: SparkSession, uri: str, target: Target, **options) -> RunOutcome:
-    """Run :func:`batch_load` and report a failure instead of raising it."""
+    """Run :func:`batch_load` without a preview, and report a failure instead of raising it."""
     try:
-        return RunOutcome(uri, LOADED, batch_load(spark, uri, target, **options))
+        return RunOutcome(uri, LOADED, batch_load(spark, uri, target, preview=0, **options))
     except LoadRefused as refusal:
         logger.warning("refused: %s", refusal)
         return RunOutcome(uri, refusal.status, bad_columns=refusal.columns, reason=str(refusal))
@@ -73,8 +74,4 @@ def load_concurrently(
 
     The runs take no lock, so they may as well overlap with runs of other applications.
     """
-
-    def run(uri: str) -> RunOutcome:
-        return try_load(spark, uri, target, **{"preview": 0, **options})
-
-    return side_by_side(spark, run, uris, at_once)
+    return side_by_side(spark, partial(try_load, spark, target=target, **options), uris, at_once)

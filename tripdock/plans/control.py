@@ -1,16 +1,23 @@
-"""A load between two counts of the table, which proves the append and shows the days it changed."""
+"""Loads that count the table around them, to prove what they did and did not change."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripdock.cluster import pin
 from tripdock.functions.values import finite, pickup_date, total
+from tripdock.plans.batch import try_load
 from tripdock.sinks.target import Target, append_table, create_table_if_needed
 
+_ATTEMPT_COLUMNS = "attempt int, uri string, status string, bad_columns string, table_rows bigint"
+
 
 def load_with_control_totals(trips: DataFrame, target: Target) -> DataFrame:
     """Append ``trips`` to ``target`` and return the control totals per ``pickup_date``.
@@ -34,5 +41,18 @@ def load_with_control_totals(trips: DataFrame, target: Target) -> DataFrame:
     return figures.groupBy("pickup_date").agg(*(total(c).alias(c) for c in figures.columns[1:]))
 
 
+def load_in_turn(spark: SparkSession, uris: Sequence[str], target: Target, **options) -> DataFrame:
+    """Try each input in order; per ``attempt``, how it ended and the ``table_rows`` after it."""
+    attempts = []
+    for number, uri in enumerate(uris, start=1):
+        outcome = try_load(spark, uri, target, **options)
+        stored = target.read(spark).count() if target.stored_schema(spark) else 0
+        bad_columns = ",".join(outcome.bad_columns) or None
+        attempts.append((number, uri, outcome.status, bad_columns, stored))
+    schema = StructType.fromDDL(_ATTEMPT_COLUMNS)
+    rows = [dict(zip(schema.names, attempt)) for attempt in attempts]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)))
+
+
 def _per_date(trips: DataFrame, rows: str, *sums: Column) -> DataFrame:
     return trips.groupBy(pickup_date()).agg(F.count("*").alias(rows), *sums)

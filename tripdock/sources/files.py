@@ -27,7 +27,8 @@ from tripdock.functions.values import total
 from tripdock.sources.footers import DAMAGE, FINDINGS, inspect_files
 from tripdock.sources.objects import ObjectStores, read_ahead
 
-ROWS_PER_PIECE = 1_000_000
+# Pieces are dealt out blindly, so a task needs many of them for the shares to even out.
+_PIECES_PER_TASK = 32
 _ROWS_PER_BATCH = 32_768
 _READ_BUFFER_BYTES = 2 << 20
 # Work is counted in rows; opening a file takes about as long as loading this many.
@@ -40,7 +41,7 @@ class FileNotAsChecked(Exception):
     @classmethod
     def caused(cls, error: Exception) -> bool:
         """Whether a Spark job failed for this reason; only a task's traceback survives."""
-        return cls.__name__ in str(error)
+        return f"{cls.__name__}:" in str(error)
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ class CheckedFiles:
         if finding := self.first_refused or (exact and self.first_inexact):
             raise _refusal(finding)
 
-    def read(self, *, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    def read(self, *, rows_per_piece: int | None = None) -> DataFrame:
         """The rows of the loadable files in the types of ``schema``, each file ``runs`` times."""
         reader = partial(_read_pieces, to_arrow_schema(self.schema))
         return self._pieces(rows_per_piece).mapInArrow(reader, self.schema)
@@ -102,7 +103,7 @@ class CheckedFiles:
         fresh = self.check(self.files.drop(*FINDINGS.names), self.schema)
         prober = partial(_probe_pieces, to_arrow_schema(self.schema))
         damaged = (
-            fresh._pieces(ROWS_PER_PIECE)
+            fresh._pieces()
             .where(F.col("first_copy") == 0)
             .mapInArrow(prober, "uri string, damage string")
             .groupBy("uri")
@@ -117,13 +118,14 @@ class CheckedFiles:
         )
         return self._of_findings(findings.drop("damage"), self.schema)
 
-    def _pieces(self, rows_per_piece: int) -> DataFrame:
+    def _pieces(self, rows_per_piece: int | None = None) -> DataFrame:
         """Cut large files by row group, and the copies of an often announced file into shares."""
+        work = self.rows + self.loadable_files * _OPENING_WORK
+        tasks = task_count(self.files.sparkSession, work, least=100_000, most=20_000_000)
+        rows_per_piece = rows_per_piece or 1 + work // (tasks * _PIECES_PER_TASK)
         group_rows = F.col("file_rows") / F.col("row_groups")
         groups = F.least("row_groups", F.ceil(rows_per_piece / group_rows))
         copies = F.ceil(rows_per_piece / (groups * group_rows))
-        work = self.rows + self.loadable_files * _OPENING_WORK
-        tasks = task_count(self.files.sparkSession, work, least=100_000, most=20_000_000)
         return (
             self.files.where(is_loadable() & (F.col("file_rows") > 0) & (F.col("runs") > 0))
             .withColumn("first_group", _starts("row_groups", groups))

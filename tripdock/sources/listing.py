@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.cluster import pin_and_measure, task_count
+from tripdock.errors import InputNotFound
 from tripdock.sources.objects import ObjectStores
 from tripdock.storage import Storage
 
@@ -30,7 +31,10 @@ def list_files(
     until it has spent ``effort`` and hands the rest back, to be shared out in the next pass. A
     small tree thus takes one pass, and a bucket with most of the folders is not left to one task.
     """
-    root = Storage(spark, root).qualify(root) + "/"
+    storage = Storage(spark, root)
+    if not storage.is_folder(root):
+        raise InputNotFound(root, reason="there is no such folder")
+    root = storage.qualify(root) + "/"
     walk = partial(_walk, root, admits, effort)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     passes = []

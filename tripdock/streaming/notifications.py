@@ -57,8 +57,8 @@ def stream_notified_uploads(
     each batch, to see the uploads made since.
 
     A redelivered event loads its upload again, unless ``each_upload_once`` is set. Then the
-    target's upload log, which outlasts any checkpoint, says what is already there. A new upload
-    under an old name is loaded either way.
+    target's upload log, which outlasts any checkpoint, says what is already there; run only one
+    such stream per target. A new upload under an old name is loaded either way.
     """
     wanted = create_table_if_needed(events.sparkSession, target, schema)
 
