@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tests.helpers import plan_of, put, settings, trips, wide
-from tripdock import TRIP_COLUMNS, TRIP_SCHEMA
+from tripdock import TRIP_COLUMNS, TRIP_SCHEMA, UploadArchive
 from tripdock.audits import queries as audits
 from tripdock.operators.projection import align
 from tripdock.plans import queries as loads
+from tripdock.plans import uploads
 from tripdock.sources.files import CheckedFiles
 from tripdock.sources.listing import list_files
 from tripdock.sources.parquet import read_input
@@ -40,6 +41,18 @@ def test_a_load_of_many_files_shuffles_their_names_and_not_their_rows(spark, lan
     assert (before_reading.count("Exchange"), after_reading.count("Exchange")) == (1, 0)
 
 
+def test_loading_a_few_uploads_pushes_their_ids_into_the_archives_scan(
+    spark, data_root, target, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(uploads, "append_table", lambda rows, *_, **__: plans.append(plan_of(rows)))
+    archive = UploadArchive.open(spark, str(data_root / "sf0.001"))
+    runs = archive.uploads(TRIP_SCHEMA).selectExpr("*", "2 AS runs")
+    uploads.append_uploads(runs, archive, target, TRIP_SCHEMA)
+    assert len(re.findall(r"PushedFilters: \[[^]]*In\(file_id", plans[0])) == 2
+    assert not re.search(r"\bExchange", plans[0])
+
+
 def test_counting_reads_no_column_and_the_preview_stops_early(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     assert columns_read(plan_of(loads.count_trip_rows(spark, data_dir))) == [[], []]

@@ -69,6 +69,16 @@ def test_a_location_that_contradicts_the_catalog_is_an_error(spark, target, tmp_
         append_table(frame(spark, trips(1)), replace(target, location=str(tmp_path)))
 
 
+def test_locations_where_appended_rows_would_be_invisible_are_refused(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Table(name, str(tmp_path / "trips[1]"))
+    put(tmp_path / "split/day=1/x.parquet", trips(1))
+    (tmp_path / "streamed/_spark_metadata").mkdir(parents=True)
+    for folder, reason in {"split": "is partitioned", "streamed": "file sink"}.items():
+        with pytest.raises(ValueError, match=reason):
+            append_table(frame(spark, trips(2)), Table(name, str(tmp_path / folder)))
+
+
 def test_fractions_are_not_cut_to_fit(spark, target):
     append_table(spark.range(1), target)
     with pytest.raises(TypeMismatch):

@@ -37,10 +37,9 @@ class DailyNaming:
 
     def date_of(self, name: str) -> Column:
         """The date that the column ``name`` is the daily file of; null for any other name."""
-        digits = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
+        digits = "((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
         pattern = rf"\A{re.escape(self.prefix)}{digits}{re.escape(self.suffix)}\z"
-        day = F.regexp_extract(base_name(name), pattern, 1).try_cast("date")
-        return F.when(F.year(day) >= 1, day)
+        return F.regexp_extract(base_name(name), pattern, 1).try_cast("date")
 
 
 # The prefix and suffix under which fleets upload their daily trip files.

@@ -17,7 +17,7 @@ from tripdock.cluster import scratch_folder
 from tripdock.functions.schema import quoted
 from tripdock.sinks.ledger import Ledger
 from tripdock.sinks.target import OpenTable
-from tripdock.sources.patterns import escape_wildcards
+from tripdock.sources.patterns import escape_wildcards, has_wildcards
 from tripdock.storage import Storage
 
 _NAME_PART = r"(?:`(?:[^`]|``)+`|[^.`]+)"
@@ -53,6 +53,8 @@ class Table:
     def __post_init__(self) -> None:
         if not re.fullmatch(rf"{_NAME_PART}(\.{_NAME_PART}){{0,2}}", self.name):
             raise ValueError(f"expected [[catalog.]database.]table, got {self.name!r}")
+        if self.location and has_wildcards(self.location):
+            raise ValueError(f"Spark would read the location {self.location!r} as a pattern")
 
     def read(self, spark: SparkSession) -> DataFrame:
         if spark.catalog.tableExists(self._identifier):
@@ -78,6 +80,8 @@ class Table:
 
     def open(self, spark: SparkSession, schema: StructType) -> OpenTable:
         entry = self._look_up(spark) or self._register(spark, schema)
+        if entry.location:
+            _refuse_file_sink_folder(spark, entry.location)
         insert = None if self.staged and entry.is_flat_parquet else self._insert
         return OpenTable(entry.schema, self._ledger(spark, entry), insert)
 
@@ -169,6 +173,11 @@ def _schema_at(spark: SparkSession, location: str) -> StructType | None:
     return spark.read.parquet(escape_wildcards(f"{location}/{names[0]}")).schema if names else None
 
 
+def _refuse_file_sink_folder(spark: SparkSession, location: str) -> None:
+    if Storage(spark, location).exists(f"{location}/_spark_metadata"):
+        raise ValueError(f"a streaming file sink owns {location}; appended rows would stay hidden")
+
+
 def _create(spark: SparkSession, definition: str) -> None:
     try:
         spark.sql(f"CREATE {definition}")
