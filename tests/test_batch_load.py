@@ -24,6 +24,7 @@ from tripdock import (
     DailyNaming,
     InputNotFound,
     MissingColumns,
+    Table,
     TypeMismatch,
     UnreadableInput,
     batch_load,
@@ -129,6 +130,29 @@ def test_a_partitioned_folder_gives_columns(spark, landing, target):
     assert bag(target.read(spark)) == bag(trips(1, 2))
 
 
+@pytest.mark.parametrize("other", ["part-0.parquet", "zone=1/x.parquet", "day=2/late/x.parquet"])
+def test_a_folder_that_is_only_partly_partitioned_loses_no_file(spark, landing, target, other):
+    put(landing / "day=1/x.parquet", trips(1))
+    put(landing / other, trips(2))
+    batch_load(spark, str(landing), target)
+    assert vendors(spark, target) == [1, 2]
+
+
+def test_a_retry_does_not_need_the_input_of_a_finished_load(spark, landing, target):
+    batch_load(spark, put(landing / "x", trips(1)), target, load_id="event")
+    assert batch_load(spark, put(landing / "x", ""), target, load_id="event") == 0
+
+
+def test_overlapping_runs_take_turns_at_a_partitioned_table(spark, landing):
+    table = Table("partitioned_by_vendor")
+    spark.sql(
+        f"CREATE TABLE {table.name} ({TRIP_SCHEMA.toDDL()}) USING parquet PARTITIONED BY (VendorID)"
+    )
+    uris = [put(landing / str(n), trips(*range(n + 1))) for n in range(8)]
+    assert [outcome.reason for outcome in load_concurrently(spark, uris, table)] == [None] * 8
+    assert table.read(spark).count() == 36
+
+
 def test_a_pattern_loads_each_matching_file_once(spark, landing, target):
     for number, name in enumerate(AWKWARD_NAMES):
         put(landing / "a/fleet_1" / name, trips(number))

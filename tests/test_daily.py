@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import drifted, put, trips, tuples, vendors, without_tips
-from tripdock import DAILY_TRIPS, DailyNaming, backfill_daily_files, daily_load
+from tripdock import DAILY_TRIPS, DailyNaming, backfill_daily_files, batch_load, daily_load
 from tripdock.sinks.ledger import Ledger
 
 
@@ -102,6 +102,15 @@ def test_backfill_adds_late_and_repaired_files_to_what_daily_loads_stored(
     assert vendors(spark, target) == [3, 3, 30, 40]
 
 
+@pytest.mark.parametrize("named", [f"a/{daily(1)}", "a", "*/*"])
+def test_backfill_skips_what_a_batch_load_stored(spark, landing, target, named):
+    put(landing / "a" / daily(1), trips(1, 1))
+    batch_load(spark, str(landing / named), target, preview=0)
+    summary = backfill_daily_files(spark, str(landing), target, january(1), january(1))
+    assert tuples(summary) == [(january(1), 1, 0, 2)]
+    assert vendors(spark, target) == [1, 1]
+
+
 def test_backfill_needs_a_range_in_order(spark, week, target):
     with pytest.raises(ValueError):
         backfill_daily_files(spark, week, target, january(5), january(2))

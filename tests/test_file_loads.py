@@ -21,6 +21,7 @@ from tripdock import (
     TRIP_SCHEMA,
     check_file_schemas,
     create_table_if_needed,
+    load_files,
     load_landing_area,
     load_notified_files,
 )
@@ -77,6 +78,18 @@ def test_bad_files_are_refused_alone_and_listed_with_reasons(spark, mixed, targe
     assert bag(logged) == bag(report.outcomes)
 
 
+def test_the_failures_of_a_report_can_be_tried_again(spark, landing, mixed, target):
+    failures = load_landing_area(spark, mixed, target).failures
+    put(landing / "b/cut.parquet", trips(5))
+    retry = load_files(failures, target)
+    assert (retry.rows_written, retry.failed_runs) == (1, 3)
+
+
+def test_an_impossible_bucket_name_fails_only_its_own_run(spark, target):
+    events = spark.createDataFrame([("no such [bucket", "x")], "bucket string, name string")
+    assert tuples(load_notified_files(events, target).failures, "status") == [("not_found",)]
+
+
 def test_an_empty_landing_area_leaves_an_empty_table(spark, landing, target):
     report = load_landing_area(spark, str(landing), target)
     assert (report.rows_written, report.loaded_runs, report.failed_runs) == (0, 0, 0)

@@ -1,5 +1,6 @@
 from datetime import datetime, timezone
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -81,6 +82,16 @@ def test_a_failing_store_is_not_blamed_on_the_file(landing, monkeypatch):
         footers.read_schema(put(landing / "x", trips(1)), ["VendorID"])
 
 
+def test_a_forbidden_object_is_refused_but_an_outage_is_raised(monkeypatch):
+    store = Mock()
+    monkeypatch.setattr(objects.ObjectStores, "locate", lambda self, uri: (store, uri))
+    store.get_file_info.side_effect = PermissionError("forbidden")
+    assert footers._inspect(objects.ObjectStores(), TRIP_SCHEMA, "/x")["status"] == "unreadable"
+    store.get_file_info.side_effect = OSError("connection reset")
+    with pytest.raises(objects.StoreUnavailable):
+        footers._inspect(objects.ObjectStores(), TRIP_SCHEMA, "/x")
+
+
 def test_reading_ahead_keeps_the_order_and_stays_only_a_little_ahead():
     taken = []
     results = objects.read_ahead(str, (taken.append(n) or n for n in range(100)))

@@ -58,7 +58,8 @@ def test_a_hosted_table_has_receipts_and_logs_too(spark, landing, hosted, saves)
     assert [batch_load(spark, uri, hosted, load_id="same") for _ in range(2)] == [1, 0]
     load_landing_area(spark, str(landing), hosted)
     assert vendors(spark, hosted) == [1, 1]
-    assert tuples(FILE_LOG.read(spark, hosted), "status") == [("loaded",)]
+    logged = FILE_LOG.read(spark, hosted).selectExpr("load_id = 'same'", "status")
+    assert tuples(logged) == [(False, "loaded"), (True, "loaded")]
 
 
 def test_only_a_missing_table_counts_as_absent(spark, hosted):

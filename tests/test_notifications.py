@@ -7,6 +7,7 @@ from tripdock import (
     TRIP_SCHEMA,
     UPLOAD_LOG,
     Table,
+    UploadArchive,
     catch_up_missed_files,
     stream_notified_objects,
     stream_notified_uploads,
@@ -91,6 +92,12 @@ def test_live_objects_are_loaded_as_they_stand(spark, landing, target, checkpoin
     assert FILE_LOG.read(spark, target).where("status = 'not_found'").count() == 2
 
 
+def test_an_archive_has_the_layouts_that_its_folder_holds(spark, landing):
+    for name in ("landing_files", "trips_v1", "trips_v3", "warehouse_trips"):
+        put(landing / f"{name}.parquet", trips())
+    assert list(UploadArchive.open(spark, str(landing)).row_tables) == ["trips_v1", "trips_v3"]
+
+
 def test_catching_up_loads_only_what_no_event_announced(spark, target):
     told = [(1, "b", "x", 19), (2, "b", "copy", 10), (2, "b", "copy", 10), (3, "other", "junk", 99)]
     events, archive = frame(spark, events_of(told)), archive_of(spark, UPLOADS)

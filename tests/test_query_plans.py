@@ -29,7 +29,7 @@ def columns_read(plan):
 @pytest.mark.parametrize("named", ["x.parquet", ""], ids=["file", "folder"])
 def test_a_batch_load_is_one_pruned_scan_in_the_jvm(spark, landing, named):
     put(landing / "x.parquet", wide(trips(1)))
-    plan = plan_of(align(read_input(spark, str(landing / named)), TRIP_SCHEMA))
+    plan = plan_of(align(read_input(spark, str(landing / named)).rows, TRIP_SCHEMA))
     assert [sorted(read) for read in columns_read(plan)] == [sorted(TRIP_COLUMNS)]
     assert not re.search("Exchange|Arrow|Python", plan)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import ODD_TRIPS, bag, frame, put, trips, tuples, vendors
 from tripdock import TRIP_SCHEMA, Table, TypeMismatch, append_table, create_table_if_needed
+from tripdock.cluster import side_by_side
 from tripdock.sinks.target import Log
 from tripdock.storage import Storage
 
@@ -154,7 +155,7 @@ def test_a_cached_table_shows_appended_rows(spark, target):
 
 
 def test_a_load_of_an_unexpected_size_is_not_published(spark, target):
-    with pytest.raises(RuntimeError, match="3 rows instead of 4"):
+    with pytest.raises(RuntimeError, match="3 rows, not 4"):
         append_table(spark.range(3), target, expected_rows=4)
     assert target.read(spark).isEmpty()
 
@@ -184,6 +185,23 @@ def test_a_load_is_stored_once_wherever_its_run_dies(
     assert tuples(log.read(spark, target), "id", "load_id") == [(0, "x")]
 
 
+@pytest.mark.parametrize("object_stores", [(), ("file",)])
+def test_the_first_of_many_writers_wins_for_all_of_them(
+    spark, tmp_path, monkeypatch, object_stores
+):
+    monkeypatch.setattr("tripdock.storage._OBJECT_STORES", object_stores)
+    note = str(tmp_path / "receipts/one/note")
+
+    def write(text):
+        storage = Storage(spark, note)
+        storage.write_once(note, text, drafts=str(tmp_path / "drafts"))
+        return storage.read_text(note)
+
+    # A disk only stands in for an object store as long as the writers come one after another.
+    at_once = 1 if object_stores else 8
+    assert len(set(side_by_side(spark, write, "abcdefgh", at_once))) == 1
+
+
 def test_of_two_simultaneous_attempts_at_a_load_only_one_is_stored(spark, target):
     table = target.open(spark, spark.range(0).schema)
 

@@ -78,7 +78,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show the schema, a few rows and the row count of an input without loading it."""
-    rows = read_input(spark, args.uri, args.columns, literal=args.literal)
+    rows = read_input(spark, args.uri, args.columns, literal=args.literal).rows
     rows.printSchema()
     tripdock.preview_rows(rows, args.preview).show(args.preview, truncate=False)
     print(f"{rows.count()} rows")

@@ -13,6 +13,7 @@ from tripdock.cluster import side_by_side
 from tripdock.errors import FAILED, LOADED, LoadRefused
 from tripdock.functions.schema import TRIP_COLUMNS
 from tripdock.operators.projection import PREVIEW_ROWS
+from tripdock.plans.files import FILE_LOG, file_log_entries
 from tripdock.sinks.target import Target, append_table
 from tripdock.sources.parquet import naming_input_errors, read_input
 from tripdock.sources.patterns import has_wildcards
@@ -46,13 +47,20 @@ def batch_load(
     ``uri`` is a file, a folder or, unless ``literal``, a pattern. Up to ``preview`` rows are
     printed first. An absent target is created with the input's types. The load is all or
     nothing: a bad input raises a :class:`~tripdock.errors.LoadRefused` that names the cause.
+    If a load with the same ``load_id`` has been made, nothing is read or written.
     """
+    if load_id and target.ledger(spark).confirm_load(load_id):
+        target.refresh(spark)
+        return 0
     types = target.stored_schema(spark) if has_wildcards(uri) else None
-    rows = read_input(spark, uri, columns, literal=literal, types=types)
+    rows, files, row_count = read_input(spark, uri, columns, literal=literal, types=types)
     with naming_input_errors(uri):
         if preview:
             rows.show(preview, truncate=False)
-        return append_table(rows, target, load_id=load_id, source=uri)
+        logs = {FILE_LOG: file_log_entries(files)}
+        return append_table(
+            rows, target, load_id=load_id, logs=logs, expected_rows=row_count, source=uri
+        )
 
 
 def try_load(spark: SparkSession, uri: str, target: Target, **options) -> RunOutcome:

@@ -15,6 +15,7 @@ from tripdock.functions.names import DAILY_TRIPS, DailyNaming, base_name
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.plans.files import FILE_LOG, load_files
 from tripdock.plans.report import LoadReport
+from tripdock.plans.uploads import UPLOAD_LOG
 from tripdock.sinks.target import Target, create_table_if_needed
 from tripdock.sources.listing import list_files
 
@@ -34,7 +35,7 @@ def daily_load(
     :func:`backfill_daily_files` is the job that skips what is loaded.
     """
     name = naming.file_name(day or date.today())
-    files = list_files(spark, root).where(base_name("uri") == name).select("uri")
+    files = list_files(spark, root).where(base_name("uri") == name)
     if files.isEmpty():
         files = spark.range(1).select(F.lit(posixpath.join(root, name)).alias("uri"))
     return load_files(files, target, schema=schema)
@@ -54,14 +55,15 @@ def backfill_daily_files(
     """Load the daily files from ``first`` to ``last`` that ``target`` does not hold yet.
 
     Dates are loaded in order, ``days_per_load`` at a time, and that is the most work a stop can
-    lose. Progress is the target's file log, which is published together with the rows. So a new
+    lose. Progress lies in the target's logs, which are published together with the rows. So a new
     start repeats nothing, and also picks up files that have landed or been repaired since.
     Run only one backfill per target at a time. Returns :func:`daily_load_summary`.
     """
     if last < first or days_per_load < 1:
         raise ValueError("expected first <= last and at least one day per load")
     create_table_if_needed(spark, target, schema)
-    loaded = FILE_LOG.read(spark, target).where(F.col("status") == LOADED)
+    logs = (log.read(spark, target).select("uri", "status") for log in (FILE_LOG, UPLOAD_LOG))
+    loaded = DataFrame.union(*logs).where(F.col("status") == LOADED)
     waiting, found = pin_and_measure(
         list_files(spark, root)
         .select("uri", naming.date_of("uri").alias("run_date"))
@@ -73,8 +75,7 @@ def backfill_daily_files(
     for day in sorted(found["dates"]):
         if done is None or day > done:
             done = day + min(timedelta(days_per_load - 1), last - day)
-            files = waiting.where(F.col("run_date").between(day, done)).select("uri")
-            load_files(files, target, schema=schema)
+            load_files(waiting.where(F.col("run_date").between(day, done)), target, schema=schema)
     return daily_load_summary(spark, target, first, last, naming=naming)
 
 

@@ -63,13 +63,13 @@ def append_checked_files(
     return _append(checked.check_thoroughly(), target, load_id)
 
 
-def file_log_entries(checked: CheckedFiles) -> DataFrame:
+def file_log_entries(checked_files: DataFrame) -> DataFrame:
     runs = F.col("runs").cast("bigint")
-    return checked.files.select("uri", run_status(), "detail", runs, appended_rows())
+    return checked_files.select("uri", run_status(), "detail", runs, appended_rows())
 
 
 def _append(checked: CheckedFiles, target: Target, load_id: str | None) -> LoadReport:
-    outcomes = file_log_entries(checked)
+    outcomes = file_log_entries(checked.files)
     logs = {FILE_LOG: outcomes}
     rows = append_table(
         checked.read(), target, load_id=load_id, logs=logs, expected_rows=checked.rows
@@ -83,7 +83,7 @@ def load_landing_area(
     spark: SparkSession, root: str, target: Target, *, schema: StructType = TRIP_SCHEMA
 ) -> LoadReport:
     """Try every file under ``root`` once, whatever its bucket, folder, name or layout."""
-    return load_files(list_files(spark, root).select("uri"), target, schema=schema)
+    return load_files(list_files(spark, root), target, schema=schema)
 
 
 def load_notified_files(

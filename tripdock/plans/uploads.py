@@ -104,6 +104,7 @@ def catch_up_missed_files(
     """Load, once, the uploads whose event was lost. A second catch-up does not load them again.
 
     The report's outcomes list the missed files, with the reason for those that cannot be loaded.
+    This is for a table that events feed: it does not know which upload a daily load once read.
     """
     wanted = create_table_if_needed(events.sparkSession, target, schema)
     missed = not_loaded_yet(missed_uploads(events, archive.uploads(wanted)), target)

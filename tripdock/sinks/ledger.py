@@ -64,8 +64,11 @@ class Ledger:
         """The first schema proposed, so that runs without a common catalog use the same one."""
         return StructType.fromJson(self._note_once(self._schema, proposal.jsonValue()))
 
-    def has_load(self, load_id: str) -> bool:
-        return self._read_note(f"{self._receipts}/{_key(load_id)}") is not None
+    def confirm_load(self, load_id: str) -> bool:
+        """Whether the load has a receipt; if so, all of its rows are in the table on return."""
+        receipt = self._read_note(f"{self._receipts}/{_key(load_id)}")
+        self.finish_interrupted_loads()
+        return receipt is not None
 
     def log_folder(self, log: str) -> str | None:
         folder = f"{self._logs}/{log}"
@@ -95,13 +98,13 @@ class Ledger:
                 self._publish(Attempt(f"{self._staged}/{name}"))
 
     def _publish(self, attempt: Attempt) -> None:
-        self._move_files(attempt.rows, self._table_folder)
+        if self._move_files(attempt.rows, self._table_folder):
+            # As after Spark's own appends, a copy that someone cached must show the new rows.
+            self._spark.catalog.refreshByPath(self._table_folder)
         for log in self._storage.names(attempt.logs):
             self._move_files(f"{attempt.logs}/{log}", f"{self._logs}/{log}")
-        # As after Spark's own appends, a copy that someone cached must show the new rows.
-        self._spark.catalog.refreshByPath(self._table_folder)
 
-    def _move_files(self, source: str, destination: str) -> None:
+    def _move_files(self, source: str, destination: str) -> int:
         # Spark puts a random job id into every file name, so names of different loads differ.
         names = self._storage.names(source)
         self._storage.make_folder(destination)
@@ -109,24 +112,17 @@ class Ledger:
         with ThreadPoolExecutor(movers) as pool:
             sources = (f"{source}/{name}" for name in names)
             list(pool.map(self._storage.move, sources, (f"{destination}/{n}" for n in names)))
+        return len(names)
 
     def _read_note(self, folder: str) -> dict | None:
         note = f"{folder}/note.json"
         return json.loads(self._storage.read_text(note)) if self._storage.exists(note) else None
 
     def _note_once(self, folder: str, note: dict) -> dict:
-        """Store ``note`` in ``folder`` unless one is there, and return whichever is there now.
-
-        The note is moved in together with its folder: renaming a file can replace another file,
-        but renaming a folder never replaces a full one.
-        """
+        """Store ``note`` in ``folder`` unless one is there, and return whichever is there now."""
         if existing := self._read_note(folder):
             return existing
-        draft = self._storage.make_private_folder(self._staged, "note")
-        self._storage.write_text(f"{draft}/note.json", json.dumps(note))
-        self._storage.make_folder(posixpath.dirname(folder))
-        self._storage.move(draft, folder)
-        self._storage.discard(draft)
+        self._storage.write_once(f"{folder}/note.json", json.dumps(note), drafts=self._staged)
         return json.loads(self._storage.read_text(f"{folder}/note.json"))
 
 

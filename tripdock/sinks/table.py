@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import takewhile
@@ -22,6 +23,9 @@ from tripdock.storage import Storage
 
 _NAME_PART = r"(?:`(?:[^`]|``)+`|[^.`]+)"
 
+# Inserts into a file-based table share a temporary folder, so those of one application take turns.
+_insert_locks: dict[str, threading.Lock] = {}
+
 
 class _Entry(NamedTuple):
     """What the catalog knows of a table."""
@@ -41,7 +45,8 @@ class Table:
 
     Loads are staged and then moved into place, so they may overlap and be retried. With
     ``staged=False``, and for an existing table that is partitioned, bucketed or of another
-    format, they go through Spark's ``INSERT INTO`` and get the guarantees of that format.
+    format, they go through Spark's ``INSERT INTO``. Several applications may then write at the
+    same time only if the format has transactions.
     """
 
     name: str
@@ -99,7 +104,8 @@ class Table:
         pairs = ", ".join(f"{_literal(k)} = {_literal(str(v))}" for k, v in self.options.items())
         table = f"{self._identifier} WITH ({pairs})" if pairs else self._identifier
         table = table.replace("{", "{{").replace("}", "}}")
-        rows.sparkSession.sql(f"INSERT INTO {table} SELECT * FROM {{rows}}", rows=rows)
+        with _insert_locks.setdefault(self._parts[-1].lower(), threading.Lock()):
+            rows.sparkSession.sql(f"INSERT INTO {table} SELECT * FROM {{rows}}", rows=rows)
 
     def _database(self, spark: SparkSession) -> str:
         return ".".join(map(quoted, self._parts[:-1] or [spark.catalog.currentDatabase()]))

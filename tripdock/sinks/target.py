@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripdock.cluster import side_by_side
 from tripdock.operators.projection import align, no_rows
 from tripdock.sinks.ledger import Attempt, Ledger
 from tripdock.sources.patterns import escape_wildcards
@@ -93,26 +94,23 @@ def append_table(
     number differs from ``expected_rows``.
     """
     table = target.open(df.sparkSession, df.schema)
-    rows = align(df, table.schema, source=source)
+    written = Observation()
+    rows = align(df, table.schema, source=source).observe(written, F.count("*").alias("rows"))
     load_id = load_id or str(uuid.uuid4())
+    stamp = {"load_id": F.lit(load_id), "logged_at": F.current_timestamp()}
 
     def write(attempt: Attempt) -> int:
-        stamp = {"load_id": F.lit(load_id), "logged_at": F.current_timestamp()}
+        writers = {} if table.insert else {attempt.rows: rows.write.options(**target.options)}
         for log, entries in (logs or {}).items():
-            entries.withColumns(stamp).write.parquet(f"{attempt.logs}/{log.name}")
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+            writers[f"{attempt.logs}/{log.name}"] = entries.withColumns(stamp).write
+        side_by_side(df.sparkSession, lambda folder: writers[folder].parquet(folder), writers)
         if table.insert:
-            table.insert(counted)
-            return written.get["rows"]
-        counted.write.options(**target.options).parquet(attempt.rows)
-        staged = written.get["rows"]
-        if expected_rows not in (None, staged):
-            raise RuntimeError(f"{source} gave {staged} rows instead of {expected_rows}")
-        return staged
-
-    table.ledger.finish_interrupted_loads()
-    count = 0 if table.ledger.has_load(load_id) else table.ledger.run_load(load_id, write)
+            table.insert(rows)
+        elif expected_rows not in (None, written.get["rows"]):
+            raise RuntimeError(f"{source} gave {written.get['rows']} rows, not {expected_rows}")
+        return written.get["rows"]
+
+    count = 0 if table.ledger.confirm_load(load_id) else table.ledger.run_load(load_id, write)
     target.refresh(df.sparkSession)
     logger.info("load %s appended %d rows to %s", load_id, count, target.name)
     return count

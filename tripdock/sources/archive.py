@@ -7,6 +7,7 @@ with the rows of all uploads in that layout, tagged by ``file_id``.
 
 from __future__ import annotations
 
+import fnmatch
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdock.cluster import side_by_side
-from tripdock.errors import LOADABLE, NOT_FOUND, UNREADABLE
+from tripdock.errors import LOADABLE, NOT_FOUND, UNREADABLE, InputNotFound
 from tripdock.functions.schema import compare_schemas
 from tripdock.operators.projection import no_rows, widened_columns
 from tripdock.operators.versions import FILE_KEY, with_upload_in_place
 from tripdock.sources.parquet import scan_parquet
+from tripdock.storage import Storage
 
 LISTING_TABLE = "landing_files"
-ROW_TABLES = ("trips_v1", "trips_v2", "trips_lowercase", "trips_no_tip")
+_ROW_TABLE_FILES = "trips_*.parquet"
 
 
 def table_uri(data_dir: str, name: str) -> str:
@@ -51,8 +53,14 @@ class UploadArchive:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, data_dir: str, row_tables: Sequence[str] = ROW_TABLES
+        cls, spark: SparkSession, data_dir: str, row_tables: Sequence[str] | None = None
     ) -> UploadArchive:
+        """The archive in a data folder. By default, every table ``trips_*`` is a row table."""
+        if row_tables is None:
+            files = fnmatch.filter(Storage(spark, data_dir).names(data_dir), _ROW_TABLE_FILES)
+            row_tables = sorted(name.removesuffix(".parquet") for name in files)
+        if not row_tables:
+            raise InputNotFound(posixpath.join(data_dir, _ROW_TABLE_FILES))
         tables = read_tables(spark, data_dir, [LISTING_TABLE, *row_tables])
         return cls(tables.pop(LISTING_TABLE), tables)
 

@@ -24,7 +24,7 @@ from tripdock.errors import FITS, REFUSALS, UNREADABLE, LoadRefused, TypeMismatc
 from tripdock.functions.names import base_name
 from tripdock.functions.status import appended_rows, is_loadable
 from tripdock.functions.values import total
-from tripdock.sources.footers import DAMAGE, FINDINGS, inspect_files
+from tripdock.sources.footers import DAMAGE, inspect_files
 from tripdock.sources.objects import ObjectStores, read_ahead
 
 # Pieces are dealt out blindly, so a task needs many of them for the shares to even out.
@@ -64,8 +64,8 @@ class CheckedFiles:
     @classmethod
     def check(cls, files: DataFrame, schema: StructType) -> CheckedFiles:
         """Inspect every ``uri`` of ``files``. Without a column ``runs``, each is loaded once."""
-        if "runs" not in files.columns:
-            files = files.withColumn("runs", F.lit(1).cast("bigint"))
+        runs = F.col("runs") if "runs" in files.columns else F.lit(1)
+        files = files.select("uri", runs.cast("bigint").alias("runs"))
         return cls._of_findings(inspect_files(files, schema), schema)
 
     @classmethod
@@ -100,7 +100,7 @@ class CheckedFiles:
 
     def check_thoroughly(self) -> CheckedFiles:
         """Inspect the files anew and also decode their rows, which costs a pass over the data."""
-        fresh = self.check(self.files.drop(*FINDINGS.names), self.schema)
+        fresh = self.check(self.files, self.schema)
         prober = partial(_probe_pieces, to_arrow_schema(self.schema))
         damaged = (
             fresh._pieces()

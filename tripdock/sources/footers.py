@@ -65,10 +65,10 @@ def _inspect_batches(
 
 
 def _inspect(stores: ObjectStores, wanted: T.StructType, uri: str | None) -> dict:
-    version = uri and stores.version(uri)
-    if not version:
-        return {"status": NOT_FOUND}
     try:
+        version = uri and stores.version(uri)
+        if not version:
+            return {"status": NOT_FOUND}
         with stores.open(uri) as source:
             parquet = pq.ParquetFile(source)
             fit = compare_schemas(_spark_schema(parquet, wanted.names), wanted)

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 
 _URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
+_BUCKET = re.compile(r"[A-Za-z0-9_.:@-]*")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 REQUESTS_AT_ONCE = 8
 
@@ -77,7 +78,10 @@ class ObjectStores:
         scheme, bucket, path = _URI.fullmatch(uri).groups("")
         if (scheme, bucket) not in self._connections:
             root = f"{_ARROW_SCHEMES.get(scheme, scheme or 'file')}://{bucket}/"
-            self._connections[scheme, bucket] = pafs.FileSystem.from_uri(root)
+            try:
+                self._connections[scheme, bucket] = pafs.FileSystem.from_uri(root)
+            except (OSError, pa.ArrowException) as error:
+                raise StoreUnavailable(f"cannot connect to {root}: {error}") from error
         store, prefix = self._connections[scheme, bucket]
         return store, prefix.rstrip("/") + path
 
@@ -89,16 +93,20 @@ class ObjectStores:
 
     def version(self, uri: str) -> str | None:
         """A value that changes when the object is overwritten; None if there is no such object."""
+        if not _BUCKET.fullmatch(_URI.fullmatch(uri)[2] or ""):
+            return None
         store, path = self.locate(uri)
         # A disk would resolve ``a/../b`` or ``a//b`` to the file of another name.
         if posixpath.normpath(path) != path or "\0" in path:
             return None
         try:
             info = store.get_file_info(path)
+        except PermissionError:
+            raise
         except OSError as error:
             if error.errno == errno.ENAMETOOLONG:
                 return None
-            raise
+            raise StoreUnavailable(str(error)) from error
         return f"{info.size}@{info.mtime_ns}" if info.is_file else None
 
     def open(self, uri: str) -> io.RawIOBase:

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.errors import InputNotFound, UnreadableInput
-from tripdock.functions.names import DAILY_TRIPS, DailyNaming
+from tripdock.errors import FITS, InputNotFound, UnreadableInput
+from tripdock.functions.names import DAILY_TRIPS, DailyNaming, folder_of
 from tripdock.functions.schema import TRIP_COLUMNS, select_fields
 from tripdock.operators.projection import project_columns
 from tripdock.sources.files import CheckedFiles, FileNotAsChecked
@@ -63,6 +64,14 @@ def scan_daily_file(
     return scan_parquet(spark, posixpath.join(folder, name), literal=True)
 
 
+class Input(NamedTuple):
+    """An input's rows, its files with their findings, and its size if the footers were added up."""
+
+    rows: DataFrame
+    files: DataFrame
+    row_count: int | None
+
+
 def read_input(
     spark: SparkSession,
     uri: str,
@@ -70,7 +79,7 @@ def read_input(
     *,
     literal: bool = False,
     types: StructType | None = None,
-) -> DataFrame:
+) -> Input:
     """``columns`` of the input at ``uri``, after making sure that each of its files has them.
 
     Spark alone looks at one file of many and reads a column that another lacks as nulls.
@@ -94,14 +103,15 @@ def read_input(
     if is_hidden(name) or ":" in name:
         # Spark's reader cannot open a file of such a name.
         return _read_pattern(spark, escape_wildcards(path), columns, types)
-    return project_columns(scan_parquet(spark, path, literal=True), columns, source=path)
-
-
-def _first_file(files: DataFrame, column: str, uri: str) -> str:
-    first = files.agg(F.min(column)).first()[0]
-    if first is None:
-        raise InputNotFound(uri)
-    return first
+    rows = project_columns(scan_parquet(spark, path, literal=True), columns, source=path)
+    file = rows.agg(
+        F.lit(storage.qualify(path)).alias("uri"),
+        F.lit(1).alias("runs"),
+        F.lit(FITS).alias("status"),
+        F.lit(None).cast("string").alias("detail"),
+        F.count("*").alias("file_rows"),
+    )
+    return Input(rows, file, None)
 
 
 def _is_dataset_entry(path: str, is_folder: bool) -> bool:
@@ -109,24 +119,32 @@ def _is_dataset_entry(path: str, is_folder: bool) -> bool:
     return not is_hidden(name) or (is_folder and name.startswith("_") and "=" in name)
 
 
-def _read_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+def _read_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> Input:
     files = list_files(spark, folder, _is_dataset_entry)
-    partition_keys = re.findall(r"([^/=]+)=[^/]*/", _first_file(files, "path", folder))
-    dataset = scan_parquet(spark, folder, literal=True, recursive=not partition_keys)
+    shape = F.regexp_replace(folder_of("path"), "=[^/]*", "=")
+    least, greatest = files.agg(F.min(shape), F.max(shape)).first()
+    if least is None:
+        raise InputNotFound(folder)
+    # Once Spark sees partitions, it passes over the files that lie outside of them.
+    is_partitioned = least == greatest and re.fullmatch("([^/]+=/)+", least)
+    keys = least.split("=/")[:-1] if is_partitioned else []
+    dataset = scan_parquet(spark, folder, literal=True, recursive=not keys)
     rows = project_columns(dataset, columns, source=folder)
-    in_files = StructType([field for field in rows.schema if field.name not in partition_keys])
-    CheckedFiles.check(files.select("uri"), in_files).require_all(exact=True)
-    return rows
+    checked = CheckedFiles.check(files, StructType([f for f in rows.schema if f.name not in keys]))
+    checked.require_all(exact=True)
+    return Input(rows, checked.files, checked.rows)
 
 
 def _read_pattern(
     spark: SparkSession, uri: str, columns: Sequence[str], types: StructType | None
-) -> DataFrame:
+) -> Input:
     pattern = PathPattern.of(uri)
-    files = list_files(spark, pattern.root, pattern.admits).select("uri")
-    first = _first_file(files, "uri", uri)
+    files = list_files(spark, pattern.root, pattern.admits)
+    [first] = files.agg(F.min("uri")).first()
+    if first is None:
+        raise InputNotFound(uri)
     if types is None or not set(columns) <= set(types.names):
         types = read_schema(first, columns)
     checked = CheckedFiles.check(files, select_fields(types, columns, first))
     checked.require_all()
-    return checked.read()
+    return Input(checked.read(), checked.files, checked.rows)

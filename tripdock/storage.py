@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Stores on which a rename is a copy followed by a delete.
+_OBJECT_STORES = ("gs", "s3", "s3a")
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark takes a file of this name for a marker and passes over it."""
@@ -62,6 +66,27 @@ class Storage:
         finally:
             stream.close()
 
+    def write_once(self, uri: str, text: str, *, drafts: str) -> None:
+        """Write the only file of a new folder, whole or not at all, unless another run was first.
+
+        An object store shows a new object only once it is complete. Elsewhere the file is drafted
+        under ``drafts`` and moved in together with its folder: renaming a file can replace another
+        file, but renaming a folder never replaces a full one.
+        """
+        if self._fs.getUri().getScheme() in _OBJECT_STORES:
+            try:
+                self.write_text(uri, text)
+            except Py4JJavaError:
+                if not self.exists(uri):
+                    raise
+            return
+        folder, name = posixpath.split(uri)
+        draft = self.make_private_folder(drafts, "draft")
+        self.write_text(f"{draft}/{name}", text)
+        self.make_folder(posixpath.dirname(folder))
+        self.move(draft, folder)
+        self.discard(draft)
+
     def move(self, source: str, destination: str) -> None:
         """Rename ``source``. That another run filled ``destination`` first is not an error."""
         try:

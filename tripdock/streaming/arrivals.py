@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,27 +51,35 @@ def ingest_arrivals(
             checked = CheckedFiles.check(files, stored)
             checked.require_all()
             rows = checked.read()
-        logs = {FILE_LOG: file_log_entries(checked)}
+        logs = {FILE_LOG: file_log_entries(checked.files)}
         append_table(rows, target, load_id=batch.load_id, logs=logs, expected_rows=checked.rows)
 
     return start_loads(stream, load, target, checkpoint, watch_every=watch_every)
 
 
 def _files_of(batch: Batch, checkpoint: str) -> DataFrame:
-    """The ``uri`` of each file in a batch, from the list that Spark keeps in the checkpoint.
+    """The ``uri`` of each file in a batch, from the lists that Spark keeps in the checkpoint.
 
     Asking the rows for their file would scan them twice and overlook files that give no rows,
     such as an upload that was cut off before its first byte.
     """
     spark = batch.rows.sparkSession
-    entries = f"{checkpoint}/sources/0/{batch.number}"
-    if not Storage(spark, entries).exists(entries):
-        entries += ".compact"
-    # The paths are URL-encoded, except that a plus sign stands for itself.
-    uri = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return (
+    storage = Storage(spark, checkpoint)
+
+    def last_list_of(number: int) -> int:
+        offsets = storage.read_text(f"{checkpoint}/offsets/{number}")
+        return json.loads(offsets.splitlines()[-1])["logOffset"]
+
+    # A batch usually has one list, but after a crash it can span several.
+    first = last_list_of(batch.number - 1) + 1 if batch.number else 0
+    last = last_list_of(batch.number)
+    names = (f"{checkpoint}/sources/0/{number}" for number in range(first, last + 1))
+    lists = [name if storage.exists(name) else f"{name}.compact" for name in names]
+    entries = (
         spark.read.schema("path string, batchId bigint")
-        .json(escape_wildcards(entries))
-        .where(F.col("batchId") == batch.number)
-        .select(uri.alias("uri"))
+        .json([escape_wildcards(name) for name in lists])
+        # A compacted list repeats the entries of all earlier ones.
+        .where(F.col("batchId") == F.substring_index("_metadata.file_name", ".", 1).cast("bigint"))
     )
+    # The paths are URL-encoded, except that a plus sign stands for itself.
+    return entries.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("uri"))

@@ -57,13 +57,11 @@ def start_loads(
         if query_id is None:
             raise RuntimeError("streams need PySpark's pinned threads (PYSPARK_PIN_THREAD=true)")
         batch = Batch(rows, number, f"{query_id}/{number}")
-        if ledger.has_load(batch.load_id):
-            ledger.finish_interrupted_loads()
-            if stateful:
-                # The state only advances if the replayed batch is computed again.
-                rows.write.format("noop").mode("append").save()
-        else:
+        if not ledger.confirm_load(batch.load_id):
             load(batch)
+        elif stateful:
+            # The state only advances if the replayed batch is computed again.
+            rows.write.format("noop").mode("append").save()
         # Batches run in a copy of the session, and the original caches the table's files.
         target.refresh(spark)
 
