@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import drifted, put, trips, tuples, vendors, without_tips
 from tripdock import DAILY_TRIPS, DailyNaming, backfill_daily_files, batch_load, daily_load
+from tripdock.errors import LoadInterrupted
 from tripdock.sinks.ledger import Ledger
 
 
@@ -44,6 +45,13 @@ def test_the_day_defaults_to_today(spark, landing, target):
     assert daily_load(spark, str(landing), target).rows_written == 1
 
 
+def test_a_day_that_is_run_again_under_the_same_id_is_stored_once(spark, landing, target):
+    put(landing / daily(15), trips(1))
+    for _ in range(2):
+        daily_load(spark, str(landing), target, january(15), load_id="the 15th")
+    assert vendors(spark, target) == [1]
+
+
 def test_a_day_without_files_is_a_failure(spark, landing, target):
     report = daily_load(spark, str(landing), target, january(15))
     [(uri, status)] = tuples(report.failures, "uri", "status")
@@ -82,7 +90,7 @@ def test_backfill_resumes_after_dying_in_the_middle_of_a_load(spark, week, targe
         raise ConnectionError("the machine is gone")
 
     backfill_daily_files(spark, week, target, january(2), january(2))
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    with monkeypatch.context() as patch, pytest.raises(LoadInterrupted):
         patch.setattr(Ledger, "_publish", die)
         backfill_daily_files(spark, week, target, january(2), january(5), days_per_load=1)
     summary = backfill_daily_files(spark, f"file:{week}/", target, january(2), january(5))

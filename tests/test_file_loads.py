@@ -24,6 +24,7 @@ from tripdock import (
     load_files,
     load_landing_area,
     load_notified_files,
+    retry_refused_files,
 )
 from tripdock.plans.files import append_checked_files
 from tripdock.sources.files import CheckedFiles
@@ -85,6 +86,12 @@ def test_the_failures_of_a_report_can_be_tried_again(spark, landing, mixed, targ
     assert (retry.rows_written, retry.failed_runs) == (1, 3)
 
 
+def test_refused_files_are_loaded_once_after_their_repair(spark, landing, mixed, target):
+    load_landing_area(spark, mixed, target)
+    put(landing / "b/cut.parquet", trips(5))
+    assert [retry_refused_files(spark, target).rows_written for _ in range(2)] == [1, 0]
+
+
 def test_an_impossible_bucket_name_fails_only_its_own_run(spark, target):
     events = spark.createDataFrame([("no such [bucket", "x")], "bucket string, name string")
     assert tuples(load_notified_files(events, target).failures, "status") == [("not_found",)]

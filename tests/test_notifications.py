@@ -1,13 +1,19 @@
+from dataclasses import replace
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import archive_of, events_of, frame, put, trips, tuples, vendors
+from tests.helpers import archive_of, events_of, frame, minute, put, trips, tuples, vendors
 from tripdock import (
+    DAILY_TRIPS,
     FILE_LOG,
     TRIP_SCHEMA,
     UPLOAD_LOG,
     Table,
     UploadArchive,
+    backfill_daily_files,
+    batch_load,
     catch_up_missed_files,
     stream_notified_objects,
     stream_notified_uploads,
@@ -59,6 +65,13 @@ def test_each_event_loads_the_upload_in_place_at_its_delivery(
     ]
 
 
+def test_a_batch_too_large_to_broadcast_finds_the_same(spark, landing, target, follow, monkeypatch):
+    monkeypatch.setattr("tripdock.streaming.notifications.BROADCAST_LIMIT", 0)
+    put(landing / "events", events_of(EARLY + LATE))
+    follow()
+    assert vendors(spark, target) == [1, 1, 1, 1, 2]
+
+
 def test_the_record_of_loaded_uploads_outlasts_the_checkpoint(
     spark, landing, target, follow, tmp_path
 ):
@@ -112,6 +125,28 @@ def test_catching_up_loads_only_what_no_event_announced(spark, target):
     assert vendors(spark, target) == [2]
 
 
+def test_catching_up_can_wait_for_the_events_of_recent_uploads(spark, target):
+    events, archive = frame(spark, events_of([])), archive_of(spark, UPLOADS)
+    catch_up_missed_files(events, archive, target, before=minute(20))
+    assert vendors(spark, target) == [1]
+
+
+def test_catch_up_and_loads_from_the_bucket_do_not_repeat_each_other(spark, landing, target):
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    names, in_a_century = [DAILY_TRIPS.file_name(day) for day in (first, second)], 53_000_000
+    uploads = [(n, name, 0, "first", trips(n)) for n, name in enumerate(names)]
+    archive = archive_of(spark, [*uploads, (3, "replaced", in_a_century, "first", trips(3))])
+    archive = replace(archive, listing=archive.listing.replace("b", str(landing), "bucket"))
+    for number, name in enumerate([*names, "replaced"]):
+        uri = put(landing / name, trips(number))
+        if number != 1:
+            batch_load(spark, uri, target, preview=0)
+    catch_up_missed_files(frame(spark, events_of([])), archive, target, scheme="file")
+    summary = backfill_daily_files(spark, str(landing), target, first, second)
+    assert vendors(spark, target) == [0, 1, 2, 3]
+    assert tuples(summary, "loaded_files", "failed_files") == [(1, 0), (1, 0)]
+
+
 @pytest.mark.parametrize("limit", ["FILTER_LIMIT", "BROADCAST_LIMIT", "IN_PLACE_LIMIT", None])
 def test_the_ways_beyond_each_size_limit_store_the_same_rows(spark, target, monkeypatch, limit):
     if limit:

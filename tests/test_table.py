@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import ODD_TRIPS, bag, frame, put, trips, tuples, vendors
 from tripdock import TRIP_SCHEMA, Table, TypeMismatch, append_table, create_table_if_needed
 from tripdock.cluster import side_by_side
+from tripdock.errors import LoadInterrupted
 from tripdock.sinks.target import Log
 from tripdock.storage import Storage
 
@@ -174,7 +175,9 @@ def test_a_load_is_stored_once_wherever_its_run_dies(
             raise ConnectionError("the machine is gone")
         move(storage, source, destination)
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    # The first move is that of the receipt.
+    error = LoadInterrupted if moves_before_crash else ConnectionError
+    with monkeypatch.context() as patch, pytest.raises(error):
         patch.setattr(Storage, "move", dying_move)
         append_table(rows, target, load_id="x", logs=logs)
 

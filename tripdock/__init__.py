@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from tripdock.errors import (
     InputNotFound,
+    LoadInterrupted,
     LoadRefused,
     MissingColumns,
     TypeMismatch,
@@ -24,6 +25,7 @@ from tripdock.plans.files import (
     load_files,
     load_landing_area,
     load_notified_files,
+    retry_refused_files,
 )
 from tripdock.plans.report import LoadReport
 from tripdock.plans.uploads import UPLOAD_LOG, catch_up_missed_files
@@ -45,6 +47,7 @@ __all__ = [
     "DailyNaming",
     "HostedTable",
     "InputNotFound",
+    "LoadInterrupted",
     "LoadRefused",
     "LoadReport",
     "MissingColumns",
@@ -71,6 +74,7 @@ __all__ = [
     "load_with_control_totals",
     "preview_rows",
     "project_columns",
+    "retry_refused_files",
     "row_counts",
     "scan_daily_file",
     "scan_parquet",

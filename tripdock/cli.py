@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +87,10 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Load every fleet's file of one day."""
     naming = tripdock.DailyNaming(args.prefix, args.suffix)
-    return _tell(tripdock.daily_load(spark, args.root, args.target, args.date, naming=naming))
+    report = tripdock.daily_load(
+        spark, args.root, args.target, args.date, naming=naming, load_id=args.load_id
+    )
+    return _tell(report)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> int:
@@ -106,20 +109,30 @@ def _backfill(spark: SparkSession, args: Namespace) -> int:
 
 def _load_area(spark: SparkSession, args: Namespace) -> int:
     """Load every file in a landing area, whatever its name and layout."""
-    return _tell(tripdock.load_landing_area(spark, args.root, args.target))
+    return _tell(tripdock.load_landing_area(spark, args.root, args.target, load_id=args.load_id))
 
 
 def _load_events(spark: SparkSession, args: Namespace) -> int:
     """Work off a backlog of storage events: load the named object once per event."""
     events = tripdock.scan_parquet(spark, args.events)
-    return _tell(tripdock.load_notified_files(events, args.target, scheme=args.scheme))
+    return _tell(
+        tripdock.load_notified_files(events, args.target, scheme=args.scheme, load_id=args.load_id)
+    )
+
+
+def _retry(spark: SparkSession, args: Namespace) -> int:
+    """Try again the files that the table's log shows only as refused."""
+    return _tell(tripdock.retry_refused_files(spark, _existing(spark, args.target)))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> int:
     """Load from the upload archive the files whose event was lost."""
     events = tripdock.scan_parquet(spark, args.events)
     archive = tripdock.UploadArchive.open(spark, args.archive)
-    return _tell(tripdock.catch_up_missed_files(events, archive, args.target, scheme=args.scheme))
+    report = tripdock.catch_up_missed_files(
+        events, archive, args.target, before=args.before, scheme=args.scheme
+    )
+    return _tell(report)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -250,6 +263,9 @@ def _parser() -> ArgumentParser:
         "--option", type=_key_and_value, action="append", default=[], help="writer option KEY=VALUE"
     )
 
+    once = shared()
+    once.add_argument("--load-id", help="a second load with the same id writes nothing")
+
     columns = shared()
     columns.add_argument(
         "--columns", nargs="+", default=tripdock.TRIP_COLUMNS, help="default: the six trip columns"
@@ -292,17 +308,20 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    load = command("load", _load, one_input, target)
-    load.add_argument("--load-id", help="a second load with the same id writes nothing")
+    command("load", _load, one_input, target, once)
     command("preview", _preview, one_input)
-    daily = command("daily", _daily, dated, target)
+    daily = command("daily", _daily, dated, target, once)
     daily.add_argument("--date", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
     backfill = command("backfill", _backfill, dated, target, report)
     backfill.add_argument("first", type=date.fromisoformat, help="YYYY-MM-DD")
     backfill.add_argument("last", type=date.fromisoformat, help="YYYY-MM-DD, inclusive")
-    command("load-area", _load_area, area, target)
-    command("load-events", _load_events, objects, target)
-    command("catch-up", _catch_up, archive, target)
+    command("load-area", _load_area, area, target, once)
+    command("load-events", _load_events, objects, target, once)
+    command("retry", _retry, target)
+    catch_up = command("catch-up", _catch_up, archive, target)
+    catch_up.add_argument(
+        "--before", type=datetime.fromisoformat, help="leave out uploads from this UTC time on"
+    )
     watch = command("watch", _watch, area, columns, target, stream)
     watch.add_argument("--schema", help="the files' schema as DDL (default: the trip columns)")
     command("watch-events", _watch_events, objects, target, stream)

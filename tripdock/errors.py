@@ -15,6 +15,14 @@ MISSING_COLUMNS = "missing_columns"
 UNEXPECTED_COLUMNS = "unexpected_columns"
 TYPE_MISMATCH = "type_mismatch"
 FAILED = "failed"
+INTERRUPTED = "interrupted"
+
+
+class LoadInterrupted(Exception):
+    """A load has its receipt, but not all of its files could be moved into the table.
+
+    The next load into the table completes it. Retry it only under the same ``load_id``.
+    """
 
 
 class LoadRefused(Exception):

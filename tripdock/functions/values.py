@@ -32,8 +32,8 @@ def hour_start(time: str) -> Column:
     )
 
 
-def micros_between(start: str, end: str) -> Column:
-    seconds = (F.col(end) - F.col(start)).cast("decimal(19, 6)")
+def micros_between(start: Column, end: Column) -> Column:
+    seconds = (end - start).cast("decimal(19, 6)")
     return (seconds * 1_000_000).cast("bigint")
 
 

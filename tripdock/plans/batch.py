@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tripdock.cluster import side_by_side
-from tripdock.errors import FAILED, LOADED, LoadRefused
+from tripdock.errors import FAILED, INTERRUPTED, LOADED, LoadInterrupted, LoadRefused
 from tripdock.functions.schema import TRIP_COLUMNS
 from tripdock.operators.projection import PREVIEW_ROWS
 from tripdock.plans.files import FILE_LOG, file_log_entries
@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """How the load of one input ended. Only the status ``loaded`` has changed the table."""
+    """How the load of one input ended. Only ``loaded`` and ``interrupted`` change the table."""
 
     uri: str
     status: str
@@ -72,7 +72,8 @@ def try_load(spark: SparkSession, uri: str, target: Target, **options) -> RunOut
         return RunOutcome(uri, refusal.status, bad_columns=refusal.columns, reason=str(refusal))
     except Exception as error:
         logger.exception("the load of %s failed", uri)
-        return RunOutcome(uri, FAILED, reason=str(error))
+        status = INTERRUPTED if isinstance(error, LoadInterrupted) else FAILED
+        return RunOutcome(uri, status, reason=str(error))
 
 
 def load_concurrently(

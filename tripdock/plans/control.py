@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tripdock.cluster import pin
 from tripdock.functions.values import finite, pickup_date, total
 from tripdock.plans.batch import try_load
-from tripdock.sinks.target import Target, append_table, create_table_if_needed
+from tripdock.sinks.target import Target, append_table
 
 _ATTEMPT_COLUMNS = "attempt int, uri string, status string, bad_columns string, table_rows bigint"
 
@@ -27,7 +27,7 @@ def load_with_control_totals(trips: DataFrame, target: Target) -> DataFrame:
     ``distance_after`` and ``tips_after`` leave out values that are null, NaN or infinite.
     """
     spark = trips.sparkSession
-    create_table_if_needed(spark, target, trips.schema)
+    target.open(spark, trips.schema).ledger.finish_interrupted_loads()
     before = pin(_per_date(target.read(spark), "rows_before"))
     append_table(trips, target)
     after = _per_date(

@@ -28,17 +28,18 @@ def daily_load(
     *,
     naming: DailyNaming = DAILY_TRIPS,
     schema: StructType = TRIP_SCHEMA,
+    load_id: str | None = None,
 ) -> LoadReport:
     """Load every file under ``root`` that bears the name for ``day``, which defaults to today.
 
-    A day without any file is reported as one failed run. Running a day twice stores it twice;
-    :func:`backfill_daily_files` is the job that skips what is loaded.
+    A day without any file is reported as one failed run. Running a day twice stores it twice,
+    unless under the same ``load_id``; :func:`backfill_daily_files` skips what is loaded.
     """
     name = naming.file_name(day or date.today())
     files = list_files(spark, root).where(base_name("uri") == name)
     if files.isEmpty():
         files = spark.range(1).select(F.lit(posixpath.join(root, name)).alias("uri"))
-    return load_files(files, target, schema=schema)
+    return load_files(files, target, schema=schema, load_id=load_id)
 
 
 def backfill_daily_files(
@@ -62,8 +63,7 @@ def backfill_daily_files(
     if last < first or days_per_load < 1:
         raise ValueError("expected first <= last and at least one day per load")
     create_table_if_needed(spark, target, schema)
-    logs = (log.read(spark, target).select("uri", "status") for log in (FILE_LOG, UPLOAD_LOG))
-    loaded = DataFrame.union(*logs).where(F.col("status") == LOADED)
+    loaded = _both_logs(spark, target).where(F.col("status") == LOADED)
     waiting, found = pin_and_measure(
         list_files(spark, root)
         .select("uri", naming.date_of("uri").alias("run_date"))
@@ -87,9 +87,12 @@ def daily_load_summary(
     *,
     naming: DailyNaming = DAILY_TRIPS,
 ) -> DataFrame:
-    """For each ``run_date``, its files that were loaded or still fail, and the rows they added."""
+    """For each ``run_date``, its files that were loaded or still fail, and the rows they added.
+
+    A file that came from the upload archive counts as loaded, but its rows are not on record.
+    """
     files = (
-        FILE_LOG.read(spark, target)
+        _both_logs(spark, target)
         .withColumn("run_date", naming.date_of("uri"))
         .where(F.col("run_date").between(first, last) & (F.col("status") != NOT_FOUND))
         .groupBy("run_date", "uri")
@@ -111,3 +114,8 @@ def daily_load_summary(
             F.sum("appended_rows").alias("appended_rows"),
         )
     )
+
+
+def _both_logs(spark: SparkSession, target: Target) -> DataFrame:
+    files, uploads = FILE_LOG.read(spark, target), UPLOAD_LOG.read(spark, target)
+    return files.unionByName(uploads, allowMissingColumns=True)

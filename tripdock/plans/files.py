@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.errors import UNREADABLE
+from tripdock.errors import LOADED, UNREADABLE
 from tripdock.functions.names import object_uri
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.functions.status import appended_rows, run_status
@@ -29,6 +29,8 @@ FILE_LOG = Log(
     "files", "uri string, status string, detail string, runs bigint, appended_rows bigint"
 )
 
+_TRIES = 3
+
 
 def load_files(
     files: DataFrame,
@@ -40,7 +42,8 @@ def load_files(
     """Append the file at each ``uri`` of ``files``, as often as an optional column ``runs`` says.
 
     An absent target is created with ``schema``; an existing one decides the columns itself.
-    Every file's outcome goes to the target's :data:`FILE_LOG`.
+    Every file's outcome goes to the target's :data:`FILE_LOG`. Spell URIs in full, as
+    ``scheme://bucket/name``, for later jobs to recognise them there.
     """
     wanted = create_table_if_needed(files.sparkSession, target, schema)
     return append_checked_files(CheckedFiles.check(files, wanted), target, load_id=load_id)
@@ -52,15 +55,17 @@ def append_checked_files(
     """Append the loadable ones of ``checked``.
 
     A sound footer nearly always means sound rows, so the first try relies on the footers. If a
-    file lets it down, nothing has been published, and the second try decodes all files first.
+    file lets it down, nothing has been published, and the next try decodes all files first.
     """
-    try:
-        return _append(checked, target, load_id)
-    except (PySparkException, Py4JJavaError) as error:
-        if not FileNotAsChecked.caused(error):
-            raise
-    logger.warning("a file is damaged or was overwritten during the load; checking all again")
-    return _append(checked.check_thoroughly(), target, load_id)
+    for _ in range(_TRIES - 1):
+        try:
+            return _append(checked, target, load_id)
+        except (PySparkException, Py4JJavaError) as error:
+            if not FileNotAsChecked.caused(error):
+                raise
+        logger.warning("a file is damaged or was overwritten during the load; checking all again")
+        checked = checked.check_thoroughly()
+    return _append(checked, target, load_id)
 
 
 def file_log_entries(checked_files: DataFrame) -> DataFrame:
@@ -80,10 +85,15 @@ def _append(checked: CheckedFiles, target: Target, load_id: str | None) -> LoadR
 
 
 def load_landing_area(
-    spark: SparkSession, root: str, target: Target, *, schema: StructType = TRIP_SCHEMA
+    spark: SparkSession,
+    root: str,
+    target: Target,
+    *,
+    schema: StructType = TRIP_SCHEMA,
+    load_id: str | None = None,
 ) -> LoadReport:
     """Try every file under ``root`` once, whatever its bucket, folder, name or layout."""
-    return load_files(list_files(spark, root), target, schema=schema)
+    return load_files(list_files(spark, root), target, schema=schema, load_id=load_id)
 
 
 def load_notified_files(
@@ -102,6 +112,13 @@ def load_notified_files(
     return load_files(files, target, schema=schema, load_id=load_id)
 
 
+def retry_refused_files(spark: SparkSession, target: Target) -> LoadReport:
+    """Try once more each file that was only ever refused, such as after access is restored."""
+    files = FILE_LOG.read(spark, target).groupBy("uri")
+    verdicts = files.agg(F.bool_or(F.col("status") == LOADED).alias("loaded"))
+    return load_files(verdicts.where(~F.col("loaded")), target)
+
+
 def check_file_schemas(
     spark: SparkSession, root: str, schema: StructType = TRIP_SCHEMA
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripdock.errors import FAILED
+from tripdock.errors import FAILED, INTERRUPTED
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.functions.sql import TRIP_LIST, WIDENED_TRIP_LIST, WITH_ARCHIVE
 from tripdock.functions.status import is_loadable
@@ -84,7 +84,7 @@ def load_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ("trips_v1", "trips_v2", "trips_v2", "trips_no_tip")
     uris = [table_uri(data_dir, name) for name in inputs]
     for outcome in load_concurrently(spark, uris, target, literal=True):
-        if outcome.status == FAILED:
+        if outcome.status in (FAILED, INTERRUPTED):
             raise RuntimeError(f"the load of {outcome.uri} failed: {outcome.reason}")
     return target.read(spark)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,9 +13,10 @@ from tripdock.errors import LOADED
 from tripdock.functions.names import object_uri
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.functions.status import is_loadable, run_status
-from tripdock.functions.values import total
+from tripdock.functions.values import micros_between, total
 from tripdock.operators.repeat import repeat_across_tasks, repeat_in_place
 from tripdock.operators.versions import FILE_KEY, latest_uploads
+from tripdock.plans.files import FILE_LOG
 from tripdock.plans.report import LoadReport
 from tripdock.sinks.target import Log, Target, append_table, create_table_if_needed
 from tripdock.sources.archive import UploadArchive
@@ -79,7 +82,7 @@ def _rows_of(rows: DataFrame, chosen: DataFrame, uploads: int, most_runs: int) -
 def not_loaded_yet(uploads: DataFrame, target: Target) -> DataFrame:
     """The rows of ``uploads`` whose ``file_id`` the target's upload log does not show as loaded."""
     loaded = UPLOAD_LOG.read(uploads.sparkSession, target).where(F.col("status") == LOADED)
-    return uploads.join(loaded.select("file_id").distinct(), "file_id", "left_anti")
+    return uploads.join(loaded.select("file_id"), "file_id", "left_anti")
 
 
 def missed_uploads(events: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -98,15 +101,31 @@ def catch_up_missed_files(
     archive: UploadArchive,
     target: Target,
     *,
+    before: datetime | None = None,
     scheme: str = "gs",
     schema: StructType = TRIP_SCHEMA,
 ) -> LoadReport:
-    """Load, once, the uploads whose event was lost. A second catch-up does not load them again.
+    """Load, once, the uploads whose event was lost. What the target's logs show is skipped.
 
     The report's outcomes list the missed files, with the reason for those that cannot be loaded.
-    This is for a table that events feed: it does not know which upload a daily load once read.
+    Set ``before`` (UTC) to leave out recent uploads, whose events may still be on their way.
     """
     wanted = create_table_if_needed(events.sparkSession, target, schema)
     missed = not_loaded_yet(missed_uploads(events, archive.uploads(wanted)), target)
-    runs = missed.withColumn("runs", F.lit(1))
+    if before:
+        missed = missed.where(F.col("created_at") < F.lit(str(before)).cast("timestamp_ntz"))
+    runs = _not_read_from_bucket(missed, target, scheme).withColumn("runs", F.lit(1))
     return append_uploads(runs, archive, target, wanted, scheme=scheme)
+
+
+def _not_read_from_bucket(latest: DataFrame, target: Target, scheme: str) -> DataFrame:
+    """Leave out the uploads whose file some job has loaded straight from its bucket since."""
+    reads = (
+        FILE_LOG.read(latest.sparkSession, target)
+        .where(F.col("status") == LOADED)
+        .groupBy("uri")
+        .agg(F.max(F.unix_micros("logged_at")).alias("last_read"))
+    )
+    created = micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("created_at"))
+    read_since = (object_uri(scheme) == F.col("uri")) & (created <= F.col("last_read"))
+    return latest.join(reads, read_since, "left_anti")

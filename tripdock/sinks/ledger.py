@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tripdock.errors import LoadInterrupted
 from tripdock.storage import Storage
 
 _PARALLEL_MOVES = 32
@@ -86,7 +87,11 @@ class Ledger:
         receipt = {"load_id": load_id, "attempt": posixpath.basename(attempt.folder), "rows": rows}
         is_first = self._note_once(f"{self._receipts}/{key}", receipt) == receipt
         if is_first:
-            self._publish(attempt)
+            try:
+                self._publish(attempt)
+            except Exception as error:
+                message = f"load {load_id} will be completed by the next load: {error}"
+                raise LoadInterrupted(message) from error
         self._storage.discard(attempt.folder)
         return rows if is_first else 0
 

@@ -106,9 +106,14 @@ def append_table(
         side_by_side(df.sparkSession, lambda folder: writers[folder].parquet(folder), writers)
         if table.insert:
             table.insert(rows)
-        elif expected_rows not in (None, written.get["rows"]):
-            raise RuntimeError(f"{source} gave {written.get['rows']} rows, not {expected_rows}")
-        return written.get["rows"]
+        found = written.get["rows"]
+        if expected_rows not in (None, found):
+            problem = f"{source} gave {found} rows, not {expected_rows}"
+            if not table.insert:
+                raise RuntimeError(problem)
+            # The rows are in the table already, and failing would have a retry insert them again.
+            logger.error("load %s: %s", load_id, problem)
+        return found
 
     count = 0 if table.ledger.confirm_load(load_id) else table.ledger.run_load(load_id, write)
     target.refresh(df.sparkSession)

@@ -58,7 +58,7 @@ def monitor_arrivals(
         "bucket",
         hour_start("event_time").alias("hour_start"),
         "event_id",
-        micros_between("event_time", "delivered_at").alias("delay"),
+        micros_between(F.col("event_time"), F.col("delivered_at")).alias("delay"),
         # In a stream this is the time of the batch, and the same when the batch is replayed.
         F.current_timestamp().alias("batch_time"),
     )

@@ -16,7 +16,7 @@ from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.functions.status import is_loadable
 from tripdock.operators.versions import FILE_KEY
 from tripdock.plans.files import load_notified_files
-from tripdock.plans.uploads import append_uploads, not_loaded_yet
+from tripdock.plans.uploads import BROADCAST_LIMIT, append_uploads, not_loaded_yet
 from tripdock.sinks.target import Target, create_table_if_needed
 from tripdock.sources.archive import UploadArchive, resolve_deliveries
 from tripdock.streaming.batches import Batch, start_loads
@@ -54,7 +54,7 @@ def stream_notified_uploads(
     """For every event, load from the archive what its file held when the event was delivered.
 
     The result is the same however far the stream lags behind. The archive is opened anew for
-    each batch, to see the uploads made since.
+    each batch and has to hold an upload, rows included, before its events are let into the stream.
 
     A redelivered event loads its upload again, unless ``each_upload_once`` is set. Then the
     target's upload log, which outlasts any checkpoint, says what is already there; run only one
@@ -64,8 +64,7 @@ def stream_notified_uploads(
 
     def load(batch: Batch) -> None:
         archive = open_archive(batch.rows.sparkSession)
-        named = batch.rows.select(FILE_KEY).distinct()
-        uploads = archive.uploads(wanted).join(named, FILE_KEY, "left_semi")
+        uploads = _narrowed(archive.uploads(wanted), batch.rows)
         runs = (
             resolve_deliveries(batch.rows, uploads)
             .groupBy(*FILE_KEY, "file_id", "row_table", "status", "detail")
@@ -78,3 +77,14 @@ def stream_notified_uploads(
 
     deliveries = events.select(*FILE_KEY, "delivered_at")
     return start_loads(deliveries, load, target, checkpoint, watch_every=watch_every)
+
+
+def _narrowed(uploads: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Spare a small batch from shuffling the uploads of all the files that it does not name.
+
+    A large batch keeps them: a shuffled join on the name would put a busy file into one task.
+    """
+    if deliveries.count() > BROADCAST_LIMIT:
+        return uploads
+    named = F.broadcast(deliveries.select(F.xxhash64(*FILE_KEY).alias("named")))
+    return uploads.join(named, F.xxhash64(*FILE_KEY) == F.col("named"), "left_semi")
