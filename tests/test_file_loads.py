@@ -152,6 +152,14 @@ def test_damage_behind_a_sound_footer_stops_no_other_file(spark, landing, target
     ]
 
 
+def test_a_value_that_contradicts_its_pages_checksum_is_not_stored(spark, landing, target):
+    file, vendor = landing / "x", b"ABCDEFGH"
+    put(file, trips(int.from_bytes(vendor, "little")), compression="none", write_page_checksum=True)
+    # One byte of the value is corrupted on purpose.
+    file.write_bytes(file.read_bytes().replace(vendor, b"XBCDEFGH", 1))
+    assert tuples(notify(spark, target, (landing, "x")).failures, "status") == [("unreadable",)]
+
+
 def test_files_that_change_after_their_check_are_taken_as_they_are_now(spark, landing, target):
     for name in ("corrected", "spoilt", "withdrawn"):
         put(landing / name, trips(1))

@@ -161,7 +161,10 @@ def _decode(stores: ObjectStores, piece: dict, schema: pa.Schema) -> Iterator[pa
     try:
         with stores.open(uri) as source:
             parquet = pq.ParquetFile(
-                source, buffer_size=_READ_BUFFER_BYTES, coerce_int96_timestamp_unit="us"
+                source,
+                buffer_size=_READ_BUFFER_BYTES,
+                coerce_int96_timestamp_unit="us",
+                page_checksum_verification=True,
             )
             groups = range(piece["first_group"], piece["end_group"])
             batches = parquet.iter_batches(_ROWS_PER_BATCH, groups, schema.names, use_threads=False)
