@@ -36,8 +36,9 @@ def test_a_query_returns_what_its_sql_states(spark, data_dir, query):
 
 def test_the_preview_is_five_of_the_trips(spark, data_dir):
     shown = bag(loads.preview_trips(spark, str(data_dir)))
-    assert shown.total() == 5
-    assert shown <= bag(run_sql(loads.LOADED_TRIPS_SQL, data_dir))
+    trips = bag(run_sql(loads.LOADED_TRIPS_SQL, data_dir))
+    assert shown.total() == min(5, trips.total())
+    assert shown <= trips
 
 
 def test_estimated_trips_are_close_to_the_exact_count(spark, data_dir):
@@ -57,7 +58,11 @@ def test_the_profile_agrees_with_sorting_all_values(spark, data_dir):
         values = column[0].to_numpy()
         usable = np.sort(values[np.isfinite(values)])
         n = len(usable)
-        assert row[2:7] == (n, len(values) - n, (usable < 0).sum(), usable[0], usable[-1])
+        assert row[2:5] == (n, len(values) - n, (usable < 0).sum())
+        if not n:
+            assert row[5:] == (None,) * 4
+            continue
+        assert (row.min_value, row.max_value) == (usable[0], usable[-1])
         for share, quantile in ((0.5, row.p50), (0.99, row.p99)):
             positions = np.flatnonzero(usable == quantile) + 1
             assert np.abs(positions - share * n).min() <= 0.001 * n + 1

@@ -22,6 +22,7 @@ import pyarrow.fs as pafs
 _URI = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 _BUCKET = re.compile(r"[A-Za-z0-9_.:@-]*")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_DISKS = ("local", "hdfs")
 REQUESTS_AT_ONCE = 8
 
 Item = TypeVar("Item")
@@ -97,7 +98,7 @@ class ObjectStores:
             return None
         store, path = self.locate(uri)
         # A disk would resolve ``a/../b`` or ``a//b`` to the file of another name.
-        if posixpath.normpath(path) != path or "\0" in path:
+        if store.type_name in _DISKS and (posixpath.normpath(path) != path or "\0" in path):
             return None
         try:
             info = store.get_file_info(path)
