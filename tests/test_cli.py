@@ -45,6 +45,9 @@ def test_check_then_load_an_area_and_read_its_log(spark, landing, target, run, t
     assert run("log", "--failed", "--output", tmp_path / "log") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "log")), "status") == [("unreadable",)]
     assert vendors(spark, target) == [1]
+    put(landing / "b/bad", trips(2))
+    assert run("retry") == 0
+    assert vendors(spark, target) == [1, 2]
 
 
 def test_folders_and_events_can_be_drained(spark, landing, target, run, tmp_path):

@@ -46,9 +46,16 @@ def test_the_day_defaults_to_today(spark, landing, target):
 
 
 def test_a_day_that_is_run_again_under_the_same_id_is_stored_once(spark, landing, target):
-    put(landing / daily(15), trips(1))
-    for _ in range(2):
-        daily_load(spark, str(landing), target, january(15), load_id="the 15th")
+    def run():
+        report = daily_load(spark, str(landing), target, january(15), load_id="the 15th")
+        return report.rows_written, report.loaded_runs, report.failed_runs
+
+    assert run() == (0, 0, 1)
+    put(landing / "a" / daily(15), trips(1))
+    put(landing / "b" / daily(15), "")
+    assert run() == (1, 1, 1)
+    put(landing / "b" / daily(15), trips(2))
+    assert run() == (0, 1, 1)
     assert vendors(spark, target) == [1]
 
 

@@ -38,7 +38,9 @@ def daily_load(
     name = naming.file_name(day or date.today())
     files = list_files(spark, root).where(base_name("uri") == name)
     if files.isEmpty():
-        files = spark.range(1).select(F.lit(posixpath.join(root, name)).alias("uri"))
+        # Without the id, so that a retry under it still loads the files once they have landed.
+        absent = spark.range(1).select(F.lit(posixpath.join(root, name)).alias("uri"))
+        return load_files(absent, target, schema=schema)
     return load_files(files, target, schema=schema, load_id=load_id)
 
 
