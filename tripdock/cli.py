@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 import tripdock
 from tripdock.audits import queries as audits
 from tripdock.audits.profile import describe_table
-from tripdock.errors import LOADED
+from tripdock.functions.status import is_loaded
 from tripdock.operators.projection import PREVIEW_ROWS
 from tripdock.sources.parquet import read_input
 from tripdock.streaming import monitors
@@ -202,7 +202,7 @@ def _log(spark: SparkSession, args: Namespace) -> None:
     """List the files or uploads that loads into the table have read."""
     log = tripdock.UPLOAD_LOG if args.uploads else tripdock.FILE_LOG
     entries = log.read(spark, _existing(spark, args.target))
-    _deliver(entries.where(F.col("status") != LOADED) if args.failed else entries, args.output)
+    _deliver(entries.where(~is_loaded()) if args.failed else entries, args.output)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Expressions over the ``status`` column that a check gives to a file or an upload."""
+"""Expressions over the ``status`` column that a check or a run gives to a file or an upload."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ def is_loadable() -> Column:
     return F.col("status").isin(*LOADABLE)
 
 
+def is_loaded() -> Column:
+    return F.col("status") == LOADED
+
+
 def run_status() -> Column:
     """How a run on the file ends: ``loaded``, or the reason why it is refused."""
     return F.when(is_loadable(), LOADED).otherwise(F.col("status")).alias("status")

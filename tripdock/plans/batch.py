@@ -14,7 +14,7 @@ from tripdock.errors import FAILED, INTERRUPTED, LOADED, LoadInterrupted, LoadRe
 from tripdock.functions.schema import TRIP_COLUMNS
 from tripdock.operators.projection import PREVIEW_ROWS
 from tripdock.plans.files import FILE_LOG, file_log_entries
-from tripdock.sinks.target import Target, append_table
+from tripdock.sinks.target import Target, already_loaded, append_table
 from tripdock.sources.parquet import naming_input_errors, read_input
 from tripdock.sources.patterns import has_wildcards
 
@@ -49,8 +49,7 @@ def batch_load(
     nothing: a bad input raises a :class:`~tripdock.errors.LoadRefused` that names the cause.
     If a load with the same ``load_id`` has been made, nothing is read or written.
     """
-    if load_id and target.ledger(spark).confirm_load(load_id):
-        target.refresh(spark)
+    if already_loaded(spark, target, load_id):
         return 0
     types = target.stored_schema(spark) if has_wildcards(uri) else None
     rows, files, row_count = read_input(spark, uri, columns, literal=literal, types=types)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdock.cluster import pin_and_measure
-from tripdock.errors import LOADED, NOT_FOUND
+from tripdock.errors import NOT_FOUND
 from tripdock.functions.names import DAILY_TRIPS, DailyNaming, base_name
 from tripdock.functions.schema import TRIP_SCHEMA
+from tripdock.functions.status import is_loaded
 from tripdock.plans.files import FILE_LOG, load_files
 from tripdock.plans.report import LoadReport
 from tripdock.plans.uploads import UPLOAD_LOG
@@ -65,7 +66,7 @@ def backfill_daily_files(
     if last < first or days_per_load < 1:
         raise ValueError("expected first <= last and at least one day per load")
     create_table_if_needed(spark, target, schema)
-    loaded = _both_logs(spark, target).where(F.col("status") == LOADED)
+    loaded = _both_logs(spark, target).where(is_loaded())
     waiting, found = pin_and_measure(
         list_files(spark, root)
         .select("uri", naming.date_of("uri").alias("run_date"))
@@ -99,7 +100,7 @@ def daily_load_summary(
         .where(F.col("run_date").between(first, last) & (F.col("status") != NOT_FOUND))
         .groupBy("run_date", "uri")
         .agg(
-            F.bool_or(F.col("status") == LOADED).alias("loaded"),
+            F.bool_or(is_loaded()).alias("loaded"),
             F.sum("appended_rows").alias("appended_rows"),
         )
     )

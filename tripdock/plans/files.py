@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.errors import LOADED, NOT_FOUND, UNREADABLE
+from tripdock.errors import NOT_FOUND, UNREADABLE
 from tripdock.functions.names import object_uri
 from tripdock.functions.schema import TRIP_SCHEMA
-from tripdock.functions.status import appended_rows, run_status
+from tripdock.functions.status import appended_rows, is_loaded, run_status
 from tripdock.functions.values import total
 from tripdock.plans.report import LoadReport
-from tripdock.sinks.target import Log, Target, append_table
+from tripdock.sinks.target import Log, Target, already_loaded, append_table, create_table_if_needed
 from tripdock.sources.files import CheckedFiles, FileNotAsChecked
 from tripdock.sources.footers import inspect_files
 from tripdock.sources.listing import list_files
@@ -47,18 +47,16 @@ def load_files(
     ``scheme://bucket/name``, for later jobs to recognise them there.
     """
     spark = files.sparkSession
-    table = target.open(spark, schema)
-    if load_id and table.ledger.confirm_load(load_id):
-        target.refresh(spark)
+    if already_loaded(spark, target, load_id):
         return _earlier_report(spark, target, load_id)
-    return append_checked_files(CheckedFiles.check(files, table.schema), target, load_id=load_id)
+    wanted = create_table_if_needed(spark, target, schema)
+    return append_checked_files(CheckedFiles.check(files, wanted), target, load_id=load_id)
 
 
 def _earlier_report(spark: SparkSession, target: Target, load_id: str) -> LoadReport:
     """A repeated load writes nothing, so it must tell how the files fared then, not now."""
     outcomes = FILE_LOG.read(spark, target).where(F.col("load_id") == load_id)
-    is_loaded = F.col("status") == LOADED
-    runs = (total(F.when(which, F.col("runs"))) for which in (is_loaded, ~is_loaded))
+    runs = (total(F.when(which, F.col("runs"))) for which in (is_loaded(), ~is_loaded()))
     return LoadReport(0, *outcomes.agg(*runs).first(), outcomes)
 
 
@@ -128,7 +126,7 @@ def load_notified_files(
 def retry_refused_files(spark: SparkSession, target: Target) -> LoadReport:
     """Try once more each file that was found but never loaded, such as after a repair."""
     files = FILE_LOG.read(spark, target).where(F.col("status") != NOT_FOUND).groupBy("uri")
-    verdicts = files.agg(F.bool_or(F.col("status") == LOADED).alias("loaded"))
+    verdicts = files.agg(F.bool_or(is_loaded()).alias("loaded"))
     return load_files(verdicts.where(~F.col("loaded")), target)
 
 

@@ -6,9 +6,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripdock.errors import LOADED
+from tripdock.functions.status import is_loaded
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +27,7 @@ class LoadReport:
 
     @property
     def failures(self) -> DataFrame:
-        return self.outcomes.where(F.col("status") != LOADED)
+        return self.outcomes.where(~is_loaded())
 
     def warn_of_failures(self, table: str, log: str) -> None:
         if self.failed_runs:

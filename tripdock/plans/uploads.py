@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdock.cluster import pin_and_measure
-from tripdock.errors import LOADED
 from tripdock.functions.names import object_uri
 from tripdock.functions.schema import TRIP_SCHEMA
-from tripdock.functions.status import is_loadable, run_status
+from tripdock.functions.status import is_loadable, is_loaded, run_status
 from tripdock.functions.values import micros_between, total
 from tripdock.operators.repeat import repeat_across_tasks, repeat_in_place
 from tripdock.operators.versions import FILE_KEY, latest_uploads
@@ -81,7 +80,7 @@ def _rows_of(rows: DataFrame, chosen: DataFrame, uploads: int, most_runs: int) -
 
 def not_loaded_yet(uploads: DataFrame, target: Target) -> DataFrame:
     """The rows of ``uploads`` whose ``file_id`` the target's upload log does not show as loaded."""
-    loaded = UPLOAD_LOG.read(uploads.sparkSession, target).where(F.col("status") == LOADED)
+    loaded = UPLOAD_LOG.read(uploads.sparkSession, target).where(is_loaded())
     return uploads.join(loaded.select("file_id"), "file_id", "left_anti")
 
 
@@ -122,7 +121,7 @@ def _not_read_from_bucket(latest: DataFrame, target: Target, scheme: str) -> Dat
     """Leave out the uploads whose file some job has loaded straight from its bucket since."""
     reads = (
         FILE_LOG.read(latest.sparkSession, target)
-        .where(F.col("status") == LOADED)
+        .where(is_loaded())
         .groupBy("uri")
         .agg(F.max(F.unix_micros("logged_at")).alias("last_read"))
     )

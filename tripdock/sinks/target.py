@@ -77,6 +77,14 @@ def create_table_if_needed(spark: SparkSession, target: Target, schema: StructTy
     return target.open(spark, schema).schema
 
 
+def already_loaded(spark: SparkSession, target: Target, load_id: str | None) -> bool:
+    """Whether a job can skip reading its input, because a load with this id has been made."""
+    if not load_id or not target.ledger(spark).confirm_load(load_id):
+        return False
+    target.refresh(spark)
+    return True
+
+
 def append_table(
     df: DataFrame,
     target: Target,
