@@ -21,7 +21,8 @@ class Storage:
     """The file system that holds ``uri``. All paths are taken literally."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(uri).getFileSystem(settings)
         self._private_folders: set[str] = set()
@@ -45,8 +46,11 @@ class Storage:
             if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
                 raise
             return []
-        names = (entry.getPath().getName() for entry in entries)
-        return [name for name in names if not is_hidden(name)]
+        # Fetched as one text, because every call into the JVM takes a fraction of a millisecond.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = map(posixpath.basename, joined.split("\0"))
+        return [name for name in names if name and not is_hidden(name)]
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
