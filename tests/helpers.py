@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import reduce
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tripdock import TRIP_SCHEMA, Target, UploadArchive
+from tripdock.sources.files import CheckedFiles
 from tripdock.sources.streams import EVENT_SCHEMA
 
 START = datetime(2024, 1, 15)
@@ -146,6 +148,10 @@ def vendors(spark: SparkSession, target: Target) -> list[int]:
     return sorted(row.VendorID for row in target.read(spark).collect())
 
 
+def rows_of(checked: CheckedFiles) -> DataFrame:
+    return reduce(DataFrame.union, (chunk.rows() for chunk in checked.chunks_to_read()))
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in data_dir.glob("*.parquet"):

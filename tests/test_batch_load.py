@@ -20,6 +20,7 @@ from tests.helpers import (
     without_tips,
 )
 from tripdock import (
+    FILE_LOG,
     TRIP_SCHEMA,
     DailyNaming,
     InputNotFound,
@@ -31,9 +32,11 @@ from tripdock import (
     create_table_if_needed,
     load_concurrently,
     load_in_turn,
+    load_inputs,
     scan_daily_file,
     scan_parquet,
 )
+from tripdock.storage import Storage
 
 # The texts are made up: an empty marker, a CSV export and an upload that was cut off.
 BAD_CONTENTS = [
@@ -114,13 +117,18 @@ def test_a_literal_name_loads_that_file_and_no_other(spark, landing, target):
     assert vendors(spark, target) == list(range(len(uris)))
 
 
-def test_a_folder_is_loaded_at_any_depth_without_its_markers(spark, landing, target):
+@pytest.mark.parametrize("ending", ["", "*/"], ids=["folder", "pattern"])
+def test_a_folder_is_loaded_at_any_depth_and_its_markers_are_logged(spark, landing, target, ending):
     put(landing / "a.parquet", trips(1))
     put(landing / "late/b", wide(trips(2)))
     put(landing / "_temporary/c.parquet", trips(3))
     put(landing / "_SUCCESS", "")
-    batch_load(spark, str(landing), target)
+    batch_load(spark, f"{landing}{ending}", target)
     assert vendors(spark, target) == [1, 2]
+    assert tuples(FILE_LOG.read(spark, target).where("status = 'skipped'"), "uri") == [
+        (f"file://{landing}/_SUCCESS",),
+        (f"file://{landing}/_temporary/c.parquet",),
+    ]
 
 
 def test_a_partitioned_folder_gives_columns(spark, landing, target):
@@ -128,12 +136,14 @@ def test_a_partitioned_folder_gives_columns(spark, landing, target):
         put(landing / f"VendorID={vendor}/x.parquet", trips(0).drop_columns("VendorID"))
     batch_load(spark, str(landing), target)
     assert bag(target.read(spark)) == bag(trips(1, 2))
+    assert tuples(scan_parquet(spark, str(landing)), "VendorID") == [(1,), (2,)]
 
 
 @pytest.mark.parametrize("other", ["part-0.parquet", "zone=1/x.parquet", "day=2/late/x.parquet"])
 def test_a_folder_that_is_only_partly_partitioned_loses_no_file(spark, landing, target, other):
     put(landing / "day=1/x.parquet", trips(1))
     put(landing / other, trips(2))
+    assert tuples(scan_parquet(spark, str(landing)), "VendorID") == [(1,), (2,)]
     batch_load(spark, str(landing), target)
     assert vendors(spark, target) == [1, 2]
 
@@ -195,6 +205,52 @@ def test_overlapping_runs_may_all_find_the_table_absent(spark, landing, target):
     assert vendors(spark, target) == [1] * 8
 
 
+def test_runs_under_one_job_id_all_load_and_a_retry_adds_only_what_failed(spark, landing, target):
+    one, late = put(landing / "one", trips(1)), str(landing / "late")
+    uris = [one, put(landing / "two", trips(2)), one, late]
+    outcomes = load_concurrently(spark, uris, target, load_id="job")
+    assert [outcome.status for outcome in outcomes] == ["loaded"] * 3 + ["not_found"]
+    assert tuples(load_in_turn(spark, uris, target, load_id="job"))[-1][2:] == ("not_found", None, 3)
+    put(landing / "late", trips(3))
+    load_concurrently(spark, uris, target, load_id="job")
+    assert vendors(spark, target) == [1, 1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("failing", "status", "rows"),
+    [(range(0, 99), "failed", 0), (range(3, 4), "loaded", 4), (range(3, 99), "committed", 4)],
+)
+def test_after_failed_renames_the_table_holds_what_the_outcome_says(
+    spark, landing, target, monkeypatch, failing, status, rows
+):
+    create_table_if_needed(spark, target, TRIP_SCHEMA)
+    for number in range(4):
+        put(landing / str(number), trips(number))
+    move, moves = Storage.move, iter(range(99))
+
+    def unreliable_move(storage, source, destination):
+        if next(moves) in failing:
+            raise ConnectionError("the store is gone")
+        move(storage, source, destination)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Storage, "move", unreliable_move)
+        [outcome] = load_concurrently(spark, [str(landing)], target)
+    assert (outcome.status, outcome.rows_written, target.read(spark).count()) == (status, rows, rows)
+    batch_load(spark, str(landing), target, load_id=outcome.load_id)
+    assert vendors(spark, target) == [0, 1, 2, 3]
+
+
+def test_several_inputs_make_one_load_that_reports_whether_it_was_stored(spark, landing, target):
+    uris = [put(landing / "a", trips(1, 1)), put_damaged(landing / "b")]
+    with pytest.raises(UnreadableInput):
+        load_inputs(spark, uris, target, "job")
+    assert vendors(spark, target) == []
+    put(landing / "b", drifted(trips(2)))
+    assert [load_inputs(spark, uris, target, "job") for _ in range(2)] == [(3, False), (3, True)]
+    assert vendors(spark, target) == [1, 1, 2]
+
+
 def test_scan_expands_wildcards_unless_told_not_to(spark, landing):
     put(landing / "a1.parquet", trips(1))
     uri = put(landing / "a[1].parquet", trips(2))

@@ -2,8 +2,8 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import drifted, put, trips, tuples, vendors, without_tips
-from tripdock import DAILY_TRIPS, DailyNaming, backfill_daily_files, batch_load, daily_load
+from tests.helpers import drifted, put, put_damaged, trips, tuples, vendors, without_tips
+from tripdock import DAILY_TRIPS, DailyNaming, backfill_daily_files, batch_load, cluster, daily_load
 from tripdock.errors import LoadInterrupted
 from tripdock.sinks.ledger import Ledger
 
@@ -66,6 +66,37 @@ def test_a_day_without_files_is_a_failure(spark, landing, target):
     assert vendors(spark, target) == []
 
 
+def test_a_dated_folder_is_loaded_whole_or_not_at_all(spark, landing, target, monkeypatch):
+    monkeypatch.setattr("tripdock.sources.files.READS_PER_CHUNK", 3)
+    put(landing / "file" / daily(15), trips(1))
+    for fleet in ("good", "lacking", "damaged"):
+        for part in ("part-0", "a:b/part-1", "part-2"):
+            put(landing / fleet / daily(15) / part, drifted(trips(2)) if "/" in part else trips(3))
+    put(landing / "good" / daily(15) / "_SUCCESS", "")
+    put(landing / "lacking" / daily(15) / "part-3", without_tips(trips(4)))
+    put_damaged(landing / "damaged" / daily(15) / "part-3")
+    assert daily_load(spark, str(landing), target, january(15)).rows_written == 1
+    report = daily_load(spark, str(landing), target, january(15), folders=True)
+    assert vendors(spark, target) == [1, 1, 2, 3, 3]
+    assert (report.loaded_runs, report.failed_runs) == (2, 2)
+    assert tuples(report.outcomes, "uri", "status", "appended_rows") == [
+        (f"file://{landing}/damaged/{daily(15)}", "damaged", 0),
+        (f"file://{landing}/file/{daily(15)}", "loaded", 1),
+        (f"file://{landing}/good/{daily(15)}", "loaded", 3),
+        (f"file://{landing}/good/{daily(15)}/_SUCCESS", "skipped", 0),
+        (f"file://{landing}/lacking/{daily(15)}", "missing_columns", 0),
+    ]
+
+
+def test_only_the_days_names_leave_the_listing(spark, landing, target, monkeypatch):
+    for day in range(1, 21):
+        put(landing / daily(day), trips(day))
+    pin, pinned = cluster.pin, []
+    monkeypatch.setattr(cluster, "pin", lambda rows: pinned.append(pin(rows)) or pinned[-1])
+    daily_load(spark, str(landing), target, january(15))
+    assert {rows.count() for rows in pinned} == {1}
+
+
 @pytest.fixture
 def week(landing):
     for day in (1, 2, 3, 5, 6):

@@ -24,9 +24,11 @@ from tripdock import (
     load_files,
     load_landing_area,
     load_notified_files,
+    refused_files,
     retry_refused_files,
 )
 from tripdock.plans.files import append_checked_files
+from tripdock.sinks.target import Load
 from tripdock.sources.files import CheckedFiles
 from tripdock.sources.listing import list_files
 
@@ -92,6 +94,20 @@ def test_refused_files_are_loaded_once_after_their_repair(spark, landing, mixed,
     assert [retry_refused_files(spark, target).rows_written for _ in range(2)] == [1, 0]
 
 
+def test_a_retry_makes_up_every_failed_run_of_a_spoilt_correction(spark, landing, target):
+    put(landing / "x", trips(1))
+    notify(spark, target, (landing, "x"))
+    put(landing / "x", "")
+    notify(spark, target, (landing, "x"), (landing, "x"), (landing, "late"))
+    notify(spark, target, (landing, "x"))
+    assert [retry_refused_files(spark, target).failed_runs for _ in range(2)] == [4, 4]
+    put(landing / "x", trips(2))
+    put(landing / "late", trips(3))
+    assert [retry_refused_files(spark, target).rows_written for _ in range(2)] == [4, 0]
+    assert vendors(spark, target) == [1, 2, 2, 2, 3]
+    assert refused_files(spark, target).isEmpty()
+
+
 def test_an_impossible_bucket_name_fails_only_its_own_run(spark, target):
     events = spark.createDataFrame([("no such [bucket", "x")], "bucket string, name string")
     assert tuples(load_notified_files(events, target).failures, "status") == [("not_found",)]
@@ -147,8 +163,8 @@ def test_damage_behind_a_sound_footer_stops_no_other_file(spark, landing, target
     assert vendors(spark, target) == [1, 1]
     assert report.failed_runs == 2
     assert tuples(FILE_LOG.read(spark, target), "status", "runs", "appended_rows") == [
+        ("damaged", 2, 0),
         ("loaded", 2, 2),
-        ("unreadable", 2, 0),
     ]
 
 
@@ -157,7 +173,7 @@ def test_a_value_that_contradicts_its_pages_checksum_is_not_stored(spark, landin
     put(file, trips(int.from_bytes(vendor, "little")), compression="none", write_page_checksum=True)
     # One byte of the value is corrupted on purpose.
     file.write_bytes(file.read_bytes().replace(vendor, b"XBCDEFGH", 1))
-    assert tuples(notify(spark, target, (landing, "x")).failures, "status") == [("unreadable",)]
+    assert tuples(notify(spark, target, (landing, "x")).failures, "status") == [("damaged",)]
 
 
 def test_files_that_change_after_their_check_are_taken_as_they_are_now(spark, landing, target):
@@ -170,3 +186,29 @@ def test_files_that_change_after_their_check_are_taken_as_they_are_now(spark, la
     report = append_checked_files(checked, target)
     assert vendors(spark, target) == [2, 3]
     assert tuples(report.failures, "status") == [("missing_columns",), ("not_found",)]
+
+
+def test_a_file_that_keeps_changing_fails_alone(spark, landing, target, monkeypatch):
+    put(landing / "good", trips(1))
+    put(landing / "restless", trips(2))
+    stage, sizes = Load.stage, iter(range(2, 99))
+
+    def overwrite_then_stage(load, key, rows):
+        put(landing / "restless", trips(*range(next(sizes))))
+        return stage(load, key, rows)
+
+    monkeypatch.setattr(Load, "stage", overwrite_then_stage)
+    report = load_landing_area(spark, str(landing), target)
+    assert (vendors(spark, target), tuples(report.failures, "status")) == ([1], [("changing",)])
+
+
+def test_only_the_chunk_of_a_damaged_file_is_written_again(spark, landing, target, monkeypatch):
+    for number in range(20):
+        put(landing / str(number), trips(number))
+    put_damaged(landing / "damaged")
+    stage, staged = Load.stage, []
+    monkeypatch.setattr("tripdock.sources.files.READS_PER_CHUNK", 7)
+    monkeypatch.setattr(Load, "stage", lambda *args: staged.append(args[1]) or stage(*args))
+    load_landing_area(spark, str(landing), target)
+    assert vendors(spark, target) == list(range(20))
+    assert len(staged) == len(set(staged)) + 1 > 2

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import ODD_TRIPS, bag, put, retyped, trips, tuples, wide
+from tests.helpers import ODD_TRIPS, bag, put, retyped, rows_of, settings, trips, tuples, wide, without_tips
 from tripdock import TRIP_SCHEMA
 from tripdock.sources import footers, objects
 from tripdock.sources.files import CheckedFiles
@@ -16,22 +16,31 @@ def check(spark, uri, runs=1, schema=TRIP_SCHEMA):
     return CheckedFiles.check(spark.createDataFrame([(uri, runs)], "uri string, runs long"), schema)
 
 
-@pytest.mark.parametrize("rows_per_piece", [1, 7, 25, 1000])
-def test_pieces_cover_every_row_group_and_every_run(spark, landing, rows_per_piece):
+@pytest.mark.parametrize("name", ["x", "_x"])
+@pytest.mark.parametrize("runs", [1, 5, 127, 128, 1003])
+def test_chunks_cover_every_row_group_and_every_run(spark, landing, name, runs):
     rows = pa.concat_tables([ODD_TRIPS, trips(*range(17))])
-    checked = check(spark, put(landing / "x", wide(rows), row_group_size=3), runs=5)
-    assert bag(checked.read(rows_per_piece=rows_per_piece)) == bag(pa.concat_tables([rows] * 5))
+    checked = check(spark, put(landing / name, wide(rows), row_group_size=3), runs)
+    assert bag(rows_of(checked)) == bag(pa.concat_tables([rows] * runs))
 
 
 @pytest.mark.parametrize(("file_rows", "runs"), [(1_000_000, 1), (1_000, 1_000)])
 def test_a_large_or_often_announced_file_is_shared_among_tasks(spark, landing, file_rows, runs):
     uri = put(landing / "x", pa.table({"id": range(file_rows)}), row_group_size=10_000)
-    rows = check(spark, uri, runs, spark.range(0).schema).read()
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    rows = rows_of(check(spark, uri, runs, spark.range(0).schema))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "64k"}):
+        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_000_000
     assert max(sizes) <= 1_200_000 / min(spark.sparkContext.defaultParallelism, 10)
 
 
+def test_untyped_columns_and_names_that_differ_only_in_case(spark, landing):
+    untyped = without_tips(trips(1)).append_column("tip_amount", pa.nulls(1))
+    assert bag(rows_of(check(spark, put(landing / "a", untyped)))) == bag(untyped)
+    doubled = trips(1).add_column(0, "vendorid", [[9]])
+    assert bag(rows_of(check(spark, put(landing / "b", doubled)))) == bag(trips(1))
+
+
 @pytest.mark.parametrize("legacy_instants", [False, True])
 def test_types_and_values_are_those_that_spark_reads(spark, landing, legacy_instants):
     columns = {
@@ -52,20 +61,19 @@ def test_types_and_values_are_those_that_spark_reads(spark, landing, legacy_inst
     native = spark.read.parquet(uri)
     checked = check(spark, uri, schema=native.schema)
     assert tuples(checked.files, "status", "detail") == [("fits", None)]
-    assert bag(checked.read()) == bag(native)
+    assert bag(rows_of(checked)) == bag(native)
 
 
 def test_a_large_integer_becomes_the_nearest_double(spark, landing):
     uri = put(landing / "x", pa.table({"n": [2**53 + 3]}))
     checked = check(spark, uri, schema=spark.sql("SELECT 0D AS n").schema)
-    assert tuples(checked.read()) == [(float(2**53 + 4),)]
+    assert tuples(rows_of(checked)) == [(float(2**53 + 4),)]
 
 
 def test_nanosecond_times_are_refused_rather_than_cut(spark, landing):
     uri = put(landing / "x", retyped(trips(1), tpep_pickup_datetime=pa.timestamp("ns")))
-    [(status, detail)] = tuples(check(spark, uri).files, "status", "detail")
-    assert status == "unreadable"
-    assert "tpep_pickup_datetime" in detail
+    found = tuples(check(spark, uri).files, "status", "detail")
+    assert found == [("type_mismatch", "tpep_pickup_datetime")]
 
 
 def test_a_failing_store_is_not_blamed_on_the_file(landing, monkeypatch):

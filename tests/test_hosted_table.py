@@ -1,48 +1,39 @@
-"""The connector is not installed here, so these tests replace the calls that would reach it."""
+"""The warehouse's connector is not installed here, so the table's format is one of Spark's own."""
+
+from dataclasses import replace
 
 import pytest
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import ODD_TRIPS, bag, drifted, put, trips, tuples, vendors, wide
 from tripdock import FILE_LOG, HostedTable, TypeMismatch, batch_load, load_landing_area
 
 
 @pytest.fixture
-def saves(spark, tmp_path, monkeypatch):
-    """What the connector was asked to do. The table is a Parquet folder."""
-    folder, calls = tmp_path / "hosted", []
-
-    def save(writer, **options):
-        calls.append(options)
-        writer.parquet(str(folder), mode=options["mode"])
-
-    def load(reader, **options):
-        if not folder.exists():
-            raise AnalysisException(f"Table {options['table']} not found")
-        return reader.parquet(str(folder))
-
-    monkeypatch.setattr(DataFrameWriter, "save", save)
-    monkeypatch.setattr(DataFrameReader, "load", load)
+def saves(monkeypatch):
+    """The options of every write, which is then carried out as usual."""
+    save, calls = DataFrameWriter.save, []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda w, **o: calls.append(o) or save(w, **o))
     return calls
 
 
 @pytest.fixture
 def hosted(tmp_path):
-    options = {"parentProject": "billing"}
-    return HostedTable("example", "fleet", "trips", "staging", options, str(tmp_path / "ledger"))
+    options, ledger = {"path": str(tmp_path / "hosted")}, str(tmp_path / "ledger")
+    return HostedTable("example", "fleet", "trips", "staging", options, ledger, format="parquet")
 
 
-def test_rows_are_appended_through_the_staging_bucket(spark, landing, hosted, saves):
+def test_a_first_load_is_one_write_through_the_staging_bucket(spark, landing, hosted, saves):
     assert batch_load(spark, put(landing / "x", wide(ODD_TRIPS)), hosted) == 6
     assert bag(hosted.read(spark)) == bag(ODD_TRIPS)
-    assert saves[-1] == {
-        "format": "bigquery",
+    [options] = saves
+    assert options == {
+        "format": "parquet",
         "mode": "append",
         "table": "example.fleet.trips",
         "temporaryGcsBucket": "staging",
         "createDisposition": "CREATE_IF_NEEDED",
-        "parentProject": "billing",
+        **hosted.options,
     }
 
 
@@ -62,6 +53,15 @@ def test_a_hosted_table_has_receipts_and_logs_too(spark, landing, hosted, saves)
     assert tuples(logged) == [(False, "loaded"), (True, "loaded")]
 
 
-def test_only_a_missing_table_counts_as_absent(spark, hosted):
+def test_neither_a_missing_connector_nor_an_outage_counts_as_an_absent_table(spark, landing, hosted):
     with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
-        hosted.stored_schema(spark)
+        HostedTable("example", "fleet", "trips", "staging").stored_schema(spark)
+    assert hosted.stored_schema(spark) is None
+    batch_load(spark, put(landing / "x", trips(1)), hosted)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        replace(hosted, options={"path": str(landing / "unreachable")}).stored_schema(spark)
+
+
+def test_a_load_without_files_creates_the_table(spark, landing, hosted):
+    load_landing_area(spark, str(landing), hosted)
+    assert vendors(spark, hosted) == []

@@ -144,13 +144,15 @@ def test_catch_up_and_loads_from_the_bucket_do_not_repeat_each_other(spark, land
     catch_up_missed_files(frame(spark, events_of([])), archive, target, scheme="file")
     summary = backfill_daily_files(spark, str(landing), target, first, second)
     assert vendors(spark, target) == [0, 1, 2, 3]
-    assert tuples(summary, "loaded_files", "failed_files") == [(1, 0), (1, 0)]
+    assert tuples(summary, "loaded_files", "failed_files", "appended_rows") == [(1, 0, 1)] * 2
 
 
-@pytest.mark.parametrize("limit", ["FILTER_LIMIT", "BROADCAST_LIMIT", "IN_PLACE_LIMIT", None])
-def test_the_ways_beyond_each_size_limit_store_the_same_rows(spark, target, monkeypatch, limit):
-    if limit:
-        monkeypatch.setattr(upload_loads, limit, 0)
+@pytest.mark.parametrize(
+    "limits", ["FILTER_LIMIT", "BROADCAST_LIMIT", "ROWS_PER_TASK", "BROADCAST_LIMIT ROWS_PER_TASK", ""]
+)
+def test_the_ways_beyond_each_size_limit_store_the_same_rows(spark, target, monkeypatch, limits):
+    for limit in limits.split():
+        monkeypatch.setattr(upload_loads, limit, 1)
     archive = archive_of(spark, UPLOADS)
     runs = archive.uploads(TRIP_SCHEMA).selectExpr("*", "if(file_id = 2, 100, 2) AS runs")
     report = upload_loads.append_uploads(runs, archive, target, TRIP_SCHEMA)

@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import plan_of, put, settings, trips, wide
+from tests.helpers import drifted, plan_of, put, rows_of, settings, trips, wide
 from tripdock import TRIP_COLUMNS, TRIP_SCHEMA, UploadArchive
 from tripdock.audits import queries as audits
 from tripdock.operators.projection import align
@@ -34,23 +35,58 @@ def test_a_batch_load_is_one_pruned_scan_in_the_jvm(spark, landing, named):
     assert not re.search("Exchange|Arrow|Python", plan)
 
 
-def test_a_load_of_many_files_shuffles_their_names_and_not_their_rows(spark, landing):
-    put(landing / "x.parquet", wide(trips(1)))
-    plan = plan_of(CheckedFiles.check(list_files(spark, str(landing)), TRIP_SCHEMA).read())
-    after_reading, before_reading = plan.split("MapInArrow")
-    assert (before_reading.count("Exchange"), after_reading.count("Exchange")) == (1, 0)
-
-
-def test_loading_a_few_uploads_pushes_their_ids_into_the_archives_scan(
-    spark, data_root, target, monkeypatch
-):
-    plans = []
-    monkeypatch.setattr(uploads, "append_table", lambda rows, *_, **__: plans.append(plan_of(rows)))
-    archive = UploadArchive.open(spark, str(data_root / "sf0.001"))
-    runs = archive.uploads(TRIP_SCHEMA).selectExpr("*", "2 AS runs")
-    uploads.append_uploads(runs, archive, target, TRIP_SCHEMA)
-    assert len(re.findall(r"PushedFilters: \[[^]]*In\(file_id", plans[0])) == 2
-    assert not re.search(r"\bExchange", plans[0])
+def test_a_load_of_many_files_is_one_pruned_scan_in_the_jvm_per_layout(spark, landing):
+    for name in ("a[1].parquet", "_fleet/b é", "c"):
+        put(landing / name, (drifted if name == "c" else wide)(trips(1)))
+    files = list_files(spark, str(landing)).selectExpr("uri", "length(path) AS runs")
+    plan = plan_of(rows_of(CheckedFiles.check(files, TRIP_SCHEMA)))
+    assert [sorted(read) for read in columns_read(plan)] == [sorted(TRIP_COLUMNS)] * 2
+    assert not re.search("Exchange|Arrow|Python", plan)
+
+
+@pytest.fixture
+def archive_rows(spark, data_root, target, monkeypatch):
+    """The rows that a load of all uploads of a sample archive would append."""
+
+    def run(runs, **limits):
+        appended = []
+        monkeypatch.setattr(uploads, "append_table", lambda rows, *_, **__: appended.append(rows))
+        for name, value in limits.items():
+            monkeypatch.setattr(uploads, name, value)
+        archive = UploadArchive.open(spark, str(data_root / "sf0.01"))
+        chosen = archive.uploads(TRIP_SCHEMA).selectExpr("*", f"{runs} AS runs")
+        uploads.append_uploads(chosen, archive, target, TRIP_SCHEMA)
+        return appended[0]
+
+    return run
+
+
+@pytest.mark.parametrize("named_ids", [2000, 5])
+def test_loading_uploads_pushes_their_ids_into_the_archives_scan(archive_rows, named_ids):
+    plan = plan_of(archive_rows(2, FILTER_LIMIT=named_ids))
+    assert len(re.findall(r"PushedFilters: \[[^]]*In\(file_id", plan)) == 2
+    assert not re.search(r"\bExchange", plan)
+
+
+def test_often_repeated_uploads_cost_no_second_scan(archive_rows):
+    assert len(columns_read(plan_of(archive_rows(100, ROWS_PER_TASK=100_000)))) == 2
+
+
+def test_a_bulk_upload_is_dealt_out_in_a_shuffled_join(spark, archive_rows):
+    values = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    with settings(spark, values):
+        rows = archive_rows(1, BROADCAST_LIMIT=0, ROWS_PER_TASK=100)
+        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    # The bulk upload alone is a twelfth of the rows.
+    assert max(sizes) < sum(sizes) / 25
+
+
+def test_matching_uploads_shuffles_digests_and_the_tables_only_once(spark, data_root):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(audits.find_loaded_files(spark, str(data_root / "sf0.001")))
+    assert not re.search(r"Exchange hashpartitioning\(.*VendorID", plan)
+    assert len(re.findall("FileScan.*warehouse_trips", plan)) == 1
+    assert len(re.findall("FileScan.*trips_v1.parquet", plan)) == 1
 
 
 def test_counting_reads_no_column_and_the_preview_stops_early(spark, data_root):

@@ -1,11 +1,15 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import tuples
-from tripdock.operators.repeat import repeat_across_tasks, repeat_in_place
+from tests.helpers import plan_of, tuples
+from tripdock.operators.repeat import repeat_across_tasks, repeat_evenly, repeat_in_place
 
 
-@pytest.mark.parametrize("repeat", [repeat_in_place, repeat_across_tasks])
+@pytest.mark.parametrize(
+    "repeat", [repeat_in_place, partial(repeat_across_tasks, tasks=3), repeat_evenly]
+)
 def test_each_row_comes_as_often_as_asked(spark, repeat):
     repeated = repeat(spark.range(1, 131).withColumn("times", F.col("id")), "times")
     assert repeated.columns == ["id"]
@@ -17,3 +21,9 @@ def test_the_copies_of_one_row_are_shared_among_the_tasks(spark):
     sizes = [row["count"] for row in repeated.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_000_000
     assert max(sizes) <= 130_000
+
+
+def test_only_many_copies_are_shuffled_and_into_as_many_tasks_as_they_need(spark):
+    assert "Exchange" not in plan_of(repeat_evenly(spark.sql("SELECT 1, 2 AS times"), "times"))
+    huge = repeat_evenly(spark.sql("SELECT 1, 4000000000 AS times"), "times")
+    assert "RoundRobinPartitioning(1000)" in plan_of(huge)

@@ -1,3 +1,4 @@
+import time
 import uuid
 from dataclasses import replace
 
@@ -137,13 +138,40 @@ def test_tasks_that_die_half_way_and_are_retried_count_once(spark, target):
 
 
 def test_appending_does_not_list_the_files_that_the_table_already_has(spark, target):
+    target = replace(target, refreshed=False)
     metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
     append_table(spark.range(3), target)
     assert spark.table(target.name).count() == 3
     listed = metrics.METRIC_FILES_DISCOVERED().getCount()
     append_table(spark.range(3), target)
     assert metrics.METRIC_FILES_DISCOVERED().getCount() == listed
-    assert spark.table(target.name).count() == 6
+    assert target.read(spark).count() == 6
+
+
+def test_the_session_is_refreshed_under_the_tables_full_name(spark, target, monkeypatch):
+    refreshed = []
+    monkeypatch.setattr(type(spark.catalog), "refreshTable", lambda _, name: refreshed.append(name))
+    append_table(spark.range(3), target)
+    assert [name.replace("`", "") for name in refreshed] == [target.name]
+
+
+def test_adopting_a_table_does_not_fetch_all_its_names(spark, tmp_path, name, monkeypatch):
+    put(tmp_path / "earlier.parquet", ODD_TRIPS)
+    monkeypatch.delattr(Storage, "names")
+    assert Table(name, str(tmp_path)).stored_schema(spark) == TRIP_SCHEMA
+
+
+def test_staged_files_are_put_in_place_by_their_tasks(spark, tmp_path, name):
+    def wait_for_the_first_task(batches):
+        for _ in range(300 * TaskContext.get().partitionId()):
+            if list(tmp_path.glob("_loads/staged/*/*/part-00000*")):
+                yield from batches
+                return
+            time.sleep(0.1)
+
+    rows = spark.range(2, numPartitions=2)
+    rows = rows.mapInArrow(wait_for_the_first_task, rows.schema)
+    assert append_table(rows, Table(name, str(tmp_path))) == 1
 
 
 def test_a_cached_table_shows_appended_rows(spark, target):
@@ -181,8 +209,8 @@ def test_a_load_is_stored_once_wherever_its_run_dies(
         patch.setattr(Storage, "move", dying_move)
         append_table(rows, target, load_id="x", logs=logs)
 
-    entries = log.read(spark, target).count()
-    assert (entries, target.read(spark).count()) == ((1, 40) if moves_before_crash else (0, 0))
+    stored = target.read(spark).count()
+    assert (log.read(spark, target).count(), stored) == ((1, 40) if moves_before_crash else (0, 0))
     append_table(rows, target, load_id="x", logs=logs)
     assert bag(target.read(spark)) == bag(rows)
     assert tuples(log.read(spark, target), "id", "load_id") == [(0, "x")]

@@ -16,15 +16,25 @@ from tripdock.errors import (
 from tripdock.functions.names import DAILY_TRIPS, DailyNaming
 from tripdock.functions.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripdock.operators.projection import preview_rows, project_columns, row_counts
-from tripdock.plans.batch import RunOutcome, batch_load, load_concurrently, try_load
+from tripdock.plans.batch import (
+    Receipt,
+    RunOutcome,
+    batch_load,
+    load_concurrently,
+    load_inputs,
+    try_load,
+)
 from tripdock.plans.control import load_in_turn, load_with_control_totals
 from tripdock.plans.daily import backfill_daily_files, daily_load
 from tripdock.plans.files import (
     FILE_LOG,
+    MALFORMED_EVENT_LOG,
     check_file_schemas,
     load_files,
+    load_json_events,
     load_landing_area,
     load_notified_files,
+    refused_files,
     retry_refused_files,
 )
 from tripdock.plans.report import LoadReport
@@ -33,6 +43,7 @@ from tripdock.sinks.hosted import HostedTable
 from tripdock.sinks.table import Table
 from tripdock.sinks.target import Target, append_table, create_table_if_needed
 from tripdock.sources.archive import UploadArchive
+from tripdock.sources.events import read_json_events, watch_json_events
 from tripdock.sources.parquet import scan_daily_file, scan_parquet
 from tripdock.sources.streams import watch_events, watch_folder
 from tripdock.streaming.arrivals import ingest_arrivals
@@ -41,6 +52,7 @@ from tripdock.streaming.notifications import stream_notified_objects, stream_not
 __all__ = [
     "DAILY_TRIPS",
     "FILE_LOG",
+    "MALFORMED_EVENT_LOG",
     "TRIP_COLUMNS",
     "TRIP_SCHEMA",
     "UPLOAD_LOG",
@@ -51,6 +63,7 @@ __all__ = [
     "LoadRefused",
     "LoadReport",
     "MissingColumns",
+    "Receipt",
     "RunOutcome",
     "Table",
     "Target",
@@ -69,11 +82,15 @@ __all__ = [
     "load_concurrently",
     "load_files",
     "load_in_turn",
+    "load_inputs",
+    "load_json_events",
     "load_landing_area",
     "load_notified_files",
     "load_with_control_totals",
     "preview_rows",
     "project_columns",
+    "read_json_events",
+    "refused_files",
     "retry_refused_files",
     "row_counts",
     "scan_daily_file",
@@ -83,6 +100,7 @@ __all__ = [
     "try_load",
     "watch_events",
     "watch_folder",
+    "watch_json_events",
 ]
 
 # Tasks carry the few functions that they run, so executors do not need this package installed.

@@ -18,6 +18,10 @@ from tripdock.sources.archive import UploadArchive
 # 2**16 registers give a standard error of 0.4%, in at most 64 KB per date.
 _SKETCH_BITS = 16
 
+_DIGEST = ["high", "low"]
+_SAMPLED_ONE_IN = 500
+_COMMON_TRIPS = 1_000
+
 
 def _counted(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(name))
@@ -60,16 +64,14 @@ def find_loaded_uploads(archive: UploadArchive, table: DataFrame) -> DataFrame:
 
     ``matched_rows`` of its ``file_rows`` can each be paired with a stored row of their own, and
     the table holds the whole upload ``whole_copies`` times; that is null for an empty upload.
+
+    Trips are compared by a 128-bit digest, so no trip is shuffled, and the table's digests once.
     """
-    # With a hash as the first key, the join's sorts seldom need to compare the values themselves.
-    hashed = {"row_hash": row_hash(table.columns)}
-    in_file = _counted(archive.rows(table.schema), "in_file").withColumns(hashed).alias("f")
-    in_table = _counted(table, "in_table").withColumns(hashed).alias("t")
-    keys = map(quoted, [*hashed, *table.columns])
-    same_trip = [F.col(f"f.{key}").eqNullSafe(F.col(f"t.{key}")) for key in keys]
+    digest = [row_hash(table.columns, seed).alias(half) for seed, half in enumerate(_DIGEST)]
+    in_file = _counted(archive.rows(table.schema).select("file_id", "row_table", *digest), "in_file")
     stored = F.coalesce("in_table", F.lit(0))
     matches = (
-        in_file.join(in_table, same_trip, "left")
+        _with_stored_counts(in_file, _counted(table.select(digest), "in_table"))
         .groupBy("file_id", "row_table")
         .agg(
             F.sum("in_file").alias("file_rows"),
@@ -84,3 +86,19 @@ def find_loaded_uploads(archive: UploadArchive, table: DataFrame) -> DataFrame:
         .select("file_id", "file_rows", "matched_rows", "whole_copies")
         .fillna(0, ["file_rows", "matched_rows"])
     )
+
+
+def _with_stored_counts(in_file: DataFrame, in_table: DataFrame) -> DataFrame:
+    """A left join on the digest, in which a trip that very many uploads hold fills no task.
+
+    The commonest trips of a sample get their counts by broadcast, and their rows are scattered.
+    """
+    sample = in_file.where(F.xxhash64("file_id", *_DIGEST) % _SAMPLED_ONE_IN == 0)
+    common = sample.groupBy(_DIGEST).count().where("count > 1")
+    common = common.orderBy(F.desc("count"), *_DIGEST).limit(_COMMON_TRIPS).select(_DIGEST)
+    counts = in_table.join(F.broadcast(common), _DIGEST, "left_semi")
+    counts = counts.union(common.withColumn("in_table", F.lit(0))).groupBy(_DIGEST)
+    rows = in_file.join(F.broadcast(counts.agg(F.max("in_table").alias("known"))), _DIGEST, "left")
+    scattered = F.when(F.col("known").isNull(), F.col("high")).otherwise(F.xxhash64("file_id"))
+    rows = rows.withColumn("high", scattered).join(in_table, _DIGEST, "left")
+    return rows.withColumn("in_table", F.coalesce("known", "in_table"))

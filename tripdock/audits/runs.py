@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tripdock.functions.names import object_uri
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.functions.status import appended_rows, is_loadable, run_status
-from tripdock.operators.repeat import repeat_across_tasks
+from tripdock.operators.repeat import repeat_evenly
 from tripdock.sources.archive import UploadArchive, resolve_deliveries
 
 
@@ -30,7 +30,7 @@ def run_outcomes(
         F.when(is_loadable(), F.col("file_rows")).otherwise(0).alias("appended_rows"),
         "runs",
     )
-    return repeat_across_tasks(outcomes, "runs")
+    return repeat_evenly(outcomes, "runs")
 
 
 def reconcile_uploads(

@@ -15,10 +15,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 import tripdock
 from tripdock.audits import queries as audits
 from tripdock.audits.profile import describe_table
-from tripdock.functions.status import is_loaded
+from tripdock.functions.status import is_refused
 from tripdock.operators.projection import PREVIEW_ROWS
 from tripdock.sources.parquet import read_input
 from tripdock.streaming import monitors
+from tripdock.streaming.arrivals import MARKERS
 
 logger = logging.getLogger(__name__)
 
@@ -78,17 +79,23 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show the schema, a few rows and the row count of an input without loading it."""
-    rows = read_input(spark, args.uri, args.columns, literal=args.literal).rows
+    found = read_input(spark, args.uri, args.columns, literal=args.literal)
+    rows = found.rows
     rows.printSchema()
     tripdock.preview_rows(rows, args.preview).show(args.preview, truncate=False)
-    print(f"{rows.count()} rows")
+    print(f"{found.row_count or rows.count()} rows")
 
 
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Load every fleet's file of one day."""
-    naming = tripdock.DailyNaming(args.prefix, args.suffix)
     report = tripdock.daily_load(
-        spark, args.root, args.target, args.date, naming=naming, load_id=args.load_id
+        spark,
+        args.root,
+        args.target,
+        args.date,
+        naming=tripdock.DailyNaming(args.prefix, args.suffix),
+        folders=args.folders,
+        load_id=args.load_id,
     )
     return _tell(report)
 
@@ -102,6 +109,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> int:
         args.first,
         args.last,
         naming=tripdock.DailyNaming(args.prefix, args.suffix),
+        folders=args.folders,
     )
     _deliver(summary, args.output)
     return summary.agg(F.sum("failed_files")).first()[0]
@@ -114,14 +122,14 @@ def _load_area(spark: SparkSession, args: Namespace) -> int:
 
 def _load_events(spark: SparkSession, args: Namespace) -> int:
     """Work off a backlog of storage events: load the named object once per event."""
-    events = tripdock.scan_parquet(spark, args.events)
+    events = (tripdock.read_json_events if args.json else tripdock.scan_parquet)(spark, args.events)
     return _tell(
         tripdock.load_notified_files(events, args.target, scheme=args.scheme, load_id=args.load_id)
     )
 
 
 def _retry(spark: SparkSession, args: Namespace) -> int:
-    """Try again the files that the table's log shows only as refused."""
+    """Repeat the runs that have failed on each file since it was last loaded."""
     return _tell(tripdock.retry_refused_files(spark, _existing(spark, args.target)))
 
 
@@ -144,6 +152,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
         args.checkpoint,
         StructType.fromDDL(args.schema) if args.schema else tripdock.TRIP_SCHEMA,
         columns=args.columns,
+        ignore=args.ignore,
         max_files=args.max_files,
         watch_every=args.every,
     ).awaitTermination()
@@ -151,7 +160,8 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _watch_events(spark: SparkSession, args: Namespace) -> None:
     """Load objects from their buckets as their storage events arrive."""
-    events = tripdock.watch_events(spark, args.events, max_files=args.max_files)
+    watch = tripdock.watch_json_events if args.json else tripdock.watch_events
+    events = watch(spark, args.events, max_files=args.max_files)
     tripdock.stream_notified_objects(
         events, args.target, args.checkpoint, scheme=args.scheme, watch_every=args.every
     ).awaitTermination()
@@ -202,7 +212,13 @@ def _log(spark: SparkSession, args: Namespace) -> None:
     """List the files or uploads that loads into the table have read."""
     log = tripdock.UPLOAD_LOG if args.uploads else tripdock.FILE_LOG
     entries = log.read(spark, _existing(spark, args.target))
-    _deliver(entries.where(~is_loaded()) if args.failed else entries, args.output)
+    _deliver(entries.where(is_refused()) if args.failed else entries, args.output)
+
+
+def _refused(spark: SparkSession, args: Namespace) -> None:
+    """List the files whose latest run was refused, or the malformed events, with the reasons."""
+    read = tripdock.MALFORMED_EVENT_LOG.read if args.events else tripdock.refused_files
+    _deliver(read(spark, _existing(spark, args.target)), args.output)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -213,7 +229,7 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 def _target(args: Namespace) -> tripdock.Target:
     options = dict(args.option)
     if not args.staging_bucket:
-        return tripdock.Table(args.table, args.location, options)
+        return tripdock.Table(args.table, args.location, options, refreshed=False)
     if args.table.count(".") < 2:
         raise ValueError("with --staging-bucket, --table must be project.dataset.table")
     project, dataset, table = args.table.rsplit(".", 2)
@@ -282,6 +298,7 @@ def _parser() -> ArgumentParser:
     dated = shared(parents=[area])
     dated.add_argument("--prefix", default=tripdock.DAILY_TRIPS.prefix, help="before the date")
     dated.add_argument("--suffix", default=tripdock.DAILY_TRIPS.suffix, help="after the date")
+    dated.add_argument("--folders", action="store_true", help="accept dated folders of parts too")
 
     events = shared()
     events.add_argument("events", help="Parquet files of storage events")
@@ -289,6 +306,9 @@ def _parser() -> ArgumentParser:
     objects = shared(parents=[events])
     objects.add_argument("--scheme", default="gs", help="the buckets' URI scheme (default: gs)")
 
+    notifications = shared(parents=[objects])
+    notifications.add_argument("--json", action="store_true", help="the events are lines of JSON")
+
     archive = shared(parents=[objects])
     archive.add_argument("--archive", required=True, help="the upload archive's folder")
 
@@ -316,7 +336,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("first", type=date.fromisoformat, help="YYYY-MM-DD")
     backfill.add_argument("last", type=date.fromisoformat, help="YYYY-MM-DD, inclusive")
     command("load-area", _load_area, area, target, once)
-    command("load-events", _load_events, objects, target, once)
+    command("load-events", _load_events, notifications, target, once)
     command("retry", _retry, target)
     catch_up = command("catch-up", _catch_up, archive, target)
     catch_up.add_argument(
@@ -324,7 +344,10 @@ def _parser() -> ArgumentParser:
     )
     watch = command("watch", _watch, area, columns, target, stream)
     watch.add_argument("--schema", help="the files' schema as DDL (default: the trip columns)")
-    command("watch-events", _watch_events, objects, target, stream)
+    watch.add_argument(
+        "--ignore", nargs="*", default=MARKERS, help="names to pass over (default: %(default)s)"
+    )
+    command("watch-events", _watch_events, notifications, target, stream)
     replay = command("replay-events", _replay_events, archive, target, stream)
     replay.add_argument("--each-upload-once", action="store_true", help="ignore redeliveries")
     command("monitor-files", _monitor_files, area, target, stream, report)
@@ -334,6 +357,8 @@ def _parser() -> ArgumentParser:
     log = command("log", _log, target, report)
     log.add_argument("--uploads", action="store_true", help="the loads from the upload archive")
     log.add_argument("--failed", action="store_true", help="only what was refused")
+    refused = command("refused", _refused, target, report)
+    refused.add_argument("--events", action="store_true", help="the lines that were no events")
     audit = command("audit", _audit, report)
     audit.add_argument("audit", choices=_AUDITS)
     audit.add_argument("data_dir", help="a folder with one <name>.parquet per table")

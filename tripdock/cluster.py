@@ -5,15 +5,21 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tripdock.storage import Storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_pin_folder: ContextVar[str | None] = ContextVar("pin_folder", default=None)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -40,10 +46,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, so that later steps and task retries all see the same rows."""
+    if folder := _pin_folder.get():
+        df.write.parquet(path := f"{folder}/{uuid.uuid4().hex}")
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+@contextmanager
+def releasing_pins(spark: SparkSession) -> Iterator[None]:
+    """Keep what this thread pins meanwhile in a folder of its own, and remove that at the end."""
+    storage = Storage(spark, shared_folder(spark))
+    folder = storage.make_private_folder(shared_folder(spark), "pins")
+    token = _pin_folder.set(folder)
+    try:
+        yield
+    finally:
+        _pin_folder.reset(token)
+        storage.discard(folder)
+
+
 def pin_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Pin ``df`` and take the given aggregates over it in the same pass."""
     observation = Observation()

@@ -14,16 +14,27 @@ UNREADABLE = "unreadable"
 MISSING_COLUMNS = "missing_columns"
 UNEXPECTED_COLUMNS = "unexpected_columns"
 TYPE_MISMATCH = "type_mismatch"
+DAMAGED = "damaged"
+CHANGING = "changing"
+SKIPPED = "skipped"
 FAILED = "failed"
-INTERRUPTED = "interrupted"
+COMMITTED = "committed"
 
 
 class LoadInterrupted(Exception):
-    """A load has its receipt, but not all of its files could be moved into the table.
+    """A load of ``rows`` rows is committed, but not all of its files could be moved into place.
 
-    The next load into the table completes it. Retry it only under the same ``load_id``.
+    The next load or ``Table.read`` completes it. Retry it only under the same ``load_id``.
     """
 
+    def __init__(self, load_id: str, rows: int):
+        super().__init__(load_id, rows)
+        self.load_id = load_id
+        self.rows = rows
+
+    def __str__(self) -> str:
+        return f"load {self.load_id} is committed but not yet in place: {self.__cause__}"
+
 
 class LoadRefused(Exception):
     """An input cannot be loaded; none of its rows has reached the table."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripdock.errors import LOADABLE, LOADED
+from tripdock.errors import LOADABLE, LOADED, SKIPPED
 
 
 def is_loadable() -> Column:
@@ -16,6 +16,10 @@ def is_loaded() -> Column:
     return F.col("status") == LOADED
 
 
+def is_refused() -> Column:
+    return ~F.col("status").isin(*LOADABLE, LOADED, SKIPPED)
+
+
 def run_status() -> Column:
     """How a run on the file ends: ``loaded``, or the reason why it is refused."""
     return F.when(is_loadable(), LOADED).otherwise(F.col("status")).alias("status")

@@ -37,11 +37,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return (seconds * 1_000_000).cast("bigint")
 
 
-def row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash that is equal for rows that ``groupBy`` takes to be equal."""
     values = [F.col(quoted(name)) for name in columns]
     # xxhash64 skips nulls, so without the flags (1, null) and (null, 1) would collide.
-    return F.xxhash64(*values, *(value.isNull() for value in values))
+    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
 
 
 def total(value: Column | str) -> Column:

@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.cluster import pin_and_measure, task_count
+from tripdock.functions.values import total
+
+# A row with more copies than this is worth sharing out.
+IN_PLACE_LIMIT = 16
+ROWS_PER_TASK = 4_000_000
+
 
 def repeat_in_place(df: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive column ``times`` says, which is dropped. No shuffle."""
     return df.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(times)
 
 
-def repeat_across_tasks(df: DataFrame, times: str, tasks: int | None = None) -> DataFrame:
+def repeat_across_tasks(df: DataFrame, times: str, tasks: int) -> DataFrame:
     """Like :func:`repeat_in_place`, for counts too large to leave to the task that holds the row.
 
     A row to be repeated k times is cut into about sqrt(k) shares, and only the shares are
@@ -22,5 +29,15 @@ def repeat_across_tasks(df: DataFrame, times: str, tasks: int | None = None) ->
     sizes = F.transform(
         F.sequence(F.lit(0), shares - 1), lambda i: F.call_function("div", count + i, shares)
     )
-    tasks = tasks or df.sparkSession.sparkContext.defaultParallelism
     return repeat_in_place(df.withColumn(times, F.explode(sizes)).repartition(tasks), times)
+
+
+def repeat_evenly(df: DataFrame, times: str) -> DataFrame:
+    """Repeat most rows in place, and only those with many copies across as many tasks as needed."""
+    has_many = F.col(times) > IN_PLACE_LIMIT
+    df, work = pin_and_measure(df, copies=total(F.when(has_many, F.col(times))))
+    if not work["copies"]:
+        return repeat_in_place(df, times)
+    tasks = task_count(df.sparkSession, work["copies"], least=10_000, most=ROWS_PER_TASK)
+    spread = repeat_across_tasks(df.where(has_many), times, tasks)
+    return repeat_in_place(df.where(~has_many), times).union(spread)

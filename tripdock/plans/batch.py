@@ -1,31 +1,46 @@
-"""Loading one input that is named by a URI, and several such loads side by side."""
+"""Loading inputs that are named by URIs: all or nothing, or as independent runs side by side."""
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripdock.cluster import side_by_side
-from tripdock.errors import FAILED, INTERRUPTED, LOADED, LoadInterrupted, LoadRefused
+from tripdock.errors import COMMITTED, FAILED, LOADED, LoadInterrupted, LoadRefused
 from tripdock.functions.schema import TRIP_COLUMNS
-from tripdock.operators.projection import PREVIEW_ROWS
+from tripdock.operators.projection import PREVIEW_ROWS, align, no_rows
 from tripdock.plans.files import FILE_LOG, file_log_entries
-from tripdock.sinks.target import Target, already_loaded, append_table
+from tripdock.sinks.target import Load, Target, already_loaded, append_in_parts, append_table
 from tripdock.sources.parquet import naming_input_errors, read_input
 from tripdock.sources.patterns import has_wildcards
 
 logger = logging.getLogger(__name__)
 
 
+class Receipt(NamedTuple):
+    """How many rows a load has in the table, and whether an earlier attempt had stored them."""
+
+    rows: int
+    already_stored: bool
+
+
 @dataclass(frozen=True)
 class RunOutcome:
-    """How the load of one input ended. Only ``loaded`` and ``interrupted`` change the table."""
+    """How the load of one input ended, and the id under which it is safe to try again.
+
+    Only ``loaded`` and ``committed`` runs change the table, by all their rows. The files of a
+    ``committed`` run are not all in place yet; the next load or ``Table.read`` moves the rest.
+    """
 
     uri: str
+    load_id: str
     status: str
     rows_written: int = 0
     bad_columns: tuple[str, ...] = ()
@@ -49,37 +64,106 @@ def batch_load(
     nothing: a bad input raises a :class:`~tripdock.errors.LoadRefused` that names the cause.
     If a load with the same ``load_id`` has been made, nothing is read or written.
     """
+    options = {"columns": columns, "preview": preview, "literal": literal}
+    receipt = load_inputs(spark, [uri], target, load_id, **options)
+    return 0 if receipt.already_stored else receipt.rows
+
+
+def load_inputs(
+    spark: SparkSession,
+    uris: Sequence[str],
+    target: Target,
+    load_id: str | None,
+    *,
+    columns: Sequence[str] = TRIP_COLUMNS,
+    preview: int = 0,
+    literal: bool = False,
+) -> Receipt:
+    """Like :func:`batch_load`, for one or more inputs that make a single load.
+
+    However often it is tried under one ``load_id``, and wherever attempts crash, the table ends up
+    with every input's rows once.
+    """
     if already_loaded(spark, target, load_id):
-        return 0
-    types = target.stored_schema(spark) if has_wildcards(uri) else None
-    rows, files, row_count = read_input(spark, uri, columns, literal=literal, types=types)
-    with naming_input_errors(uri):
-        if preview:
-            rows.show(preview, truncate=False)
-        logs = {FILE_LOG: file_log_entries(files)}
-        return append_table(
-            rows, target, load_id=load_id, logs=logs, expected_rows=row_count, source=uri
-        )
-
-
-def try_load(spark: SparkSession, uri: str, target: Target, **options) -> RunOutcome:
+        return Receipt(target.ledger(spark).rows_of(load_id), True)
+    types = target.stored_schema(spark) if any(map(has_wildcards, uris)) else None
+    inputs = [(uri, read_input(spark, uri, columns, literal=literal, types=types)) for uri in uris]
+    for uri, found in inputs if preview else ():
+        with naming_input_errors(uri):
+            found.rows.show(preview, truncate=False)
+
+    logs = {FILE_LOG: reduce(DataFrame.union, (file_log_entries(f.files) for _, f in inputs))}
+    (first_uri, (first, _, size)), *others = inputs
+    if isinstance(first, DataFrame) and not others:
+        # A single scan can go straight to a table that has a writer of its own.
+        with naming_input_errors(first_uri):
+            checks = {"expected_rows": size, "source": first_uri}
+            return Receipt(append_table(first, target, load_id=load_id, logs=logs, **checks), False)
+
+    def stage(load: Load) -> None:
+        parts = count()
+        for uri, found in inputs:
+            align(no_rows(spark, found.content.schema), load.schema, source=uri)
+        for uri, found in inputs:
+            with naming_input_errors(uri):
+                found.read_into(lambda rows: load.stage(next(parts), rows))
+        load.log(logs)
+
+    return Receipt(append_in_parts(spark, target, first.schema, stage, load_id=load_id), False)
+
+
+def try_load(
+    spark: SparkSession, uri: str, target: Target, *, load_id: str | None = None, **options
+) -> RunOutcome:
     """Run :func:`batch_load` without a preview, and report a failure instead of raising it."""
+    load_id = load_id or str(uuid.uuid4())
     try:
-        return RunOutcome(uri, LOADED, batch_load(spark, uri, target, preview=0, **options))
+        rows = batch_load(spark, uri, target, preview=0, load_id=load_id, **options)
+        return RunOutcome(uri, load_id, LOADED, rows)
     except LoadRefused as refusal:
         logger.warning("refused: %s", refusal)
-        return RunOutcome(uri, refusal.status, bad_columns=refusal.columns, reason=str(refusal))
+        return RunOutcome(uri, load_id, refusal.status, 0, refusal.columns, str(refusal))
     except Exception as error:
-        logger.exception("the load of %s failed", uri)
-        status = INTERRUPTED if isinstance(error, LoadInterrupted) else FAILED
-        return RunOutcome(uri, status, reason=str(error))
+        logger.exception("the load of %s did not end well", uri)
+        rows = _committed_rows(spark, target, load_id, error)
+        status = FAILED if rows is None else COMMITTED
+        return RunOutcome(uri, load_id, status, rows or 0, reason=str(error))
+
+
+def _committed_rows(
+    spark: SparkSession, target: Target, load_id: str, error: Exception
+) -> int | None:
+    if isinstance(error, LoadInterrupted):
+        return error.rows
+    try:
+        return target.ledger(spark).rows_of(load_id)
+    except Exception:
+        logger.exception("cannot tell whether load %s has a receipt", load_id)
+        return None
+
+
+def run_ids(job_id: str | None, uris: Sequence[str]) -> list[str | None]:
+    """A load id of its own for each run of a job, the same whenever the job is tried again."""
+    return [job_id and f"{job_id}/{position}/{uri}" for position, uri in enumerate(uris)]
 
 
 def load_concurrently(
-    spark: SparkSession, uris: Sequence[str], target: Target, *, at_once: int = 8, **options
+    spark: SparkSession,
+    uris: Sequence[str],
+    target: Target,
+    *,
+    at_once: int = 8,
+    load_id: str | None = None,
+    **options,
 ) -> list[RunOutcome]:
     """One independent load per URI, ``at_once`` at a time; the outcomes are in the same order.
 
-    The runs take no lock, so they may as well overlap with runs of other applications.
+    The runs take no lock, so they may as well overlap with runs of other applications. If the job
+    is tried again under its ``load_id``, only the runs that had failed add rows.
     """
-    return side_by_side(spark, partial(try_load, spark, target=target, **options), uris, at_once)
+
+    def run(uri_and_id: tuple[str, str | None]) -> RunOutcome:
+        uri, run_id = uri_and_id
+        return try_load(spark, uri, target, load_id=run_id, **options)
+
+    return side_by_side(spark, run, zip(uris, run_ids(load_id, uris)), at_once)

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from tripdock.cluster import pin
 from tripdock.functions.values import finite, pickup_date, total
-from tripdock.plans.batch import try_load
-from tripdock.sinks.target import Target, append_table
+from tripdock.plans.batch import run_ids, try_load
+from tripdock.sinks.target import Target, append_table, create_table_if_needed
 
 _ATTEMPT_COLUMNS = "attempt int, uri string, status string, bad_columns string, table_rows bigint"
 
@@ -27,7 +27,7 @@ def load_with_control_totals(trips: DataFrame, target: Target) -> DataFrame:
     ``distance_after`` and ``tips_after`` leave out values that are null, NaN or infinite.
     """
     spark = trips.sparkSession
-    target.open(spark, trips.schema).ledger.finish_interrupted_loads()
+    create_table_if_needed(spark, target, trips.schema)
     before = pin(_per_date(target.read(spark), "rows_before"))
     append_table(trips, target)
     after = _per_date(
@@ -41,11 +41,21 @@ def load_with_control_totals(trips: DataFrame, target: Target) -> DataFrame:
     return figures.groupBy("pickup_date").agg(*(total(c).alias(c) for c in figures.columns[1:]))
 
 
-def load_in_turn(spark: SparkSession, uris: Sequence[str], target: Target, **options) -> DataFrame:
-    """Try each input in order; per ``attempt``, how it ended and the ``table_rows`` after it."""
+def load_in_turn(
+    spark: SparkSession,
+    uris: Sequence[str],
+    target: Target,
+    *,
+    load_id: str | None = None,
+    **options,
+) -> DataFrame:
+    """Try each input in order; per ``attempt``, how it ended and the ``table_rows`` after it.
+
+    If the job is tried again under its ``load_id``, only the inputs that had failed add rows.
+    """
     attempts = []
-    for number, uri in enumerate(uris, start=1):
-        outcome = try_load(spark, uri, target, **options)
+    for number, (uri, run_id) in enumerate(zip(uris, run_ids(load_id, uris)), start=1):
+        outcome = try_load(spark, uri, target, load_id=run_id, **options)
         stored = target.read(spark).count() if target.stored_schema(spark) else 0
         bad_columns = ",".join(outcome.bad_columns) or None
         attempts.append((number, uri, outcome.status, bad_columns, stored))

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Collection
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdock.cluster import pin_and_measure
-from tripdock.errors import NOT_FOUND
-from tripdock.functions.names import DAILY_TRIPS, DailyNaming, base_name
+from tripdock.errors import NOT_FOUND, SKIPPED
+from tripdock.functions.names import DAILY_TRIPS, DailyNaming
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.functions.status import is_loaded
-from tripdock.plans.files import FILE_LOG, load_files
+from tripdock.plans.files import FILE_LOG, entries_owing_nothing, load_files
 from tripdock.plans.report import LoadReport
 from tripdock.plans.uploads import UPLOAD_LOG
 from tripdock.sinks.target import Target, create_table_if_needed
-from tripdock.sources.listing import list_files
+from tripdock.sources.listing import label_files
+from tripdock.sources.parquet import dataset_label, with_skipped
 
 
 def daily_load(
@@ -28,21 +31,25 @@ def daily_load(
     day: date | None = None,
     *,
     naming: DailyNaming = DAILY_TRIPS,
+    folders: bool = False,
     schema: StructType = TRIP_SCHEMA,
     load_id: str | None = None,
 ) -> LoadReport:
     """Load every file under ``root`` that bears the name for ``day``, which defaults to today.
 
-    A day without any file is reported as one failed run. Running a day twice stores it twice,
+    With ``folders``, a folder of that name is an input too. It is loaded whole or not at all, each
+    part with its own schema; the log has one entry for it, and one for each marker passed over.
+
+    A day without any input is reported as one failed run. Running a day twice stores it twice,
     unless under the same ``load_id``; :func:`backfill_daily_files` skips what is loaded.
     """
     name = naming.file_name(day or date.today())
-    files = list_files(spark, root).where(base_name("uri") == name)
-    if files.isEmpty():
+    files = _dated_files(spark, root, {name}, folders)
+    if files.where(F.col("label") != SKIPPED).isEmpty():
         # Without the id, so that a retry under it still loads the files once they have landed.
         absent = spark.range(1).select(F.lit(posixpath.join(root, name)).alias("uri"))
-        return load_files(absent, target, schema=schema)
-    return load_files(files, target, schema=schema, load_id=load_id)
+        return load_files(absent, target, schema=schema, entries_of=entries_owing_nothing)
+    return _load(files, target, folders, schema=schema, load_id=load_id)
 
 
 def backfill_daily_files(
@@ -53,35 +60,72 @@ def backfill_daily_files(
     last: date,
     *,
     naming: DailyNaming = DAILY_TRIPS,
+    folders: bool = False,
     schema: StructType = TRIP_SCHEMA,
     days_per_load: int = 7,
 ) -> DataFrame:
-    """Load the daily files from ``first`` to ``last`` that ``target`` does not hold yet.
+    """Load the daily inputs from ``first`` to ``last`` that ``target`` does not hold yet.
 
     Dates are loaded in order, ``days_per_load`` at a time, and that is the most work a stop can
     lose. Progress lies in the target's logs, which are published together with the rows. So a new
-    start repeats nothing, and also picks up files that have landed or been repaired since.
-    Run only one backfill per target at a time. Returns :func:`daily_load_summary`.
+    start repeats nothing, and also picks up files and ``folders`` that have landed or been repaired
+    since. Run only one backfill per target at a time. Returns :func:`daily_load_summary`.
     """
     if last < first or days_per_load < 1:
         raise ValueError("expected first <= last and at least one day per load")
     create_table_if_needed(spark, target, schema)
+    names = {naming.file_name(first + timedelta(n)) for n in range((last - first).days + 1)}
     loaded = _both_logs(spark, target).where(is_loaded())
     waiting, found = pin_and_measure(
-        list_files(spark, root)
-        .select("uri", naming.date_of("uri").alias("run_date"))
-        .where(F.col("run_date").between(first, last))
-        .join(loaded.select("uri").distinct(), "uri", "left_anti"),
+        _dated_files(spark, root, names, folders)
+        .withColumn("run_date", naming.date_of("whole"))
+        .join(loaded.select(F.col("uri").alias("whole")).distinct(), "whole", "left_anti"),
         dates=F.collect_set("run_date"),
     )
     done = None
     for day in sorted(found["dates"]):
         if done is None or day > done:
             done = day + min(timedelta(days_per_load - 1), last - day)
-            load_files(waiting.where(F.col("run_date").between(day, done)), target, schema=schema)
+            files = waiting.where(F.col("run_date").between(day, done))
+            _load(files, target, folders, schema=schema)
     return daily_load_summary(spark, target, first, last, naming=naming)
 
 
+def _dated_files(spark: SparkSession, root: str, names: Collection[str], folders: bool) -> DataFrame:
+    """The listing of the dated inputs alone; ``whole`` is the URI of the input that has the file."""
+    files = label_files(spark, root, partial(_dated_label, names, folders))
+    label, inner = (F.split("label", ":", 2)[side] for side in (0, 1))
+    whole = F.left("uri", F.length("uri") - F.length(inner))
+    return files.select("uri", whole.alias("whole"), label.alias("label"))
+
+
+def _dated_label(names: Collection[str], folders: bool, path: str, size: int | None) -> str | None:
+    """A dated input's file gets its label in the dataset, a colon and its path in the input."""
+    if size is None:
+        return ""
+    steps = path.split("/")
+    for depth in range(len(steps), 0 if folders else len(steps) - 1, -1):
+        if steps[depth - 1] in names:
+            inner = "/".join(["", *steps[depth:]])
+            return f"{dataset_label(inner, size)}:{inner}"
+    return None
+
+
+def _load(files: DataFrame, target: Target, folders: bool, **options) -> LoadReport:
+    if not folders:
+        return load_files(files.select("uri"), target, **options)
+
+    def one_entry_per_input(parts: DataFrame) -> DataFrame:
+        inputs = parts.groupBy(F.col("whole").alias("uri")).agg(
+            *(F.min_by(name, "uri").alias(name) for name in ("status", "detail", "runs")),
+            F.sum("file_rows").alias("file_rows"),
+        )
+        return entries_owing_nothing(with_skipped(inputs, files))
+
+    parts = files.where(F.col("label") != SKIPPED)
+    return load_files(parts, target, entries_of=one_entry_per_input, **options)
+
+
 def daily_load_summary(
     spark: SparkSession,
     target: Target,
@@ -90,14 +134,11 @@ def daily_load_summary(
     *,
     naming: DailyNaming = DAILY_TRIPS,
 ) -> DataFrame:
-    """For each ``run_date``, its files that were loaded or still fail, and the rows they added.
-
-    A file that came from the upload archive counts as loaded, but its rows are not on record.
-    """
+    """For each ``run_date``, its files that were loaded or still fail, and the rows they added."""
     files = (
         _both_logs(spark, target)
         .withColumn("run_date", naming.date_of("uri"))
-        .where(F.col("run_date").between(first, last) & (F.col("status") != NOT_FOUND))
+        .where(F.col("run_date").between(first, last) & ~F.col("status").isin(NOT_FOUND, SKIPPED))
         .groupBy("run_date", "uri")
         .agg(
             F.bool_or(is_loaded()).alias("loaded"),

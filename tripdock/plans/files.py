@@ -1,11 +1,11 @@
-"""Loading many files at once, where a bad file is refused alone and the others go in.
-
-However many files there are, a load is one Spark job over their footers and one over their rows.
-"""
+"""Loading many files at once, where a bad file is refused alone and the others go in."""
 
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,24 +13,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.errors import NOT_FOUND, UNREADABLE
+from tripdock.errors import MISSING_COLUMNS, TYPE_MISMATCH, UNREADABLE
 from tripdock.functions.names import object_uri
 from tripdock.functions.schema import TRIP_SCHEMA
-from tripdock.functions.status import appended_rows, is_loaded, run_status
-from tripdock.functions.values import total
+from tripdock.functions.status import appended_rows, is_loaded, is_refused, run_status
+from tripdock.operators.projection import no_rows
 from tripdock.plans.report import LoadReport
-from tripdock.sinks.target import Log, Target, already_loaded, append_table, create_table_if_needed
-from tripdock.sources.files import CheckedFiles, FileNotAsChecked
+from tripdock.sinks.target import (
+    Load,
+    Log,
+    Target,
+    already_loaded,
+    append_in_parts,
+    create_table_if_needed,
+)
+from tripdock.sources.events import read_json_events
+from tripdock.sources.files import CheckedFiles
 from tripdock.sources.footers import inspect_files
 from tripdock.sources.listing import list_files
+from tripdock.sources.scans import FileNotAsChecked
 
 logger = logging.getLogger(__name__)
 
+# ``owed_runs`` are the failed runs that the entry leaves for a retry to make up.
 FILE_LOG = Log(
-    "files", "uri string, status string, detail string, runs bigint, appended_rows bigint"
+    "files",
+    "uri string, status string, detail string, runs bigint, appended_rows bigint, owed_runs bigint",
 )
+MALFORMED_EVENT_LOG = Log("malformed_events", "line string, reason string")
+
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^]]*\] Encountered error while reading file (\S+)\.\s")
+
+
+def file_log_entries(checked_files: DataFrame) -> DataFrame:
+    runs = F.col("runs").cast("bigint")
+    owed = F.when(is_refused(), runs).otherwise(0).alias("owed_runs")
+    return checked_files.select("uri", run_status(), "detail", runs, appended_rows(), owed)
 
-_TRIES = 3
+
+def entries_owing_nothing(checked_files: DataFrame) -> DataFrame:
+    """Log entries for failures that are on record already, or that their own job makes up."""
+    return file_log_entries(checked_files).withColumn("owed_runs", F.lit(0).cast("bigint"))
 
 
 def load_files(
@@ -39,62 +62,85 @@ def load_files(
     *,
     schema: StructType = TRIP_SCHEMA,
     load_id: str | None = None,
+    **recording,
 ) -> LoadReport:
     """Append the file at each ``uri`` of ``files``, as often as an optional column ``runs`` says.
 
     An absent target is created with ``schema``; an existing one decides the columns itself.
     Every file's outcome goes to the target's :data:`FILE_LOG`. Spell URIs in full, as
-    ``scheme://bucket/name``, for later jobs to recognise them there.
+    ``scheme://bucket/name``, for later jobs to recognise them there. ``recording`` is passed on to
+    :func:`append_checked_files`.
     """
     spark = files.sparkSession
     if already_loaded(spark, target, load_id):
-        return _earlier_report(spark, target, load_id)
-    wanted = create_table_if_needed(spark, target, schema)
-    return append_checked_files(CheckedFiles.check(files, wanted), target, load_id=load_id)
-
-
-def _earlier_report(spark: SparkSession, target: Target, load_id: str) -> LoadReport:
-    """A repeated load writes nothing, so it must tell how the files fared then, not now."""
-    outcomes = FILE_LOG.read(spark, target).where(F.col("load_id") == load_id)
-    runs = (total(F.when(which, F.col("runs"))) for which in (is_loaded(), ~is_loaded()))
-    return LoadReport(0, *outcomes.agg(*runs).first(), outcomes)
+        # A repeated load writes nothing, so it must tell how the files fared then, not now.
+        return LoadReport.of(0, FILE_LOG.read(spark, target).where(F.col("load_id") == load_id))
+    checked = CheckedFiles.check(files, create_table_if_needed(spark, target, schema))
+    return append_checked_files(checked, target, load_id=load_id, **recording)
 
 
 def append_checked_files(
-    checked: CheckedFiles, target: Target, *, load_id: str | None = None
+    checked: CheckedFiles,
+    target: Target,
+    *,
+    load_id: str | None = None,
+    entries_of: Callable[[DataFrame], DataFrame] = file_log_entries,
+    logs: Mapping[Log, DataFrame] | None = None,
+    approve: Callable[[CheckedFiles], None] | None = None,
 ) -> LoadReport:
-    """Append the loadable ones of ``checked``.
+    """Append the loadable ones of ``checked`` as one load, and log ``entries_of`` their findings.
 
-    A sound footer nearly always means sound rows, so the first try relies on the footers. If a
-    file lets it down, nothing has been published, and the next try decodes all files first.
+    Further ``logs`` are published with it. ``approve`` is shown all findings before their files are
+    read, and can call the load off by raising.
     """
-    for _ in range(_TRIES - 1):
-        try:
-            return _append(checked, target, load_id)
-        except (PySparkException, Py4JJavaError) as error:
-            if not FileNotAsChecked.caused(error):
-                raise
-        logger.warning("a file is damaged or was overwritten during the load; checking all again")
-        checked = checked.check_thoroughly()
-    return _append(checked, target, load_id)
 
+    def stage(load: Load) -> None:
+        nonlocal checked
+        checked = _stage_chunks(load, checked, approve or (lambda _: None))
+        load.log({FILE_LOG: entries_of(checked.files), **(logs or {})})
 
-def file_log_entries(checked_files: DataFrame) -> DataFrame:
-    runs = F.col("runs").cast("bigint")
-    return checked_files.select("uri", run_status(), "detail", runs, appended_rows())
-
-
-def _append(checked: CheckedFiles, target: Target, load_id: str | None) -> LoadReport:
-    outcomes = file_log_entries(checked.files)
-    logs = {FILE_LOG: outcomes}
-    rows = append_table(
-        checked.read(), target, load_id=load_id, logs=logs, expected_rows=checked.rows
-    )
-    report = LoadReport(rows, checked.loadable_runs, checked.refused_runs, outcomes)
+    rows = append_in_parts(checked.files.sparkSession, target, checked.schema, stage, load_id=load_id)
+    report = LoadReport.of(rows, entries_of(checked.files))
     report.warn_of_failures(target.name, FILE_LOG.name)
     return report
 
 
+def _stage_chunks(
+    load: Load, checked: CheckedFiles, approve: Callable[[CheckedFiles], None]
+) -> CheckedFiles:
+    """Stage every chunk, and return the findings that the staged rows agree with.
+
+    A sound footer nearly always means sound rows, so the first pass relies on the footers. Only a
+    chunk that fails is decoded in full and written again. Each further pass refuses a file or
+    notes that one has changed, so this ends without ever giving up on the good files.
+    """
+    pending, accused = None, set()
+    while True:
+        approve(checked)
+        failures, emptied = {}, set(pending or ())
+        for chunk in checked.chunks_to_read(pending):
+            emptied.discard(chunk.number)
+            try:
+                chunk.read_into(lambda rows: load.stage(chunk.number, rows))
+            except (PySparkException, Py4JJavaError, FileNotAsChecked) as error:
+                if not FileNotAsChecked.caused(error):
+                    raise
+                failures[chunk.number] = error
+        for number in emptied:
+            load.stage(number, no_rows(checked.files.sparkSession, checked.schema))
+        if not failures:
+            return checked
+
+        logger.warning("%d chunks hold damaged or overwritten files", len(failures))
+        named = {unquote(uri) for e in failures.values() for uri in _FAILED_FILE.findall(str(e))}
+        # A file on which Spark fails twice is refused, even if the second check can decode it.
+        earlier, checked = checked, checked.check_again(failures, named & accused)
+        changed = checked.chunks_changed_since(earlier)
+        if not changed and named <= accused:
+            raise next(iter(failures.values()))
+        pending, accused = changed | failures.keys(), accused | named
+
+
 def load_landing_area(
     spark: SparkSession,
     root: str,
@@ -118,16 +164,43 @@ def load_notified_files(
     """Load the object ``scheme://bucket/name`` once for every row of ``events``.
 
     Names are never patterns. With the scheme ``file``, a bucket is the absolute path of a folder.
+    Lines that were parsed as ``malformed`` go to the target's :data:`MALFORMED_EVENT_LOG`.
     """
+    logs = {}
+    if "malformed" in events.columns:
+        logs[MALFORMED_EVENT_LOG] = events.where("malformed IS NOT NULL").select("malformed.*")
+        events = events.where("malformed IS NULL")
     files = events.groupBy(object_uri(scheme).alias("uri")).agg(F.count("*").alias("runs"))
-    return load_files(files, target, schema=schema, load_id=load_id)
+    return load_files(files, target, schema=schema, load_id=load_id, logs=logs)
+
+
+def load_json_events(spark: SparkSession, uri: str, target: Target, **options) -> LoadReport:
+    """:func:`load_notified_files` for the notifications that lie at ``uri`` as lines of JSON."""
+    return load_notified_files(read_json_events(spark, uri), target, **options)
 
 
 def retry_refused_files(spark: SparkSession, target: Target) -> LoadReport:
-    """Try once more each file that was found but never loaded, such as after a repair."""
-    files = FILE_LOG.read(spark, target).where(F.col("status") != NOT_FOUND).groupBy("uri")
-    verdicts = files.agg(F.bool_or(is_loaded()).alias("loaded"))
-    return load_files(verdicts.where(~F.col("loaded")), target)
+    """Repeat, once each, the runs that have failed on a file since it was last loaded.
+
+    The work comes from the target's log, and files are read as they are now. Runs that fail again
+    stay on record for the next retry. Run only one retry per target at a time.
+    """
+    log = FILE_LOG.read(spark, target)
+    loads = log.where(is_loaded()).groupBy("uri").agg(F.max("logged_at").alias("last_loaded"))
+    failures = log.where(is_refused()).join(loads, "uri", "left")
+    owed = failures.where("last_loaded IS NULL OR last_loaded < logged_at").groupBy("uri")
+    owed = owed.agg(F.sum(F.coalesce("owed_runs", "runs")).alias("runs")).where("runs > 0")
+    return load_files(owed, target, entries_of=entries_owing_nothing)
+
+
+def refused_files(spark: SparkSession, target: Target) -> DataFrame:
+    """``uri``, ``reason`` and ``bad_columns`` of each file whose latest run the target refused."""
+    runs = FILE_LOG.read(spark, target).where(is_loaded() | is_refused()).groupBy("uri")
+    latest = runs.agg(F.max(F.struct("logged_at", "status", "detail")).alias("latest"))
+    names_columns = F.col("status").isin(MISSING_COLUMNS, TYPE_MISMATCH)
+    columns = F.when(names_columns, F.col("detail")).alias("bad_columns")
+    refused = latest.select("uri", "latest.*").where(is_refused())
+    return refused.select("uri", F.col("status").alias("reason"), columns)
 
 
 def check_file_schemas(

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripdock.errors import FAILED, INTERRUPTED
+from tripdock.cluster import scratch_folder
+from tripdock.errors import FAILED
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.functions.sql import TRIP_LIST, WIDENED_TRIP_LIST, WITH_ARCHIVE
 from tripdock.functions.status import is_loadable
 from tripdock.operators.projection import preview_rows, project_columns, row_counts
 from tripdock.plans.batch import batch_load, load_concurrently
 from tripdock.plans.uploads import catch_up_missed_files, missed_uploads
+from tripdock.sinks.hosted import HostedTable
 from tripdock.sinks.table import scratch_table
 from tripdock.sinks.target import create_table_if_needed
 from tripdock.sources.archive import UploadArchive, read_table, table_uri
@@ -53,6 +55,25 @@ def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark)
 
 
+def load_hosted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same load through a hosted table's reader and writer, with Parquet as its format.
+
+    A trial must not touch a real warehouse, so the table lies in the shared folder.
+    """
+    folder = scratch_folder(spark, "hosted")
+    target = HostedTable(
+        "example-project",
+        "analytics",
+        "trips",
+        staging_bucket="example-staging",
+        options={"path": f"{folder}/trips"},
+        ledger_folder=f"{folder}/ledger",
+        format="parquet",
+    )
+    batch_load(spark, table_uri(data_dir, "trips_v1"), target, preview=0, literal=True)
+    return target.read(spark)
+
+
 LOADED_FARES_SQL = f"SELECT {', '.join(FARE_COLUMNS)} FROM trips_v2"
 
 
@@ -84,7 +105,7 @@ def load_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ("trips_v1", "trips_v2", "trips_v2", "trips_no_tip")
     uris = [table_uri(data_dir, name) for name in inputs]
     for outcome in load_concurrently(spark, uris, target, literal=True):
-        if outcome.status in (FAILED, INTERRUPTED):
+        if outcome.status == FAILED:
             raise RuntimeError(f"the load of {outcome.uri} failed: {outcome.reason}")
     return target.read(spark)
 

@@ -6,8 +6,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripdock.functions.status import is_loaded
+from tripdock.functions.status import is_loaded, is_refused
+from tripdock.functions.values import total
 
 logger = logging.getLogger(__name__)
 
@@ -25,9 +27,14 @@ class LoadReport:
     failed_runs: int
     outcomes: DataFrame
 
+    @classmethod
+    def of(cls, rows_written: int, outcomes: DataFrame) -> LoadReport:
+        runs = (total(F.when(which, F.col("runs"))) for which in (is_loaded(), is_refused()))
+        return cls(rows_written, *outcomes.agg(*runs).first(), outcomes)
+
     @property
     def failures(self) -> DataFrame:
-        return self.outcomes.where(~is_loaded())
+        return self.outcomes.where(is_refused())
 
     def warn_of_failures(self, table: str, log: str) -> None:
         if self.failed_runs:

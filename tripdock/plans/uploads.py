@@ -4,30 +4,39 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.cluster import pin_and_measure
+from tripdock.cluster import pin, pin_and_measure, task_count
 from tripdock.functions.names import object_uri
-from tripdock.functions.schema import TRIP_SCHEMA
-from tripdock.functions.status import is_loadable, is_loaded, run_status
+from tripdock.functions.schema import TRIP_SCHEMA, quoted
+from tripdock.functions.status import appended_rows, is_loadable, is_loaded, run_status
 from tripdock.functions.values import micros_between, total
-from tripdock.operators.repeat import repeat_across_tasks, repeat_in_place
+from tripdock.operators.repeat import (
+    IN_PLACE_LIMIT,
+    ROWS_PER_TASK,
+    repeat_across_tasks,
+    repeat_in_place,
+)
 from tripdock.operators.versions import FILE_KEY, latest_uploads
 from tripdock.plans.files import FILE_LOG
 from tripdock.plans.report import LoadReport
 from tripdock.sinks.target import Log, Target, append_table, create_table_if_needed
 from tripdock.sources.archive import UploadArchive
 
-UPLOAD_LOG = Log("uploads", "uri string, file_id bigint, status string, detail string, runs bigint")
+UPLOAD_LOG = Log(
+    "uploads",
+    "uri string, file_id bigint, status string, detail string, runs bigint, appended_rows bigint",
+)
 
-# Up to this many ids become a filter, with which the scan skips most of the archive.
+# So many ids are named in the scan's filter, with which it skips most of the archive.
 FILTER_LIMIT = 2_000
-# Up to this many are broadcast, at some 50 bytes each. More go into a shuffled join.
+# Up to this many rows are broadcast, at some 50 bytes each.
 BROADCAST_LIMIT = 1_000_000
-# An upload with more runs than this is repeated by all tasks, not just those that read it.
-IN_PLACE_LIMIT = 16
+
+_UPLOAD = ["row_table", "file_id"]
+_BITMAP_WORDS = 1 << 20
 
 
 def append_uploads(
@@ -42,46 +51,87 @@ def append_uploads(
     """Append each loadable upload of ``runs`` as often as its column ``runs`` says.
 
     ``runs`` has the columns of ``archive.uploads(schema)``, with no upload twice. Every row's
-    outcome goes to the target's :data:`UPLOAD_LOG`.
+    outcome goes to the target's :data:`UPLOAD_LOG`. The archive's id column is read to size the
+    uploads, and then its trips are read once.
     """
-    loadable_runs = F.when(is_loadable(), F.col("runs"))
+    runs = pin(runs)
+    wanted = runs.where(is_loadable())
+    rows = archive.rows(schema).where(_may_be_among(wanted))
+    sizes = rows.groupBy(_UPLOAD).agg(F.count("*").alias("file_rows"))
+    sized = wanted.join(sizes, _UPLOAD, "left").fillna(0, "file_rows")
+    is_hot = (F.col("runs") > IN_PLACE_LIMIT) & (appended_rows() > ROWS_PER_TASK)
     runs, counts = pin_and_measure(
-        runs,
-        uploads=F.count(loadable_runs),
-        most_runs=F.coalesce(F.max(loadable_runs), F.lit(0)),
-        loaded_runs=total(loadable_runs),
+        sized.unionByName(runs.where(~is_loadable()), allowMissingColumns=True),
+        uploads=F.count_if(is_loadable()),
+        hot_uploads=F.count_if(is_hot),
+        rows=total(appended_rows()),
+        loaded_runs=total(F.when(is_loadable(), F.col("runs"))),
         failed_runs=total(F.when(~is_loadable(), F.col("runs"))),
     )
-    chosen = runs.where(is_loadable()).select("row_table", "file_id", "runs")
-    rows = _rows_of(archive.rows(schema), chosen, counts["uploads"], counts["most_runs"])
-    uri = object_uri(scheme).alias("uri")
-    outcomes = runs.select(uri, "file_id", run_status(), "detail", F.col("runs").cast("bigint"))
-    written = append_table(rows, target, load_id=load_id, logs={UPLOAD_LOG: outcomes})
+    chosen = runs.where(is_loadable()).select(*_UPLOAD, "runs", "file_rows")
+    if counts["uploads"] <= BROADCAST_LIMIT:
+        rows = rows.join(F.broadcast(chosen), _UPLOAD)
+    else:
+        rows = _join_with_salts(_roughly_among(rows, chosen), chosen, counts["rows"])
+    rows = rows.drop(*_UPLOAD, "file_rows")
+    if counts["hot_uploads"]:
+        tasks = task_count(rows.sparkSession, counts["rows"], least=1, most=ROWS_PER_TASK)
+        rows = repeat_across_tasks(rows, "runs", tasks)
+    else:
+        rows = repeat_in_place(rows, "runs")
+
+    uri, times = object_uri(scheme).alias("uri"), F.col("runs").cast("bigint")
+    outcomes = runs.select(uri, "file_id", run_status(), "detail", times, appended_rows())
+    logs = {UPLOAD_LOG: outcomes}
+    written = append_table(rows, target, load_id=load_id, logs=logs, expected_rows=counts["rows"])
     report = LoadReport(written, counts["loaded_runs"], counts["failed_runs"], outcomes)
     report.warn_of_failures(target.name, UPLOAD_LOG.name)
     return report
 
 
-def _rows_of(rows: DataFrame, chosen: DataFrame, uploads: int, most_runs: int) -> DataFrame:
-    if uploads <= FILTER_LIMIT:
-        ids = ", ".join(f"{row.file_id}L" for row in chosen.select("file_id").collect())
-        rows = rows.where(f"file_id IN ({ids})" if ids else "false")
+def _may_be_among(uploads: DataFrame) -> Column:
+    """A filter on ``file_id`` that a scan can use: the smallest ids by name, the rest as a range."""
+    ids = uploads.select("file_id").dropna()
+    smallest = [row.file_id for row in ids.orderBy("file_id").take(FILTER_LIMIT + 1)]
+    named = F.expr(f"file_id IN ({', '.join(f'{i}L' for i in smallest)})" if smallest else "false")
+    if len(smallest) <= FILTER_LIMIT:
+        return named
+    return named | F.col("file_id").between(smallest[-1], ids.agg(F.max("file_id")).first()[0])
+
 
-    def joined(some: DataFrame) -> DataFrame:
-        side = F.broadcast(some) if uploads <= BROADCAST_LIMIT else some.hint("merge")
-        return rows.join(side, ["row_table", "file_id"]).drop("row_table", "file_id")
+def _roughly_among(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Most rows of other uploads are dropped before any shuffle, by a bitmap of fixed size."""
+    word = F.pmod(F.xxhash64("file_id"), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, hash(file_id))")
+    bitmap = uploads.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    is_marked = (word == F.col("__word")) & (bit.bitwiseAND(F.col("__bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 
-    repeated = repeat_in_place(joined(chosen.where(F.col("runs") <= IN_PLACE_LIMIT)), "runs")
-    if most_runs > IN_PLACE_LIMIT:
-        hot = joined(chosen.where(F.col("runs") > IN_PLACE_LIMIT))
-        repeated = repeated.union(repeat_across_tasks(hot, "runs"))
-    return repeated
+
+def _join_with_salts(rows: DataFrame, uploads: DataFrame, all_rows: int) -> DataFrame:
+    """A shuffled join in which a large upload is dealt out to as many tasks as it needs.
+
+    A share is large enough that the list of uploads with several stays fit to broadcast.
+    """
+    share = max(ROWS_PER_TASK, all_rows // _BITMAP_WORDS)
+    uploads = uploads.withColumn("__salts", F.floor(F.col("file_rows") / share) + 1)
+    large = F.broadcast(uploads.where("__salts > 1").select(*_UPLOAD, "__salts"))
+    salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.coalesce("__salts", F.lit(1)))
+    rows = rows.join(large, _UPLOAD, "left").withColumn("__salt", salt)
+    uploads = uploads.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
+    return rows.join(uploads.hint("merge"), [*_UPLOAD, "__salt"]).drop("__salt", "__salts")
 
 
 def not_loaded_yet(uploads: DataFrame, target: Target) -> DataFrame:
-    """The rows of ``uploads`` whose ``file_id`` the target's upload log does not show as loaded."""
-    loaded = UPLOAD_LOG.read(uploads.sparkSession, target).where(is_loaded())
-    return uploads.join(loaded.select("file_id"), "file_id", "left_anti")
+    """The rows of ``uploads`` whose ``file_id`` the target's upload log does not show as loaded.
+
+    Names without an upload go round the join, where their null ids would meet in one task.
+    """
+    uploads = pin(uploads)
+    found = uploads.where("file_id IS NOT NULL")
+    loaded = UPLOAD_LOG.read(uploads.sparkSession, target).where(is_loaded() & _may_be_among(found))
+    waiting = found.join(loaded.select("file_id"), "file_id", "left_anti")
+    return waiting.unionByName(uploads.where("file_id IS NULL"))
 
 
 def missed_uploads(events: DataFrame, uploads: DataFrame) -> DataFrame:

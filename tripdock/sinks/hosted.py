@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -11,20 +10,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripdock.operators.projection import no_rows
 from tripdock.sinks.ledger import Ledger
 from tripdock.sinks.target import OpenTable
 
-_CONNECTOR = "bigquery"
-_TABLE_NOT_FOUND = re.compile(r"Table \S+ not found|Not found: Table")
-
 
 @dataclass(frozen=True)
 class HostedTable:
     """The warehouse table ``project.dataset.table``.
 
     Executors write the rows to ``staging_bucket``, and the warehouse takes them over from there
-    in one load job. The connector has to be on the cluster's class path; ``options`` go to it.
+    in one load job, the first of which creates the table. ``format`` names the connector, which
+    has to be on the cluster's class path; ``options`` go to it.
 
     Receipts and logs lie in the staging bucket too, or in ``ledger_folder`` if that bucket is
     emptied regularly. A receipt follows the warehouse's load job, so a crash between the two
@@ -37,6 +33,7 @@ class HostedTable:
     staging_bucket: str
     options: Mapping[str, str] = field(default_factory=dict)
     ledger_folder: str | None = None
+    format: str = "bigquery"
 
     @property
     def name(self) -> str:
@@ -53,28 +50,30 @@ class HostedTable:
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(format=_CONNECTOR, table=self.name, **self.options)
+        return spark.read.load(format=self.format, table=self.name, **self.options)
 
     def refresh(self, spark: SparkSession) -> None:
         """Every read asks the warehouse anew, so there is nothing to do."""
 
     def stored_schema(self, spark: SparkSession) -> StructType | None:
+        """Connectors word "no such table" differently, so until the first load any error means it.
+
+        If the table is there after all, the warehouse itself checks the rows that it is sent.
+        """
         try:
             return self.read(spark).schema
         except (PySparkException, Py4JJavaError) as error:
-            if _TABLE_NOT_FOUND.search(str(error)):
-                return None
-            raise
+            if "DATA_SOURCE_NOT_FOUND" in str(error) or self.ledger(spark).has_loads():
+                raise
+            return self.ledger(spark).schema()
 
     def ledger(self, spark: SparkSession) -> Ledger:
         return Ledger(spark, self.ledger_folder or f"gs://{self.staging_bucket}/{self.name}")
 
     def open(self, spark: SparkSession, schema: StructType) -> OpenTable:
-        stored = self.stored_schema(spark)
-        if stored is None:
-            stored = schema.toNullable()
-            self._append(no_rows(spark, stored))
-        return OpenTable(stored, self.ledger(spark), self._append)
+        ledger = self.ledger(spark)
+        stored = self.stored_schema(spark) or ledger.agree_on_schema(schema.toNullable())
+        return OpenTable(stored, ledger, self._append)
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.save(format=_CONNECTOR, mode="append", **self.writer_options)
+        rows.write.save(format=self.format, mode="append", **self.writer_options)

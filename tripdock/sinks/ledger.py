@@ -3,7 +3,7 @@
 Two Spark jobs that append to one Parquet folder share its ``_temporary`` folder and delete each
 other's output. So each load writes to a folder of its own, which readers do not see. It then
 leaves a receipt and moves its files into place. The receipt decides: a load without one has
-added nothing, and a load with one is completed by the next run if its own run dies.
+added nothing, and a load with one is completed by the next run or reader if its own run dies.
 
     _loads/schema/              the schema that the table's first load chose
     _loads/staged/<attempt>/    rows and log entries of the loads under way
@@ -16,10 +16,12 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,13 +30,15 @@ from tripdock.storage import Storage
 
 _PARALLEL_MOVES = 32
 _FILES_PER_MOVER = 16
+_PAUSES_BETWEEN_MOVES = (0.1, 1.0)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Attempt:
-    """The private folder of one try at a load."""
+    """The private folder of one try at a load, and those folders in it that hold its rows."""
 
     folder: str
+    parts: list[str] = field(default_factory=lambda: ["rows"])
 
     @property
     def rows(self) -> str:
@@ -67,9 +71,17 @@ class Ledger:
 
     def confirm_load(self, load_id: str) -> bool:
         """Whether the load has a receipt; if so, all of its rows are in the table on return."""
-        receipt = self._read_note(f"{self._receipts}/{_key(load_id)}")
+        rows = self.rows_of(load_id)
         self.finish_interrupted_loads()
-        return receipt is not None
+        return rows is not None
+
+    def rows_of(self, load_id: str) -> int | None:
+        """How many rows the load added; None if it has no receipt."""
+        receipt = self._read_note(f"{self._receipts}/{_key(load_id)}")
+        return receipt and receipt["rows"]
+
+    def has_loads(self) -> bool:
+        return self._storage.exists(self._receipts)
 
     def log_folder(self, log: str) -> str | None:
         folder = f"{self._logs}/{log}"
@@ -84,14 +96,14 @@ class Ledger:
         except BaseException:
             self._storage.discard(attempt.folder)
             raise
-        receipt = {"load_id": load_id, "attempt": posixpath.basename(attempt.folder), "rows": rows}
+        name = posixpath.basename(attempt.folder)
+        receipt = {"load_id": load_id, "attempt": name, "parts": attempt.parts, "rows": rows}
         is_first = self._note_once(f"{self._receipts}/{key}", receipt) == receipt
         if is_first:
             try:
                 self._publish(attempt)
             except Exception as error:
-                message = f"load {load_id} will be completed by the next load: {error}"
-                raise LoadInterrupted(message) from error
+                raise LoadInterrupted(load_id, rows) from error
         self._storage.discard(attempt.folder)
         return rows if is_first else 0
 
@@ -100,10 +112,11 @@ class Ledger:
         for name in self._storage.names(self._staged):
             receipt = self._read_note(f"{self._receipts}/{name.partition('.')[0]}")
             if receipt and receipt["attempt"] == name:
-                self._publish(Attempt(f"{self._staged}/{name}"))
+                self._publish(Attempt(f"{self._staged}/{name}", receipt.get("parts", ["rows"])))
 
     def _publish(self, attempt: Attempt) -> None:
-        if self._move_files(attempt.rows, self._table_folder):
+        parts = (f"{attempt.folder}/{part}" for part in attempt.parts)
+        if sum(self._move_files(part, self._table_folder) for part in parts):
             # As after Spark's own appends, a copy that someone cached must show the new rows.
             self._spark.catalog.refreshByPath(self._table_folder)
         for log in self._storage.names(attempt.logs):
@@ -116,9 +129,17 @@ class Ledger:
         movers = min(_PARALLEL_MOVES, 1 + len(names) // _FILES_PER_MOVER)
         with ThreadPoolExecutor(movers) as pool:
             sources = (f"{source}/{name}" for name in names)
-            list(pool.map(self._storage.move, sources, (f"{destination}/{n}" for n in names)))
+            list(pool.map(self._move, sources, (f"{destination}/{n}" for n in names)))
         return len(names)
 
+    def _move(self, source: str, destination: str) -> None:
+        for pause in _PAUSES_BETWEEN_MOVES:
+            try:
+                return self._storage.move(source, destination)
+            except (OSError, Py4JJavaError):
+                time.sleep(pause)
+        self._storage.move(source, destination)
+
     def _read_note(self, folder: str) -> dict | None:
         note = f"{folder}/note.json"
         return json.loads(self._storage.read_text(note)) if self._storage.exists(note) else None

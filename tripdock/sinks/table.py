@@ -7,7 +7,7 @@ import re
 import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import takewhile
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException, ParseException
@@ -22,6 +22,7 @@ from tripdock.sources.patterns import escape_wildcards, has_wildcards
 from tripdock.storage import Storage
 
 _NAME_PART = r"(?:`(?:[^`]|``)+`|[^.`]+)"
+_NAMES_LOOKED_AT = 100
 
 # Inserts into a file-based table share a temporary folder, so those of one application take turns.
 _insert_locks: dict[str, threading.Lock] = {}
@@ -47,6 +48,9 @@ class Table:
     ``staged=False``, and for an existing table that is partitioned, bucketed or of another
     format, they go through Spark's ``INSERT INTO``. Several applications may then write at the
     same time only if the format has transactions.
+
+    After a load the session's view of the table is refreshed, for which Spark lists its files.
+    A job that only writes, or reads through :meth:`read`, can save that with ``refreshed=False``.
     """
 
     name: str
@@ -54,6 +58,7 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
     database_location: str | None = None
     staged: bool = True
+    refreshed: bool = True
 
     def __post_init__(self) -> None:
         if not re.fullmatch(rf"{_NAME_PART}(\.{_NAME_PART}){{0,2}}", self.name):
@@ -62,18 +67,17 @@ class Table:
             raise ValueError(f"Spark would read the location {self.location!r} as a pattern")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if spark.catalog.tableExists(self._identifier):
-            self.refresh(spark)
-        elif schema := self.stored_schema(spark):
-            self._register(spark, schema)
+        """The stored rows, which include all of every committed load."""
+        if not spark.catalog.tableExists(self._identifier):
+            if schema := self.stored_schema(spark):
+                self._register(spark, schema)
+        self.ledger(spark).finish_interrupted_loads()
+        spark.catalog.refreshTable(self._identifier)
         return spark.table(self._identifier)
 
     def refresh(self, spark: SparkSession) -> None:
-        # REFRESH TABLE would list all of the table's files, twice, after every load. Dropping
-        # the session's cached listing leaves that to the next reader, if there is one.
-        session = spark._jsparkSession.sessionState()
-        name = session.sqlParser().parseTableIdentifier(".".join(map(quoted, self._parts[-2:])))
-        session.catalog().invalidateCachedTable(name)
+        if self.refreshed and spark.catalog.tableExists(self._identifier):
+            spark.catalog.refreshTable(self._identifier)
 
     def stored_schema(self, spark: SparkSession) -> StructType | None:
         if entry := self._look_up(spark):
@@ -173,7 +177,7 @@ def _schema_at(spark: SparkSession, location: str) -> StructType | None:
     """The schema of what earlier sessions stored at ``location``, if anything."""
     if schema := Ledger(spark, location).schema():
         return schema
-    names = Storage(spark, location).names(location)
+    names = list(islice(Storage(spark, location).iterate_names(location), _NAMES_LOOKED_AT))
     if any("=" in name for name in names):
         raise ValueError(f"{location} is partitioned: register it in the catalog before loading")
     return spark.read.parquet(escape_wildcards(f"{location}/{names[0]}")).schema if names else None

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,10 @@ from tripdock.sources.patterns import escape_wildcards
 
 logger = logging.getLogger(__name__)
 
+# In a private folder, tasks can put their own files in place. Spark's commit then moves nothing on
+# the submitting machine, and publishing is the only pass that it makes over a load's files.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 @dataclass(frozen=True)
 class OpenTable:
@@ -102,28 +106,113 @@ def append_table(
     number differs from ``expected_rows``.
     """
     table = target.open(df.sparkSession, df.schema)
-    written = Observation()
-    rows = align(df, table.schema, source=source).observe(written, F.count("*").alias("rows"))
-    load_id = load_id or str(uuid.uuid4())
-    stamp = {"load_id": F.lit(load_id), "logged_at": F.current_timestamp()}
-
-    def write(attempt: Attempt) -> int:
-        writers = {} if table.insert else {attempt.rows: rows.write.options(**target.options)}
-        for log, entries in (logs or {}).items():
-            writers[f"{attempt.logs}/{log.name}"] = entries.withColumns(stamp).write
-        side_by_side(df.sparkSession, lambda folder: writers[folder].parquet(folder), writers)
+    rows = align(df, table.schema, source=source)
+
+    def write(load: Load) -> int:
         if table.insert:
-            table.insert(rows)
-        found = written.get["rows"]
+            load.log(logs or {})
+            found = load.insert(rows)
+        else:
+            steps = [lambda: load.stage(0, rows), lambda: load.log(logs or {})]
+            found, _ = side_by_side(df.sparkSession, lambda step: step(), steps)
         if expected_rows not in (None, found):
             problem = f"{source} gave {found} rows, not {expected_rows}"
             if not table.insert:
                 raise RuntimeError(problem)
             # The rows are in the table already, and failing would have a retry insert them again.
-            logger.error("load %s: %s", load_id, problem)
+            logger.error("load %s: %s", load.load_id, problem)
         return found
 
-    count = 0 if table.ledger.confirm_load(load_id) else table.ledger.run_load(load_id, write)
-    target.refresh(df.sparkSession)
+    return _run(df.sparkSession, target, table, write, load_id)
+
+
+class Load:
+    """A load under way. Readers see nothing of it before all of it is published."""
+
+    def __init__(self, target: Target, table: OpenTable, attempt: Attempt, load_id: str):
+        self.load_id, self.schema = load_id, table.schema
+        self._table, self._attempt = table, attempt
+        self._options = {} if table.insert else target.options
+        self._parts: dict[Hashable, tuple[str, int]] = {}
+
+    def stage(self, key: Hashable, rows: DataFrame) -> int:
+        """Write a part of the load in place of any earlier one of this ``key``; gives its size."""
+        name = uuid.uuid4().hex
+        rows, written = _counted(align(rows, self.schema))
+        _writer(rows).options(**self._options).parquet(f"{self._attempt.folder}/{name}")
+        self._parts[key] = name, written.get["rows"]
+        self._attempt.parts = [name for name, _ in self._parts.values()]
+        return written.get["rows"]
+
+    def log(self, logs: Mapping[Log, DataFrame]) -> None:
+        stamp = {"load_id": F.lit(self.load_id), "logged_at": F.current_timestamp()}
+        for log, entries in logs.items():
+            _writer(entries.withColumns(stamp)).parquet(f"{self._attempt.logs}/{log.name}")
+
+    def insert(self, rows: DataFrame) -> int:
+        """Hand ``rows`` to the table's own writer, which leaves no files to be published."""
+        rows, written = _counted(rows)
+        self._table.insert(rows)
+        self._attempt.parts = []
+        return written.get["rows"]
+
+    def close(self, spark: SparkSession) -> int:
+        """The size of all parts. A table with a writer of its own now gets them in one write."""
+        if not self._table.insert:
+            return sum(rows for _, rows in self._parts.values())
+        folders = (f"{self._attempt.folder}/{name}" for name, _ in self._parts.values())
+        return self.insert(spark.read.schema(self.schema).parquet(*map(escape_wildcards, folders)))
+
+
+def append_in_parts(
+    spark: SparkSession,
+    target: Target,
+    schema: StructType,
+    stage: Callable[[Load], None],
+    *,
+    load_id: str | None = None,
+) -> int:
+    """Like :func:`append_table`, for rows that ``stage`` writes one part after another."""
+
+    def write(load: Load) -> int:
+        stage(load)
+        return load.close(spark)
+
+    return _run(spark, target, target.open(spark, schema), write, load_id)
+
+
+def record(target: Target, log: Log, entries: DataFrame) -> None:
+    """Add ``entries`` to a log of an existing table, as a load without rows."""
+    spark = entries.sparkSession
+
+    def write(load: Load) -> int:
+        load.log({log: entries})
+        return 0
+
+    _run(spark, target, target.open(spark, target.stored_schema(spark)), write, None)
+
+
+def _run(
+    spark: SparkSession,
+    target: Target,
+    table: OpenTable,
+    write: Callable[[Load], int],
+    load_id: str | None,
+) -> int:
+    load_id, count = load_id or str(uuid.uuid4()), 0
+    if not table.ledger.confirm_load(load_id):
+        count = table.ledger.run_load(
+            load_id, lambda attempt: write(Load(target, table, attempt, load_id))
+        )
+    target.refresh(spark)
     logger.info("load %s appended %d rows to %s", load_id, count, target.name)
     return count
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    written = Observation()
+    return rows.observe(written, F.count("*").alias("rows")), written
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_COMMIT_IN_TASKS)

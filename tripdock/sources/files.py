@@ -1,207 +1,165 @@
-"""Reading the files that a DataFrame names, each with its own schema.
+"""Checking the files that a DataFrame names, and working through them in bounded chunks.
 
-The names never leave the executors. Spark cuts the files into pieces of similar size, shuffles
-the pieces (not their rows), and each task streams its pieces in as Arrow batches.
+The list of files stays in the cluster. Spark's scan takes its paths from the application, so the
+names of one chunk at a time are fetched for it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, islice, repeat
+from itertools import groupby
+from operator import attrgetter
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripdock.cluster import pin_and_measure, task_count
-from tripdock.errors import FITS, REFUSALS, UNREADABLE, LoadRefused, TypeMismatch
-from tripdock.functions.names import base_name
+from tripdock.cluster import pin, pin_and_measure
+from tripdock.errors import (
+    CHANGING,
+    DAMAGED,
+    FITS,
+    MISSING_COLUMNS,
+    NEEDS_WIDENING,
+    REFUSALS,
+    TYPE_MISMATCH,
+    LoadRefused,
+    TypeMismatch,
+    UnreadableInput,
+)
 from tripdock.functions.status import appended_rows, is_loadable
 from tripdock.functions.values import total
-from tripdock.sources.footers import DAMAGE, inspect_files
-from tripdock.sources.objects import ObjectStores, read_ahead
+from tripdock.sources.footers import FINDINGS, inspect_files
+from tripdock.sources.scans import Chunk
 
-# Pieces are dealt out blindly, so a task needs many of them for the shares to even out.
-_PIECES_PER_TASK = 32
-_ROWS_PER_BATCH = 32_768
-_READ_BUFFER_BYTES = 2 << 20
-# Work is counted in rows; opening a file takes about as long as loading this many.
-_OPENING_WORK = 5_000
-
-
-class FileNotAsChecked(Exception):
-    """A file was overwritten after its check, or its rows are damaged behind a sound footer."""
-
-    @classmethod
-    def caused(cls, error: Exception) -> bool:
-        """Whether a Spark job failed for this reason; only a task's traceback survives."""
-        return f"{cls.__name__}:" in str(error)
+READS_PER_CHUNK = 20_000
+# A file with many runs is read up to twice this often, by different tasks, and its rows repeated.
+_READS_PER_FILE = 64
+_CHANGES_TOLERATED = 1
 
 
 @dataclass(frozen=True)
 class CheckedFiles:
     """Files whose footers were compared with ``schema``, and totals over them.
 
-    ``files`` holds ``uri``, ``runs`` (how often the file is to be loaded) and the findings.
+    ``files`` holds ``uri``, ``runs`` (how often the file is to be loaded) and the findings. If it
+    has a column ``whole``, the files that agree in it are loaded together or not at all.
     """
 
     files: DataFrame
     schema: StructType
-    loadable_runs: int
-    refused_runs: int
-    loadable_files: int
+    chunks: int
     rows: int
     first_refused: Row | None
     first_inexact: Row | None
-    names_with_colons: int
 
     @classmethod
     def check(cls, files: DataFrame, schema: StructType) -> CheckedFiles:
         """Inspect every ``uri`` of ``files``. Without a column ``runs``, each is loaded once."""
         runs = F.col("runs") if "runs" in files.columns else F.lit(1)
-        files = files.select("uri", runs.cast("bigint").alias("runs"))
-        return cls._of_findings(inspect_files(files, schema), schema)
+        kept = ["uri", "whole"] if "whole" in files.columns else ["uri"]
+        files = files.select(*kept, runs.cast("bigint").alias("runs"), F.lit(0).alias("changes"))
+        return cls._of_findings(inspect_files(files, schema), schema, None)
 
     @classmethod
-    def _of_findings(cls, findings: DataFrame, schema: StructType) -> CheckedFiles:
+    def _of_findings(cls, found: DataFrame, schema: StructType, chunks: int | None) -> CheckedFiles:
         finding = F.struct("uri", "status", "detail")
         files, totals = pin_and_measure(
-            findings,
-            loadable_runs=total(F.when(is_loadable(), F.col("runs"))),
-            refused_runs=total(F.when(~is_loadable(), F.col("runs"))),
-            loadable_files=F.count_if(is_loadable()),
+            _sharing_refusals(pin(found)) if "whole" in found.columns else found,
+            reads=total(F.when(_has_rows(), F.least("runs", F.lit(2 * _READS_PER_FILE)))),
             rows=total(appended_rows()),
             first_refused=F.min(F.when(~is_loadable(), finding)),
             first_inexact=F.min(F.when(F.col("status") != FITS, finding)),
-            names_with_colons=F.count_if(base_name("uri").contains(":")),
         )
-        return cls(files, schema, **totals)
-
-    @property
-    def suit_one_scan(self) -> bool:
-        """Whether Spark's own reader, given ``schema``, would read all the files rightly."""
-        return self.first_inexact is None and not self.names_with_colons
+        needed = math.ceil(totals.pop("reads") / READS_PER_CHUNK)
+        return cls(files, schema, chunks or needed, **totals)
 
     def require_all(self, *, exact: bool = False) -> None:
         """Raise unless every file can be loaded; with ``exact``, without any widening."""
         if finding := self.first_refused or (exact and self.first_inexact):
-            raise _refusal(finding)
-
-    def read(self, *, rows_per_piece: int | None = None) -> DataFrame:
-        """The rows of the loadable files in the types of ``schema``, each file ``runs`` times."""
-        reader = partial(_read_pieces, to_arrow_schema(self.schema))
-        return self._pieces(rows_per_piece).mapInArrow(reader, self.schema)
-
-    def check_thoroughly(self) -> CheckedFiles:
-        """Inspect the files anew and also decode their rows, which costs a pass over the data."""
-        fresh = self.check(self.files, self.schema)
-        prober = partial(_probe_pieces, to_arrow_schema(self.schema))
-        damaged = (
-            fresh._pieces()
-            .where(F.col("first_copy") == 0)
-            .mapInArrow(prober, "uri string, damage string")
-            .groupBy("uri")
-            .agg(F.min("damage").alias("damage"))
+            raise refusal_of(finding)
+
+    def chunks_to_read(self, chunks: Collection[int] | None = None) -> Iterator[Chunk]:
+        """All chunks, or those of these numbers. Together they give each file ``runs`` times."""
+        if not self.chunks:
+            return
+        reads = self._reads() if chunks is None else self._reads().where(_is_in(chunks))
+        if self.chunks == 1:
+            in_order = reads.collect()
+        else:
+            reads = reads.repartition(self.chunks, "chunk").sortWithinPartitions("chunk")
+            in_order = reads.toLocalIterator()
+        for chunk, of_chunk in groupby(in_order, attrgetter("chunk")):
+            yield Chunk(self.files.sparkSession, chunk, list(of_chunk), self.schema)
+
+    def check_again(self, chunks: Collection[int], blamed: Collection[str] = ()) -> CheckedFiles:
+        """Inspect the files of ``chunks`` anew and decode their rows, to find what failed them.
+
+        A file that keeps changing is refused, and so is one whose URI is ``blamed``.
+        """
+        suspects = self._reads().where(_is_in(chunks)).select("uri").distinct().hint("merge")
+        again = self.files.join(suspects, "uri", "left_semi").withColumnRenamed("version", "before")
+        again = inspect_files(again.drop(*FINDINGS.names), self.schema, decode=True)
+        is_same = F.col("version").eqNullSafe(F.col("before"))
+        changes = F.col("changes") + (~is_same).cast("int")
+        status = (
+            F.when(~is_loadable(), F.col("status"))
+            .when(changes > _CHANGES_TOLERATED, CHANGING)
+            .when(is_same & F.col("uri").isin(list(blamed)), DAMAGED)
+            .otherwise(F.col("status"))
         )
-        # Spark cannot estimate the size of either side, so it must not choose to broadcast one.
-        findings = fresh.files.join(damaged.hint("merge"), "uri", "left").withColumns(
-            {
-                "status": F.when(F.col("damage").isNull(), F.col("status")).otherwise(UNREADABLE),
-                "detail": F.coalesce("damage", "detail"),
-            }
+        again = again.withColumns({"changes": changes, "status": status}).drop("before")
+        findings = self.files.join(suspects, "uri", "left_anti").unionByName(again)
+        return self._of_findings(findings, self.schema, self.chunks)
+
+    def chunks_changed_since(self, earlier: CheckedFiles) -> set[int]:
+        outdated = earlier._reads().exceptAll(self._reads()).select("chunk").distinct()
+        return {row.chunk for row in outdated.collect()}
+
+    def _reads(self) -> DataFrame:
+        """A row for each time that a file is read: the ``copies`` that this makes, and its chunk.
+
+        The numbers of copies are powers of two, so a chunk needs few scans however the runs vary.
+        """
+        runs = F.col("runs")
+        power = F.greatest(F.length(F.bin(runs)) - _READS_PER_FILE.bit_length(), F.lit(0))
+        unit = F.call_function("shiftleft", F.lit(1).cast("bigint"), power)
+        powers = F.transform(F.sequence(F.lit(0), power), lambda bit: F.pow(2, bit).cast("bigint"))
+        copies = F.concat(
+            F.array_repeat(unit, F.call_function("div", runs, unit).cast("int")),
+            F.filter(powers, lambda bit: (runs % unit).bitwiseAND(bit) > 0),
         )
-        return self._of_findings(findings.drop("damage"), self.schema)
-
-    def _pieces(self, rows_per_piece: int | None = None) -> DataFrame:
-        """Cut large files by row group, and the copies of an often announced file into shares."""
-        work = self.rows + self.loadable_files * _OPENING_WORK
-        tasks = task_count(self.files.sparkSession, work, least=100_000, most=20_000_000)
-        rows_per_piece = rows_per_piece or 1 + work // (tasks * _PIECES_PER_TASK)
-        group_rows = F.col("file_rows") / F.col("row_groups")
-        groups = F.least("row_groups", F.ceil(rows_per_piece / group_rows))
-        copies = F.ceil(rows_per_piece / (groups * group_rows))
-        return (
-            self.files.where(is_loadable() & (F.col("file_rows") > 0) & (F.col("runs") > 0))
-            .withColumn("first_group", _starts("row_groups", groups))
-            .withColumn("first_copy", _starts("runs", copies))
-            .select(
-                "uri",
-                "version",
-                "first_group",
-                F.least("row_groups", F.col("first_group") + groups).alias("end_group"),
-                "first_copy",
-                F.least(copies, F.col("runs") - F.col("first_copy")).alias("copies"),
-            )
-            .repartition(tasks)
+        reads = self.files.where(_has_rows()).select(
+            "uri", "version", "layout", "file_rows", F.explode(copies).alias("copies")
         )
+        return reads.withColumn("chunk", F.pmod(F.xxhash64("uri"), F.lit(self.chunks)))
 
 
-def _starts(count: str, step: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1, step))
-
-
-def _refusal(finding: Row) -> LoadRefused:
-    error = REFUSALS.get(finding.status, TypeMismatch)
-    if finding.status == UNREADABLE or not finding.detail:
-        return error(finding.uri, reason=finding.detail)
-    return error(finding.uri, finding.detail.split(","))
-
-
-def _decode(stores: ObjectStores, piece: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    uri = piece["uri"]
-    if stores.version(uri) != piece["version"]:
-        raise FileNotAsChecked(f"{uri} changed while it was being loaded")
-    casts = [pc.CastOptions(field.type, allow_float_truncate=True) for field in schema]
-    try:
-        with stores.open(uri) as source:
-            parquet = pq.ParquetFile(
-                source,
-                buffer_size=_READ_BUFFER_BYTES,
-                coerce_int96_timestamp_unit="us",
-                page_checksum_verification=True,
-            )
-            groups = range(piece["first_group"], piece["end_group"])
-            batches = parquet.iter_batches(_ROWS_PER_BATCH, groups, schema.names, use_threads=False)
-            for batch in batches:
-                columns = [batch[n].cast(options=cast) for n, cast in zip(schema.names, casts)]
-                yield pa.record_batch(columns, schema=schema)
-    except DAMAGE as error:
-        raise FileNotAsChecked(f"{uri} is damaged: {error}") from error
-
-
-def _pieces_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (piece for batch in batches for piece in batch.to_pylist())
-
-
-def _read_pieces(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = ObjectStores()
+def refusal_of(finding: Row) -> LoadRefused:
+    """The error for a file's ``uri``, ``status`` and ``detail``."""
+    if finding.status in (MISSING_COLUMNS, TYPE_MISMATCH, NEEDS_WIDENING):
+        return REFUSALS.get(finding.status, TypeMismatch)(finding.uri, finding.detail.split(","))
+    return REFUSALS.get(finding.status, UnreadableInput)(finding.uri, reason=finding.detail)
 
-    def begin(piece: dict) -> tuple[Iterator[pa.RecordBatch], int]:
-        # Only the first batch is read ahead: all of a small file, and little of a large one.
-        decoded = _decode(stores, piece, schema)
-        return chain(list(islice(decoded, 1)), decoded), piece["copies"]
 
-    for decoded, copies in read_ahead(begin, _pieces_in(batches)):
-        for rows in decoded:
-            yield from repeat(rows, copies)
+def _has_rows() -> Column:
+    return is_loadable() & (F.col("file_rows") > 0) & (F.col("runs") > 0)
 
 
-def _probe_pieces(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = ObjectStores()
+def _is_in(chunks: Collection[int]) -> Column:
+    return F.col("chunk").isin(list(chunks))
 
-    def find_damage(piece: dict) -> dict | None:
-        try:
-            for _ in _decode(stores, piece, schema):
-                pass
-        except FileNotAsChecked as error:
-            return {"uri": piece["uri"], "damage": str(error)}
-        return None
 
-    for damage in filter(None, read_ahead(find_damage, _pieces_in(batches))):
-        yield pa.RecordBatch.from_pylist([damage])
+def _sharing_refusals(findings: DataFrame) -> DataFrame:
+    """Give the sound files of each ``whole`` the status of its first refused one."""
+    culprits = findings.where(~is_loadable()).groupBy("whole")
+    culprits = culprits.agg(F.min(F.struct("uri", "status", "detail")).alias("culprit"))
+    shares = is_loadable() & F.col("culprit").isNotNull()
+    verdict = {
+        name: F.when(shares, F.col(f"culprit.{name}")).otherwise(F.col(name))
+        for name in ("status", "detail")
+    }
+    # Spark cannot estimate the size of either side, so it must not choose to broadcast one.
+    return findings.join(culprits.hint("merge"), "whole", "left").withColumns(verdict).drop("culprit")

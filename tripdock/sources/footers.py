@@ -1,9 +1,11 @@
-"""Judging files by their own Parquet footers, on the executors and without reading any rows."""
+"""Judging files by their own Parquet footers, on the executors. Spark has no API for that."""
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,16 +14,17 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from tripdock.cluster import task_count
-from tripdock.errors import NOT_FOUND, UNREADABLE, UnreadableInput
+from tripdock.errors import DAMAGED, LOADABLE, NOT_FOUND, UNREADABLE, TypeMismatch, UnreadableInput
 from tripdock.functions.schema import compare_schemas
 from tripdock.sources.objects import ObjectStores, read_ahead
+from tripdock.storage import is_hidden
 
 FINDINGS = T.StructType(
     [
         T.StructField("status", T.StringType()),
         T.StructField("detail", T.StringType()),
         T.StructField("file_rows", T.LongType()),
-        T.StructField("row_groups", T.LongType()),
+        T.StructField("layout", T.StringType()),
         T.StructField("version", T.StringType()),
     ]
 )
@@ -29,60 +32,103 @@ FINDINGS = T.StructType(
 # What Arrow raises for bytes that are not the Parquet it expects.
 DAMAGE = (OSError, pa.ArrowInvalid, pa.ArrowNotImplementedError, UnicodeDecodeError)
 
+_ROWS_PER_BATCH = 32_768
+_READ_BUFFER_BYTES = 2 << 20
+# Stands for any type that Spark cannot hold. No table can store it, so it fits no column.
+_FOREIGN = T.CalendarIntervalType()
 # Spark has no unsigned types and reads each as the next larger signed one.
 _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
 
 
-def inspect_files(files: DataFrame, wanted: T.StructType) -> DataFrame:
+def inspect_files(files: DataFrame, wanted: T.StructType, *, decode: bool = False) -> DataFrame:
     """Add to each row of ``files`` what the footer of its ``uri`` says.
 
-    ``status`` is ``not_found``, ``unreadable`` or the file's fit to ``wanted``. ``detail`` names
-    the columns behind the status, or says why the file is unreadable. A store that cannot be
-    reached fails the task instead, so that an outage is retried and not blamed on the files.
+    ``status`` is ``not_found``, ``unreadable`` or the file's fit to ``wanted``; with ``decode`` the
+    wanted columns are read as well, and it may be ``damaged``. ``detail`` names the columns behind
+    the status, or gives the reason. ``layout`` is the file's own schema for the wanted columns,
+    unless Spark's reader cannot open the file. A store that cannot be reached fails the task
+    instead, so that an outage is retried and not blamed on the files.
     """
-    tasks = task_count(files.sparkSession, files.count(), least=32, most=10_000)
+    least, most = (1, 100) if decode else (32, 10_000)
+    tasks = task_count(files.sparkSession, files.count(), least=least, most=most)
     schema = T.StructType(files.schema.fields + FINDINGS.fields)
-    return files.repartition(tasks).mapInArrow(partial(_inspect_batches, wanted), schema)
+    return files.repartition(tasks).mapInArrow(partial(_inspect_batches, wanted, decode), schema)
 
 
 def read_schema(uri: str, columns: Sequence[str]) -> T.StructType:
     """Those of ``columns`` that one file has, with the types that Spark would give them."""
     try:
         with ObjectStores().open(uri) as source:
-            return _spark_schema(pq.ParquetFile(source), columns)
+            schema = _spark_schema(pq.ParquetFile(source), columns)
     except DAMAGE as error:
         raise UnreadableInput(uri, reason=str(error)) from error
+    if foreign := [field.name for field in schema if field.dataType == _FOREIGN]:
+        raise TypeMismatch(uri, foreign)
+    return schema
+
+
+def spark_can_open(uri: str) -> bool:
+    """Spark's reader hides some names, and takes a colon in a path for the end of a scheme."""
+    name, path = posixpath.basename(uri), uri.split("://")[-1].partition("/")[2]
+    return not (name.startswith("_") or is_hidden(name) or ":" in path)
+
+
+def decoded_batches(source: BinaryIO, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    parquet = pq.ParquetFile(
+        source,
+        buffer_size=_READ_BUFFER_BYTES,
+        coerce_int96_timestamp_unit="us",
+        page_checksum_verification=True,
+    )
+    return parquet.iter_batches(_ROWS_PER_BATCH, columns=columns, use_threads=False)
 
 
 def _inspect_batches(
-    wanted: T.StructType, batches: Iterator[pa.RecordBatch]
+    wanted: T.StructType, decode: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    inspect = partial(_inspect, ObjectStores(), wanted)
+    inspect = partial(_inspect, ObjectStores(), wanted, decode=decode)
     for batch in batches:
         rows = list(read_ahead(inspect, batch["uri"].to_pylist()))
         findings = pa.RecordBatch.from_pylist(rows, to_arrow_schema(FINDINGS))
         yield pa.record_batch(batch.columns + findings.columns, batch.schema.names + FINDINGS.names)
 
 
-def _inspect(stores: ObjectStores, wanted: T.StructType, uri: str | None) -> dict:
+def _inspect(
+    stores: ObjectStores, wanted: T.StructType, uri: str | None, decode: bool = False
+) -> dict:
     try:
         version = uri and stores.version(uri)
         if not version:
             return {"status": NOT_FOUND}
         with stores.open(uri) as source:
             parquet = pq.ParquetFile(source)
-            fit = compare_schemas(_spark_schema(parquet, wanted.names), wanted)
+            layout, rows = _spark_schema(parquet, wanted.names), parquet.metadata.num_rows
+            fit = compare_schemas(layout, wanted)
+            if decode and fit.status in LOADABLE and (damage := _damage(source, wanted, rows)):
+                return {"status": DAMAGED, "detail": damage}
     except DAMAGE as error:
         return {"status": UNREADABLE, "detail": str(error)}
+    # Spark cannot tell apart two columns whose names differ only in case.
+    names = [name.lower() for name in parquet.schema_arrow.names]
+    suits_spark = spark_can_open(uri) and len(set(names)) == len(names)
+    layout = T.StructType(sorted(layout, key=lambda field: field.name))
     return {
         "status": fit.status,
         "detail": fit.detail,
-        "file_rows": parquet.metadata.num_rows,
-        "row_groups": parquet.num_row_groups,
+        "file_rows": rows,
+        "layout": layout.json() if suits_spark else None,
         "version": version,
     }
 
 
+def _damage(source: BinaryIO, wanted: T.StructType, rows: int) -> str | None:
+    try:
+        found = sum(map(len, decoded_batches(source, wanted.names))) if rows else 0
+    except DAMAGE as error:
+        return str(error)
+    return None if found == rows else f"only {found} of its {rows} rows can be read"
+
+
 def _spark_schema(parquet: pq.ParquetFile, columns: Sequence[str]) -> T.StructType:
     legacy_instants = {leaf.path for leaf in parquet.schema if leaf.physical_type == "INT96"}
     schema = T.StructType()
@@ -98,10 +144,9 @@ def _spark_schema(parquet: pq.ParquetFile, columns: Sequence[str]) -> T.StructTy
 def _spark_type(field: pa.Field) -> T.DataType:
     if pa.types.is_unsigned_integer(field.type):
         return _UNSIGNED[field.type.bit_width]
-    unsupported = pa.ArrowNotImplementedError(f"Spark cannot hold {field.name} of {field.type}")
     if pa.types.is_timestamp(field.type) and field.type.unit == "ns":
-        raise unsupported
+        return _FOREIGN
     try:
         return from_arrow_type(field.type, prefer_timestamp_ntz=True)
-    except TypeError as error:
-        raise unsupported from error
+    except TypeError:
+        return _FOREIGN

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,12 @@ from tripdock.sources.objects import ObjectStores
 from tripdock.storage import Storage
 
 Admits = Callable[[str, bool], bool]
+Label = Callable[[str, int | None], str | None]
 
 # Effort is counted in listed entries; asking a store for a folder takes as long as 100 of them.
 _FOLDER_EFFORT = 100
 EFFORT_PER_TASK = 50_000
+_ENTRIES_PER_BATCH = 10_000
 
 
 def list_files(
@@ -27,51 +30,69 @@ def list_files(
 ) -> DataFrame:
     """``uri`` and ``path`` (below the root) of every file under ``root``, whatever its name.
 
-    ``admits(path, is_folder)`` can rule out files and whole folders. A task walks its folders
-    until it has spent ``effort`` and hands the rest back, to be shared out in the next pass. A
-    small tree thus takes one pass, and a bucket with most of the folders is not left to one task.
+    ``admits(path, is_folder)`` can rule out files and whole folders.
+    """
+
+    def label(path: str, size: int | None) -> str | None:
+        return "" if admits is None or admits(path, size is None) else None
+
+    return label_files(spark, root, label, effort=effort).drop("label")
+
+
+def label_files(
+    spark: SparkSession, root: str, label: Label, *, effort: int = EFFORT_PER_TASK
+) -> DataFrame:
+    """``uri``, ``path`` and ``label`` of the files for which ``label(path, size)`` is not None.
+
+    A folder has no size, and is not entered if its label is None. What is ruled out never leaves
+    the task. A task walks its folders until it has spent ``effort`` and hands the rest back, to be
+    shared out in the next pass. A small tree thus takes one pass, and a bucket with most of the
+    folders is not left to one task.
     """
     storage = Storage(spark, root)
     if not storage.is_folder(root):
         raise InputNotFound(root, reason="there is no such folder")
     root = storage.qualify(root) + "/"
-    walk = partial(_walk, root, admits, effort)
+    walk = partial(_walk_in_batches, root, label, effort)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    passes = []
+    is_folder, passes = F.col("label").isNull(), []
     while True:
         entries, left = pin_and_measure(
-            folders.mapInArrow(walk, "path string, is_folder boolean"),
-            folders=F.count_if("is_folder"),
+            folders.mapInArrow(walk, "path string, label string"), folders=F.count_if(is_folder)
         )
-        passes.append(entries.where(~F.col("is_folder")))
+        passes.append(entries.where(~is_folder))
         if not left["folders"]:
             files = reduce(DataFrame.union, passes)
-            return files.select(F.concat(F.lit(root), "path").alias("uri"), "path")
+            return files.select(F.concat(F.lit(root), "path").alias("uri"), "*")
         tasks = task_count(spark, left["folders"], least=1, most=100)
-        folders = entries.where("is_folder").select("path").repartition(tasks)
+        folders = entries.where(is_folder).select("path").repartition(tasks)
 
 
-def _walk(
-    root: str, admits: Admits | None, effort: int, batches: Iterator[pa.RecordBatch]
+def _walk_in_batches(
+    root: str, label: Label, effort: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    stores = ObjectStores()
     waiting = deque(path for batch in batches for path in batch["path"].to_pylist())
+    entries = _walk(root, label, effort, waiting)
+    while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch([pa.array(c, pa.string()) for c in zip(*some)], ["path", "label"])
+
+
+def _walk(
+    root: str, label: Label, effort: int, waiting: deque[str]
+) -> Iterator[tuple[str, str | None]]:
+    """Files with their labels, and without one the folders that are left for the next pass."""
+    stores = ObjectStores()
     while waiting and effort > 0:
         folder = waiting.popleft()
-        entries = stores.entries(root + folder)
-        effort -= _FOLDER_EFFORT + len(entries)
-        files = []
-        for name, is_folder in entries:
-            if admits and not admits(folder + name, is_folder):
+        effort -= _FOLDER_EFFORT
+        for name, size in stores.entries(root + folder):
+            effort -= 1
+            if (found := label(folder + name, size)) is None:
                 continue
-            if is_folder:
+            if size is not None:
+                yield folder + name, found
+            elif effort > 0:
                 waiting.append(f"{folder}{name}/")
             else:
-                files.append(folder + name)
-        yield from _as_batches(files, is_folder=False)
-    yield from _as_batches(list(waiting), is_folder=True)
-
-
-def _as_batches(paths: list[str], *, is_folder: bool) -> list[pa.RecordBatch]:
-    columns = {"path": pa.array(paths, pa.string()), "is_folder": pa.repeat(is_folder, len(paths))}
-    return pa.table(columns).to_batches(max_chunksize=10_000)
+                yield f"{folder}{name}/", None
+    yield from ((folder, None) for folder in waiting)

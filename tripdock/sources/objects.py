@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import errno
 import io
+import os
 import posixpath
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,6 +43,11 @@ def read_ahead(fetch: Callable[[Item], Result], items: Iterable[Item]) -> Iterat
             yield under_way.popleft().result()
 
 
+def size_of(version: str) -> int:
+    """The size of an object at the time that :meth:`ObjectStores.version` gave this."""
+    return int(version.partition("@")[0])
+
+
 class StoreUnavailable(Exception):
     """The store failed to deliver an object's bytes, which says nothing about the object."""
 
@@ -86,11 +93,20 @@ class ObjectStores:
         store, prefix = self._connections[scheme, bucket]
         return store, prefix.rstrip("/") + path
 
-    def entries(self, folder: str) -> list[tuple[str, bool]]:
-        """The name of everything directly in ``folder``, and whether it is a folder itself."""
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
+        """The name of everything directly in ``folder``, with its size or, for a folder, None.
+
+        A disk is read entry by entry. Arrow's other file systems can only list a folder whole.
+        """
         store, path = self.locate(folder)
-        found = store.get_file_info(pafs.FileSelector(path, allow_not_found=True))
-        return [(info.base_name, info.type == pafs.FileType.Directory) for info in found]
+        if store.type_name != "local":
+            for info in store.get_file_info(pafs.FileSelector(path, allow_not_found=True)):
+                yield info.base_name, info.size if info.is_file else None
+            return
+        with suppress(FileNotFoundError), os.scandir(path) as found:
+            for entry in found:
+                with suppress(FileNotFoundError):
+                    yield entry.name, None if entry.is_dir() else entry.stat().st_size
 
     def version(self, uri: str) -> str | None:
         """A value that changes when the object is overwritten; None if there is no such object."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.errors import FITS, InputNotFound, UnreadableInput
+from tripdock.errors import FITS, SKIPPED, InputNotFound, UnreadableInput
 from tripdock.functions.names import DAILY_TRIPS, DailyNaming, folder_of
 from tripdock.functions.schema import TRIP_COLUMNS, select_fields
-from tripdock.operators.projection import project_columns
-from tripdock.sources.files import CheckedFiles, FileNotAsChecked
-from tripdock.sources.footers import read_schema
-from tripdock.sources.listing import list_files
+from tripdock.operators.projection import no_rows, project_columns
+from tripdock.sources.files import CheckedFiles
+from tripdock.sources.footers import read_schema, spark_can_open
+from tripdock.sources.listing import label_files
 from tripdock.sources.patterns import PathPattern, escape_wildcards, has_wildcards, unescape
+from tripdock.sources.scans import FileNotAsChecked, strict_reader
 from tripdock.storage import Storage, is_hidden
 
 _UNREADABLE = re.compile(
@@ -46,14 +47,31 @@ def naming_input_errors(uri: str) -> Iterator[None]:
 
 
 def scan_parquet(
-    spark: SparkSession, uri: str, *, literal: bool = False, recursive: bool = False
+    spark: SparkSession, uri: str, *, literal: bool = False, recursive: bool | None = None
 ) -> DataFrame:
-    """All columns of the Parquet data at ``uri``, with the schema that Spark finds there."""
+    """All rows and columns of the Parquet data at ``uri``, with the schema that Spark finds there.
+
+    Once Spark sees ``key=value`` folders, it passes over the files that lie outside of them. So
+    they give columns only if no row is lost by that, unless ``recursive`` settles the question.
+    """
+    pattern = escape_wildcards(uri) if literal else uri
+
+    def read(recursive: bool) -> DataFrame:
+        return strict_reader(spark).option("recursiveFileLookup", recursive).parquet(pattern)
+
     with naming_input_errors(uri):
-        reader = spark.read.option("recursiveFileLookup", recursive)
-        # A session may be set to skip bad files, which would lose rows without a trace.
-        reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.parquet(escape_wildcards(uri) if literal else uri)
+        if recursive is not None:
+            return read(recursive)
+        whole, path = read(True), unescape(pattern)
+        if has_wildcards(pattern) or "=" in next(Storage(spark, path).iterate_names(path), ""):
+            try:
+                split = read(False)
+                if split.columns != whole.columns and split.count() == whole.count():
+                    return split
+            except (PySparkException, Py4JJavaError) as error:
+                if "[CONFLICTING_" not in str(error):
+                    raise
+        return whole
 
 
 def scan_daily_file(
@@ -67,10 +85,26 @@ def scan_daily_file(
 class Input(NamedTuple):
     """An input's rows, its files with their findings, and its size if the footers were added up."""
 
-    rows: DataFrame
+    content: DataFrame | CheckedFiles
     files: DataFrame
     row_count: int | None
 
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, or those of the first chunk if a pattern matches very many files."""
+        if isinstance(self.content, DataFrame):
+            return self.content
+        chunk = next(self.content.chunks_to_read(), None)
+        return chunk.rows() if chunk else no_rows(self.files.sparkSession, self.content.schema)
+
+    def read_into(self, write: Callable[[DataFrame], int]) -> None:
+        """Hand all rows to ``write``, which says how many it got, in one part or in several."""
+        if isinstance(self.content, CheckedFiles):
+            for chunk in self.content.chunks_to_read():
+                chunk.read_into(write)
+        elif self.row_count not in (write(self.content), None):
+            raise FileNotAsChecked("the folder changed between its check and its reading")
+
 
 def read_input(
     spark: SparkSession,
@@ -86,7 +120,7 @@ def read_input(
 
     - A file is read as it is.
     - A folder is one dataset: its files, at any depth, must agree in the types of ``columns``.
-      Markers such as ``_SUCCESS`` are passed over, and ``key=value`` folders give columns.
+      Markers such as ``_SUCCESS`` are listed as ``skipped``, and ``key=value`` folders give columns.
     - A pattern selects the files whose whole path it matches, markers or not, or whole folders if
       it ends in a slash. Each file is read with its own schema and widened to ``types``, or else
       to the types of the first one.
@@ -99,9 +133,7 @@ def read_input(
         return _read_folder(spark, path, columns)
     if not storage.exists(path):
         raise InputNotFound(path)
-    name = posixpath.basename(path)
-    if is_hidden(name) or ":" in name:
-        # Spark's reader cannot open a file of such a name.
+    if not spark_can_open(path):
         return _read_pattern(spark, escape_wildcards(path), columns, types)
     rows = project_columns(scan_parquet(spark, path, literal=True), columns, source=path)
     file = rows.agg(
@@ -114,32 +146,39 @@ def read_input(
     return Input(rows, file, None)
 
 
-def _is_dataset_entry(path: str, is_folder: bool) -> bool:
-    name = posixpath.basename(path)
-    return not is_hidden(name) or (is_folder and name.startswith("_") and "=" in name)
+def dataset_label(path: str, size: int | None) -> str:
+    """For a listing of a dataset's folder: ``skipped`` for what Spark takes for a marker."""
+    return SKIPPED if any(map(is_hidden, path.split("/"))) else ""
+
+
+def with_skipped(checked_files: DataFrame, listing: DataFrame) -> DataFrame:
+    """The findings, and a row for each file of a listing that was passed over as a marker."""
+    skipped = listing.where(F.col("label") == SKIPPED).selectExpr("uri", "label AS status")
+    return checked_files.unionByName(skipped.withColumn("runs", F.lit(0)), allowMissingColumns=True)
 
 
 def _read_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> Input:
-    files = list_files(spark, folder, _is_dataset_entry)
+    listing = label_files(spark, folder, dataset_label)
+    files = listing.where(F.col("label") != SKIPPED)
     shape = F.regexp_replace(folder_of("path"), "=[^/]*", "=")
     least, greatest = files.agg(F.min(shape), F.max(shape)).first()
     if least is None:
         raise InputNotFound(folder)
-    # Once Spark sees partitions, it passes over the files that lie outside of them.
     is_partitioned = least == greatest and re.fullmatch("([^/]+=/)+", least)
     keys = least.split("=/")[:-1] if is_partitioned else []
     dataset = scan_parquet(spark, folder, literal=True, recursive=not keys)
     rows = project_columns(dataset, columns, source=folder)
     checked = CheckedFiles.check(files, StructType([f for f in rows.schema if f.name not in keys]))
     checked.require_all(exact=True)
-    return Input(rows, checked.files, checked.rows)
+    return Input(rows, with_skipped(checked.files, listing), checked.rows)
 
 
 def _read_pattern(
     spark: SparkSession, uri: str, columns: Sequence[str], types: StructType | None
 ) -> Input:
     pattern = PathPattern.of(uri)
-    files = list_files(spark, pattern.root, pattern.admits)
+    listing = label_files(spark, pattern.root, pattern.label)
+    files = listing.where(F.col("label") != SKIPPED)
     [first] = files.agg(F.min("uri")).first()
     if first is None:
         raise InputNotFound(uri)
@@ -147,4 +186,4 @@ def _read_pattern(
         types = read_schema(first, columns)
     checked = CheckedFiles.check(files, select_fields(types, columns, first))
     checked.require_all()
-    return Input(checked.read(), checked.files, checked.rows)
+    return Input(checked, with_skipped(checked.files, listing), checked.rows)

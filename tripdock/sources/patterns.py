@@ -11,6 +11,7 @@ import re
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
+from tripdock.errors import SKIPPED
 from tripdock.storage import is_hidden
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -62,13 +63,19 @@ class PathPattern:
         rests = _without_braces("/".join(steps[fixed:]))
         return cls(root, tuple(tuple(map(_for_fnmatch, rest.split("/"))) for rest in rests))
 
-    def admits(self, path: str, is_folder: bool) -> bool:
+    def admits(self, path: str, is_folder: bool, *, markers: bool = False) -> bool:
         """Whether the file at ``path`` under the root matches, or the folder may hold a match."""
         names = path.split("/")
-        return any(_admits(steps, names, is_folder) for steps in self.alternatives)
+        return any(_admits(steps, names, is_folder, markers) for steps in self.alternatives)
 
+    def label(self, path: str, size: int | None) -> str | None:
+        """For a listing: empty for a match, and ``skipped`` for a marker in a selected folder."""
+        if self.admits(path, size is None):
+            return ""
+        return SKIPPED if self.admits(path, size is None, markers=True) else None
 
-def _admits(steps: tuple[str, ...], names: list[str], is_folder: bool) -> bool:
+
+def _admits(steps: tuple[str, ...], names: list[str], is_folder: bool, markers: bool) -> bool:
     *folder_steps, file_step = steps
     if not all(map(fnmatchcase, names, folder_steps)):
         return False
@@ -76,5 +83,5 @@ def _admits(steps: tuple[str, ...], names: list[str], is_folder: bool) -> bool:
     if not below:
         return is_folder
     if not file_step:
-        return not any(map(is_hidden, below))
+        return markers or not any(map(is_hidden, below))
     return not is_folder and len(below) == 1 and fnmatchcase(below[0], file_step)

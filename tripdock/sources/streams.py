@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tripdock.sources.patterns import escape_wildcards
 
@@ -30,20 +32,34 @@ def watch_folder(
 ) -> DataFrame:
     """A stream of the Parquet files that land under ``folder``, at any depth and of any age.
 
-    Names that begin with ``_`` or ``.`` are not picked up, so an upload can be written under
-    such a name and renamed once it is complete.
+    As in any Spark dataset, names that begin with ``_`` or ``.`` are taken for markers, so a file
+    can be written under such a name and renamed once it is complete.
     """
-    reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True,
-        maxFileAge=_ANY_AGE,
-        ignoreCorruptFiles=False,
-        ignoreMissingFiles=False,
-    )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(escape_wildcards(folder))
+    return _reader(spark, max_files).schema(schema).parquet(escape_wildcards(folder))
+
+
+def watch_lines(spark: SparkSession, folder: str, *, max_files: int | None = None) -> DataFrame:
+    """Like :func:`watch_folder`, for the lines of text files."""
+    return _reader(spark, max_files).text(escape_wildcards(folder))
+
+
+def watch_uris(spark: SparkSession, folder: str, *, max_files: int | None = None) -> DataFrame:
+    """Like :func:`watch_folder`, for the ``uri`` of each file that has bytes. None is opened."""
+    columns = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+    files = _reader(spark, max_files).load(escape_wildcards(folder), "binaryFile", columns)
+    return files.select(F.regexp_replace("path", "^([^:/]+):/(?!/)", "$1:///").alias("uri"))
 
 
 def watch_events(spark: SparkSession, folder: str, *, max_files: int | None = None) -> DataFrame:
     """A stream of the storage events that are delivered to ``folder`` as Parquet files."""
     return watch_folder(spark, folder, EVENT_SCHEMA, max_files=max_files)
+
+
+def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(
+        recursiveFileLookup=True,
+        maxFileAge=_ANY_AGE,
+        ignoreCorruptFiles=False,
+        ignoreMissingFiles=False,
+    )
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

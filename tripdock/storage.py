@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -14,7 +15,8 @@ _OBJECT_STORES = ("gs", "s3", "s3a")
 
 def is_hidden(name: str) -> bool:
     """Whether Spark takes a file of this name for a marker and passes over it."""
-    return name.startswith(("_", "."))
+    is_marker = name.startswith((".", "_metadata", "_common_metadata"))
+    return is_marker or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
 
 
 class Storage:
@@ -52,6 +54,14 @@ class Storage:
         names = map(posixpath.basename, joined.split("\0"))
         return [name for name in names if name and not is_hidden(name)]
 
+    def iterate_names(self, folder: str) -> Iterator[str]:
+        """Like :meth:`names`, one at a time, for a glance at a folder that may be huge."""
+        if self.is_folder(folder):
+            entries = self._fs.listStatusIterator(self._path(folder))
+            while entries.hasNext():
+                if not is_hidden(name := entries.next().getPath().getName()):
+                    yield name
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

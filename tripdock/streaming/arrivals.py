@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-import json
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripdock.cluster import pin_and_measure
+from tripdock.errors import NOT_FOUND
 from tripdock.functions.schema import TRIP_COLUMNS, select_fields
-from tripdock.operators.projection import align
-from tripdock.plans.files import FILE_LOG, file_log_entries
-from tripdock.sinks.target import Target, append_table, create_table_if_needed
-from tripdock.sources.files import CheckedFiles
-from tripdock.sources.patterns import escape_wildcards
-from tripdock.sources.streams import watch_folder
-from tripdock.storage import Storage
+from tripdock.functions.status import is_loaded, is_refused
+from tripdock.operators.projection import align, no_rows
+from tripdock.plans.files import FILE_LOG, append_checked_files, entries_owing_nothing
+from tripdock.sinks.target import Target, create_table_if_needed, record
+from tripdock.sources.files import CheckedFiles, refusal_of
+from tripdock.sources.listing import label_files
+from tripdock.sources.streams import watch_uris
+from tripdock.storage import Storage, is_hidden
 from tripdock.streaming.batches import Batch, start_loads
 
+# What Hadoop's writers leave beside their files.
+MARKERS = ("_SUCCESS", ".*.crc", "_temporary/")
+
 
 def ingest_arrivals(
     spark: SparkSession,
@@ -29,57 +36,74 @@ def ingest_arrivals(
     schema: StructType,
     *,
     columns: Sequence[str] = TRIP_COLUMNS,
+    ignore: Sequence[str] = MARKERS,
     max_files: int | None = None,
     watch_every: str | None = None,
 ) -> StreamingQuery:
     """Append ``columns`` of each file that lands under ``landing``, each path exactly once.
 
-    ``schema`` is the files' expected schema and gives an absent target its types. A file whose
-    types have drifted is still loaded if they widen to the table's. An unreadable or incomplete
-    file fails the query before any file of its batch is stored; replace the file and restart.
+    Only the names in ``ignore`` are passed over; a star stands for any characters, and a name that
+    ends in a slash for a folder. ``schema`` is the files' expected schema and gives an absent
+    target its types. A file whose types have drifted is still loaded if they widen to the table's.
 
-    A path is not loaded again when it is overwritten; for that, follow the storage events.
+    An unreadable or incomplete file is logged, and fails the query before any file of its batch is
+    stored. Replace or remove the file and restart. A path is not loaded again when it is
+    overwritten; for that, follow the storage events.
     """
     expected = select_fields(schema, columns, "the file schema")
     stored = create_table_if_needed(spark, target, expected)
-    stream = align(watch_folder(spark, landing, expected, max_files=max_files), stored)
+    align(no_rows(spark, expected), stored)
+    root, ignored = Storage(spark, landing).qualify(landing), _any_of(ignore)
 
     def load(batch: Batch) -> None:
-        files = _files_of(batch, checkpoint)
-        checked, rows = CheckedFiles.check(files, expected), batch.rows
-        if not checked.suit_one_scan:
-            checked = CheckedFiles.check(files, stored)
-            checked.require_all()
-            rows = checked.read()
-        logs = {FILE_LOG: file_log_entries(checked.files)}
-        append_table(rows, target, load_id=batch.load_id, logs=logs, expected_rows=checked.rows)
+        path = F.substr("uri", F.lit(len(root) + 2))
+        files = batch.rows.where(~path.rlike(ignored)).union(_overlooked(batch, target, root, ignored))
+        files, found = pin_and_measure(files.distinct(), files=F.count("*"))
+        if found["files"]:
+            append_checked_files(
+                CheckedFiles.check(files, stored),
+                target,
+                load_id=batch.load_id,
+                entries_of=entries_owing_nothing,
+                approve=partial(_refuse_bad_files, target),
+            )
 
-    return start_loads(stream, load, target, checkpoint, watch_every=watch_every)
+    # A row without a name in every trigger, so that there is a batch even if Spark sees no file.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    arrivals = watch_uris(spark, landing, max_files=max_files)
+    arrivals = arrivals.union(ticks.select(F.lit(None).cast("string")))
+    return start_loads(arrivals, load, target, checkpoint, watch_every=watch_every)
 
 
-def _files_of(batch: Batch, checkpoint: str) -> DataFrame:
-    """The ``uri`` of each file in a batch, from the lists that Spark keeps in the checkpoint.
+def _any_of(names: Sequence[str]) -> str:
+    """A regular expression, for Python and Spark alike, that finds any of the names in a path."""
+    choices = [
+        "(^|/)" + re.escape(name).replace(r"\*", "[^/]*") + ("" if name[-1] == "/" else r"(?![\s\S])")
+        for name in names
+    ]
+    return "|".join(choices) or "(?!)"
+
+
+def _overlooked(batch: Batch, target: Target, root: str, ignored: str) -> DataFrame:
+    """The files that Spark's file source hides or skips as empty, unless this stream has them."""
+
+    def label(path: str, size: int | None) -> str | None:
+        if size is None:
+            return None if re.search(ignored, f"{path}/") else ""
+        is_overlooked = not size or any(map(is_hidden, path.split("/")))
+        return "" if is_overlooked and not re.search(ignored, path) else None
 
-    Asking the rows for their file would scan them twice and overlook files that give no rows,
-    such as an upload that was cut off before its first byte.
-    """
     spark = batch.rows.sparkSession
-    storage = Storage(spark, checkpoint)
-
-    def last_list_of(number: int) -> int:
-        offsets = storage.read_text(f"{checkpoint}/offsets/{number}")
-        return json.loads(offsets.splitlines()[-1])["logOffset"]
-
-    # A batch usually has one list, but after a crash it can span several.
-    first = last_list_of(batch.number - 1) + 1 if batch.number else 0
-    last = last_list_of(batch.number)
-    names = (f"{checkpoint}/sources/0/{number}" for number in range(first, last + 1))
-    lists = [name if storage.exists(name) else f"{name}.compact" for name in names]
-    entries = (
-        spark.read.schema("path string, batchId bigint")
-        .json([escape_wildcards(name) for name in lists])
-        # A compacted list repeats the entries of all earlier ones.
-        .where(F.col("batchId") == F.substring_index("_metadata.file_name", ".", 1).cast("bigint"))
-    )
-    # The paths are URL-encoded, except that a plus sign stands for itself.
-    return entries.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("uri"))
+    files = label_files(spark, root, label).select("uri")
+    if files.isEmpty():
+        return files
+    is_own = F.col("load_id").startswith(f"{batch.stream_id}/")
+    return files.join(FILE_LOG.read(spark, target).where(is_own & is_loaded()), "uri", "left_anti")
+
+
+def _refuse_bad_files(target: Target, checked: CheckedFiles) -> None:
+    """Log the files that cannot be loaded, and raise. One that has vanished stops nothing."""
+    bad = checked.files.where(is_refused() & (F.col("status") != NOT_FOUND))
+    if checked.first_refused and (first := bad.orderBy("uri").first()):
+        record(target, FILE_LOG, entries_owing_nothing(bad))
+        raise refusal_of(first)

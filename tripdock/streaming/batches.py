@@ -10,9 +10,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tripdock.cluster import releasing_pins
 from tripdock.sinks.target import Target
 
 # Without a watermark the state only grows, so it is kept on disk rather than in executor memory.
@@ -26,11 +27,15 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. It has the same ``number`` and ``load_id`` when replayed after a crash."""
+    """One micro-batch. It has the same ``load_id`` when it is replayed after a crash."""
 
     rows: DataFrame
+    stream_id: str
     number: int
-    load_id: str
+
+    @property
+    def load_id(self) -> str:
+        return f"{self.stream_id}/{self.number}"
 
 
 def start_loads(
@@ -56,9 +61,10 @@ def start_loads(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("streams need PySpark's pinned threads (PYSPARK_PIN_THREAD=true)")
-        batch = Batch(rows, number, f"{query_id}/{number}")
+        batch = Batch(rows, query_id, number)
         if not ledger.confirm_load(batch.load_id):
-            load(batch)
+            with releasing_pins(spark):
+                load(batch)
         elif stateful:
             # The state only advances if the replayed batch is computed again.
             rows.write.format("noop").mode("append").save()

@@ -37,7 +37,8 @@ def stream_notified_objects(
     def load(batch: Batch) -> None:
         load_notified_files(batch.rows, target, scheme=scheme, load_id=batch.load_id)
 
-    return start_loads(events.select(FILE_KEY), load, target, checkpoint, watch_every=watch_every)
+    events = events.select([name for name in events.columns if name in (*FILE_KEY, "malformed")])
+    return start_loads(events, load, target, checkpoint, watch_every=watch_every)
 
 
 def stream_notified_uploads(
