@@ -14,14 +14,21 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdock.cluster import pin
 from tripdock.llm.joins import broadcast_if_few, salted_lookup, unused_name
-from tripdock.llm.texts import Texts, hash_strings, mix, offsets_of, owners_of, positions_of
+from tripdock.llm.texts import (
+    Texts,
+    first_equal,
+    hash_strings,
+    mix,
+    offsets_of,
+    owners_of,
+    positions_of,
+)
 
 _HASH_BITS = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
@@ -48,9 +55,11 @@ class Chunker(NamedTuple):
             hashes[span:] += hashes[:-span] << span
             span *= 2
         places = np.flatnonzero(hashes >> (_HASH_BITS - self.mask_bits) == 0) + 1
-        text_starts = texts.offsets[:-1].repeat(np.diff(places.searchsorted(texts.offsets, "right")))
-        places = places[places - text_starts >= _HASH_BITS]
-        places = places[np.diff(places, prepend=0) >= self.min_bytes]
+        bounds = places.searchsorted(texts.offsets, "right")
+        depths = places - texts.offsets[owners_of(bounds)]
+        # In a text's first bytes, the hash still depends on the text before it.
+        places, depths = places[depths >= _HASH_BITS], depths[depths >= _HASH_BITS]
+        places = places[np.minimum(np.diff(places, prepend=0), depths) >= self.min_bytes]
         cuts = np.sort(np.concatenate([places, texts.offsets]))
         pieces = offsets_of(-(-np.diff(cuts) // self.max_bytes))
         return np.append(cuts[owners_of(pieces)] + positions_of(pieces) * self.max_bytes, cuts[-1])
@@ -117,8 +126,7 @@ def _repeated_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
                 parts.append((owners + rows.start, *bounds, digests))
             owners, starts, stops, digests = map(np.concatenate, zip(*parts))
             ids, versions = batch["id"].to_numpy()[owners], batch["version"].to_numpy()[owners]
-            codes, _ = pd.factorize(digests)
-            first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
+            first = first_equal(digests)
             source = pa.StructArray.from_arrays(
                 [ids[first], versions[first], starts[first]],
                 ["id", "version", "start"],

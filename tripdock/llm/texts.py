@@ -6,6 +6,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
@@ -69,6 +70,12 @@ def group_maxima(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return maxima
 
 
+def first_equal(values: np.ndarray) -> np.ndarray:
+    """For each element, the place of the first one that equals it."""
+    codes, _ = pd.factorize(values)
+    return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same on every machine."""
     items = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -171,8 +178,7 @@ def window_hashes(hashes: np.ndarray, room: np.ndarray, width: int) -> np.ndarra
     """A hash of the ``width`` words from each word on, or of as many as its text has left."""
     windows = hashes.copy()
     for step in range(1, width):
-        windows *= ODD_MULTIPLIER
-        windows[:-step] += hashes[step:] * (room[:-step] > step)
+        windows[:-step] += hashes[step:] * pow(ODD_MULTIPLIER, step, 1 << 64) * (room[:-step] > step)
     return mix(windows)
 
 

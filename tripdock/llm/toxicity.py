@@ -191,7 +191,7 @@ def _suspicion(bags: _Bags, labels: np.ndarray) -> np.ndarray:
     suspicion = np.zeros(len(bags.vocabulary))
     for groups in (np.arange(len(suspicion)), stems.indices.to_numpy()):
         in_toxic, in_clean = bags.shares(labels, groups)
-        suspicion += np.log((in_toxic + chance) / (in_clean + chance))
+        suspicion += np.log((in_toxic + chance) / (in_clean + chance)).clip(0)
     return suspicion
 
 

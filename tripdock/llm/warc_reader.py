@@ -37,6 +37,7 @@ _FIELDS = {
 }
 _OPENING = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER = re.compile(re.escape(_OPENING) + b".*?" + _BLANK_LINE, re.DOTALL)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\r\n]*\bchunked\b", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -146,9 +147,8 @@ def _parse(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], str, bytes
         pending += opening
         pending += piece
         opening = _OPENING
-        while (start := pending.find(_OPENING)) >= 0 and (end := pending.find(_BLANK_LINE, start)) >= 0:
-            fields = _header_fields(pending[start:end])
-            end += len(_BLANK_LINE)
+        while header := _HEADER.search(pending):
+            fields, end = _header_fields(header[0]), header.end()
             length = fields.get("content-length", "")
             if not (length.isdecimal() and len(length) < 19):
                 yield fields, MALFORMED, b""
@@ -157,9 +157,11 @@ def _parse(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], str, bytes
             else:
                 yield fields, SOUND, bytes(pending[end : (end := end + int(length))])
             del pending[:end]
-    if pending.strip():
-        head = pending.strip().partition(_BLANK_LINE)[0]
-        yield _header_fields(head), TRUNCATED if _OPENING in head else MALFORMED, b""
+    if _OPENING in pending:
+        head = pending.partition(_OPENING)[2].partition(_BLANK_LINE)[0]
+        yield _header_fields(head), TRUNCATED, b""
+    elif pending.strip():
+        yield {}, MALFORMED, b""
 
 
 def _header_fields(header: bytearray) -> dict[str, str]:
