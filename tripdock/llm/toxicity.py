@@ -1,8 +1,8 @@
 """Toxicity from a support vector machine with a subsequence string kernel.
 
 One insult makes a sentence or a document toxic however long it is, so a text is taken as a bag of
-words and gets the margin of its worst word. Labels say which texts are toxic, not which words:
-training alternates between picking each toxic text's worst word and refitting (MI-SVM, Andrews et
+words and is judged by its two worst ones. Labels say which texts are toxic, not which words:
+training alternates between blaming each toxic text's worst words and refitting (MI-SVM, Andrews et
 al., 2002). The kernel is approximated on Nyström landmarks.
 """
 
@@ -25,6 +25,7 @@ from tripdock.llm.texts import (
     group_maxima,
     offsets_of,
     owners_of,
+    positions_of,
     valid_text,
 )
 from tripdock.llm.training import Sample, minimise, sigmoid
@@ -35,19 +36,23 @@ _CLASSES = class_table(
         _SPACE if character.isspace() else _LETTER if category[0] in "LMN" else _OTHER
     )
 )
+_WORD_BITS = 0xFFFFFFFF
 _STEM_LETTERS = 5
+# A word so many times likelier in toxic texts is not cleared by a few wrong labels.
+_SUSPECT_RATIO = 20
+_BLAMED_PER_TEXT = 5
 _NEGATIVES_PER_PASS = 1500
 # Each distinct word of so much text is scored once.
 _SHARED_BYTES = 16 << 20
 
 
 class ToxicityModel(NamedTuple):
-    """The machine as a weight per subsequence, and the logistic curve over its values."""
+    """The machine as a weight per subsequence and a bias, and a logistic curve over its margins."""
 
     kernel: SubsequenceKernel
     table: np.ndarray | None
-    slope: float
-    intercept: float
+    bias: float
+    curve: np.ndarray
 
     def score(self, text: Column | str) -> Column:
         """How likely the whole text is toxic, from 0 to 1. A null or wordless text scores 0.
@@ -66,17 +71,17 @@ class ToxicityModel(NamedTuple):
         scores = np.zeros(len(texts))
         for rows, part in texts.slices(_SHARED_BYTES):
             bags = _Bags.of(part)
-            worst = group_maxima(self._values(bags.vocabulary)[bags.words], bags.offsets)
-            has_words = np.isfinite(worst)
-            scores[rows][has_words] = sigmoid(self.slope * worst[has_words] + self.intercept)
+            evidence = bags.evidence(self.margins(bags.vocabulary))
+            scores[rows][np.diff(bags.offsets) > 0] = sigmoid(evidence @ self.curve)
         return scores
 
-    def _values(self, words: pa.Array) -> np.ndarray:
+    def margins(self, words: pa.Array) -> np.ndarray:
+        """The machine's verdict on each lower-case word: above 0 for an insult."""
         if self.table is None:
             return np.zeros(len(words))
         spellings, offsets = self.kernel.spell(words)
         values = self.kernel.apply(self.table, spellings, self.kernel.norms(spellings))
-        return group_maxima(values, offsets)
+        return group_maxima(values, offsets) + self.bias
 
 
 def fit_toxicity_model(
@@ -84,8 +89,8 @@ def fit_toxicity_model(
     *,
     landmarks: int = 768,
     decay: float = 0.6,
-    penalty: float = 0.05,
-    passes: int = 5,
+    penalty: float = 0.1,
+    passes: int = 4,
 ) -> ToxicityModel:
     """Fit the machine to sentences or longer texts that are labelled toxic (1) or clean (0).
 
@@ -95,39 +100,38 @@ def fit_toxicity_model(
     """
     bags = _Bags.of(sample.texts)
     kernel = SubsequenceKernel(bags.vocabulary, decay)
-    has_words = np.diff(bags.offsets) > 0
-    in_toxic, in_clean = bags.shares(sample.labels, np.arange(len(bags.vocabulary)))
-    # A word that is nearly always in toxic texts is not cleared by a few wrong labels.
-    is_clean = 20 * in_clean > in_toxic
-    if not is_clean.any() or not (has_words & sample.labels).any():
+    is_suspect, is_proven, suspicion = _suspicion(bags, sample.labels)
+    if is_suspect.all() or not is_suspect.any():
         odds = (sample.labels.sum() + 1) / ((~sample.labels).sum() + 1)
-        return ToxicityModel(kernel, None, 0.0, float(np.log(odds)))
+        return ToxicityModel(kernel, None, 0.0, np.array([0, 0, np.log(odds)]))
 
     spellings, offsets = kernel.spell(bags.vocabulary)
-    norms = kernel.norms(spellings)
-    clean_rows = np.flatnonzero(is_clean[owners_of(offsets)])
-    values = _suspicion(bags, sample.labels)[owners_of(offsets)]
-    negatives = _best(clean_rows, in_clean[owners_of(offsets)], _NEGATIVES_PER_PASS)
+    norms, word_of_row, texts = kernel.norms(spellings), owners_of(offsets), owners_of(bags.offsets)
+    accused = np.flatnonzero(sample.labels[texts] & is_suspect[bags.words])
+    clean_rows = np.flatnonzero(~is_suspect[word_of_row])
+    negatives = _best(clean_rows, np.bincount(bags.words)[word_of_row], _NEGATIVES_PER_PASS)
+    margins, is_convincing = suspicion[word_of_row], is_proven[word_of_row]
     for _ in range(passes):
-        rows = _places_of_maxima(values, offsets)[bags.words]
-        blamed = rows[_places_of_maxima(values[rows], bags.offsets)][sample.labels[has_words]]
-        blame = np.bincount(blamed, minlength=len(values))
+        rows = _places_of_maxima(margins, offsets)[bags.words[accused]]
+        blame = _blame(texts[accused], rows, margins, is_convincing)
         positives = np.flatnonzero(blame)
-        negatives = np.union1d(negatives, _best(clean_rows, values, _NEGATIVES_PER_PASS))
+        negatives = np.union1d(negatives, _best(clean_rows, margins, _NEGATIVES_PER_PASS))
         chosen = _best(positives, blame, landmarks // 2)
-        chosen = np.union1d(chosen, _best(negatives, values, landmarks - len(chosen)))
+        chosen = np.union1d(chosen, _best(negatives, margins, landmarks - len(chosen)))
         nystrom = NystromMap(kernel, spellings.take(chosen))
-        weights = _fit_machine(
-            nystrom.coordinates(spellings.take(np.concatenate([positives, negatives]))),
-            np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))]),
-            np.concatenate([np.sqrt(blame[positives]), np.ones(len(negatives))]),
+        weights, bias = _fit_machine(
+            nystrom.coordinates(spellings.take(np.r_[positives, negatives])),
+            np.r_[np.ones(len(positives)), -np.ones(len(negatives))],
+            np.r_[np.minimum(blame, np.sqrt(blame))[positives], np.ones(len(negatives))],
             penalty,
         )
         table = nystrom.as_table(weights)
-        values = kernel.apply(table, spellings, norms)
+        margins = kernel.apply(table, spellings, norms) + bias
+        is_convincing = is_proven[word_of_row] | (margins > 0)
 
-    worst = group_maxima(group_maxima(values, offsets)[bags.words], bags.offsets)
-    return ToxicityModel(kernel, table, *_fit_curve(worst[has_words], sample.labels[has_words]))
+    evidence = bags.evidence(group_maxima(margins, offsets))
+    curve = _fit_curve(evidence, sample.labels[np.diff(bags.offsets) > 0])
+    return ToxicityModel(kernel, table, bias, curve)
 
 
 class _Bags(NamedTuple):
@@ -139,30 +143,36 @@ class _Bags(NamedTuple):
 
     @classmethod
     def of(cls, texts: Texts) -> _Bags:
-        codes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        vocabularies, known = [pa.array([], pa.large_string())], 0
-        for _, part in texts.slices():
+        pairs, vocabularies, known = [np.zeros(0, np.int64)], [pa.array([], pa.large_string())], 0
+        for rows, part in texts.slices():
             words = _words(part)
-            local, vocabulary = words.dictionary()
-            pairs = pd.unique((owners_of(words.offsets) << 32) + local)
-            codes.append((pairs & 0xFFFFFFFF) + known)
-            counts.append(np.bincount(pairs >> 32, minlength=len(part)))
-            vocabularies.append(pc.utf8_lower(vocabulary))
-            known += len(vocabulary)
-        merged = pa.concat_arrays(vocabularies).dictionary_encode()
-        words = merged.indices.to_numpy()[np.concatenate(codes)]
-        return cls(words, offsets_of(np.concatenate(counts)), merged.dictionary)
-
-    def shares(self, labels: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the shares of toxic and of clean texts that hold a word of its group."""
+            codes, cased = words.dictionary()
+            folded = pc.utf8_lower(cased).dictionary_encode()
+            codes = folded.indices.to_numpy()[codes] + known
+            pairs.append(pd.unique((owners_of(words.offsets) + rows.start << 32) + codes))
+            vocabularies.append(folded.dictionary)
+            known += len(folded.dictionary)
+        pairs, merged = np.concatenate(pairs), pa.concat_arrays(vocabularies).dictionary_encode()
+        offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(texts)))
+        return cls(merged.indices.to_numpy()[pairs & _WORD_BITS], offsets, merged.dictionary)
+
+    def holders(self, labels: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, how many toxic and how many clean texts hold a word of its group."""
         pairs = np.sort((owners_of(self.offsets) << 32) + groups[self.words])
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return tuple(
-            np.bincount(pairs[side[pairs >> 32]] & 0xFFFFFFFF, minlength=len(groups))[groups]
-            / max(side.sum(), 1)
+            np.bincount(pairs[side[pairs >> 32]] & _WORD_BITS, minlength=len(groups))[groups]
             for side in (labels, ~labels)
         )
 
+    def evidence(self, margins: np.ndarray) -> np.ndarray:
+        """For each text with words: its worst margin, how far a second word confirms it, and 1."""
+        margins = margins[self.words]
+        places = _places_of_maxima(margins, self.offsets)
+        worst, margins[places] = margins[places], 0
+        second = group_maxima(margins, self.offsets)[np.diff(self.offsets) > 0].clip(0, 1)
+        return np.column_stack([worst, second, np.ones(len(worst))])
+
 
 def _words(texts: Texts) -> Words:
     """Words without their punctuation; three or more lone characters in a row make one word."""
@@ -184,15 +194,36 @@ def _words(texts: Texts) -> Words:
     )
 
 
-def _suspicion(bags: _Bags, labels: np.ndarray) -> np.ndarray:
-    """A first guess at each word: how much likelier it and its stem are in toxic texts."""
+def _suspicion(bags: _Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What counting says of each word: whether it is suspect, whether proven, and how strongly.
+
+    It is proven if it or its stem keeps to toxic texts beyond what chance would give any word.
+    """
+    size = len(bags.vocabulary)
     stems = pc.utf8_slice_codeunits(bags.vocabulary, 0, _STEM_LETTERS).dictionary_encode()
-    chance = 1 / labels.sum()
-    suspicion = np.zeros(len(bags.vocabulary))
-    for groups in (np.arange(len(suspicion)), stems.indices.to_numpy()):
-        in_toxic, in_clean = bags.shares(labels, groups)
-        suspicion += np.log((in_toxic + chance) / (in_clean + chance)).clip(0)
-    return suspicion
+    share = (np.diff(bags.offsets)[labels].sum() + 1) / (len(bags.words) + 2)
+    found = []
+    for groups in (np.arange(size), stems.indices.to_numpy()):
+        toxic, clean = bags.holders(labels, groups)
+        is_suspect = toxic / share > _SUSPECT_RATIO * clean / (1 - share)
+        found.append(is_suspect * toxic * np.log((toxic / (toxic + clean) / share).clip(1)))
+    return found[0] > 0, np.maximum(*found) > np.log1p(size), found[0] + np.log1p(found[1])
+
+
+def _blame(
+    texts: np.ndarray, rows: np.ndarray, values: np.ndarray, is_convincing: np.ndarray
+) -> np.ndarray:
+    """For each row, the blame that it gets from the toxic ``texts`` in which it is a suspect.
+
+    A text blames its worst few suspects if they are convincing. Otherwise it guesses at its worst
+    one, which counts for little unless there is hardly any other.
+    """
+    order = np.lexsort((-values[rows], ~is_convincing[rows], texts))
+    suspects = np.bincount(texts)
+    rows, ranks = rows[order], positions_of(offsets_of(suspects))
+    guesses = (ranks == 0) / suspects[texts] ** 2
+    weights = np.where(is_convincing[rows], ranks < _BLAMED_PER_TEXT, guesses)
+    return np.bincount(rows, weights, len(values))
 
 
 def _best(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -208,8 +239,8 @@ def _places_of_maxima(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _fit_machine(
     points: np.ndarray, signs: np.ndarray, costs: np.ndarray, penalty: float
-) -> np.ndarray:
-    """The normal of the soft-margin hyperplane under the squared hinge loss."""
+) -> tuple[np.ndarray, float]:
+    """The normal and bias of the soft-margin hyperplane under the squared hinge loss."""
 
     def objective(plane: np.ndarray) -> tuple[float, np.ndarray]:
         normal, bias = plane[:-1], plane[-1]
@@ -218,20 +249,19 @@ def _fit_machine(
         gradient = np.append(penalty * normal - pull @ points, -pull.sum())
         return costs @ slack**2 + penalty * (normal @ normal) / 2, gradient
 
-    return minimise(objective, points.shape[1] + 1)[:-1]
+    plane = minimise(objective, points.shape[1] + 1)
+    return plane[:-1], plane[-1]
 
 
-def _fit_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Platt's slope and intercept, with both labels weighing the same."""
+def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Platt's logistic calibration, with smoothed targets and both labels weighing the same."""
     toxic, clean = labels.sum(), (~labels).sum()
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    costs = np.where(labels, 1 / toxic, 1 / clean)
+    costs = np.where(labels, clean / toxic, 1)
 
     def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = curve[0] * values + curve[1]
-        errors = costs * (sigmoid(odds) - targets)
+        odds = evidence @ curve
         loss = costs @ (np.logaddexp(0, odds) - targets * odds)
-        return loss, np.array([errors @ values, errors.sum()])
+        return loss, costs * (sigmoid(odds) - targets) @ evidence
 
-    slope, intercept = minimise(objective, 2)
-    return float(slope), float(intercept)
+    return minimise(objective, evidence.shape[1])
