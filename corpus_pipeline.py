@@ -45,7 +45,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeated_passages(docs, removed_column=removed)
     is_changed = F.size(removed) > 0
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("n_chars")))
+        cut = cut.withColumn(
+            "n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
+        )
     return cut.where(~is_changed | (F.col("text") != "")).drop(removed)
 
 

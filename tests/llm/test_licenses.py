@@ -31,7 +31,9 @@ def winners(scan):
 
 def scans(spark, texts, *rules):
     docs = with_clashing_columns(docs_of(spark, texts), "detections")
-    return [row[1] for row in sorted(docs.select("doc_id", scan_licenses("text", *rules)).collect())]
+    return [
+        row[1] for row in sorted(docs.select("doc_id", scan_licenses("text", *rules)).collect())
+    ]
 
 
 def base_findings(text):

@@ -29,7 +29,9 @@ def by_brute_force(texts, width, percent):
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(sets.items(), 2)
-        if (common := len(one & other)) and 100 * common >= percent * (len(one) + len(other) - common)
+        if (common := len(one & other)) and 100 * common >= percent * (
+            len(one) + len(other) - common
+        )
     ]
     roots = smallest_reachable(sets, links)
     return sorted((n, len(sets[n]), roots[n], roots[n] == n) for n in sets)
@@ -56,7 +58,9 @@ def test_signatures_within_the_radius_always_share_a_key(chunk_errors, bits):
 
 def test_slots_differ_independently_as_often_as_the_sets_do():
     index = MinHashIndex(shingle_words=1)
-    texts = [" ".join(f"{n}w{i + shift}" for i in range(90)) for n in range(2000) for shift in (0, 10)]
+    texts = [
+        " ".join(f"{n}w{i + shift}" for i in range(90)) for n in range(2000) for shift in (0, 10)
+    ]
     signatures = index.signatures(*index.shingle_sets(texts_of(texts)))
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(128 * 0.2, rel=0.02)

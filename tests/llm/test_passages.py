@@ -92,7 +92,7 @@ def test_the_sample_corpus_agrees_with_comparing_all_runs_of_words(spark, data_r
         for doc_id, text in texts:
             words = text.split(" ")
             runs = (hash(tuple(words[n : n + width])) for n in range(len(words) - width + 1))
-            if min([first_holders.setdefault(run, doc_id) for run in runs], default=doc_id) < doc_id:
+            if {first_holders.setdefault(run, doc_id) for run in runs} - {doc_id}:
                 found.add(doc_id)
         return found
 

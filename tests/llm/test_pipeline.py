@@ -10,7 +10,9 @@ from tripdock.llm import PieceTokenizer
 
 
 def sentences(seed, count):
-    lines = (" of the ".join(words(100 * seed + line, 8)).capitalize() + "." for line in range(count))
+    lines = (
+        " of the ".join(words(100 * seed + line, 8)).capitalize() + "." for line in range(count)
+    )
     return "\n".join(lines)
 
 
@@ -39,15 +41,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root, tmp_path):
         stage(spark, docs, str(folder)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         kept.append([doc_id for [doc_id] in tuples(docs, "doc_id")])
-    assert kept == [[None, *ids] for ids in ([1, 1, 2, 3, 4, 5], [1, 3, 4, 5], [1, 3, 4], [1, 3], [1, 3])]
+    assert kept == [
+        [None, *ids] for ids in ([1, 1, 2, 3, 4, 5], [1, 3, 4, 5], [1, 3, 4], [1, 3], [1, 3])
+    ]
     decoded = docs.where("doc_id = 3").select(PieceTokenizer().decode("token_ids"))
     assert tuples(decoded) == [(sentences(3, 10),)]
 
 
 def test_the_whole_run_keeps_most_good_documents_and_no_bad_ones(spark, data_root):
     folder = data_root / "sf0.001"
-    kept = {row.doc_id for row in corpus_pipeline.run(spark, str(folder)).where("lossless").collect()}
-    good, bad = ({r["doc_id"] for r in sample_rows(folder, "labels") if r["quality"] == q} for q in (1, 0))
+    kept = {
+        row.doc_id for row in corpus_pipeline.run(spark, str(folder)).where("lossless").collect()
+    }
+    good, bad = (
+        {r["doc_id"] for r in sample_rows(folder, "labels") if r["quality"] == q} for q in (1, 0)
+    )
     assert not kept & bad
     assert len(kept & good) > 0.8 * len(good)
 
@@ -56,6 +64,8 @@ def test_the_whole_run_keeps_most_good_documents_and_no_bad_ones(spark, data_roo
 def test_a_folder_without_texts_or_labels(spark, data_root, tmp_path, texts):
     shutil.copy(data_root / "sf0.001/benchmark.parquet", tmp_path)
     docs_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert tuples(result, "doc_id", "n_tokens") == [(n, 0) for n in range(len(texts))]

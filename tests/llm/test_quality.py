@@ -47,7 +47,9 @@ def test_a_bad_passage_is_found_and_counts_by_its_length(spark, model):
     lines = [good_line(1), good_line(2), " ", bad_line(3), bad_line(19), good_line(5), good_line(6)]
     docs = docs_of(spark, ["\n".join(lines)])
     [[labels, score]] = docs.select(model.label_lines("text"), model.score("text")).collect()
-    assert {label.line: label.good for label in labels} == {n: n not in (3, 4) for n in (0, 1, 3, 4, 5, 6)}
+    assert {label.line: label.good for label in labels} == {
+        n: n not in (3, 4) for n in (0, 1, 3, 4, 5, 6)
+    }
     lengths = [len(line.encode()) for line in lines if line.strip()]
     assert score == pytest.approx(np.average([label.p_good for label in labels], weights=lengths))
 

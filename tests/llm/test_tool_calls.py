@@ -13,7 +13,7 @@ from tests.llm.helpers import ODD_TEXTS, with_clashing_columns
 from tripdock.llm import link_tool_calls
 from tripdock.llm.json_schema import schema_violations
 
-MESSAGES = "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string"
+MESSAGES = "conv_id int, turn int, role string, text string, tool_calls string, tool_call_id string"
 STOP = {"type": "object", "required": ["zone"], "properties": {"zone": {"type": "integer"}}}
 ROUTE = {
     "type": "object",
@@ -46,13 +46,18 @@ def link(spark):
 
     def run(rows):
         messages = with_clashing_columns(spark.createDataFrame(rows, MESSAGES), "step", "calls")
-        return link_tool_calls(messages, spark.createDataFrame(tools, "name string, parameters string"))
+        return link_tool_calls(
+            messages, spark.createDataFrame(tools, "name string, parameters string")
+        )
 
     return run
 
 
 def test_a_chat_becomes_ordered_canonical_json_without_python(link):
-    nested = {"name": "route", "arguments": '{ "stops": [{"zone": 4, "at": 1.50}],\n"city": "\\u00c9vry"}'}
+    nested = {
+        "name": "route",
+        "arguments": '{ "stops": [{"zone": 4, "at": 1.50}],\n"city": "\\u00c9vry"}',
+    }
     events = link(
         [
             answers(1, 3, "a", '{"z": null, "km": 3}'),
@@ -67,7 +72,8 @@ def test_a_chat_becomes_ordered_canonical_json_without_python(link):
     assert [row.json for row in rows] == [
         '{"content":"A \\"cab\\"\\n","role":"user","type":"message"}',
         '{"role":"assistant","type":"message"}',
-        '{"arguments":{"city":"Évry","stops":[{"at":1.5,"zone":4}]},"id":"a","name":"route","type":"tool_call"}',
+        '{"arguments":{"city":"Évry","stops":[{"at":1.5,"zone":4}]},'
+        '"id":"a","name":"route","type":"tool_call"}',
         '{"content":{"km":3,"z":null},"id":"a","name":"route","type":"tool_result"}',
         '{"arguments":{},"depends_on":["a"],"id":"b","name":"free","type":"tool_call"}',
         '{"content":"done","id":"b","name":"free","type":"tool_result"}',
@@ -140,7 +146,10 @@ def test_arguments_are_checked_to_any_depth(spark):
         ({"city": "Oslo", "seats": None, "mode": 2}, []),
         ([], ["$: type"]),
         ({"City": "Oslo"}, ["$.City: not allowed", "$.city: required"]),
-        ({"city": 12, "seats": "3", "mode": "2"}, ["$.city: type", "$.mode: enum", "$.seats: type"]),
+        (
+            {"city": 12, "seats": "3", "mode": "2"},
+            ["$.city: type", "$.mode: enum", "$.seats: type"],
+        ),
         ({"city": "é", "seats": 0.5}, ["$.city: minLength", "$.seats: minimum", "$.seats: type"]),
         (
             {"city": "Bergen", "seats": 9, "stops": []},
@@ -148,7 +157,12 @@ def test_arguments_are_checked_to_any_depth(spark):
         ),
         (
             {"city": "Oslo", "stops": [{}, {"zone": True}, None]},
-            ["$.stops: maxItems", "$.stops[0].zone: required", "$.stops[1].zone: type", "$.stops[2]: type"],
+            [
+                "$.stops: maxItems",
+                "$.stops[0].zone: required",
+                "$.stops[1].zone: type",
+                "$.stops[2]: type",
+            ],
         ),
     ]
     values = spark.createDataFrame([(json.dumps(value),) for value, _ in cases], "value string")

@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +36,11 @@ def record(block, **fields):
 def segments(name, *blocks, total=None):
     records = [record(blocks[0], Type="response", Record_ID=name, Segment_Number=1)]
     for number, block in enumerate(blocks[1:], start=2):
-        fields = {"Record_ID": f"{name}{number}", "Segment_Origin_ID": name, "Segment_Number": number}
+        fields = {
+            "Record_ID": f"{name}{number}",
+            "Segment_Origin_ID": name,
+            "Segment_Number": number,
+        }
         if number == len(blocks):
             fields["Segment_Total_Length"] = total or sum(map(len, blocks))
         records.append(record(block, Type="continuation", **fields))
@@ -57,7 +62,7 @@ def test_every_byte_survives_tiny_segments_and_chunks(spark, tmp_path):
     records = resolve_revisits(read_warc(spark, str(tmp_path / "out")).checkpoint(), ["payload"])
     records = records.withColumn("payload", F.coalesce("original.payload", "payload")).collect()
     expected = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    assert sorted(((r.page_id, bytes(r.payload)) for r in records), key=str) == sorted(expected, key=str)
+    assert Counter((r.page_id, bytes(r.payload)) for r in records) == Counter(expected)
     assert all(r.declared_digest == "sha1:" + hashlib.sha1(r.payload).hexdigest() for r in records)
     assert {r.url for r in records} >= {"about:blank", "http://example.com/0%0D%0AEvil: 1"}
 
@@ -76,7 +81,9 @@ def test_the_archive_is_laid_out_as_the_standard_says(spark, tmp_path):
     assert [head["WARC-Type"] for head in heads] == ["response", "continuation"]
     assert heads[1]["WARC-Segment-Origin-ID"] == heads[0]["WARC-Record-ID"]
     assert heads[1]["WARC-Segment-Total-Length"] == str(len(blocks))
-    assert blocks.endswith(b"\r\n\r\n1A\r\n" + b"x" * 26 + b"\r\nE\r\n" + b"x" * 14 + b"\r\n0\r\n\r\n")
+    assert blocks.endswith(
+        b"\r\n\r\n1A\r\n" + b"x" * 26 + b"\r\nE\r\n" + b"x" * 14 + b"\r\n0\r\n\r\n"
+    )
 
 
 def test_scattered_segments_are_joined_and_damage_is_named(spark, tmp_path):

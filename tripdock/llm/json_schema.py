@@ -35,7 +35,14 @@ def schema_violations(value: Column, schema: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON Schema type of a variant; all numbers are "number"."""
-    openings = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    openings = {
+        "{": "object",
+        "[": "array",
+        '"': "string",
+        "t": "boolean",
+        "f": "boolean",
+        "n": "null",
+    }
     types = F.create_map(*(F.lit(text) for pair in openings.items() for text in pair))
     named = F.try_element_at(types, F.left(F.to_json(value), F.lit(1)))
     return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
@@ -57,7 +64,9 @@ def _own_violations(node: Column) -> Column:
     length = F.when(kind == "string", F.length(value.cast("string")))
     items = F.array_size(value.try_cast("array<variant>"))
     allowed = F.coalesce(keyword("type", "array<string>"), F.array(keyword("type", "string")))
-    has_type = F.arrays_overlap(allowed, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind)))
+    has_type = F.arrays_overlap(
+        allowed, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
+    )
     choices = F.transform(keyword("enum", "array<variant>"), lambda choice: F.to_json(choice))
     breaches = {
         "not allowed": F.to_json(node["schema"]) == "false",
@@ -70,9 +79,15 @@ def _own_violations(node: Column) -> Column:
         "minItems": items < keyword("minItems"),
         "maxItems": items > keyword("maxItems"),
     }
-    found = [F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in breaches.items()]
-    absent = F.array_except(keyword("required", "array<string>"), F.map_keys(value.try_cast(_MEMBERS)))
-    absent = F.transform(absent, lambda name: F.format_string("%s.%s: required", node["path"], name))
+    found = [
+        F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in breaches.items()
+    ]
+    absent = F.array_except(
+        keyword("required", "array<string>"), F.map_keys(value.try_cast(_MEMBERS))
+    )
+    absent = F.transform(
+        absent, lambda name: F.format_string("%s.%s: required", node["path"], name)
+    )
     return F.array_compact(F.concat(F.array(*found), F.coalesce(absent, F.array())))
 
 
@@ -81,7 +96,9 @@ def _children(node: Column) -> Column:
     path, schema = node["path"], node["schema"]
 
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(F.try_variant_get(schema, "$.properties", _MEMBERS), entry["key"])
+        declared = F.try_element_at(
+            F.try_variant_get(schema, "$.properties", _MEMBERS), entry["key"]
+        )
         rule = F.coalesce(declared, F.try_variant_get(schema, "$.additionalProperties", "variant"))
         return _node(F.concat_ws(".", path, entry["key"]), entry["value"], rule)
 
@@ -90,4 +107,6 @@ def _children(node: Column) -> Column:
         return _node(F.format_string("%s[%d]", path, index), value, rule)
 
     members = F.transform(F.map_entries(node["value"].try_cast(_MEMBERS)), member)
-    return F.coalesce(members, F.transform(node["value"].try_cast("array<variant>"), element), F.array())
+    return F.coalesce(
+        members, F.transform(node["value"].try_cast("array<variant>"), element), F.array()
+    )

@@ -68,7 +68,9 @@ class PieceTokenizer:
         def encode_pieces(strings: pa.Array, keys: pa.Array) -> pa.Array:
             parts = []
             for rows, texts in Texts.of(strings).slices():
-                ids, offsets = vocabulary.encode(texts, keys[rows].to_numpy().view(np.uint64), dropout)
+                ids, offsets = vocabulary.encode(
+                    texts, keys[rows].to_numpy().view(np.uint64), dropout
+                )
                 lossless = pc.equal(vocabulary.decode(ids, offsets).to_arrow(), texts.to_arrow())
                 lists = pa.ListArray.from_arrays(offsets, ids, mask=strings[rows].is_null())
                 parts.append(pa.StructArray.from_arrays([lists, lossless], ["ids", "lossless"]))
@@ -109,7 +111,9 @@ class Vocabulary:
         surfaces = {piece: text.encode() for text, piece in ids.items()}
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(self._byte_ids.tolist())}
         surfaces[self._unknown] = " ⁇ ".encode()
-        self._surfaces = pa.array([surfaces.get(piece, b"") for piece in range(none)], pa.large_binary())
+        self._surfaces = pa.array(
+            [surfaces.get(piece, b"") for piece in range(none)], pa.large_binary()
+        )
         self._lengths = np.ones(none + 1, np.int32)
         self._lengths[list(ids.values())] = list(map(len, ids))
         scores = [*map(model.get_score, range(none)), -np.inf]
@@ -129,7 +133,9 @@ class Vocabulary:
         self._pieces_of_pairs = np.array([*merges.values(), none], np.int32)
         self._neighbours = pd.Index(sorted(neighbours))
 
-    def encode(self, texts: Texts, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: Texts, keys: np.ndarray, dropout: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text begin."""
         if self._adds_space:
             is_filled = np.diff(texts.offsets) > 0
@@ -182,7 +188,12 @@ class Vocabulary:
         return mix(salt ^ self._pair(left, piece)) >> 32 < limit
 
     def _merge_side_by_side(
-        self, symbols: np.ndarray, salts: np.ndarray, starts: np.ndarray, lengths: np.ndarray, limit: int
+        self,
+        symbols: np.ndarray,
+        salts: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        limit: int,
     ) -> None:
         """Work off the agendas of many stretches in place, one candidate of each per step.
 
@@ -201,7 +212,9 @@ class Vocabulary:
         agenda = np.full(len(grid), nothing, np.int32)
 
         def propose(left: np.ndarray, right: np.ndarray) -> None:
-            found = self._pieces_of_pairs[self._pairs.get_indexer(self._pair(grid[left], grid[right]))]
+            found = self._pieces_of_pairs[
+                self._pairs.get_indexer(self._pair(grid[left], grid[right]))
+            ]
             pieces[left] = found
             agenda[left] = (self._ranks.take(found) << _PLACE_BITS) + left // columns
 
@@ -223,7 +236,7 @@ class Vocabulary:
         symbols[places[inside]] = grid[inside]
 
     def _merge_by_heap(self, symbols: list[int], salts: list[int], limit: int) -> list[int]:
-        """The same for one long stretch, in time that grows only a little faster than its length."""
+        """The same for one long stretch, in time that is nearly linear in its length."""
         lengths, before, agenda = [1] * len(symbols), list(range(-1, len(symbols))), []
 
         def propose(left: int) -> None:

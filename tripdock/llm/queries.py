@@ -91,7 +91,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha1("payload").alias("payload_digest"),
     )
     records = read_warc(spark, folder).withColumn("payload", payload)
-    records = records.select("page_id", "record_id", "record_type", "refers_to", "status", "payload")
+    records = records.select(
+        "page_id", "record_id", "record_type", "refers_to", "status", "payload"
+    )
     records = resolve_revisits(pin(records), ["page_id", "payload"])
     return records.withColumn("payload", F.coalesce("original.payload", "payload")).select(
         "page_id", "payload.*", "record_type", F.col("original.page_id").alias("refers_to")
@@ -145,7 +147,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of fifty words or more that an earlier one holds."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    removed_bytes = F.aggregate("removed", F.lit(0), lambda total, span: total + span["stop"] - span["start"])
+    removed_bytes = F.aggregate(
+        "removed", F.lit(0), lambda total, span: total + span["stop"] - span["start"]
+    )
     return remove_repeated_passages(docs).select(
         "doc_id",
         (F.size("removed") > 0).alias("has_repeats"),
@@ -163,5 +167,7 @@ def _scores(spark: SparkSession, data_dir: str, label: str, fit, is_held_out: Co
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out)
     model = fit(labelled_sample(docs, labels, label))
-    scores = docs.select("doc_id", is_held_out.alias("held_out"), model.score("text").alias("score"))
+    scores = docs.select(
+        "doc_id", is_held_out.alias("held_out"), model.score("text").alias("score")
+    )
     return scores.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))

@@ -125,16 +125,24 @@ def find_leaks(
     values = [F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_slots", "slots")]
     consistent = alignments.where(F.least(*values) >= overlap.min_consistency * F.size("bindings"))
     is_changed = F.exists("bindings", lambda pair: pair["item_slots"] != pair["slots"])
-    covered = consistent.select("*", is_changed.alias("changed"), F.explode("covered").alias("token"))
+    covered = consistent.select(
+        "*", is_changed.alias("changed"), F.explode("covered").alias("token")
+    )
     leaks = covered.groupBy("id", "item_id").agg(
         F.size(F.collect_set("token")).cast("long").alias("matched_tokens"),
         F.max("length").alias("length"),
         F.max("changed").alias("reparameterised"),
     )
     share = F.col("matched_tokens") / F.col("length")
-    leaks = leaks.where((F.col("matched_tokens") >= overlap.min_tokens) | (share >= overlap.min_share))
+    leaks = leaks.where(
+        (F.col("matched_tokens") >= overlap.min_tokens) | (share >= overlap.min_share)
+    )
     return leaks.select(
-        F.col("id").alias(id_column), "item_id", "matched_tokens", share.alias("share"), "reparameterised"
+        F.col("id").alias(id_column),
+        "item_id",
+        "matched_tokens",
+        share.alias("share"),
+        "reparameterised",
     )
 
 
@@ -147,7 +155,9 @@ def decontaminate(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, for whose id ``find_leaks`` finds nothing."""
-    leaks = find_leaks(docs.select(id_column, text_column).toDF("doc_id", "text"), benchmark, overlap)
+    leaks = find_leaks(
+        docs.select(id_column, text_column).toDF("doc_id", "text"), benchmark, overlap
+    )
     leaking = broadcast_if_few(leaks.select(F.col("doc_id").alias(id_column)).distinct())
     return docs.join(leaking, id_column, "left_anti").to(docs.schema)
 
@@ -183,7 +193,7 @@ class Tokens(NamedTuple):
         return cls(hash_strings(folded)[codes], kinds[codes], words.room(), words.offsets)
 
     def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the literal and the template reading: each window's key, whether to use it, and slots.
+        """Read literally and as a template: each window's key, whether to use it, and the slots.
 
         The literal reading finds copies whose change of case hides their names. A template window
         that is nearly all placeholders would match any table of figures, and is not used.

@@ -154,7 +154,9 @@ class Texts:
 class Words:
     """The words of several texts, where they lie, and at which word each text begins."""
 
-    def __init__(self, strings: pa.Array, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray):
+    def __init__(
+        self, strings: pa.Array, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray
+    ):
         self.strings = strings
         self.starts = starts
         self.ends = ends
@@ -178,7 +180,8 @@ def window_hashes(hashes: np.ndarray, room: np.ndarray, width: int) -> np.ndarra
     """A hash of the ``width`` words from each word on, or of as many as its text has left."""
     windows = hashes.copy()
     for step in range(1, width):
-        windows[:-step] += hashes[step:] * pow(ODD_MULTIPLIER, step, 1 << 64) * (room[:-step] > step)
+        factor = pow(ODD_MULTIPLIER, step, 1 << 64)
+        windows[:-step] += hashes[step:] * factor * (room[:-step] > step)
     return mix(windows)
 
 

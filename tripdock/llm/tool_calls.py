@@ -18,7 +18,7 @@ from tripdock.llm.joins import salted_lookup
 from tripdock.llm.json_schema import json_type, schema_violations
 
 _FUNCTION = "name: string, arguments: string"
-_CALLS = f"array<struct<id: string, {_FUNCTION}, function: struct<{_FUNCTION}>, depends_on: array<string>>>"
+_CALL = f"id: string, {_FUNCTION}, function: struct<{_FUNCTION}>, depends_on: array<string>"
 _KEY = ["conv_id", "call_id"]
 
 
@@ -46,15 +46,19 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     absent = {"tool_calls", "tool_call_id"} - set(messages.columns)
     messages = messages.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     messages = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
-    messages = messages.withColumn("calls", F.from_json("tool_calls", _CALLS))
+    messages = messages.withColumn("calls", F.from_json("tool_calls", f"array<struct<{_CALL}>>"))
     is_result = F.col("tool_call_id").isNotNull() | F.col("role").eqNullSafe("tool")
 
     calls = pin(_ordered_calls(messages))
-    results = messages.where(is_result).selectExpr("conv_id", "turn", "tool_call_id AS call_id", "text")
+    results = messages.where(is_result).selectExpr(
+        "conv_id", "turn", "tool_call_id AS call_id", "text"
+    )
     links = pin(_links(calls, results))
     is_malformed = (F.trim("tool_calls") != "") & F.col("calls").isNull()
     said = _events(
-        messages.where(~is_result).withColumns({"step": F.lit(0), "call_id": F.col("tool_call_id")}),
+        messages.where(~is_result).withColumns(
+            {"step": F.lit(0), "call_id": F.col("tool_call_id")}
+        ),
         "message",
         _named({"malformed_tool_calls": is_malformed}),
         role=F.col("role"),
@@ -64,7 +68,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def _ordered_calls(messages: DataFrame) -> DataFrame:
-    """A row per call, at odd steps in the order of Kahn's algorithm, so that results fit between."""
+    """A row per call in the order of Kahn's algorithm, at odd steps to leave room for results."""
     calls = F.col("calls")
 
     def release(state: Column, _: Column) -> Column:
@@ -76,8 +80,12 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
         return F.struct(F.concat(state["done"], ready).alias("done"), waiting.alias("waiting"))
 
     start = F.struct(F.slice(calls, 1, 0).alias("done"), calls.alias("waiting"))
-    sorts = messages.where("tool_calls IS NOT NULL").withColumn("sort", F.aggregate(calls, start, release))
-    ordered = sorts.select("*", F.posexplode(F.concat("sort.done", "sort.waiting")).alias("rank", "call"))
+    sorts = messages.where("tool_calls IS NOT NULL").withColumn(
+        "sort", F.aggregate(calls, start, release)
+    )
+    ordered = sorts.select(
+        "*", F.posexplode(F.concat("sort.done", "sort.waiting")).alias("rank", "call")
+    )
     return ordered.select(
         "conv_id",
         "turn",
@@ -94,7 +102,9 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """One row per identifier: its first call, and how many calls and results have it."""
     made = calls.dropna(subset=_KEY).groupBy(_KEY)
-    made = made.agg(F.min(F.struct("turn", "step", "name")).alias("first"), F.count("*").alias("n_calls"))
+    made = made.agg(
+        F.min(F.struct("turn", "step", "name")).alias("first"), F.count("*").alias("n_calls")
+    )
     answered = results.groupBy(_KEY).agg(F.count("*").alias("n_results"))
     return made.join(answered.hint("shuffle_hash"), _KEY, "left")
 
@@ -109,7 +119,9 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFr
 
     calls = salted_lookup(calls, links, _KEY, "call_key", "left").join(unmet, "call_key", "left")
     calls = salted_lookup(calls, schemas, ["name"], "call_key", "left")
-    calls = calls.withColumns({"value": F.try_parse_json("arguments"), "schema": F.try_parse_json("parameters")})
+    calls = calls.withColumns(
+        {"value": F.try_parse_json("arguments"), "schema": F.try_parse_json("parameters")}
+    )
     problems = {
         "missing_id": F.col("call_id").isNull(),
         "duplicate_id": F.col("n_calls") > 1,

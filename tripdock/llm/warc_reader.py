@@ -71,7 +71,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ).drop("block", "message")
 
 
-def resolve_revisits(records: DataFrame, columns: Sequence[str], *, into: str = "original") -> DataFrame:
+def resolve_revisits(
+    records: DataFrame, columns: Sequence[str], *, into: str = "original"
+) -> DataFrame:
     """``records`` with a struct of ``columns`` of the record that each refers to, or else null.
 
     ``records`` is read several times, so it should be stored or pinned. The revisits of a much
@@ -89,10 +91,13 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str], *, into: str =
 def _reassembled(segments: DataFrame) -> DataFrame:
     """The segments of each origin joined in the order of their numbers, with their verdict."""
     number = F.col("segment").try_cast("int").alias("number")
-    head = [name for name in _FIELDS if name not in ("record_id", "segment", "origin", "total_length")]
+    head = [
+        name for name in _FIELDS if name not in ("record_id", "segment", "origin", "total_length")
+    ]
+    part = F.struct(number, F.col("block").cast("string").alias("block"))
     groups = segments.groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
         F.min_by(F.struct(*head), number).alias("head"),
-        F.sort_array(F.collect_set(F.struct(number, F.col("block").cast("string").alias("block")))).alias("parts"),
+        F.sort_array(F.collect_set(part)).alias("parts"),
         F.max(F.col("total_length").try_cast("long")).alias("total_length"),
         F.max(F.nullif("status", F.lit(SOUND))).alias("damage"),
         F.greatest(F.count_if(number == 1), F.lit(1)).alias("copies"),
@@ -130,7 +135,9 @@ def _stored_records(spark: SparkSession, path: str, *, segmented: bool) -> DataF
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     archive = F.col("_metadata.file_path")
-    packed = spark.read.text(path, lineSep=_OPENING.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True)
+    packed = spark.read.text(
+        path, lineSep=_OPENING.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True
+    )
     plain = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     plain = plain.where(~archive.endswith(".gz")).select(archive, "content")
     pieces = packed.select(archive, F.col("value").cast("binary")).union(plain)
@@ -166,7 +173,9 @@ def _parse(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], str, bytes
 
 def _header_fields(header: bytearray) -> dict[str, str]:
     lines = _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")[1:]
-    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    return {
+        name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)
+    }
 
 
 def _http_message(block: Column, is_http: Column) -> Column:
@@ -186,7 +195,7 @@ def _http_message(block: Column, is_http: Column) -> Column:
 
 
 def _unchunked(body: bytes) -> bytes | None:
-    """The data of a chunked body, or None if its framing is broken. A revisit has no body at all."""
+    """The data of a chunked body, or None if its framing is broken. A revisit has no body."""
     chunks, place = [], 0
     while size := _CHUNK_SIZE.match(body, place):
         place = size.end() + int(size[1], 16)

@@ -18,7 +18,12 @@ CRLF = "\r\n"
 PAGE_ID_FIELD = "Page-ID"
 
 _HTTP_HEAD = CRLF.join(
-    ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Transfer-Encoding: chunked", CRLF]
+    [
+        "HTTP/1.1 200 OK",
+        "Content-Type: text/html; charset=utf-8",
+        "Transfer-Encoding: chunked",
+        CRLF,
+    ]
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -96,14 +101,17 @@ def _chunked(payload: Column, size: int) -> Column:
 def _record_id(*parts: str) -> Column:
     """A name-based UUID, so that a retried task writes the same one."""
     digest = F.md5(F.concat_ws("/", *parts))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _record(date: str, segment_bytes: int) -> Column:
     """One segment of a response, as a record without the blank lines that close it."""
     total, number = F.col("total"), F.col("segment") + 1
-    is_first, is_last, is_split = number == 1, number * segment_bytes >= total, total > segment_bytes
+    is_first, is_last = number == 1, number * segment_bytes >= total
     is_revisit = F.col("refers_to").isNotNull()
+    is_split = ~is_revisit & (total > segment_bytes)
     kind = F.when(is_revisit, "revisit").when(is_first, "response").otherwise("continuation")
     own_id = F.when(is_first, F.col("record_id")).otherwise(_record_id("record_id", "segment"))
     fields = {
