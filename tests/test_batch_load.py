@@ -210,7 +210,8 @@ def test_runs_under_one_job_id_all_load_and_a_retry_adds_only_what_failed(spark,
     uris = [one, put(landing / "two", trips(2)), one, late]
     outcomes = load_concurrently(spark, uris, target, load_id="job")
     assert [outcome.status for outcome in outcomes] == ["loaded"] * 3 + ["not_found"]
-    assert tuples(load_in_turn(spark, uris, target, load_id="job"))[-1][2:] == ("not_found", None, 3)
+    again = load_in_turn(spark, uris, target, load_id="job")
+    assert tuples(again)[-1] == (4, late, "not_found", None, 3)
     put(landing / "late", trips(3))
     load_concurrently(spark, uris, target, load_id="job")
     assert vendors(spark, target) == [1, 1, 2, 3]
@@ -236,7 +237,8 @@ def test_after_failed_renames_the_table_holds_what_the_outcome_says(
     with monkeypatch.context() as patch:
         patch.setattr(Storage, "move", unreliable_move)
         [outcome] = load_concurrently(spark, [str(landing)], target)
-    assert (outcome.status, outcome.rows_written, target.read(spark).count()) == (status, rows, rows)
+    assert (outcome.status, outcome.rows_written) == (status, rows)
+    assert target.read(spark).count() == rows
     batch_load(spark, str(landing), target, load_id=outcome.load_id)
     assert vendors(spark, target) == [0, 1, 2, 3]
 

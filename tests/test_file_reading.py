@@ -6,7 +6,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import ODD_TRIPS, bag, put, retyped, rows_of, settings, trips, tuples, wide, without_tips
+from tests.helpers import (
+    ODD_TRIPS,
+    bag,
+    put,
+    retyped,
+    rows_of,
+    settings,
+    trips,
+    tuples,
+    wide,
+    without_tips,
+)
 from tripdock import TRIP_SCHEMA
 from tripdock.sources import footers, objects
 from tripdock.sources.files import CheckedFiles

@@ -53,7 +53,9 @@ def test_a_hosted_table_has_receipts_and_logs_too(spark, landing, hosted, saves)
     assert tuples(logged) == [(False, "loaded"), (True, "loaded")]
 
 
-def test_neither_a_missing_connector_nor_an_outage_counts_as_an_absent_table(spark, landing, hosted):
+def test_neither_a_missing_connector_nor_an_outage_counts_as_an_absent_table(
+    spark, landing, hosted
+):
     with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
         HostedTable("example", "fleet", "trips", "staging").stored_schema(spark)
     assert hosted.stored_schema(spark) is None

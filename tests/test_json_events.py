@@ -26,7 +26,12 @@ def test_events_load_however_they_are_spelled_and_other_lines_are_logged(
     name = 'é "a"\n[1].parquet '
     put(landing / name, trips(1))
     event = {"size": 1e300, "name": name, "bucket": str(landing), "metadata": {"name": "other"}}
-    lines = [json.dumps(event), json.dumps(event, ensure_ascii=False, sort_keys=True), "", *MALFORMED]
+    lines = [
+        json.dumps(event),
+        json.dumps(event, ensure_ascii=False, sort_keys=True),
+        "",
+        *MALFORMED,
+    ]
     lines.append(json.dumps({**event, "name": "absent"}))
     uri = put(tmp_path / "events.json", "\n".join(lines))
     report = load_json_events(spark, uri, target, scheme="file")
@@ -34,7 +39,9 @@ def test_events_load_however_they_are_spelled_and_other_lines_are_logged(
     assert dict(tuples(MALFORMED_EVENT_LOG.read(spark, target), "line", "reason")) == MALFORMED
 
 
-def test_json_events_can_be_loaded_and_followed_by_command(spark, landing, target, tmp_path, capsys):
+def test_json_events_can_be_loaded_and_followed_by_command(
+    spark, landing, target, tmp_path, capsys
+):
     put(landing / "x", trips(1))
     put(tmp_path / "events/1", json.dumps({"bucket": str(landing), "name": "x"}) + "\ngarbage")
     table = ["--table", target.name, "--location", target.location]

@@ -148,7 +148,13 @@ def test_catch_up_and_loads_from_the_bucket_do_not_repeat_each_other(spark, land
 
 
 @pytest.mark.parametrize(
-    "limits", ["FILTER_LIMIT", "BROADCAST_LIMIT", "ROWS_PER_TASK", "BROADCAST_LIMIT ROWS_PER_TASK", ""]
+    "limits", [
+        "FILTER_LIMIT",
+        "BROADCAST_LIMIT",
+        "ROWS_PER_TASK",
+        "BROADCAST_LIMIT ROWS_PER_TASK",
+        "",
+    ]
 )
 def test_the_ways_beyond_each_size_limit_store_the_same_rows(spark, target, monkeypatch, limits):
     for limit in limits.split():

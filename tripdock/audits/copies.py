@@ -68,7 +68,8 @@ def find_loaded_uploads(archive: UploadArchive, table: DataFrame) -> DataFrame:
     Trips are compared by a 128-bit digest, so no trip is shuffled, and the table's digests once.
     """
     digest = [row_hash(table.columns, seed).alias(half) for seed, half in enumerate(_DIGEST)]
-    in_file = _counted(archive.rows(table.schema).select("file_id", "row_table", *digest), "in_file")
+    uploaded = archive.rows(table.schema).where(F.col("file_id").isNotNull())
+    in_file = _counted(uploaded.select("file_id", "row_table", *digest), "in_file")
     stored = F.coalesce("in_table", F.lit(0))
     matches = (
         _with_stored_counts(in_file, _counted(table.select(digest), "in_table"))
@@ -93,10 +94,11 @@ def _with_stored_counts(in_file: DataFrame, in_table: DataFrame) -> DataFrame:
 
     The commonest trips of a sample get their counts by broadcast, and their rows are scattered.
     """
-    sample = in_file.where(F.xxhash64("file_id", *_DIGEST) % _SAMPLED_ONE_IN == 0)
+    # Hashing the counts too keeps this filter above their shuffle, which is then made only once.
+    sample = in_file.where(F.xxhash64(*in_file.columns) % _SAMPLED_ONE_IN == 0)
     common = sample.groupBy(_DIGEST).count().where("count > 1")
     common = common.orderBy(F.desc("count"), *_DIGEST).limit(_COMMON_TRIPS).select(_DIGEST)
-    counts = in_table.join(F.broadcast(common), _DIGEST, "left_semi")
+    counts = in_table.join(F.broadcast(common), _DIGEST)
     counts = counts.union(common.withColumn("in_table", F.lit(0))).groupBy(_DIGEST)
     rows = in_file.join(F.broadcast(counts.agg(F.max("in_table").alias("known"))), _DIGEST, "left")
     scattered = F.when(F.col("known").isNull(), F.col("high")).otherwise(F.xxhash64("file_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -73,6 +73,19 @@ def pin_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[
     return pin(df.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for a moment, those of the settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def task_count(spark: SparkSession, work: int, *, least: int, most: int) -> int:
     """The number of tasks that fills the cluster while each gets ``least`` to ``most`` work."""
     to_fill_cluster = min(spark.sparkContext.defaultParallelism, work // least)

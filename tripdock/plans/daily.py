@@ -91,8 +91,10 @@ def backfill_daily_files(
     return daily_load_summary(spark, target, first, last, naming=naming)
 
 
-def _dated_files(spark: SparkSession, root: str, names: Collection[str], folders: bool) -> DataFrame:
-    """The listing of the dated inputs alone; ``whole`` is the URI of the input that has the file."""
+def _dated_files(
+    spark: SparkSession, root: str, names: Collection[str], folders: bool
+) -> DataFrame:
+    """The listing of the dated inputs alone; ``whole`` is the URI of a file's input."""
     files = label_files(spark, root, partial(_dated_label, names, folders))
     label, inner = (F.split("label", ":", 2)[side] for side in (0, 1))
     whole = F.left("uri", F.length("uri") - F.length(inner))

@@ -42,7 +42,9 @@ FILE_LOG = Log(
 )
 MALFORMED_EVENT_LOG = Log("malformed_events", "line string, reason string")
 
-_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^]]*\] Encountered error while reading file (\S+)\.\s")
+_FAILED_FILE = re.compile(
+    r"\[FAILED_READ_FILE[^]]*\] Encountered error while reading file (\S+)\.\s"
+)
 
 
 def file_log_entries(checked_files: DataFrame) -> DataFrame:
@@ -99,7 +101,9 @@ def append_checked_files(
         checked = _stage_chunks(load, checked, approve or (lambda _: None))
         load.log({FILE_LOG: entries_of(checked.files), **(logs or {})})
 
-    rows = append_in_parts(checked.files.sparkSession, target, checked.schema, stage, load_id=load_id)
+    rows = append_in_parts(
+        checked.files.sparkSession, target, checked.schema, stage, load_id=load_id
+    )
     report = LoadReport.of(rows, entries_of(checked.files))
     report.warn_of_failures(target.name, FILE_LOG.name)
     return report

@@ -90,7 +90,7 @@ def append_uploads(
 
 
 def _may_be_among(uploads: DataFrame) -> Column:
-    """A filter on ``file_id`` that a scan can use: the smallest ids by name, the rest as a range."""
+    """A filter that a scan can use: the smallest ids by name, the rest as a range."""
     ids = uploads.select("file_id").dropna()
     smallest = [row.file_id for row in ids.orderBy("file_id").take(FILTER_LIMIT + 1)]
     named = F.expr(f"file_id IN ({', '.join(f'{i}L' for i in smallest)})" if smallest else "false")

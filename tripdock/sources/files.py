@@ -162,4 +162,5 @@ def _sharing_refusals(findings: DataFrame) -> DataFrame:
         for name in ("status", "detail")
     }
     # Spark cannot estimate the size of either side, so it must not choose to broadcast one.
-    return findings.join(culprits.hint("merge"), "whole", "left").withColumns(verdict).drop("culprit")
+    findings = findings.join(culprits.hint("merge"), "whole", "left")
+    return findings.withColumns(verdict).drop("culprit")

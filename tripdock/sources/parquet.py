@@ -120,7 +120,7 @@ def read_input(
 
     - A file is read as it is.
     - A folder is one dataset: its files, at any depth, must agree in the types of ``columns``.
-      Markers such as ``_SUCCESS`` are listed as ``skipped``, and ``key=value`` folders give columns.
+      Markers such as ``_SUCCESS`` are listed as skipped; ``key=value`` folders give columns.
     - A pattern selects the files whose whole path it matches, markers or not, or whole folders if
       it ends in a slash. Each file is read with its own schema and widened to ``types``, or else
       to the types of the first one.

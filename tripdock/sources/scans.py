@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NullType, StructType
 
-from tripdock.cluster import task_count
+from tripdock.cluster import session_defaults, task_count
+from tripdock.functions.schema import quoted
 from tripdock.functions.values import total
-from tripdock.operators.projection import widened_columns
 from tripdock.operators.repeat import repeat_in_place
 from tripdock.sources.footers import DAMAGE, decoded_batches
 from tripdock.sources.objects import ObjectStores, size_of
 from tripdock.sources.patterns import escape_wildcards
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SIZE, _COPIES = "__file_size", "__copies"
 # Keeps the sum of file sizes over all rows from overflowing.
 _SIZE_MODULUS = 65_521
@@ -57,7 +58,7 @@ class Chunk(NamedTuple):
 
     def rows(self) -> DataFrame:
         """The rows in the types of ``schema``."""
-        return self._rows_with_sizes().drop(_SIZE)
+        return self._rows_with(F.lit(0)).drop(_SIZE)
 
     def read_into(self, write: Callable[[DataFrame], object]) -> None:
         """Have ``write`` store the rows, and raise afterwards if a file was not the one checked."""
@@ -67,30 +68,35 @@ class Chunk(NamedTuple):
             expected["rows"] += read.file_rows * read.copies
             expected["sizes"] += read.file_rows * read.copies * size
         seen, measures = Observation(), (F.count("*").alias("rows"), total(_SIZE).alias("sizes"))
-        write(self._rows_with_sizes().observe(seen, *measures).drop(_SIZE))
+        rows = self._rows_with(F.col("_metadata.file_size") % _SIZE_MODULUS)
+        write(rows.observe(seen, *measures).drop(_SIZE))
         if seen.get != expected:
             raise FileNotAsChecked("a file was overwritten between its check and its reading")
 
-    def _rows_with_sizes(self) -> DataFrame:
+    def _rows_with(self, size: Column) -> DataFrame:
         alike, parts = defaultdict(list), []
-        for read in self.reads:
-            alike[read.layout, read.copies].append(read)
+        for file in self.reads:
+            alike[file.layout, file.copies].append(file)
         for (layout, copies), files in alike.items():
-            rows = (_scan if layout else _decode)(self.spark, files, self.schema)
+            read = partial(_scan, size=size) if layout else _decode
+            rows = read(self.spark, files, self.schema)
             if copies > 1:
                 rows = repeat_in_place(rows.withColumn(_COPIES, F.lit(copies)), _COPIES)
             parts.append(rows)
         return reduce(DataFrame.union, parts)
 
 
-def _scan(spark: SparkSession, files: list[Row], schema: StructType) -> DataFrame:
+def _scan(spark: SparkSession, files: list[Row], schema: StructType, size: Column) -> DataFrame:
     """Spark reads a path as often as it is given."""
     found = StructType.fromJson(json.loads(files[0].layout))
-    untyped = {field.name: F.lit(None) for field in found if field.dataType == NullType()}
-    reader = strict_reader(spark).schema(StructType([f for f in found if f.name not in untyped]))
-    rows = reader.parquet(*(escape_wildcards(file.uri) for file in files))
-    size = rows.metadataColumn("_metadata")["file_size"] % _SIZE_MODULUS
-    return rows.withColumns({**untyped, _SIZE: size}).select(*widened_columns(found, schema), _SIZE)
+    typed = StructType([field for field in found if field.dataType != NullType()])
+    # Left to itself, Spark looks up every path in a task of its own.
+    tasks = task_count(spark, len(files), least=50, most=500)
+    with session_defaults(spark, {_LISTING_TASKS: str(tasks)}):
+        rows = strict_reader(spark).schema(typed).parquet(*(escape_wildcards(f.uri) for f in files))
+    values = (F.col(quoted(f.name)) if f.name in typed.names else F.lit(None) for f in schema)
+    widened = (value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema))
+    return rows.select(*widened, size.alias(_SIZE))
 
 
 def _decode(spark: SparkSession, files: list[Row], schema: StructType) -> DataFrame:

@@ -57,7 +57,9 @@ def ingest_arrivals(
 
     def load(batch: Batch) -> None:
         path = F.substr("uri", F.lit(len(root) + 2))
-        files = batch.rows.where(~path.rlike(ignored)).union(_overlooked(batch, target, root, ignored))
+        files = batch.rows.where(~path.rlike(ignored)).union(
+            _overlooked(batch, target, root, ignored)
+        )
         files, found = pin_and_measure(files.distinct(), files=F.count("*"))
         if found["files"]:
             append_checked_files(
@@ -78,7 +80,9 @@ def ingest_arrivals(
 def _any_of(names: Sequence[str]) -> str:
     """A regular expression, for Python and Spark alike, that finds any of the names in a path."""
     choices = [
-        "(^|/)" + re.escape(name).replace(r"\*", "[^/]*") + ("" if name[-1] == "/" else r"(?![\s\S])")
+        "(^|/)" + re.escape(name).replace(r"\*", "[^/]*") + (
+            "" if name[-1] == "/" else r"(?![\s\S])"
+        )
         for name in names
     ]
     return "|".join(choices) or "(?!)"

@@ -6,14 +6,13 @@ hides from readers whatever a batch job appends.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripdock.cluster import releasing_pins
+from tripdock.cluster import releasing_pins, session_defaults
 from tripdock.sinks.target import Target
 
 # Without a watermark the state only grows, so it is kept on disk rather than in executor memory.
@@ -73,18 +72,5 @@ def start_loads(
 
     trigger = {"processingTime": watch_every} if watch_every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(load_once).option("checkpointLocation", checkpoint)
-    with _defaults(spark, _STATE_SETTINGS if stateful else {}):
+    with session_defaults(spark, _STATE_SETTINGS if stateful else {}):
         return writer.outputMode("update" if stateful else "append").trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in what the session leaves unset, just long enough for a new query to copy it."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
