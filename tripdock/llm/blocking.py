@@ -11,79 +11,99 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdock.cluster import pin
-from tripdock.llm.joins import salted_lookup
+from tripdock.llm.joins import with_group_values
+from tripdock.llm.texts import first_equal
 
-_ALONE, _FIRST, _LATER = range(3)
 
+def home_blocks(
+    items: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], capacity: int
+) -> DataFrame:
+    """``(id, weight, block, keys)`` for the ``items`` that share a bucket, and those buckets' keys.
 
-def shared_buckets(items: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """``(key, id)`` for the members of all buckets of more than one item.
-
-    ``keys_of`` gives a row of 64-bit keys for each item of a batch. Only a batch's first member of
-    a bucket goes to the bucket's task: the later ones already know that they have company.
+    ``keys_of`` gives a row of 64-bit keys for each item of a batch. Items gather around the
+    smallest id near them. A gathering whose ``weight`` exceeds ``capacity`` is dealt by hash into
+    as many blocks as it needs.
     """
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = keys_of(batch)
-            ids = batch["id"].to_numpy().repeat(keys.shape[1])
-            keys = keys.ravel().view(np.int64)
-            codes, _ = pd.factorize(keys)
-            is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-            places = np.select([~is_first, np.bincount(codes)[codes] > 1], [_LATER, _FIRST], _ALONE)
-            yield pa.record_batch({"key": keys, "id": ids, "place": places.astype(np.int8)})
-
-    bucket = Window.partitionBy("key", F.when(F.col("place") == _LATER, F.col("id")))
-    members = items.mapInArrow(keyed, "key long, id long, place byte")
-    members = members.withColumn("members", F.count("*").over(bucket))
-    return pin(members.where((F.col("place") != _ALONE) | (F.col("members") > 1)).select("key", "id"))
+    led = _shared_buckets(items, keys_of).groupBy("id")
+    led = led.agg(F.min("leader").alias("leader"), F.collect_set("key").alias("keys"))
+    led = pin(led.join(items.groupBy("id").agg(F.sum("weight").alias("weight")), "id"))
+    # A leader has followers only in its own batch, and among the leaders of other batches.
+    led = pin(led.join(led.selectExpr("id AS leader", "leader AS chief"), "leader"))
+    led = with_group_values(led, ["chief"], "id", gathering=F.sum("weight"))
+    block = F.xxhash64("chief", F.pmod(F.xxhash64("id"), F.ceil(F.col("gathering") / capacity)))
+    return pin(led.select("id", "weight", block.alias("block"), "keys"))
 
 
-def home_blocks(members: DataFrame, weights: DataFrame, capacity: int) -> DataFrame:
-    """``(id, weight, block)`` for the items in ``members``, given their ``(id, weight)``.
-
-    Items gather around the smallest id that they share a bucket with. A gathering heavier than
-    ``capacity`` is dealt by hash into as many blocks as it needs.
-    """
-    leaders = members.groupBy("key").agg(F.min("id").alias("leader"))
-    led = salted_lookup(members, leaders, ["key"], "id")
-    led = pin(led.groupBy("id").agg(F.min("leader").alias("leader")).join(weights, "id"))
-    pieces = led.groupBy("leader").agg(F.ceil(F.sum("weight") / capacity).alias("pieces"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("pieces")))
-    return salted_lookup(led, pieces, ["leader"], "id").select("id", "weight", block.alias("block"))
+def members_of_split_buckets(homes: DataFrame, **aggregates: Column) -> DataFrame:
+    """A row per ``key`` and item for buckets that span blocks, with ``aggregates`` over each."""
+    members = homes.withColumn("key", F.explode("keys")).drop("keys")
+    bounds = {"first_block": F.min("block"), "last_block": F.max("block")}
+    members = with_group_values(members, ["key"], "id", **bounds, **aggregates)
+    return members.where("first_block < last_block").drop(*bounds)
 
 
 def compare_in_tiles(
     items: DataFrame,
+    homes: DataFrame,
     visits: DataFrame,
-    compare: Callable[[pa.Table, int], pa.Table],
+    compare: Callable[[pa.Table, int, int], pa.Table],
     schema: str,
     capacity: int,
     *,
     only_visited: bool = False,
 ) -> DataFrame:
-    """The rows that ``compare(tile, number of hosts)`` gives; a tile's hosts come first.
+    """The rows that ``compare(tile, hosts, first)`` gives.
 
-    ``items`` has ``id``, ``block`` and whatever is compared. ``visits`` has ``id``, ``weight`` and
-    the ``block`` to visit, and should be pinned.
+    A tile begins with so many ``hosts``. Each row from ``first`` on is to be compared with the
+    hosts before it; that leaves the pairs of hosts to one of the block's tiles, or with
+    ``only_visited`` to none.
+
+    ``items`` has ``id`` and whatever is compared. ``visits`` has ``id``, ``weight``, the ``block``
+    to visit and perhaps further columns of ``homes``.
     """
-    tiles = visits.groupBy("block").agg(F.ceil(F.sum("weight") / capacity).alias("tiles"))
-    guests = salted_lookup(visits, tiles, ["block"], "id").select(
-        "id", "block", F.pmod(F.xxhash64("block", "id"), F.col("tiles")).alias("tile")
+    guests = pin(visits.distinct()).withColumn("is_guest", F.lit(True))
+    seats = homes.select(*visits.columns, F.lit(False).alias("is_guest")).union(guests)
+    visiting = F.sum(F.when(F.col("is_guest"), F.col("weight")))
+    seats = with_group_values(seats, ["block"], "id", visiting=visiting)
+    if only_visited:
+        seats = seats.where("visiting > 0")
+    tiles = F.greatest(F.ceil(F.col("visiting") / capacity), F.lit(1))
+    own_tiles = F.when(F.col("is_guest"), F.array(F.pmod(F.xxhash64("block", "id"), tiles)))
+    seats = seats.withColumn(
+        "tile", F.explode(own_tiles.otherwise(F.sequence(F.lit(0), tiles - 1)))
     )
-    guests = guests.join(items.drop("block"), "id").withColumn("is_guest", F.lit(True))
-    hosts = items.join(tiles, "block", "inner" if only_visited else "left")
-    hosts = hosts.withColumn("tile", F.expr("explode(sequence(0L, coalesce(tiles, 1) - 1))"))
-    hosts = hosts.drop("tiles").withColumn("is_guest", F.lit(False))
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("is_guest", "ascending"), ("id", "ascending")])
-        return compare(tile, len(tile) - int(tile["is_guest"].to_numpy().sum()))
+        hosts = len(tile) - int(tile["is_guest"].to_numpy().sum())
+        return compare(tile, hosts, hosts if only_visited or tile["tile"][0].as_py() else 0)
+
+    return seats.join(items, "id").groupBy("block", "tile").applyInArrow(compare_tile, schema)
+
+
+def _shared_buckets(items: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """``(key, id, leader)`` for the members of all buckets of more than one item.
+
+    Only a batch's first member of a bucket goes to the bucket's task and learns of the smallest id
+    there. The later ones follow that first one, so no task gets all members of a large bucket.
+    """
 
-    return hosts.unionByName(guests).groupBy("block", "tile").applyInArrow(compare_tile, schema)
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("id")
+            keys = keys_of(batch)
+            ids = batch["id"].to_numpy().repeat(keys.shape[1])
+            keys = keys.ravel().view(np.int64)
+            first = first_equal(keys)
+            leaders = pa.array(ids[first], mask=np.bincount(first)[first] == 1)
+            yield pa.record_batch({"key": keys, "id": ids, "leader": leaders})
+
+    bucket = Window.partitionBy("key", F.when(F.col("leader") < F.col("id"), F.col("id")))
+    smallest = F.when(F.count("*").over(bucket) > 1, F.min("id").over(bucket))
+    members = items.mapInArrow(keyed, "key long, id long, leader long")
+    return members.withColumn("leader", F.least("leader", smallest)).where("leader IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdock.cluster import pin
-from tripdock.llm.joins import salted_lookup
+from tripdock.llm.joins import with_group_values
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,31 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = edges.where("high > low")
     while True:
-        edges = pin(edges.distinct())
-        nodes = pin(_neighbourhoods(edges))
-        if not nodes.where("NOT in_star").count():
-            return nodes.select("id", "component")
-        edges = _small_star(pin(_large_star(edges, nodes)))
-
-
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """The smallest id around each id, and whether it is the centre or a leaf of a star."""
-    ends = edges.selectExpr("stack(2, high, low, low, high) AS (id, other)")
-    return ends.groupBy("id").agg(
-        F.least(F.min("other"), F.col("id")).alias("component"),
-        ((F.min("other") > F.col("id")) | (F.count("*") == 1)).alias("in_star"),
-    )
-
-
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Tie the larger neighbours of each id to the smallest id around it."""
-    smallest = nodes.select(F.col("id").alias("low"), "component")
-    moved = salted_lookup(edges, smallest, ["low"], "high")
-    return moved.select("high", F.col("component").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each id and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    moved = salted_lookup(edges, smallest, ["high"], "low")
-    return moved.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
+        ends = pin(edges.distinct()).selectExpr("stack(2, high, low, low, high) AS (id, other)")
+        extremes = {"lowest": F.min("other"), "highest": F.max("other")}
+        ends = pin(with_group_values(ends, ["id"], "other", **extremes))
+        # All are stars once an id with a smaller neighbour has no other.
+        if not ends.where("lowest < id AND lowest < highest").count():
+            return ends.where("other = lowest").selectExpr("id", "least(id, lowest) AS component")
+        # Large star: tie the larger neighbours of each id to the smallest id around it.
+        edges = ends.where("other > id").selectExpr("other AS high", "least(id, lowest) AS low")
+        # Small star: tie each id and its smaller neighbours to the smallest of them.
+        edges = with_group_values(edges, ["high"], "low", lowest=F.min("low"))
+        edges = edges.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")

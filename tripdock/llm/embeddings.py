@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.cluster import pin
-from tripdock.llm.blocking import compare_in_tiles, home_blocks, shared_buckets
+from tripdock.cluster import pin, releasing_pins
+from tripdock.llm.blocking import compare_in_tiles, home_blocks, members_of_split_buckets
 from tripdock.llm.components import connected_components
-from tripdock.llm.joins import salted_lookup
+from tripdock.llm.joins import salted_lookup, with_group_values
 from tripdock.llm.texts import mix
 
 
@@ -97,41 +97,50 @@ def near_duplicate_vectors(
     valid = valid.withColumn("group", F.xxhash64("label", F.size("vector")))
     digests = [F.xxhash64(F.lit(half), "group", "vector").alias(half) for half in ("high", "low")]
     valid = valid.groupBy("id").agg(F.min(F.struct(*digests, "group", "vector")).alias("chosen"))
-    valid = pin(valid.select("id", "chosen.*"))
+    with releasing_pins(vectors.sparkSession):
+        verdicts = _verdicts(pin(valid.select("id", "chosen.*")), index, block_rows)
+        component = F.coalesce("root", "id")
+        rows = rows.join(verdicts, "id", "left")
+        return rows.select(
+            F.col("id").alias(id_column),
+            F.coalesce("degree", F.lit(0)).alias("n_links"),
+            component.alias("component_id"),
+            component.eqNullSafe(F.col("id")).alias("kept"),
+        ).checkpoint()
+
+
+def _verdicts(valid: DataFrame, index: ProjectionIndex, block_rows: int) -> DataFrame:
+    """``(id, degree, root)``. The first of equal vectors stands for all its copies."""
     distinct = valid.groupBy("high", "low", "group", "vector")
     distinct = pin(distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-
-    findings = pin(_compare_bucket_mates(distinct, index, block_rows))
+    findings = pin(_compare_bucket_mates(distinct.drop("high", "low"), index, block_rows))
     components = connected_components(findings.selectExpr("id AS a", "root AS b"))
-    degrees = findings.groupBy("id").agg(F.sum("links").alias("links"))
-    verdicts = distinct.join(degrees, "id", "left").join(components, "id", "left")
-    verdicts = verdicts.selectExpr(
-        "high", "low", "copies - 1 + coalesce(links, 0) AS links", "coalesce(component, id) AS root"
-    )
-    verdicts = salted_lookup(valid.select("id", "high", "low"), verdicts, ["high", "low"], "id")
-    component = F.coalesce("root", "id")
-    return rows.join(verdicts, "id", "left").select(
-        F.col("id").alias(id_column),
-        F.coalesce("links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+    links = findings.groupBy("id").agg(F.sum("links").alias("links"))
+    rows = valid.select("id", "high", "low").join(links, "id", "left").join(
+        components, "id", "left"
     )
+    shared = {
+        "copies": F.count("*"),
+        "to_others": F.max("links"),
+        "root": F.min(F.coalesce("component", "id")),
+    }
+    rows = with_group_values(rows, ["high", "low"], "id", **shared)
+    return rows.selectExpr("id", "copies - 1 + coalesce(to_others, 0) AS degree", "root")
 
 
-def _compare_bucket_mates(distinct: DataFrame, index: ProjectionIndex, block_rows: int) -> DataFrame:
+def _compare_bucket_mates(items: DataFrame, index: ProjectionIndex, block_rows: int) -> DataFrame:
     """``(id, links, root)`` from each tile. Visits go one way, so no pair is counted twice."""
-    members = shared_buckets(
-        distinct.select("id", "group", "vector"),
+    homes = home_blocks(
+        items.withColumn("weight", F.lit(1)),
         lambda batch: index.keys(_matrix(batch["vector"]), batch["group"].to_numpy()),
+        block_rows,
     )
-    homes = pin(home_blocks(members, distinct.selectExpr("id", "1 AS weight"), block_rows))
-    members = pin(members.join(homes, "id"))
+    members = pin(members_of_split_buckets(homes))
     hosts = members.select("key", "block").distinct()
     visits = salted_lookup(members.withColumnRenamed("block", "home"), hosts, ["key"], "id")
-    visits = pin(visits.where("block < home").select("id", "weight", "block").distinct())
-    items = distinct.join(homes, "id").select("id", "block", "group", "copies", "vector")
-    link = partial(_link_tile, index.min_cosine)
-    return compare_in_tiles(items, visits, link, "id long, links long, root long", block_rows)
+    visits = visits.where("block < home").select("id", "weight", "block")
+    link, schema = partial(_link_tile, index.min_cosine), "id long, links long, root long"
+    return compare_in_tiles(items, homes, visits, link, schema, block_rows)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -143,14 +152,15 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def _link_tile(min_cosine: float, tile: pa.Table, hosts: int) -> pa.Table:
-    """For each row with links in this tile, their number and a row that stands for its component."""
+def _link_tile(min_cosine: float, tile: pa.Table, hosts: int, first: int) -> pa.Table:
+    """For each row with links in this tile, their number and the id of its local component."""
     ids, groups, copies = (tile[name].to_numpy() for name in ("id", "group", "copies"))
     vectors = _matrix(tile["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     is_link = vectors @ vectors[:hosts].T / np.outer(norms, norms[:hosts]) >= min_cosine
+    is_link[:first] = False
     rows, others = np.nonzero(np.tril(is_link & (groups[:, None] == groups[:hosts]), -1))
-    links = np.bincount(rows, copies[others], len(ids)) + np.bincount(others, copies[rows], len(ids))
+    links = np.bincount(np.r_[rows, others], copies[np.r_[others, rows]], len(ids)).astype(np.int64)
 
     roots = np.arange(len(ids))
     while len(rows):
@@ -159,4 +169,4 @@ def _link_tile(min_cosine: float, tile: pa.Table, hosts: int) -> pa.Table:
             roots = roots[roots]
         is_open = roots[rows] != roots[others]
         rows, others = roots[rows[is_open]], roots[others[is_open]]
-    return pa.table({"id": ids, "links": links.astype(np.int64), "root": ids[roots]}).filter(links > 0)
+    return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)

@@ -4,19 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdock.cluster import pin
 
 SALTS = 256
+LARGE_GROUP_ROWS = 256
+LARGE_GROUPS = 50_000
 
-# Rows of one or two integers: some 100 MB as a hash table.
+# Rows of a few integers: some 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
 
 
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Column
+) -> DataFrame:
+    """``rows`` with small ``aggregates`` over their group; no task holds a large group.
+
+    The largest groups, of which there is a fixed number, are aggregated in parts and get their
+    values by broadcast. A window does the rest. ``rows`` is read twice.
+    """
+    values = F.struct(*(value.alias(name) for name, value in aggregates.items()))
+    large = rows.groupBy(*keys).agg(values.alias("of_large_group"), F.count("*").alias("members"))
+    large = large.where(F.col("members") > LARGE_GROUP_ROWS).orderBy(F.desc("members"))
+    rows = rows.join(F.broadcast(large.limit(LARGE_GROUPS).drop("members")), list(keys), "left")
+    known = F.col("of_large_group")
+    group = Window.partitionBy(*keys, F.when(known.isNotNull(), F.col(spread_by)))
+    found = {name: F.coalesce(known[name], value.over(group)) for name, value in aggregates.items()}
+    return rows.withColumns(found).drop("of_large_group")
+
+
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` of few rows per key, spreading each key over many tasks.
 

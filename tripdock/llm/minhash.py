@@ -18,13 +18,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripdock.cluster import pin
-from tripdock.llm.blocking import compare_in_tiles, home_blocks, shared_buckets
+from tripdock.cluster import pin, releasing_pins
+from tripdock.llm.blocking import compare_in_tiles, home_blocks, members_of_split_buckets
 from tripdock.llm.components import connected_components
-from tripdock.llm.joins import broadcast_if_few, salted_lookup
+from tripdock.llm.joins import broadcast_if_few, salted_lookup, with_group_values
 from tripdock.llm.texts import (
     NON_SPACE,
     ODD_MULTIPLIER,
@@ -124,23 +124,27 @@ def near_duplicates(
     texts = texts.withColumn("version", F.hash("text"))
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT)).alias("weight")
     sketches = texts.select("id", "version", weight, _sketch(index, "text").alias("sketch"))
-    sketches = pin(sketches.select("id", "version", "weight", "sketch.*"))
-
-    comparable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    first = F.min(F.struct("id", "version", "weight")).alias("first")
-    sets = comparable.groupBy("digest", "signature").agg(first)
-    sets = pin(sets.select("digest", "signature", "first.*"))
-    originals = sets.selectExpr("digest", "id AS b")
-    copies = salted_lookup(comparable.selectExpr("digest", "id AS a"), originals, ["digest"], "a")
-    links = _links_between_sets(texts, sets, index, block_bytes).union(copies.select("a", "b"))
-
-    component = F.coalesce("component", "id")
-    return sketches.join(connected_components(links), "id", "left").select(
-        F.col("id").alias(id_column),
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
-    )
+    with releasing_pins(docs.sparkSession):
+        sketches = pin(sketches.select("id", "version", "weight", "sketch.*"))
+        comparable = sketches.where("id IS NOT NULL AND n_shingles > 0")
+        first = F.min(F.struct("id", "version", "weight")).alias("first")
+        sets = pin(
+            comparable.groupBy("digest", "signature").agg(first).select("signature", "first.*")
+        )
+        components = _components_of_sets(texts, sets, index, block_bytes)
+
+        # The first document with a set has stood for all its copies.
+        rows = sketches.select("id", "n_shingles", "digest").join(components, "id", "left")
+        stands_alone = F.col("id").isNull() | (F.col("n_shingles") == 0)
+        smallest = F.min(F.coalesce("component", "id"))
+        rows = with_group_values(rows, ["digest"], "id", smallest=smallest)
+        component = F.when(stands_alone, F.col("id")).otherwise(F.col("smallest"))
+        return rows.select(
+            F.col("id").alias(id_column),
+            "n_shingles",
+            component.alias("component_id"),
+            component.eqNullSafe(F.col("id")).alias("kept"),
+        ).checkpoint()
 
 
 def drop_near_duplicates(
@@ -150,7 +154,7 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns; a repeated one stays once."""
+    """The rows that ``near_duplicates`` keeps, with all columns; a repeated one stays once."""
     verdicts = near_duplicates(docs.select(id_column, text_column).toDF("doc_id", "text"), index)
     verdicts = verdicts.dropna().groupBy("doc_id", "kept").count()
     verdicts = pin(verdicts.where("NOT kept OR count > 1"))
@@ -178,78 +182,78 @@ def _sketch(index: MinHashIndex, text: str) -> Column:
     return sketch(F.col(text).cast("binary"))
 
 
-def _links_between_sets(
+def _components_of_sets(
     texts: DataFrame, sets: DataFrame, index: MinHashIndex, block_bytes: int
 ) -> DataFrame:
-    """Links ``(a, b)`` that have the same components as all similar pairs of distinct sets.
+    """``(id, component)`` under all links between distinct sets.
 
     A first pass compares within blocks and sends a few scouts between them, which joins a large
     group at linear cost. The second pass makes up for every pair that it has not made needless.
     """
-    members = shared_buckets(
-        sets.select("id", "signature"), lambda batch: index.keys(_signatures_of(batch))
+    homes = home_blocks(sets, lambda batch: index.keys(_signatures_of(batch)), block_bytes)
+    ids, version = broadcast_if_few(homes.select("id")), ["id", "version"]
+    wanted = texts.join(ids, "id", "left_semi").dropDuplicates(version)
+    items = pin(sets.drop("weight").join(ids, "id", "left_semi").join(wanted, version))
+
+    def links(homes: DataFrame, visits: DataFrame, again: bool) -> DataFrame:
+        link, schema = partial(_link_tile, index), "a long, b long"
+        return compare_in_tiles(items, homes, visits, link, schema, block_bytes, only_visited=again)
+
+    alone = homes.withColumn("component", F.col("id"))
+    components = connected_components(links(alone, _scouts(alone), again=False))
+    homes = homes.join(components, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
     )
-    weights = sets.groupBy("id").agg(F.sum("weight").alias("weight"))
-    homes = pin(home_blocks(members, weights, block_bytes))
-    members = pin(members.join(homes, "id"))
-    wanted = texts.join(broadcast_if_few(homes.select("id")), "id", "left_semi")
-    items = sets.join(homes, "id").select("id", "version", "signature", "block")
-    items = pin(items.join(wanted.dropDuplicates(["id", "version"]), ["id", "version"]))
-
-    def compare(components: DataFrame, visits: DataFrame, again: bool) -> DataFrame:
-        link = partial(_link_tile, index, again)
-        schema = "a long, b long"
-        return compare_in_tiles(components, visits, link, schema, block_bytes, only_visited=again)
-
-    links = compare(items.withColumn("component", F.col("id")), pin(_scouts(members)), False)
-    components = connected_components(links)
-
-    def with_components(rows: DataFrame) -> DataFrame:
-        rows = rows.join(components, "id", "left")
-        return rows.withColumn("component", F.coalesce("component", "id"))
-
-    visits = pin(_outstanding_visits(pin(with_components(members))))
-    return compare(with_components(items), visits, True).union(components)
+    homes = pin(
+        homes.withColumn("peers", F.count("*").over(Window.partitionBy("block", "component")))
+    )
+    disputed = pin(_disputed_members(homes))
+    if not disputed.count():
+        return components
+    return connected_components(links(homes, _rest(disputed), again=True).union(components))
 
 
-def _scouts(members: DataFrame) -> DataFrame:
+def _scouts(homes: DataFrame) -> DataFrame:
     """For each bucket, one member from each block visits the block that has the most of them."""
-    stakes = members.groupBy("key", "block").agg(
-        F.count("*").alias("stake"),
-        *(F.min_by(name, F.xxhash64("key", "id")).alias(name) for name in ("id", "weight")),
+    scout = (F.min_by(name, F.xxhash64("key", "id")).alias(name) for name in ("id", "weight"))
+    stakes = homes.withColumn("key", F.explode("keys")).groupBy("key", "block")
+    stakes = stakes.agg(F.count("*").alias("stake"), *scout)
+    stakes = with_group_values(stakes, ["key"], "block", centre=F.max_by("block", "stake"))
+    return stakes.where("block != centre").selectExpr(
+        "id", "weight", "id component", "centre block"
     )
-    centres = stakes.groupBy("key").agg(
-        F.max(F.struct("stake", "block"))["block"].alias("centre"), F.count("*").alias("blocks")
+
+
+def _disputed_members(homes: DataFrame) -> DataFrame:
+    """The members of buckets that span blocks and components, with the component that prevails."""
+    members = members_of_split_buckets(
+        homes,
+        least=F.min("component"),
+        greatest=F.max("component"),
+        prevailing=F.max_by("component", "peers"),
     )
-    scouts = salted_lookup(stakes, centres.where("blocks > 1"), ["key"], "block")
-    return scouts.where("block != centre").selectExpr("id", "weight", "centre AS block").distinct()
+    return members.where("least < greatest").drop("least", "greatest", "peers")
 
 
-def _outstanding_visits(members: DataFrame) -> DataFrame:
+def _rest(members: DataFrame) -> DataFrame:
     """Visits that bring together all bucket mates of different blocks and components.
 
-    Of two such members, at least one is not of the bucket's largest component. That one travels.
+    Of two such members, at least one is not of the prevailing component. That one travels.
     """
-    stakes = members.groupBy("key", "component").count()
-    largest = stakes.groupBy("key").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.count("*").alias("components"),
-    )
-    travellers = salted_lookup(members, largest.where("components > 1"), ["key"], "id")
-    travellers = travellers.where("component != largest").withColumnRenamed("block", "home")
+    travellers = members.where("component != prevailing").withColumnRenamed("block", "home")
     hosts = members.groupBy("key", "block").agg(
         F.min("component").alias("least"), F.max("component").alias("greatest")
     )
     visits = salted_lookup(travellers, hosts, ["key"], "id")
     visits = visits.where("block != home AND (least != component OR greatest != component)")
-    return visits.select("id", "weight", "block").distinct()
+    return visits.select("id", "weight", "component", "block")
 
 
 def _signatures_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return Texts.of(rows["signature"]).data.view(np.uint16).reshape(len(rows), -1)
 
 
-def _link_tile(index: MinHashIndex, only_guests: bool, tile: pa.Table, hosts: int) -> pa.Table:
+def _link_tile(index: MinHashIndex, tile: pa.Table, hosts: int, first: int) -> pa.Table:
     """Merge the components of a tile's similar rows; gives each component with its new name.
 
     A row tries the hosts within the radius, nearest first, and passes over those that an earlier
@@ -262,7 +266,7 @@ def _link_tile(index: MinHashIndex, only_guests: bool, tile: pa.Table, hosts: in
     before = tile["component"].to_numpy()
     after = before.copy()
     is_own = np.zeros(len(distinct), bool)
-    for row in range(hosts if only_guests else 1, len(tile)):
+    for row in range(first, len(tile)):
         others = np.flatnonzero(after[: min(row, hosts)] != after[row])
         distances = np.count_nonzero(signatures[others] != signatures[row], axis=1)
         others = others[np.argsort(distances)][: np.count_nonzero(distances <= radius)]
