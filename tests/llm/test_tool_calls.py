@@ -133,6 +133,15 @@ def test_every_kind_of_fault_is_named_and_no_row_is_lost(link):
     assert {json.loads(e.json).get("content") for e in events if e.conv_id == 5} == set(ODD_TEXTS)
 
 
+def test_text_that_only_begins_like_json_is_kept_whole(link):
+    texts = ["3 apples", "007", "[1] See above", '{"a": 1}, {"b": 2}', "[1]] and so on"]
+    events = link(
+        [asks(1, 0, call("a", arguments="{} x")), *(answers(1, 1, "a", t) for t in texts)]
+    )
+    members = [json.loads(row.json) for row in events.where("call_id = 'a'").collect()]
+    assert {member.get("content") or member["arguments"] for member in members} == {*texts, "{} x"}
+
+
 def test_chats_without_tool_columns_and_empty_tables(spark, link):
     plain = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, 'Hi' AS text")
     no_tools = spark.createDataFrame([], "name string, parameters string")

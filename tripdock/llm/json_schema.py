@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 _MEMBERS = "map<string, variant>"
 
 
+def parse_whole_json(text: Column | str) -> Column:
+    """The variant that all of ``text`` spells, or null. Spark alone reads "3 apples" as 3."""
+    values = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],0]")))
+    is_whole = F.try_variant_get(values, "$[1]", "int").isNotNull()
+    is_single = F.try_variant_get(values, "$[0][1]", "variant").isNull()
+    return F.when(is_whole & is_single, F.try_variant_get(values, "$[0][0]", "variant"))
+
+
 def schema_violations(value: Column, schema: Column) -> Column:
     """What is wrong with the variant ``value``, as sorted texts such as ``$.stops[1]: type``.
 

@@ -36,6 +36,7 @@ _MERGED_AWAY = -1
 # Stretches up to each of these lengths are merged side by side; longer ones one at a time.
 _LENGTH_CLASSES = (4, 8, 14, 62)
 _PLACE_BITS = 6
+_GRID_CELLS = 1 << 17
 
 
 class PieceTokenizer:
@@ -156,8 +157,9 @@ class Vocabulary:
         cuts = np.flatnonzero(is_cut)
         starts, lengths = cuts[:-1], np.diff(cuts)
         for shorter, longest in zip((1, *_LENGTH_CLASSES), _LENGTH_CLASSES):
-            chosen = np.flatnonzero((lengths > shorter) & (lengths <= longest))
-            if len(chosen):
+            alike = np.flatnonzero((lengths > shorter) & (lengths <= longest))
+            for first in range(0, len(alike), _GRID_CELLS // longest):
+                chosen = alike[first : first + _GRID_CELLS // longest]
                 self._merge_side_by_side(symbols, salts, starts[chosen], lengths[chosen], limit)
         for stretch in np.flatnonzero(lengths > _LENGTH_CLASSES[-1]):
             span = slice(cuts[stretch], cuts[stretch + 1])

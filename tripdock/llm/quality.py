@@ -100,7 +100,9 @@ class QualityModel(NamedTuple):
         return scores.clip(0, 1)
 
     def _marginals(self, lines: Lines) -> np.ndarray:
-        evidence = (_with_neighbours(lines.features, lines.offsets) * self.weights).sum(axis=1)
+        # What a line says of itself, of the line after it and of the line before it.
+        votes = lines.features @ self.weights.reshape(3, -1).T
+        evidence = _with_neighbours(votes, lines.offsets)[:, ::4].sum(axis=1)
         return forward_backward(evidence, self.transitions, lines.offsets).good
 
 

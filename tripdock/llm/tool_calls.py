@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripdock.cluster import pin
 from tripdock.llm.joins import salted_lookup
-from tripdock.llm.json_schema import json_type, schema_violations
+from tripdock.llm.json_schema import json_type, parse_whole_json, schema_violations
 
 _FUNCTION = "name: string, arguments: string"
 _CALL = f"id: string, {_FUNCTION}, function: struct<{_FUNCTION}>, depends_on: array<string>"
@@ -31,7 +31,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Ordered by turn and step, a message comes before its calls, a call after those it depends on,
     and a result right after its call, whatever turn it was logged in. Independent calls keep their
-    order. ``json`` has sorted keys, no white space and no null members. ``problems`` lists:
+    order. ``json`` has sorted keys, no white space and no null members of its own; a result
+    that is a JSON object or array is embedded as such. ``problems`` lists:
 
     - for a message, ``malformed_tool_calls``;
     - for a call, ``missing_id``, ``duplicate_id``, ``missing_result``, ``unknown_tool``,
@@ -50,15 +51,12 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     is_result = F.col("tool_call_id").isNotNull() | F.col("role").eqNullSafe("tool")
 
     calls = pin(_ordered_calls(messages))
-    results = messages.where(is_result).selectExpr(
-        "conv_id", "turn", "tool_call_id AS call_id", "text"
-    )
+    messages = messages.withColumnRenamed("tool_call_id", "call_id")
+    results = pin(messages.where(is_result).select(*_KEY, "turn", "text", _row_key()))
     links = pin(_links(calls, results))
     is_malformed = (F.trim("tool_calls") != "") & F.col("calls").isNull()
     said = _events(
-        messages.where(~is_result).withColumns(
-            {"step": F.lit(0), "call_id": F.col("tool_call_id")}
-        ),
+        messages.where(~is_result).withColumn("step", F.lit(0)),
         "message",
         _named({"malformed_tool_calls": is_malformed}),
         role=F.col("role"),
@@ -67,6 +65,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     return said.union(_call_events(calls, links, tools)).union(_result_events(results, links))
 
 
+def _row_key() -> Column:
+    """Tells even equal rows apart, so that they can be spread. It holds once they are pinned."""
+    return F.monotonically_increasing_id().alias("row_key")
+
+
 def _ordered_calls(messages: DataFrame) -> DataFrame:
     """A row per call in the order of Kahn's algorithm, at odd steps to leave room for results."""
     calls = F.col("calls")
@@ -95,7 +98,7 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
         F.coalesce("call.arguments", "call.function.arguments", F.lit("{}")).alias("arguments"),
         F.array_sort(F.array_distinct(F.array_compact("call.depends_on"))).alias("depends_on"),
         (F.col("rank") >= F.size("sort.done")).alias("is_cyclic"),
-        F.xxhash64("conv_id", "turn", "rank", "call").alias("call_key"),
+        _row_key(),
     )
 
 
@@ -110,17 +113,17 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    needs = calls.select("conv_id", "turn", "call_key", F.explode("depends_on").alias("call_id"))
-    needs = salted_lookup(needs, links, _KEY, "call_key", "left")
+    needs = calls.select("conv_id", "turn", "row_key", F.explode("depends_on").alias("call_id"))
+    needs = salted_lookup(needs, links, _KEY, "row_key", "left")
     is_later = F.struct(F.col("first.turn").alias("turn")) > F.struct("turn")
-    unmet = needs.where(F.col("first").isNull() | is_later).groupBy("call_key").count()
+    unmet = needs.where(F.col("first").isNull() | is_later).groupBy("row_key").count()
     schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"))
     schemas = schemas.withColumn("is_known", F.lit(True))
 
-    calls = salted_lookup(calls, links, _KEY, "call_key", "left").join(unmet, "call_key", "left")
-    calls = salted_lookup(calls, schemas, ["name"], "call_key", "left")
+    calls = salted_lookup(calls, links, _KEY, "row_key", "left").join(unmet, "row_key", "left")
+    calls = salted_lookup(calls, schemas, ["name"], "row_key", "left")
     calls = calls.withColumns(
-        {"value": F.try_parse_json("arguments"), "schema": F.try_parse_json("parameters")}
+        {"value": parse_whole_json("arguments"), "schema": F.try_parse_json("parameters")}
     )
     problems = {
         "missing_id": F.col("call_id").isNull(),
@@ -143,8 +146,9 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFr
 
 
 def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
-    results = salted_lookup(results, links, _KEY, F.hash("turn", "text"), "left")
+    results = salted_lookup(results, links, _KEY, "row_key", "left")
     is_orphan = F.col("first").isNull()
+    structured = F.when(F.col("text").rlike(r"^\s*[\[{]"), parse_whole_json("text"))
     place = {
         "turn": F.when(is_orphan, F.col("turn")).otherwise(F.col("first.turn")),
         "step": F.coalesce(F.col("first.step") + 1, F.lit(0)),
@@ -155,7 +159,7 @@ def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
         _named({"orphan_result": is_orphan, "duplicate_result": F.col("n_results") > 1}),
         id=F.col("call_id"),
         name=F.col("first.name"),
-        content=F.coalesce(F.try_parse_json("text"), F.col("text").cast("variant")),
+        content=F.coalesce(structured, F.col("text").cast("variant")),
     )
 
 

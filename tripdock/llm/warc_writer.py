@@ -39,6 +39,8 @@ def write_warc(
 ) -> None:
     """Write ``pages (page_id, url, html)`` into the new ``folder``, one gzipped archive per task.
 
+    The archives keep the names that Spark gives to text files, ``part-*.txt.gz``.
+
     A page becomes an HTTP response whose body is its html in UTF-8, sent in chunks. Of pages with
     equal bodies of ``revisit_bytes`` or more, the one of largest id is stored and the others
     revisit it. A response longer than ``segment_bytes`` goes on in continuation records.
