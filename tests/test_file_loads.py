@@ -212,3 +212,10 @@ def test_only_the_chunk_of_a_damaged_file_is_written_again(spark, landing, targe
     load_landing_area(spark, str(landing), target)
     assert vendors(spark, target) == list(range(20))
     assert len(staged) == len(set(staged)) + 1 > 2
+
+
+def test_a_sound_file_whose_codec_spark_lacks_is_loaded_all_the_same(spark, landing, target):
+    put(landing / "usual", trips(1))
+    put(landing / "unusual", trips(2), compression="brotli")
+    assert load_landing_area(spark, str(landing), target).failed_runs == 0
+    assert vendors(spark, target) == [1, 2]

@@ -11,6 +11,7 @@ STATED_IN_SQL = {
     loads.scan_trips: loads.SCANNED_TRIPS_SQL,
     loads.count_trip_rows: loads.TRIP_ROW_COUNTS_SQL,
     loads.load_trips: loads.LOADED_TRIPS_SQL,
+    loads.load_hosted_trips: loads.LOADED_TRIPS_SQL,
     loads.load_fares: loads.LOADED_FARES_SQL,
     loads.load_both_layouts: loads.BOTH_LAYOUTS_SQL,
     loads.load_side_by_side: loads.SIDE_BY_SIDE_SQL,

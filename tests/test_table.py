@@ -157,8 +157,10 @@ def test_the_session_is_refreshed_under_the_tables_full_name(spark, target, monk
 
 def test_adopting_a_table_does_not_fetch_all_its_names(spark, tmp_path, name, monkeypatch):
     put(tmp_path / "earlier.parquet", ODD_TRIPS)
-    monkeypatch.delattr(Storage, "names")
+    names = iter(["earlier.parquet"] * 1_000)
+    monkeypatch.setattr(Storage, "names", lambda *_: names)
     assert Table(name, str(tmp_path)).stored_schema(spark) == TRIP_SCHEMA
+    assert len(list(names)) >= 900
 
 
 def test_staged_files_are_put_in_place_by_their_tasks(spark, tmp_path, name):

@@ -49,7 +49,9 @@ def daily_load(
         # Without the id, so that a retry under it still loads the files once they have landed.
         absent = spark.range(1).select(F.lit(posixpath.join(root, name)).alias("uri"))
         return load_files(absent, target, schema=schema, entries_of=entries_owing_nothing)
-    return _load(files, target, folders, schema=schema, load_id=load_id)
+    if folders:
+        return _load_whole_inputs(files, target, schema=schema, load_id=load_id)
+    return load_files(files.select("uri"), target, schema=schema, load_id=load_id)
 
 
 def backfill_daily_files(
@@ -87,7 +89,10 @@ def backfill_daily_files(
         if done is None or day > done:
             done = day + min(timedelta(days_per_load - 1), last - day)
             files = waiting.where(F.col("run_date").between(day, done))
-            _load(files, target, folders, schema=schema)
+            if folders:
+                _load_whole_inputs(files, target)
+            else:
+                load_files(files.select("uri"), target, entries_of=entries_owing_nothing)
     return daily_load_summary(spark, target, first, last, naming=naming)
 
 
@@ -113,9 +118,8 @@ def _dated_label(names: Collection[str], folders: bool, path: str, size: int | N
     return None
 
 
-def _load(files: DataFrame, target: Target, folders: bool, **options) -> LoadReport:
-    if not folders:
-        return load_files(files.select("uri"), target, **options)
+def _load_whole_inputs(files: DataFrame, target: Target, **options) -> LoadReport:
+    """A retry of single files cannot make up for a refused folder; a backfill does."""
 
     def one_entry_per_input(parts: DataFrame) -> DataFrame:
         inputs = parts.groupBy(F.col("whole").alias("uri")).agg(

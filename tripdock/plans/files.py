@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable, Mapping
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -42,10 +40,6 @@ FILE_LOG = Log(
 )
 MALFORMED_EVENT_LOG = Log("malformed_events", "line string, reason string")
 
-_FAILED_FILE = re.compile(
-    r"\[FAILED_READ_FILE[^]]*\] Encountered error while reading file (\S+)\.\s"
-)
-
 
 def file_log_entries(checked_files: DataFrame) -> DataFrame:
     runs = F.col("runs").cast("bigint")
@@ -118,7 +112,7 @@ def _stage_chunks(
     chunk that fails is decoded in full and written again. Each further pass refuses a file or
     notes that one has changed, so this ends without ever giving up on the good files.
     """
-    pending, accused = None, set()
+    pending = None
     while True:
         approve(checked)
         failures, emptied = {}, set(pending or ())
@@ -135,14 +129,15 @@ def _stage_chunks(
         if not failures:
             return checked
 
-        logger.warning("%d chunks hold damaged or overwritten files", len(failures))
-        named = {unquote(uri) for e in failures.values() for uri in _FAILED_FILE.findall(str(e))}
-        # A file on which Spark fails twice is refused, even if the second check can decode it.
-        earlier, checked = checked, checked.check_again(failures, named & accused)
-        changed = checked.chunks_changed_since(earlier)
-        if not changed and named <= accused:
-            raise next(iter(failures.values()))
-        pending, accused = changed | failures.keys(), accused | named
+        logger.warning("%d chunks failed; checking their files again", len(failures))
+        earlier, checked = checked, checked.check_again(failures)
+        if not (changed := checked.chunks_changed_since(earlier)):
+            # The files are sound, so one of them uses a codec or an encoding that Spark lacks.
+            logger.warning("Spark cannot read some sound file; reading its chunk with Arrow")
+            checked = checked.bypassing_spark(failures)
+            if not checked.chunks_changed_since(earlier):
+                raise next(iter(failures.values()))
+        pending = changed | failures.keys()
 
 
 def load_landing_area(

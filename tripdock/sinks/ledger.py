@@ -20,6 +20,7 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -30,6 +31,7 @@ from tripdock.storage import Storage
 
 _PARALLEL_MOVES = 32
 _FILES_PER_MOVER = 16
+_NAMES_PER_PAGE = 1_000
 _PAUSES_BETWEEN_MOVES = (0.1, 1.0)
 
 
@@ -124,13 +126,14 @@ class Ledger:
 
     def _move_files(self, source: str, destination: str) -> int:
         # Spark puts a random job id into every file name, so names of different loads differ.
-        names = self._storage.names(source)
+        names, moved = self._storage.names(source), 0
         self._storage.make_folder(destination)
-        movers = min(_PARALLEL_MOVES, 1 + len(names) // _FILES_PER_MOVER)
-        with ThreadPoolExecutor(movers) as pool:
-            sources = (f"{source}/{name}" for name in names)
-            list(pool.map(self._move, sources, (f"{destination}/{n}" for n in names)))
-        return len(names)
+        while page := list(islice(names, _NAMES_PER_PAGE)):
+            movers = min(_PARALLEL_MOVES, 1 + len(page) // _FILES_PER_MOVER)
+            with ThreadPoolExecutor(movers) as pool:
+                list(pool.map(lambda n: self._move(f"{source}/{n}", f"{destination}/{n}"), page))
+            moved += len(page)
+        return moved
 
     def _move(self, source: str, destination: str) -> None:
         for pause in _PAUSES_BETWEEN_MOVES:

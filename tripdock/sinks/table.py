@@ -177,7 +177,7 @@ def _schema_at(spark: SparkSession, location: str) -> StructType | None:
     """The schema of what earlier sessions stored at ``location``, if anything."""
     if schema := Ledger(spark, location).schema():
         return schema
-    names = list(islice(Storage(spark, location).iterate_names(location), _NAMES_LOOKED_AT))
+    names = list(islice(Storage(spark, location).names(location), _NAMES_LOOKED_AT))
     if any("=" in name for name in names):
         raise ValueError(f"{location} is partitioned: register it in the catalog before loading")
     return spark.read.parquet(escape_wildcards(f"{location}/{names[0]}")).schema if names else None

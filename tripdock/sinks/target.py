@@ -181,17 +181,6 @@ def append_in_parts(
     return _run(spark, target, target.open(spark, schema), write, load_id)
 
 
-def record(target: Target, log: Log, entries: DataFrame) -> None:
-    """Add ``entries`` to a log of an existing table, as a load without rows."""
-    spark = entries.sparkSession
-
-    def write(load: Load) -> int:
-        load.log({log: entries})
-        return 0
-
-    _run(spark, target, target.open(spark, target.stored_schema(spark)), write, None)
-
-
 def _run(
     spark: SparkSession,
     target: Target,

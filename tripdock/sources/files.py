@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import attrgetter
 
@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from tripdock.cluster import pin, pin_and_measure
 from tripdock.errors import (
     CHANGING,
-    DAMAGED,
     FITS,
     MISSING_COLUMNS,
     NEEDS_WIDENING,
@@ -85,7 +84,7 @@ class CheckedFiles:
         """All chunks, or those of these numbers. Together they give each file ``runs`` times."""
         if not self.chunks:
             return
-        reads = self._reads() if chunks is None else self._reads().where(_is_in(chunks))
+        reads = self._reads() if chunks is None else self._reads().where(self._is_in(chunks))
         if self.chunks == 1:
             in_order = reads.collect()
         else:
@@ -94,26 +93,25 @@ class CheckedFiles:
         for chunk, of_chunk in groupby(in_order, attrgetter("chunk")):
             yield Chunk(self.files.sparkSession, chunk, list(of_chunk), self.schema)
 
-    def check_again(self, chunks: Collection[int], blamed: Collection[str] = ()) -> CheckedFiles:
+    def check_again(self, chunks: Collection[int]) -> CheckedFiles:
         """Inspect the files of ``chunks`` anew and decode their rows, to find what failed them.
 
-        A file that keeps changing is refused, and so is one whose URI is ``blamed``.
+        A file that keeps changing is refused.
         """
-        suspects = self._reads().where(_is_in(chunks)).select("uri").distinct().hint("merge")
-        again = self.files.join(suspects, "uri", "left_semi").withColumnRenamed("version", "before")
+        is_suspect = _has_rows() & self._is_in(chunks)
+        again = self.files.where(is_suspect).withColumnRenamed("version", "before")
         again = inspect_files(again.drop(*FINDINGS.names), self.schema, decode=True)
-        is_same = F.col("version").eqNullSafe(F.col("before"))
-        changes = F.col("changes") + (~is_same).cast("int")
-        status = (
-            F.when(~is_loadable(), F.col("status"))
-            .when(changes > _CHANGES_TOLERATED, CHANGING)
-            .when(is_same & F.col("uri").isin(list(blamed)), DAMAGED)
-            .otherwise(F.col("status"))
-        )
-        again = again.withColumns({"changes": changes, "status": status}).drop("before")
-        findings = self.files.join(suspects, "uri", "left_anti").unionByName(again)
+        changes = F.col("changes") + (~F.col("version").eqNullSafe(F.col("before"))).cast("int")
+        status = F.when(is_loadable() & (changes > _CHANGES_TOLERATED), CHANGING)
+        again = again.withColumns({"changes": changes, "status": status.otherwise(F.col("status"))})
+        findings = self.files.where(~is_suspect).unionByName(again.drop("before"))
         return self._of_findings(findings, self.schema, self.chunks)
 
+    def bypassing_spark(self, chunks: Collection[int]) -> CheckedFiles:
+        """The same files, of which those in ``chunks`` are to be read with Arrow."""
+        layout = F.when(~self._is_in(chunks), F.col("layout"))
+        return replace(self, files=self.files.withColumn("layout", layout))
+
     def chunks_changed_since(self, earlier: CheckedFiles) -> set[int]:
         outdated = earlier._reads().exceptAll(self._reads()).select("chunk").distinct()
         return {row.chunk for row in outdated.collect()}
@@ -134,7 +132,13 @@ class CheckedFiles:
         reads = self.files.where(_has_rows()).select(
             "uri", "version", "layout", "file_rows", F.explode(copies).alias("copies")
         )
-        return reads.withColumn("chunk", F.pmod(F.xxhash64("uri"), F.lit(self.chunks)))
+        return reads.withColumn("chunk", self._chunk())
+
+    def _chunk(self) -> Column:
+        return F.pmod(F.xxhash64("uri"), F.lit(self.chunks))
+
+    def _is_in(self, chunks: Collection[int]) -> Column:
+        return self._chunk().isin(list(chunks))
 
 
 def refusal_of(finding: Row) -> LoadRefused:
@@ -148,10 +152,6 @@ def _has_rows() -> Column:
     return is_loadable() & (F.col("file_rows") > 0) & (F.col("runs") > 0)
 
 
-def _is_in(chunks: Collection[int]) -> Column:
-    return F.col("chunk").isin(list(chunks))
-
-
 def _sharing_refusals(findings: DataFrame) -> DataFrame:
     """Give the sound files of each ``whole`` the status of its first refused one."""
     culprits = findings.where(~is_loadable()).groupBy("whole")

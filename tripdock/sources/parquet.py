@@ -63,7 +63,7 @@ def scan_parquet(
         if recursive is not None:
             return read(recursive)
         whole, path = read(True), unescape(pattern)
-        if has_wildcards(pattern) or "=" in next(Storage(spark, path).iterate_names(path), ""):
+        if has_wildcards(pattern) or "=" in next(Storage(spark, path).names(path), ""):
             try:
                 split = read(False)
                 if split.columns != whole.columns and split.count() == whole.count():

@@ -40,27 +40,16 @@ class Storage:
     def is_folder(self, uri: str) -> bool:
         return self._fs.isDirectory(self._path(uri))
 
-    def names(self, folder: str) -> list[str]:
-        """The names in ``folder``, markers aside; none if the folder is absent."""
+    def names(self, folder: str) -> Iterator[str]:
+        """The names in ``folder`` one at a time, markers aside; none if the folder is absent."""
         try:
-            entries = self._fs.listStatus(self._path(folder))
-        except Py4JJavaError as error:
-            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
-                raise
-            return []
-        # Fetched as one text, because every call into the JVM takes a fraction of a millisecond.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = map(posixpath.basename, joined.split("\0"))
-        return [name for name in names if name and not is_hidden(name)]
-
-    def iterate_names(self, folder: str) -> Iterator[str]:
-        """Like :meth:`names`, one at a time, for a glance at a folder that may be huge."""
-        if self.is_folder(folder):
             entries = self._fs.listStatusIterator(self._path(folder))
             while entries.hasNext():
                 if not is_hidden(name := entries.next().getPath().getName()):
                     yield name
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

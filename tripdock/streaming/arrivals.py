@@ -17,7 +17,7 @@ from tripdock.functions.schema import TRIP_COLUMNS, select_fields
 from tripdock.functions.status import is_loaded, is_refused
 from tripdock.operators.projection import align, no_rows
 from tripdock.plans.files import FILE_LOG, append_checked_files, entries_owing_nothing
-from tripdock.sinks.target import Target, create_table_if_needed, record
+from tripdock.sinks.target import Target, append_in_parts, create_table_if_needed
 from tripdock.sources.files import CheckedFiles, refusal_of
 from tripdock.sources.listing import label_files
 from tripdock.sources.streams import watch_uris
@@ -109,5 +109,6 @@ def _refuse_bad_files(target: Target, checked: CheckedFiles) -> None:
     """Log the files that cannot be loaded, and raise. One that has vanished stops nothing."""
     bad = checked.files.where(is_refused() & (F.col("status") != NOT_FOUND))
     if checked.first_refused and (first := bad.orderBy("uri").first()):
-        record(target, FILE_LOG, entries_owing_nothing(bad))
+        logs = {FILE_LOG: entries_owing_nothing(bad)}
+        append_in_parts(bad.sparkSession, target, checked.schema, lambda load: load.log(logs))
         raise refusal_of(first)
