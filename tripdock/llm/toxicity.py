@@ -197,7 +197,8 @@ def _words(texts: Texts) -> Words:
 def _suspicion(bags: _Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What counting says of each word: whether it is suspect, whether proven, and how strongly.
 
-    It is proven if it or its stem keeps to toxic texts beyond what chance would give any word.
+    It is proven if it or its stem keeps to toxic texts beyond what chance would give any word,
+    unless a far more suspect word explains each of its texts.
     """
     size = len(bags.vocabulary)
     stems = pc.utf8_slice_codeunits(bags.vocabulary, 0, _STEM_LETTERS).dictionary_encode()
@@ -207,7 +208,11 @@ def _suspicion(bags: _Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         toxic, clean = bags.holders(labels, groups)
         is_suspect = toxic / share > _SUSPECT_RATIO * clean / (1 - share)
         found.append(is_suspect * toxic * np.log((toxic / (toxic + clean) / share).clip(1)))
-    return found[0] > 0, np.maximum(*found) > np.log1p(size), found[0] + np.log1p(found[1])
+    strength = np.maximum(*found)
+    in_texts = found[0][bags.words]
+    strongest = group_maxima(in_texts, bags.offsets)[owners_of(bags.offsets)]
+    stands_out = np.bincount(bags.words[2 * in_texts >= strongest], minlength=size) > 0
+    return found[0] > 0, stands_out & (strength > np.log1p(size)), found[0] + np.log1p(found[1])
 
 
 def _blame(
