@@ -40,6 +40,7 @@ _WORD_BITS = 0xFFFFFFFF
 _STEM_LETTERS = 5
 # A word so many times likelier in toxic texts is not cleared by a few wrong labels.
 _SUSPECT_RATIO = 20
+_EXPLAINED_BELOW = 0.4
 _BLAMED_PER_TEXT = 5
 _NEGATIVES_PER_PASS = 1500
 # Each distinct word of so much text is scored once.
@@ -211,7 +212,7 @@ def _suspicion(bags: _Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     strength = np.maximum(*found)
     in_texts = found[0][bags.words]
     strongest = group_maxima(in_texts, bags.offsets)[owners_of(bags.offsets)]
-    stands_out = np.bincount(bags.words[2 * in_texts >= strongest], minlength=size) > 0
+    stands_out = np.bincount(bags.words, in_texts >= _EXPLAINED_BELOW * strongest, size) > 0
     return found[0] > 0, stands_out & (strength > np.log1p(size)), found[0] + np.log1p(found[1])
 
 
@@ -259,14 +260,21 @@ def _fit_machine(
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Platt's logistic calibration, with smoothed targets and both labels weighing the same."""
+    """Platt's logistic calibration, with smoothed targets and both labels weighing the same.
+
+    Training has pushed down the sample's own clean words, so negative margins look more alarming
+    there than they are. So the intercept may not be positive, and neither may a slope be negative.
+    """
     toxic, clean = labels.sum(), (~labels).sum()
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     costs = np.where(labels, clean / toxic, 1)
 
     def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = evidence @ curve
+        odds = evidence @ (curve * is_used)
         loss = costs @ (np.logaddexp(0, odds) - targets * odds)
-        return loss, costs * (sigmoid(odds) - targets) @ evidence
+        return loss, costs * (sigmoid(odds) - targets) @ evidence * is_used
 
-    return minimise(objective, evidence.shape[1])
+    signs, is_used = np.array([1, 1, -1]), np.ones(3, bool)
+    while len(wrong := np.flatnonzero((curve := minimise(objective, 3)) * signs < 0)):
+        is_used[wrong[-1]] = False
+    return curve
