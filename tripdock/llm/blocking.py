@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdock.cluster import pin
-from tripdock.llm.joins import with_group_values
+from tripdock.llm.joins import salted_lookup, with_group_values
 from tripdock.llm.texts import first_equal
 
+_MEMBERS_PER_LIST = 16_384
+
 
 def home_blocks(
     items: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], capacity: int
@@ -43,10 +45,24 @@ def members_of_split_buckets(homes: DataFrame, **aggregates: Column) -> DataFram
     """A row per ``key`` and item for buckets that span blocks, with ``aggregates`` over each."""
     members = homes.withColumn("key", F.explode("keys")).drop("keys")
     bounds = {"first_block": F.min("block"), "last_block": F.max("block")}
-    members = with_group_values(members, ["key"], "id", **bounds, **aggregates)
+    members = with_group_values(members, ["key"], "id", mates=F.count("*"), **bounds, **aggregates)
     return members.where("first_block < last_block").drop(*bounds)
 
 
+def blocks_met(travellers: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the ``travellers``, their ``home``, and each ``block`` that shares a bucket.
+
+    Both hold rows of :func:`members_of_split_buckets`. A traveller meets the same blocks in many
+    of its buckets, so they go as lists of bounded length, which are merged before they become rows.
+    """
+    share = F.pmod("block", F.ceil(F.col("mates") / _MEMBERS_PER_LIST)).alias("share")
+    lists = members.groupBy("key", share).agg(F.collect_set("block").alias("blocks"))
+    met = salted_lookup(travellers, lists, ["key"], "id")
+    merged = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks")
+    met = met.groupBy(*columns, F.col("block").alias("home"), "share").agg(merged)
+    return met.select(*columns, "home", F.explode("blocks").alias("block"))
+
+
 def compare_in_tiles(
     items: DataFrame,
     homes: DataFrame,

@@ -18,9 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdock.cluster import pin, releasing_pins
-from tripdock.llm.blocking import compare_in_tiles, home_blocks, members_of_split_buckets
+from tripdock.llm.blocking import (
+    blocks_met,
+    compare_in_tiles,
+    home_blocks,
+    members_of_split_buckets,
+)
 from tripdock.llm.components import connected_components
-from tripdock.llm.joins import salted_lookup, with_group_values
+from tripdock.llm.joins import with_group_values
 from tripdock.llm.texts import mix
 
 
@@ -136,9 +141,7 @@ def _compare_bucket_mates(items: DataFrame, index: ProjectionIndex, block_rows:
         block_rows,
     )
     members = pin(members_of_split_buckets(homes))
-    hosts = members.select("key", "block").distinct()
-    visits = salted_lookup(members.withColumnRenamed("block", "home"), hosts, ["key"], "id")
-    visits = visits.where("block < home").select("id", "weight", "block")
+    visits = blocks_met(members, members, "id", "weight").where("block < home").drop("home")
     link, schema = partial(_link_tile, index.min_cosine), "id long, links long, root long"
     return compare_in_tiles(items, homes, visits, link, schema, block_rows)
 

@@ -22,9 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdock.cluster import pin, releasing_pins
-from tripdock.llm.blocking import compare_in_tiles, home_blocks, members_of_split_buckets
+from tripdock.llm.blocking import (
+    blocks_met,
+    compare_in_tiles,
+    home_blocks,
+    members_of_split_buckets,
+)
 from tripdock.llm.components import connected_components
-from tripdock.llm.joins import broadcast_if_few, salted_lookup, with_group_values
+from tripdock.llm.joins import broadcast_if_few, with_group_values
 from tripdock.llm.texts import (
     NON_SPACE,
     ODD_MULTIPLIER,
@@ -112,8 +117,8 @@ def near_duplicates(
 
     ``component_id`` is the smallest id that links lead to, and the document of that id is kept.
     Words lie between ASCII white space, and A to Z are lower-cased. A text with too few words is
-    one shingle. A null or blank text has none and is linked with nothing. Rows that share an id
-    are one document; a row without an id is kept and has no component. Other columns are ignored.
+    one shingle. A null or blank text has none and is linked with nothing. A repeated row gets
+    its result again; a row without an id is kept and has no component. Other columns are ignored.
 
     Equal sets are compared once. A task holds about twice ``block_bytes`` of text, however large
     a group of near copies is, and returns no more links than it was given documents.
@@ -128,10 +133,8 @@ def near_duplicates(
         sketches = pin(sketches.select("id", "version", "weight", "sketch.*"))
         comparable = sketches.where("id IS NOT NULL AND n_shingles > 0")
         first = F.min(F.struct("id", "version", "weight")).alias("first")
-        sets = pin(
-            comparable.groupBy("digest", "signature").agg(first).select("signature", "first.*")
-        )
-        components = _components_of_sets(texts, sets, index, block_bytes)
+        sets = comparable.groupBy("digest", "signature").agg(first).select("signature", "first.*")
+        components = _components_of_sets(texts, pin(sets), index, block_bytes)
 
         # The first document with a set has stood for all its copies.
         rows = sketches.select("id", "n_shingles", "digest").join(components, "id", "left")
@@ -201,16 +204,17 @@ def _components_of_sets(
 
     alone = homes.withColumn("component", F.col("id"))
     components = connected_components(links(alone, _scouts(alone), again=False))
-    homes = homes.join(components, "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-    homes = pin(
-        homes.withColumn("peers", F.count("*").over(Window.partitionBy("block", "component")))
-    )
+    homes = homes.join(components, "id", "left")
+    homes = homes.withColumn("component", F.coalesce("component", "id"))
+    peers = F.count("*").over(Window.partitionBy("block", "component"))
+    homes = pin(homes.withColumn("peers", peers))
     disputed = pin(_disputed_members(homes))
     if not disputed.count():
         return components
-    return connected_components(links(homes, _rest(disputed), again=True).union(components))
+    # Of two bucket mates of different components, at least one is not of the prevailing one.
+    travellers = disputed.where("component != prevailing")
+    visits = blocks_met(travellers, disputed, "id", "weight", "component").where("block != home")
+    return connected_components(links(homes, visits.drop("home"), again=True).union(components))
 
 
 def _scouts(homes: DataFrame) -> DataFrame:
@@ -219,9 +223,8 @@ def _scouts(homes: DataFrame) -> DataFrame:
     stakes = homes.withColumn("key", F.explode("keys")).groupBy("key", "block")
     stakes = stakes.agg(F.count("*").alias("stake"), *scout)
     stakes = with_group_values(stakes, ["key"], "block", centre=F.max_by("block", "stake"))
-    return stakes.where("block != centre").selectExpr(
-        "id", "weight", "id component", "centre block"
-    )
+    scouts = stakes.where("block != centre")
+    return scouts.selectExpr("id", "weight", "id AS component", "centre AS block")
 
 
 def _disputed_members(homes: DataFrame) -> DataFrame:
@@ -235,20 +238,6 @@ def _disputed_members(homes: DataFrame) -> DataFrame:
     return members.where("least < greatest").drop("least", "greatest", "peers")
 
 
-def _rest(members: DataFrame) -> DataFrame:
-    """Visits that bring together all bucket mates of different blocks and components.
-
-    Of two such members, at least one is not of the prevailing component. That one travels.
-    """
-    travellers = members.where("component != prevailing").withColumnRenamed("block", "home")
-    hosts = members.groupBy("key", "block").agg(
-        F.min("component").alias("least"), F.max("component").alias("greatest")
-    )
-    visits = salted_lookup(travellers, hosts, ["key"], "id")
-    visits = visits.where("block != home AND (least != component OR greatest != component)")
-    return visits.select("id", "weight", "component", "block")
-
-
 def _signatures_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return Texts.of(rows["signature"]).data.view(np.uint16).reshape(len(rows), -1)
 
