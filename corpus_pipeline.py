@@ -7,6 +7,9 @@ extra ones included. No documents give no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,27 @@ from tripdock.llm.joins import unused_name
 from tripdock.llm.queries import DECISION_SCORE, read_corpus_table, with_pieces
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have Spark hand texts to Python 8 MB at a time, unless the session says otherwise.
+
+    Executors and their Python workers keep the buffers of the largest batch of every stage. The
+    setting stays, because a stage's DataFrame is computed only after the stage has returned.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts.
 
@@ -34,11 +58,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.where(fit_quality_model(sample).score("text") >= DECISION_SCORE)
 
 
+@_in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the one of smallest id."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that an earlier document holds; a document left blank by that goes."""
     removed = unused_name("removed", docs)
@@ -51,11 +77,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.where(~is_changed | (F.col("text") != "")).drop(removed)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, as it is or with other values."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document and check that its ids decode to it; a null text has null ids."""
     return with_pieces(docs)
