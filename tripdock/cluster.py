@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from tripdock.storage import Storage
 
@@ -44,10 +44,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def private_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer for a new folder that nobody reads unless the write succeeds.
+
+    Tasks can then put their own files in place, so the commit moves none on the submitting machine.
+    """
+    committer = "mapreduce.fileoutputcommitter"
+    options = {f"{committer}.algorithm.version": 2, f"{committer}.marksuccessfuljobs": False}
+    return df.write.options(**options)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, so that later steps and task retries all see the same rows."""
     if folder := _pin_folder.get():
-        df.write.parquet(path := f"{folder}/{uuid.uuid4().hex}")
+        private_writer(df).parquet(path := f"{folder}/{uuid.uuid4().hex}")
         return df.sparkSession.read.schema(df.schema).parquet(path)
     shared_folder(df.sparkSession)
     return df.checkpoint()

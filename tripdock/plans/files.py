@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from tripdock.functions.names import object_uri
 from tripdock.functions.schema import TRIP_SCHEMA
 from tripdock.functions.status import appended_rows, is_loaded, is_refused, run_status
 from tripdock.operators.projection import no_rows
-from tripdock.plans.report import LoadReport
+from tripdock.plans.report import LoadReport, run_totals
 from tripdock.sinks.target import (
     Load,
     Log,
@@ -69,12 +69,17 @@ def load_files(
     """
     spark = files.sparkSession
     if already_loaded(spark, target, load_id):
-        # A repeated load writes nothing, so it must tell how the files fared then, not now.
-        return LoadReport.of(0, FILE_LOG.read(spark, target).where(F.col("load_id") == load_id))
+        return _earlier_report(spark, target, load_id)
     checked = CheckedFiles.check(files, create_table_if_needed(spark, target, schema))
     return append_checked_files(checked, target, load_id=load_id, **recording)
 
 
+def _earlier_report(spark: SparkSession, target: Target, load_id: str) -> LoadReport:
+    """A repeated load writes nothing, so it must tell how the files fared then, not now."""
+    outcomes = FILE_LOG.read(spark, target).where(F.col("load_id") == load_id)
+    return LoadReport(0, *outcomes.agg(*run_totals()).first(), outcomes)
+
+
 def append_checked_files(
     checked: CheckedFiles,
     target: Target,
@@ -89,16 +94,19 @@ def append_checked_files(
     Further ``logs`` are published with it. ``approve`` is shown all findings before their files are
     read, and can call the load off by raising.
     """
+    spark, runs = checked.files.sparkSession, {}
 
     def stage(load: Load) -> None:
         nonlocal checked
-        checked = _stage_chunks(load, checked, approve or (lambda _: None))
-        load.log({FILE_LOG: entries_of(checked.files), **(logs or {})})
-
-    rows = append_in_parts(
-        checked.files.sparkSession, target, checked.schema, stage, load_id=load_id
-    )
-    report = LoadReport.of(rows, entries_of(checked.files))
+        checked, logged = _stage_chunks(load, checked, approve or (lambda _: None)), Observation()
+        entries = entries_of(checked.files).observe(logged, *run_totals())
+        load.log({FILE_LOG: entries, **(logs or {})})
+        runs.update(logged.get)
+
+    rows = append_in_parts(spark, target, checked.schema, stage, load_id=load_id)
+    if not runs:
+        return _earlier_report(spark, target, load_id)
+    report = LoadReport(rows, **runs, outcomes=entries_of(checked.files))
     report.warn_of_failures(target.name, FILE_LOG.name)
     return report
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdock.functions.status import is_loaded, is_refused
@@ -14,6 +14,14 @@ from tripdock.functions.values import total
 logger = logging.getLogger(__name__)
 
 
+def run_totals() -> list[Column]:
+    """Aggregates over outcomes, named as the fields of a report."""
+    return [
+        total(F.when(is_loaded(), F.col("runs"))).alias("loaded_runs"),
+        total(F.when(is_refused(), F.col("runs"))).alias("failed_runs"),
+    ]
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """A run is one attempt to load one file; a file that is announced twice has two.
@@ -27,11 +35,6 @@ class LoadReport:
     failed_runs: int
     outcomes: DataFrame
 
-    @classmethod
-    def of(cls, rows_written: int, outcomes: DataFrame) -> LoadReport:
-        runs = (total(F.when(which, F.col("runs"))) for which in (is_loaded(), is_refused()))
-        return cls(rows_written, *outcomes.agg(*runs).first(), outcomes)
-
     @property
     def failures(self) -> DataFrame:
         return self.outcomes.where(is_refused())

@@ -8,21 +8,17 @@ from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.cluster import side_by_side
+from tripdock.cluster import private_writer, side_by_side
 from tripdock.operators.projection import align, no_rows
 from tripdock.sinks.ledger import Attempt, Ledger
 from tripdock.sources.patterns import escape_wildcards
 
 logger = logging.getLogger(__name__)
 
-# In a private folder, tasks can put their own files in place. Spark's commit then moves nothing on
-# the submitting machine, and publishing is the only pass that it makes over a load's files.
-_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 
 @dataclass(frozen=True)
 class OpenTable:
@@ -139,7 +135,7 @@ class Load:
         """Write a part of the load in place of any earlier one of this ``key``; gives its size."""
         name = uuid.uuid4().hex
         rows, written = _counted(align(rows, self.schema))
-        _writer(rows).options(**self._options).parquet(f"{self._attempt.folder}/{name}")
+        private_writer(rows).options(**self._options).parquet(f"{self._attempt.folder}/{name}")
         self._parts[key] = name, written.get["rows"]
         self._attempt.parts = [name for name, _ in self._parts.values()]
         return written.get["rows"]
@@ -147,7 +143,7 @@ class Load:
     def log(self, logs: Mapping[Log, DataFrame]) -> None:
         stamp = {"load_id": F.lit(self.load_id), "logged_at": F.current_timestamp()}
         for log, entries in logs.items():
-            _writer(entries.withColumns(stamp)).parquet(f"{self._attempt.logs}/{log.name}")
+            private_writer(entries.withColumns(stamp)).parquet(f"{self._attempt.logs}/{log.name}")
 
     def insert(self, rows: DataFrame) -> int:
         """Hand ``rows`` to the table's own writer, which leaves no files to be published."""
@@ -201,7 +197,3 @@ def _run(
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     written = Observation()
     return rows.observe(written, F.count("*").alias("rows")), written
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**_COMMIT_IN_TASKS)

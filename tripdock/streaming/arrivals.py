@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripdock.cluster import pin_and_measure
 from tripdock.errors import NOT_FOUND
 from tripdock.functions.schema import TRIP_COLUMNS, select_fields
 from tripdock.functions.status import is_loaded, is_refused
@@ -57,11 +56,9 @@ def ingest_arrivals(
 
     def load(batch: Batch) -> None:
         path = F.substr("uri", F.lit(len(root) + 2))
-        files = batch.rows.where(~path.rlike(ignored)).union(
-            _overlooked(batch, target, root, ignored)
-        )
-        files, found = pin_and_measure(files.distinct(), files=F.count("*"))
-        if found["files"]:
+        seen = batch.rows.where(~path.rlike(ignored))
+        files = seen.union(_overlooked(batch, target, root, ignored))
+        if files.count():
             append_checked_files(
                 CheckedFiles.check(files, stored),
                 target,
