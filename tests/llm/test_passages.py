@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
 from tests.llm.helpers import (
     ODD_TEXTS,
     docs_of,
@@ -72,6 +72,11 @@ def test_an_edited_copy_is_left_with_its_edit(spark):
     assert (text, spans[0], len(spans)) == ("INSERTED", (0, len(one.encode())), 2)
 
 
+def test_filtering_the_result_does_not_repeat_the_rewrite(spark):
+    changed = remove_repeated_passages(docs_of(spark, ["x"])).where("size(removed) > 0")
+    assert plan_of(changed).count("EvalPython") == 1
+
+
 def test_odd_rows_and_columns(spark):
     text = prose(0, 60)
     rows = [*enumerate(ODD_TEXTS), *[(20, text), (21, text), (None, text)] * 2, (21, "own")]

@@ -184,7 +184,8 @@ def _cut_out(text: Column, runs: Column, min_words: int) -> Column:
         span = pa.struct({"start": pa.int32(), "stop": pa.int32()})
         return pa.array(edits, pa.struct({"text": pa.binary(), "spans": pa.list_(span)}))
 
-    return cut_out(text, runs)
+    # Otherwise a later filter on the result would have Spark make every cut a second time.
+    return cut_out.asNondeterministic()(text, runs)
 
 
 def _passages(text: bytes, ends: list[dict], min_words: int) -> list[tuple[int, int]]:
