@@ -20,15 +20,7 @@ from pyspark.sql import functions as F
 
 from tripdock.cluster import pin
 from tripdock.llm.joins import broadcast_if_few, salted_lookup, unused_name
-from tripdock.llm.texts import (
-    Texts,
-    first_equal,
-    hash_strings,
-    mix,
-    offsets_of,
-    owners_of,
-    positions_of,
-)
+from tripdock.llm.texts import Texts, first_equal, hash_strings, mix, owners_of
 
 _HASH_BITS = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
@@ -39,8 +31,9 @@ _SPANS = "array<struct<start: int, stop: int>>"
 class Chunker(NamedTuple):
     """Cuts where the top ``mask_bits`` of the gear hash are zero, some 44 bytes apart by default.
 
-    Such a place is passed over if another lies less than ``min_bytes`` before it. Stretches
-    without a cut are divided every ``max_bytes``.
+    Such a place is passed over if another lies less than ``min_bytes`` before it. A stretch of
+    more than ``max_bytes`` without a cut, such as one word said over and over, is divided where
+    its hashes are least, so that those cuts too follow the content and not the offset.
     """
 
     mask_bits: int = 4
@@ -61,8 +54,20 @@ class Chunker(NamedTuple):
         places, depths = places[depths >= _HASH_BITS], depths[depths >= _HASH_BITS]
         places = places[np.minimum(np.diff(places, prepend=0), depths) >= self.min_bytes]
         cuts = np.sort(np.concatenate([places, texts.offsets]))
-        pieces = offsets_of(-(-np.diff(cuts) // self.max_bytes))
-        return np.append(cuts[owners_of(pieces)] + positions_of(pieces) * self.max_bytes, cuts[-1])
+        cuts = np.sort(np.concatenate([cuts, *self._backup_cuts(hashes, cuts)]))
+        return cuts[np.diff(cuts, prepend=-1) > 0]
+
+    def _backup_cuts(self, hashes: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
+        """Steps through all long stretches at once, each to the farthest least hash in reach."""
+        shortest = min(max(self.min_bytes, _HASH_BITS), self.max_bytes)
+        steps = np.arange(max(self.max_bytes // 4, shortest), shortest - 1, -1)
+        long = np.flatnonzero(np.diff(cuts) > self.max_bytes)
+        places, ends = cuts[long], cuts[long + 1]
+        while len(places):
+            places = places + steps[hashes[places[:, None] + steps - 1].argmin(axis=1)]
+            yield places
+            goes_on = ends - places > steps[0]
+            places, ends = places[goes_on], ends[goes_on]
 
 
 def remove_repeated_passages(
@@ -143,25 +148,37 @@ def _repeated_chunks(texts: DataFrame, chunker: Chunker) -> DataFrame:
 
 
 def _runs(chunks: DataFrame) -> DataFrame:
-    """Unbroken runs of chunks, with the places in their sources that match the run's two ends."""
+    """Unbroken runs of chunks, each with three of its sources and how far those are shifted.
+
+    The first and the last chunk may be common phrases whose sources hold nothing else of the
+    passage. No document that holds all of it comes before the ``latest`` source of any chunk.
+    """
     in_text = Window.partitionBy("id", "version").orderBy("start")
     opens_run = F.col("start") > F.lag("stop", default=-1).over(in_text)
     chunks = chunks.withColumn("opens_run", opens_run)
     chunks = chunks.withColumn("run", F.count_if("opens_run").over(in_text))
-    source_end = F.col("source").withField("start", F.expr("source.start + stop - start"))
+    shift = (F.col("source.start") - F.col("start")).alias("shift")
+    source = F.struct("source.id", "source.version", shift)
     return chunks.groupBy("id", "version", "run").agg(
         F.min("start").alias("start"),
         F.max("stop").alias("stop"),
-        F.min_by("source", "start").alias("head"),
-        F.max_by(source_end, "start").alias("tail"),
+        F.min_by(source, "start").alias("head"),
+        F.max_by(source, "start").alias("tail"),
+        F.max_by(source, F.expr("struct(source.id, stop - start, start)")).alias("latest"),
     )
 
 
 def _with_surroundings(runs: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Two rows per run: with the bytes that its source has before it, and with those after it."""
-    ends = runs.selectExpr(
-        "id", "version", "start", "stop", "stack(2, true, head, false, tail) AS (is_before, source)"
-    )
+    """Two to four rows per run, each with the bytes that a source has before it or after it."""
+
+    def end(is_before: bool, name: str) -> Column:
+        place = F.col("start" if is_before else "stop") + F.col(f"{name}.shift")
+        source = F.struct(f"{name}.id", f"{name}.version", place.alias("start"))
+        return F.struct(F.lit(is_before).alias("is_before"), source.alias("source"))
+
+    ends = F.array(end(True, "head"), end(True, "latest"), end(False, "tail"), end(False, "latest"))
+    ends = runs.select("id", "version", "start", "stop", F.inline(F.array_distinct(ends)))
+    ends = ends.where("source.start >= 0")
     wanted = ends.select("is_before", "source").distinct()
     wanted = wanted.select("*", "source.id", "source.version")
     sources = broadcast_if_few(ends.select("source.id").distinct())
