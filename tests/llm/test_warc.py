@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, tuples
+from tests.helpers import assert_matches_sql, plan_of, tuples
 from tests.llm.helpers import ODD_TEXTS, with_clashing_columns
 from tripdock.llm import read_warc, resolve_revisits, write_warc
 from tripdock.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
@@ -86,6 +86,15 @@ def test_the_archive_is_laid_out_as_the_standard_says(spark, tmp_path):
     )
 
 
+def test_a_plain_archive_is_streamed_and_not_read_whole(spark, tmp_path):
+    payloads = [b"%03d WARC/1.0\r\n\r\n" % n * 6001 for n in range(100)]
+    records = [record(b"HTTP/1.1 200 OK\r\n\r\n" + payload) for payload in payloads]
+    (tmp_path / "crawl é 100%.warc").write_bytes(b"".join(records))
+    found = read_warc(spark, str(tmp_path))
+    assert "content:binary" not in plan_of(found)
+    assert tuples(found, "status", "payload") == [("ok", payload) for payload in payloads]
+
+
 def test_scattered_segments_are_joined_and_damage_is_named(spark, tmp_path):
     # All records are made up, and all but the first two are damaged on purpose.
     head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"

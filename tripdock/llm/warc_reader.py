@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripdock.llm.joins import salted_lookup, unused_name
 from tripdock.llm.warc_writer import PAGE_ID_FIELD
+from tripdock.sources.objects import ObjectStores
 
 SOUND = "ok"
 MALFORMED = "malformed"
@@ -53,7 +54,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     broken chunks each give a status of their own and a null payload. Segments may lie in any
     archives and in any order. A record that is stored twice is returned twice.
 
-    Only segmented records are shuffled. Gzipped archives are streamed; a plain one is read whole.
+    Only segmented records are shuffled. Each archive is streamed through one task, whatever its
+    size: a gzipped one by Spark's text reader, and a plain one, which Spark would split in the
+    middle of a record, by Arrow's file systems.
     """
     whole = _stored_records(spark, path, segmented=False).drop("segment", "origin", "total_length")
     records = whole.unionByName(_reassembled(_stored_records(spark, path, segmented=True)))
@@ -123,8 +126,9 @@ def _stored_records(spark: SparkSession, path: str, *, segmented: bool) -> DataF
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in zip(batch[0].to_pylist(), batch[1]))
         rows, size = [], 0
-        for _, of_archive in groupby(pieces, itemgetter(0)):
-            for fields, status, block in _parse(piece.as_py() for _, piece in of_archive):
+        for uri, of_archive in groupby(pieces, itemgetter(0)):
+            content = _content(uri, (piece.as_py() for _, piece in of_archive))
+            for fields, status, block in _parse(content):
                 if ("warc-segment-number" in fields) == segmented:
                     rows.append((*map(fields.get, names), status, block))
                     size += len(block) + 1024
@@ -139,21 +143,31 @@ def _stored_records(spark: SparkSession, path: str, *, segmented: bool) -> DataF
         path, lineSep=_OPENING.decode(), pathGlobFilter="*.gz", recursiveFileLookup=True
     )
     plain = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    plain = plain.where(~archive.endswith(".gz")).select(archive, "content")
+    uri = F.regexp_replace("path", "^([^:/]+):/(?!/)", "$1:///")
+    plain = plain.where(~archive.endswith(".gz")).select(uri, F.lit(None).cast("binary"))
     pieces = packed.select(archive, F.col("value").cast("binary")).union(plain)
     return pieces.mapInArrow(records, ", ".join(f"{field.name} {field.type}" for field in schema))
 
 
+def _content(uri: str, pieces: Iterable[bytes | None]) -> Iterator[bytes]:
+    """An archive's bytes, from its pieces between record openings or else from its file."""
+    for number, piece in enumerate(pieces):
+        if piece is not None:
+            yield _OPENING + piece if number else piece
+            continue
+        with ObjectStores().open(uri) as source:
+            while some := source.read(_BATCH_BYTES):
+                yield some
+
+
 def _parse(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], str, bytes]]:
-    """The fields, status and block of each record of an archive that was split at record openings.
+    """The fields, status and block of each record of an archive, which may be cut anywhere.
 
-    A block may hold such an opening itself, so only its declared length says where it ends.
+    A block may hold a record's opening itself, so only its declared length says where it ends.
     """
-    pending, opening = bytearray(), b""
+    pending = bytearray()
     for piece in pieces:
-        pending += opening
         pending += piece
-        opening = _OPENING
         while header := _HEADER.search(pending):
             fields, end = _header_fields(header[0]), header.end()
             length = fields.get("content-length", "")
