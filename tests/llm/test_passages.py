@@ -17,12 +17,17 @@ from tripdock.llm.queries import documents_without_repeats
 
 
 def cuts_byte_by_byte(data, chunker):
-    cuts, state, candidate = [0], 0, 0
+    cuts, states, candidate = [0], [0], 0
+    shortest = max(chunker.min_bytes, 16)
+    longest = max(chunker.max_bytes // 2, shortest)
     for end, byte in enumerate(data, start=1):
-        state = ((state << 1) + int(passages._GEAR[byte])) & 0xFFFF
-        is_candidate = end >= 16 and state >> (16 - chunker.mask_bits) == 0
-        is_cut = is_candidate and end - candidate >= chunker.min_bytes
-        if is_cut or end - cuts[-1] == chunker.max_bytes or end == len(data):
+        states.append(((states[-1] << 1) + int(passages._GEAR[byte])) & 0xFFFF)
+        is_candidate = end >= 16 and states[-1] >> (16 - chunker.mask_bits) == 0
+        if is_candidate and end - candidate >= chunker.min_bytes or end == len(data):
+            is_too_long = end - cuts[-1] > chunker.max_bytes
+            while is_too_long and end - cuts[-1] > longest:
+                in_reach = range(cuts[-1] + shortest, cuts[-1] + longest + 1)
+                cuts.append(min(reversed(in_reach), key=states.__getitem__))
             cuts.append(end)
         candidate = end if is_candidate else candidate
     return cuts
@@ -57,6 +62,26 @@ def test_a_passage_stays_only_in_its_first_document(spark, partitions):
     assert tuples(found, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_a_word_said_over_and_over_is_found_at_any_offset(spark):
+    chants = [" ".join([word] * 60) for word in ("the", "spam", "again", "buy now")]
+    texts = [f"{'x' * (n + 1)} {chant} {n}" for chant in chants for n in range(5)]
+    found = tuples(remove_repeated_passages(docs_of(spark, texts)), "doc_id", "text")
+    lost_words = [len(texts[n].split()) - len(text.split()) for n, text in found]
+    assert [lost >= 50 for lost in lost_words] == [False, True, True, True, True] * len(chants)
+    assert lost_words[::5] == [0] * len(chants)
+
+
+def test_a_passage_is_found_whose_phrases_stand_in_still_earlier_documents(spark):
+    texts = []
+    for seed in range(20):
+        passage = prose(seed, 51).split()
+        texts += [f"# {' '.join(passage[1:25])} #", f"# {' '.join(passage[26:-1])} #"]
+        texts += [f"{mark} {' '.join(passage)} {mark}" for mark in "AB"]
+    found = remove_repeated_passages(docs_of(spark, texts))
+    expected = ["B B" if text.startswith("B") else text for text in texts]
+    assert tuples(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_short_repeats_and_repeats_within_a_document_stay(spark):
     short, long = prose(0, 49), prose(1, 90)
     texts = [f"a {short} b", f"c {short} d", f"{long} and {long}"]

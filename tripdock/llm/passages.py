@@ -29,16 +29,17 @@ _SPANS = "array<struct<start: int, stop: int>>"
 
 
 class Chunker(NamedTuple):
-    """Cuts where the top ``mask_bits`` of the gear hash are zero, some 44 bytes apart by default.
+    """Cuts where the top ``mask_bits`` of the gear hash are zero, some 40 bytes apart by default.
 
     Such a place is passed over if another lies less than ``min_bytes`` before it. A stretch of
     more than ``max_bytes`` without a cut, such as one word said over and over, is divided where
-    its hashes are least, so that those cuts too follow the content and not the offset.
+    its hashes are least, so that those cuts too follow the content and not the offset. The
+    shortest passage of interest should be about three times as long as ``max_bytes``.
     """
 
     mask_bits: int = 4
     min_bytes: int = 16
-    max_bytes: int = 192
+    max_bytes: int = 96
 
     def cuts(self, texts: Texts) -> np.ndarray:
         """The bounds of all chunks, which include those of the texts."""
@@ -60,7 +61,7 @@ class Chunker(NamedTuple):
     def _backup_cuts(self, hashes: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
         """Steps through all long stretches at once, each to the farthest least hash in reach."""
         shortest = min(max(self.min_bytes, _HASH_BITS), self.max_bytes)
-        steps = np.arange(max(self.max_bytes // 4, shortest), shortest - 1, -1)
+        steps = np.arange(max(self.max_bytes // 2, shortest), shortest - 1, -1)
         long = np.flatnonzero(np.diff(cuts) > self.max_bytes)
         places, ends = cuts[long], cuts[long + 1]
         while len(places):
@@ -83,7 +84,8 @@ def remove_repeated_passages(
     """``docs`` without the passages of ``min_words`` or more that a document of smaller id holds.
 
     The first holder keeps a passage, and repeats within one document stay. Only whole words go,
-    and a passage is noticed once its repeated chunks add up to ``seed_bytes`` in a row.
+    and a passage is noticed once its repeated chunks add up to ``seed_bytes`` in a row. Of one
+    phrase said over and over, whose chunks all look alike, a few words may stay at the start.
     ``removed_column`` lists the byte spans taken from the old text; a column of that name is
     replaced and all others are passed on.
 
@@ -96,7 +98,7 @@ def remove_repeated_passages(
     texts = docs.select(*key, F.col(text_column).cast("binary")).toDF("id", "version", "text")
     texts = texts.dropna()
     runs = pin(_runs(_repeated_chunks(texts, chunker)).where(f"stop - start >= {seed_bytes}"))
-    found = _with_surroundings(runs, texts, chunker.max_bytes + 2 * _HASH_BITS)
+    found = _with_surroundings(runs, texts, 2 * (chunker.max_bytes + _HASH_BITS))
     found = found.groupBy("id", "version").agg(
         F.collect_list(F.struct("start", "stop", "is_before", "context"))
     )
