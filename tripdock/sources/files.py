@@ -55,12 +55,12 @@ class CheckedFiles:
     first_inexact: Row | None
 
     @classmethod
-    def check(cls, files: DataFrame, schema: StructType) -> CheckedFiles:
+    def check(cls, files: DataFrame, schema: StructType, count: int | None = None) -> CheckedFiles:
         """Inspect every ``uri`` of ``files``. Without a column ``runs``, each is loaded once."""
         runs = F.col("runs") if "runs" in files.columns else F.lit(1)
         kept = ["uri", "whole"] if "whole" in files.columns else ["uri"]
         files = files.select(*kept, runs.cast("bigint").alias("runs"), F.lit(0).alias("changes"))
-        return cls._of_findings(inspect_files(files, schema), schema, None)
+        return cls._of_findings(inspect_files(files, schema, count=count), schema, None)
 
     @classmethod
     def _of_findings(cls, found: DataFrame, schema: StructType, chunks: int | None) -> CheckedFiles:

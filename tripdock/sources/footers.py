@@ -40,7 +40,9 @@ _FOREIGN = T.CalendarIntervalType()
 _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
 
 
-def inspect_files(files: DataFrame, wanted: T.StructType, *, decode: bool = False) -> DataFrame:
+def inspect_files(
+    files: DataFrame, wanted: T.StructType, *, decode: bool = False, count: int | None = None
+) -> DataFrame:
     """Add to each row of ``files`` what the footer of its ``uri`` says.
 
     ``status`` is ``not_found``, ``unreadable`` or the file's fit to ``wanted``; with ``decode`` the
@@ -48,9 +50,11 @@ def inspect_files(files: DataFrame, wanted: T.StructType, *, decode: bool = Fals
     the status, or gives the reason. ``layout`` is the file's own schema for the wanted columns,
     unless Spark's reader cannot open the file. A store that cannot be reached fails the task
     instead, so that an outage is retried and not blamed on the files.
+
+    Unless their ``count`` is given, ``files`` are computed a second time to size the tasks.
     """
     least, most = (1, 100) if decode else (32, 10_000)
-    tasks = task_count(files.sparkSession, files.count(), least=least, most=most)
+    tasks = task_count(files.sparkSession, count or files.count(), least=least, most=most)
     schema = T.StructType(files.schema.fields + FINDINGS.fields)
     return files.repartition(tasks).mapInArrow(partial(_inspect_batches, wanted, decode), schema)
 

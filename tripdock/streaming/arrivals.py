@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripdock.cluster import pin_and_measure
 from tripdock.errors import NOT_FOUND
 from tripdock.functions.schema import TRIP_COLUMNS, select_fields
 from tripdock.functions.status import is_loaded, is_refused
@@ -58,9 +59,10 @@ def ingest_arrivals(
         path = F.substr("uri", F.lit(len(root) + 2))
         seen = batch.rows.where(~path.rlike(ignored))
         files = seen.union(_overlooked(batch, target, root, ignored))
-        if files.count():
+        files, new = pin_and_measure(files, files=F.count("*"))
+        if new["files"]:
             append_checked_files(
-                CheckedFiles.check(files, stored),
+                CheckedFiles.check(files, stored, new["files"]),
                 target,
                 load_id=batch.load_id,
                 entries_of=entries_owing_nothing,
