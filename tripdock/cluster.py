@@ -63,6 +63,13 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_by(df: DataFrame, column: str) -> DataFrame:
+    """Like :func:`pin`, but so that a filter on ``column`` reads only the rows that it keeps."""
+    path = f"{_pin_folder.get() or shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    private_writer(df.repartition(column)).partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def releasing_pins(spark: SparkSession) -> Iterator[None]:
     """Keep what this thread pins meanwhile in a folder of its own, and remove that at the end."""

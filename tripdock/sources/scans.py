@@ -1,13 +1,14 @@
 """Reading a bounded list of checked files with Spark's own Parquet scan, one per file layout.
 
-Only a file that Spark cannot open, such as ``_late.parquet``, is read with Arrow instead.
+Tasks read two kinds of files with Arrow instead: those that Spark cannot open, such as
+``_late.parquet``, and bundles of small ones, whose names never leave the cluster.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from tripdock.cluster import session_defaults, task_count
 from tripdock.functions.schema import quoted
 from tripdock.functions.values import total
 from tripdock.operators.repeat import repeat_in_place
-from tripdock.sources.footers import DAMAGE, decoded_batches
+from tripdock.sources.footers import DAMAGE, decoded_batches, decoding_tasks
 from tripdock.sources.objects import ObjectStores, size_of
 from tripdock.sources.patterns import escape_wildcards
 
@@ -48,13 +49,27 @@ def strict_reader(spark: SparkSession) -> DataFrameReader:
     return reader.option("parquet.page.verify-checksum.enabled", True)
 
 
+class Bundle(NamedTuple):
+    """The ``uri`` and ``version`` of small ``files``, their ``copies``, and totals for one copy."""
+
+    files: DataFrame
+    copies: int
+    reads: int
+    size: int
+    rows: int
+
+
 class Chunk(NamedTuple):
-    """Some ``reads``, each of one checked file whose rows are wanted a number of ``copies``."""
+    """Some ``reads``, each of one checked file whose rows are wanted a number of ``copies``.
+
+    The chunk's other files, if any, are in its ``bundles``.
+    """
 
     spark: SparkSession
     number: int
     reads: list[Row]
     schema: StructType
+    bundles: Sequence[Bundle] = ()
 
     def rows(self) -> DataFrame:
         """The rows in the types of ``schema``."""
@@ -62,7 +77,7 @@ class Chunk(NamedTuple):
 
     def read_into(self, write: Callable[[DataFrame], object]) -> None:
         """Have ``write`` store the rows, and raise afterwards if a file was not the one checked."""
-        expected = {"rows": 0, "sizes": 0}
+        expected = {"rows": sum(bundle.rows * bundle.copies for bundle in self.bundles), "sizes": 0}
         for read in self.reads:
             size = size_of(read.version) % _SIZE_MODULUS if read.layout else 0
             expected["rows"] += read.file_rows * read.copies
@@ -79,13 +94,17 @@ class Chunk(NamedTuple):
             alike[file.layout, file.copies].append(file)
         for (layout, copies), files in alike.items():
             read = partial(_scan, size=size) if layout else _decode
-            rows = read(self.spark, files, self.schema)
-            if copies > 1:
-                rows = repeat_in_place(rows.withColumn(_COPIES, F.lit(copies)), _COPIES)
-            parts.append(rows)
+            parts.append(_repeated(read(self.spark, files, self.schema), copies))
+        for bundle in self.bundles:
+            tasks = decoding_tasks(self.spark, bundle.reads, bundle.size * bundle.copies)
+            parts.append(_repeated(_decode_named(bundle.files, tasks, self.schema), bundle.copies))
         return reduce(DataFrame.union, parts)
 
 
+def _repeated(rows: DataFrame, copies: int) -> DataFrame:
+    return repeat_in_place(rows.withColumn(_COPIES, F.lit(copies)), _COPIES) if copies > 1 else rows
+
+
 def _scan(spark: SparkSession, files: list[Row], schema: StructType, size: Column) -> DataFrame:
     """Spark reads a path as often as it is given."""
     found = StructType.fromJson(json.loads(files[0].layout))
@@ -102,9 +121,12 @@ def _scan(spark: SparkSession, files: list[Row], schema: StructType, size: Colum
 def _decode(spark: SparkSession, files: list[Row], schema: StructType) -> DataFrame:
     names = pa.table({name: [file[name] for file in files] for name in ("uri", "version")})
     tasks = task_count(spark, len(files), least=1, most=100)
+    return _decode_named(spark.createDataFrame(names), tasks, schema)
+
+
+def _decode_named(names: DataFrame, tasks: int, schema: StructType) -> DataFrame:
     reader = partial(_decode_files, to_arrow_schema(schema))
-    rows = spark.createDataFrame(names).repartition(tasks).mapInArrow(reader, schema)
-    return rows.withColumn(_SIZE, F.lit(0))
+    return names.repartition(tasks).mapInArrow(reader, schema).withColumn(_SIZE, F.lit(0))
 
 
 def _decode_files(schema: pa.Schema, names: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
