@@ -16,6 +16,14 @@ def test_every_file_is_listed_once_however_the_walk_is_shared_out(spark, landing
     assert tuples(listed) == [(f"file://{landing}/{path}", path) for path in paths]
 
 
+def test_many_small_folders_are_listed_by_few_tasks(spark, landing):
+    for number in range(4_000):
+        put(landing / str(number) / "part", "")
+    listed = list_files(spark, str(landing))
+    assert listed.count() == listed.distinct().count() == 4_000
+    assert listed.rdd.getNumPartitions() <= 1 + max(8, spark.sparkContext.defaultParallelism)
+
+
 def test_a_folder_that_is_ruled_out_is_not_entered(spark, landing):
     for path in ("keep/x", "keep/y", "skip/x"):
         put(landing / path, "")

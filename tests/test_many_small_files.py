@@ -1,5 +1,7 @@
 """Loads of so many small files that their names have to stay in the cluster."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,7 +20,7 @@ from tests.helpers import (
     vendors,
     wide,
 )
-from tripdock import load_landing_area
+from tripdock import DAILY_TRIPS, daily_load, load_landing_area
 from tripdock.plans.files import load_files
 from tripdock.sinks.target import Load
 from tripdock.sources.files import CheckedFiles
@@ -74,3 +76,15 @@ def test_dates_written_in_the_older_calendar_keep_their_day(spark, landing, as_i
         days.write.parquet(str(landing / "days"))
     checked = CheckedFiles.check(list_files(spark, str(landing)), days.schema)
     assert bag(rows_of(checked)) == bag(days)
+
+
+def test_a_dated_folder_goes_in_whole_or_not_at_all(spark, landing, target, as_if_many):
+    day = date(2024, 1, 15)
+    sound, spoilt = (landing / fleet / DAILY_TRIPS.file_name(day) for fleet in "ab")
+    put(sound / "part-0.parquet", trips(1))
+    put(sound / "part-1.parquet", drifted(trips(2)))
+    put(spoilt / "part-0.parquet", trips(3))
+    put_damaged(spoilt / "part-1.parquet")
+    report = daily_load(spark, str(landing), target, day, folders=True)
+    assert vendors(spark, target) == [1, 2]
+    assert tuples(report.failures, "uri", "status") == [(f"file://{spoilt}", "damaged")]

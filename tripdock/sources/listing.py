@@ -22,6 +22,8 @@ Label = Callable[[str, int | None], str | None]
 # Effort is counted in listed entries; asking a store for a folder takes as long as 100 of them.
 _FOLDER_EFFORT = 100
 EFFORT_PER_TASK = 50_000
+# A task is dealt as many folders as it can finish if each holds this many entries.
+_ENTRIES_EXPECTED = 10
 _ENTRIES_PER_BATCH = 10_000
 
 
@@ -56,6 +58,7 @@ def label_files(
     walk = partial(_walk_in_batches, root, label, effort)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     is_folder, passes = F.col("label").isNull(), []
+    folders_per_task = max(100, effort // (_FOLDER_EFFORT + _ENTRIES_EXPECTED))
     while True:
         entries, left = pin_and_measure(
             folders.mapInArrow(walk, "path string, label string"), folders=F.count_if(is_folder)
@@ -64,7 +67,7 @@ def label_files(
         if not left["folders"]:
             files = reduce(DataFrame.union, passes)
             return files.select(F.concat(F.lit(root), "path").alias("uri"), "*")
-        tasks = task_count(spark, left["folders"], least=1, most=100)
+        tasks = task_count(spark, left["folders"], least=1, most=folders_per_task)
         folders = entries.where(is_folder).select("path").repartition(tasks)
 
 
