@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -170,6 +171,39 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def finished_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that afterwards holds the event log's entries for the tasks that ran meanwhile."""
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf = conf.set("spark.eventLog.rolling.enabled", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "tasks").open() as lines:
+        tasks += (json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line)
+
+
+def most_rows_in_a_task(tasks: list[dict], metric: str) -> int:
+    """The largest input of a task that reports ``metric``, as one that sorts does "sort time"."""
+    sizes = [0]
+    for task in tasks:
+        if any(update["Name"] == metric for update in task["Task Info"]["Accumulables"]):
+            read = task["Task Metrics"]
+            shuffled = read["Shuffle Read Metrics"]["Total Records Read"]
+            sizes.append(read["Input Metrics"]["Records Read"] + shuffled)
+    return max(sizes)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

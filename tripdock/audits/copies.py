@@ -1,7 +1,7 @@
 """Finding repeated loads by content, as trips have no key and stored rows name no source.
 
 Rows are compared as ``groupBy`` does: null equals null, NaN equals NaN and -0.0 equals 0.0.
-Copies of a row are counted before any shuffle, so a row with very many copies costs no more.
+A row with very many copies is counted before any shuffle, so it costs no more than another.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdock.cluster import task_count
 from tripdock.functions.schema import quoted
 from tripdock.functions.status import is_loadable
 from tripdock.functions.values import pickup_date, row_hash, task_group
@@ -21,6 +22,8 @@ _SKETCH_BITS = 16
 _DIGEST = ["high", "low"]
 _SAMPLED_ONE_IN = 500
 _COMMON_TRIPS = 1_000
+_COMMON_COPIES = 10_000
+ROWS_PER_COMPARISON = 1_000_000
 
 
 def _counted(rows: DataFrame, name: str) -> DataFrame:
@@ -33,13 +36,35 @@ def repeated_rows(table: DataFrame) -> DataFrame:
 
 
 def compare_copies(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every different row of either input, with ``landed_copies`` and ``stored_copies``."""
+    """Every different row of either input, with ``landed_copies`` and ``stored_copies``.
+
+    Nearly all trips differ, so counting them where they are read would hold a task's whole input
+    in memory. They are dealt out first, about :data:`ROWS_PER_COMPARISON` to a task. Only the
+    commonest rows, which would crowd one task, are counted in place. Both ways count exactly.
+    """
     both = align(landed, stored.schema).withColumn("is_stored", F.lit(False))
     both = both.union(stored.withColumn("is_stored", F.lit(True)))
-    return both.groupBy(*map(quoted, stored.columns)).agg(
-        F.count_if(~F.col("is_stored")).alias("landed_copies"),
-        F.count_if("is_stored").alias("stored_copies"),
-    )
+    columns = list(map(quoted, stored.columns))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(columns).agg(
+            F.count_if(~F.col("is_stored")).alias("landed_copies"),
+            F.count_if("is_stored").alias("stored_copies"),
+        )
+
+    tasks = task_count(both.sparkSession, both.count(), least=10_000, most=ROWS_PER_COMPARISON)
+    if not (common := _commonest_hashes(both.select(columns))):
+        return compared(both.repartition(tasks, *columns))
+    is_common = row_hash(stored.columns).isin(common)
+    others = both.where(~is_common).repartition(tasks, *columns)
+    return compared(others).union(compared(both.where(is_common)))
+
+
+def _commonest_hashes(rows: DataFrame) -> list[int]:
+    sample = rows.sample(1 / _SAMPLED_ONE_IN, seed=0)
+    counts = sample.groupBy(row_hash(rows.columns).alias("hash")).count()
+    common = counts.where(F.col("count") * _SAMPLED_ONE_IN >= _COMMON_COPIES)
+    return [row.hash for row in common.orderBy(F.desc("count")).take(_COMMON_TRIPS)]
 
 
 def distinct_trips_per_date(table: DataFrame) -> DataFrame:
